@@ -1,0 +1,80 @@
+"""The few file-system calls that Spark's Python API lacks, made through its Hadoop client.
+
+Going through Hadoop means that any path Spark can read works here too, with the same credentials.
+"""
+
+import threading
+import uuid
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
+
+# A local rename overwrites its target, so threads of one process take turns.
+_CREATING = threading.Lock()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute path with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole. Returns False, changing nothing, if it exists already."""
+    system, location = _resolve(spark, path)
+    _, pending = _resolve(spark, f"{path}.{uuid.uuid4().hex}.pending")
+    stream = system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    with _CREATING:
+        created = not system.exists(location) and system.rename(pending, location)
+    if not created:
+        system.delete(pending, False)
+    return created
+
+
+def input_paths(df: DataFrame) -> list[str]:
+    """The files that Spark listed for `df`. Unlike `df.inputFiles()`, one call fetches them all."""
+    files = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles())
+    return [from_uri(uri) for uri in files.mkString("\n").split("\n") if uri]
+
+
+def from_uri(uri: str) -> str:
+    """A percent-encoded URI in the form in which Hadoop prints paths."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}:{parts.netloc and '//' + parts.netloc}{unquote(parts.path)}"
+
+
+def literal(path: str) -> str:
+    """A glob pattern that matches only `path`."""
+    return "".join("\\" + char if char in "\\{}[]*?" else char for char in path)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

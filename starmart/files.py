@@ -5,6 +5,8 @@ Going through Hadoop means that any path Spark can read works here too, with the
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name under `parent`, and remove that folder after the block."""
+    folder = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, location = _resolve(spark, pattern)

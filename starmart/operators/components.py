@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.scratch import Measured, measure, stash
+from starmart.scratch import Measured, measure, workspace
 
 # A task contracts its links in pieces of about this many, which bounds its memory.
 LINKS_PER_PIECE = 1_000_000
@@ -27,19 +27,17 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
     A component is named after one of its nodes. Which one is not defined.
     """
     links = links.selectExpr("cast(a AS bigint) AS a", "cast(b AS bigint) AS b").where("a != b")
-    links = stash(links)
     passes: list[Measured] = []
-    while True:
-        merged = measure(_merge_targets(links, len(passes), links_per_piece))
-        passes.append(merged)
-        links = stash(_rewritten(links, merged))
-        if links.isEmpty():
-            break
+    with workspace(links.sparkSession) as stash:
+        links = stash(links)
+        while not (passes and links.isEmpty()):
+            passes.append(measure(_merge_targets(links, len(passes), links_per_piece)))
+            links = stash(_rewritten(links, passes[-1]))
     components = passes.pop().frame
     for earlier in reversed(passes):
         later = components.withColumnRenamed("component", "_final")
         followed = lookup(earlier.frame, later, {"component": "node"}, spread_by="node")
-        components = stash(followed.selectExpr("node", "coalesce(_final, component) AS component"))
+        components = followed.selectExpr("node", "coalesce(_final, component) AS component")
     return components
 
 

@@ -26,21 +26,15 @@ def number_rows(
     """Add the position 1..n of each row in `order`, and running sums of whole-number columns.
 
     Spark's range sort cuts the rows into slices, which are checkpointed. One total per slice then
-    tells each slice where to start. `running` maps new column names to the columns to sum.
+    tells each slice where to start. Rows that turn out to fill only one partition need no range
+    sort. `running` maps new column names to the columns to sum.
     """
     running = running or {}
-    extent = Observation()
-    slices = checkpoint(
-        df.orderBy(*order)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _slice",
-            f"(monotonically_increasing_id() & {2**_STEP_BITS - 1}) + 1 AS _step",
-        )
-        .observe(extent, F.max("_slice").alias("last"))
-    )
+    slices, last = _sliced(df.sortWithinPartitions(*order))
+    if last:
+        slices, last = _sliced(slices.drop("_slice", "_step").orderBy(*order))
     totals = [F.count("*"), *(F.sum(column) for column in running.values())]
-    rows_before, *sums_before = _carried_in(slices, extent.get["last"] or 0, totals)
+    rows_before, *sums_before = _carried_in(slices, last, totals)
     so_far = Window.partitionBy("_slice").orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
     added = {name: rows_before + F.col("_step")}
     for (total, column), before in zip(running.items(), sums_before, strict=True):
@@ -48,6 +42,18 @@ def number_rows(
     return slices.withColumns(added).drop("_slice", "_step")
 
 
+def _sliced(ordered: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint rows with their partition and their place in it; also give the last partition."""
+    extent = Observation()
+    marked = ordered.selectExpr(
+        "*",
+        "spark_partition_id() AS _slice",
+        f"(monotonically_increasing_id() & {2**_STEP_BITS - 1}) + 1 AS _step",
+    )
+    slices = checkpoint(marked.observe(extent, F.max("_slice").alias("last")))
+    return slices, extent.get["last"] or 0
+
+
 def _carried_in(slices: DataFrame, last: int, totals: Sequence[Column]) -> list[Column]:
     """For each total, its sum over the slices before a row's own. Collects one row per slice."""
     per_slice = [[0] * last for _ in totals]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.errors import ReadOnlyError
 from starmart.functions.text import quoted
 from starmart.schema import PROCESSED
-from starmart.sources.files import literal
+from starmart.files import literal
 from starmart.sources.warehouse import Release, Warehouse
 
 

@@ -13,13 +13,11 @@ from starmart.functions.periods import month_start
 from starmart.operators.joins import lookup, unseen
 from starmart.operators.numbering import number_rows
 from starmart.plans.star import Dimensions, build_dimensions, city_paths, state_paths
-from starmart.schema import RAW_FIELDS, RAW_TABLE
+from starmart.schema import APPLIED_EDITS, RAW_FIELDS, RAW_TABLE
 from starmart.scratch import checkpoint, measure
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
 
-# The winning edit of every edited row. Deletes stay here, so that no older upsert undoes them.
-APPLIED_EDITS = "raw.applied_edits"
 INVALID_EDITS = "quarantine.sale_corrections"
 SALE_HISTORY = "raw.sale_history"
 MONTHLY_REVENUE = "reports.monthly_revenue"
@@ -40,7 +38,10 @@ def winning_edits(corrections: DataFrame) -> DataFrame:
 
 
 def pending_edits(release: Release, corrections: DataFrame) -> DataFrame:
-    """The winning edits that also beat whatever the warehouse has applied to their rows."""
+    """The winning edits that also beat whatever the warehouse has applied to their rows.
+
+    Applied deletes are remembered too, so an older upsert that comes late brings nothing back.
+    """
     edits = winning_edits(corrections)
     if not release.has(APPLIED_EDITS):
         return edits

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame
 from starmart.operators.joins import unseen
 from starmart.plans import star
 from starmart.plans.cleaning import clean_sales
-from starmart.schema import FACT, FACT_TABLE, PROCESSED, RAW_TABLE, STAR_TYPES
+from starmart.schema import FACT, FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_TABLE, STAR_TYPES
 from starmart.scratch import checkpoint
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
 
-# Which raw row each appended fact came from, since the fact table itself does not say.
-FACT_ORIGINS = "audit.appended_transactions"
-
 RETAILER, REGION, STATE, CITY, PRODUCT, SALES_METHOD = (
     f"{PROCESSED}.{table}" for table in STAR_TYPES if table != FACT
 )

@@ -13,7 +13,7 @@ from starmart.plans import corrections, database, incremental, load, resent, sta
 from starmart.plans.analysts import AnalystSession
 from starmart.plans.cleaning import clean_sales, publish_cleaned
 from starmart.plans.star import Star
-from starmart.schema import FACT_TABLE, RAW_FIELDS, RAW_TABLE, RAW_TYPES
+from starmart.schema import FACT_TABLE, FILE_VERSIONS, RAW_FIELDS, RAW_TABLE, RAW_TYPES
 from starmart.sources.jdbc import Database, read_jdbc
 from starmart.sources.tables import read_table, table_path
 from starmart.sources.warehouse import Warehouse
@@ -46,9 +46,9 @@ def raw_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A `raw_warehouse` after the transform."""
+    """A `raw_warehouse` with its star published."""
     warehouse = raw_warehouse(spark, data_dir)
-    transform.transform(warehouse)
+    transform.publish(warehouse, star.build_star(warehouse.table(RAW_TABLE)))
     return warehouse
 
 
@@ -140,13 +140,14 @@ def fact_by_state_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as stored after publishing all seven tables."""
-    built = star.build_star(read_table(spark, data_dir, "sales_raw"))
-    return transform.publish(Warehouse.scratch(spark), built).sales_transaction
+    return star_warehouse(spark, data_dir).table(FACT_TABLE)
 
 
 def star_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published fact after the transform, with its keys resolved through the dimensions."""
-    published = Star.published(star_warehouse(spark, data_dir).current())
+    warehouse = raw_warehouse(spark, data_dir)
+    transform.transform(warehouse)
+    published = Star.published(warehouse.current())
     names = published.retailer.groupBy("retailer_id").agg(F.count("*").alias("n_retailer_names"))
     facts = star.with_labels(published.sales_transaction, published)
     return lookup(facts, names, ["retailer_id"], spread_by="transaction_id").select(
@@ -169,7 +170,9 @@ def star_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load audit of the transform: the size of each table read and written."""
-    return star_warehouse(spark, data_dir).table(transform.ROW_COUNTS)
+    warehouse = raw_warehouse(spark, data_dir)
+    transform.transform(warehouse)
+    return warehouse.table(transform.ROW_COUNTS)
 
 
 def analyst_sql(
@@ -242,7 +245,7 @@ def resent_file_replace(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("units_sold").alias("units"),
         F.sum("total_sales").alias("revenue"),
     )
-    versioned = totals.join(stored.table(resent.FILE_VERSIONS), "src_file", "left")
+    versioned = totals.join(stored.table(FILE_VERSIONS), "src_file", "left")
     return versioned.select("src_file", "version_no", "n_rows", "units", "revenue")
 
 

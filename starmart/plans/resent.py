@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, unseen
 from starmart.operators.numbering import sequential_id
-from starmart.schema import RAW_FIELDS, RAW_TABLE
+from starmart.schema import FILE_VERSIONS, RAW_FIELDS, RAW_TABLE
 from starmart.scratch import Measured, measure
 from starmart.sources.warehouse import Draft
 
-# The version of each resent file that the raw table holds.
-FILE_VERSIONS = "raw.file_versions"
-
 
 def newest_versions(resent: DataFrame) -> DataFrame:
     """The highest `version_no` of each `src_file`, whenever it was loaded."""

@@ -72,7 +72,7 @@ def dim_region(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 def dim_state(sales: DataFrame, region: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One member per state and region, under the key of that region."""
     firsts = distinct_rows(sales, ["region", "state"], "row_id")
-    firsts = lookup(firsts, region, {"region": "region_name"}, spread_by="row_id")
+    firsts = firsts.join(region, F.expr("region <=> region_name"))
     firsts = firsts.withColumnRenamed("state", "state_name")
     return _keyed("state", firsts, ["state_name", "region_id"], stored)
 
@@ -87,7 +87,8 @@ def dim_city(
     """One member per city and matching state, which keeps cities of one name apart."""
     parent = _PARENT[match]
     firsts = distinct_rows(sales, [*parent, "city"], "row_id")
-    firsts = lookup(firsts, state_paths(region, state), parent, ["state_id"], spread_by="row_id")
+    same_parent = " AND ".join(f"{label} <=> {label}_name" for label in parent)
+    firsts = firsts.join(state.join(region, "region_id"), F.expr(same_parent))
     firsts = firsts.withColumnRenamed("city", "city_name")
     return _keyed("city", firsts, ["city_name", "state_id"], stored, ties=["state_id"])
 

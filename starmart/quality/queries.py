@@ -45,7 +45,7 @@ def retailer_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every sale, with its number of copies."""
-    return repairs.without_repeats(read_table(spark, data_dir, "sales_raw"))
+    return repairs.without_repeats(read_table(spark, data_dir, "sales_raw").drop("loaded_at"))
 
 
 def fill_missing_region(spark: SparkSession, data_dir: str) -> DataFrame:

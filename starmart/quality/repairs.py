@@ -14,23 +14,20 @@ def without_repeats(raw: DataFrame) -> DataFrame:
     """
     # A leading hash lets Spark's sort tell sales apart without comparing their labels.
     sale = ["_hash", *RAW_FIELDS]
+    carried = raw.drop("row_id", "src_file", *RAW_FIELDS).columns
+    first = [F.min("row_id").alias("row_id"), *(F.min_by(c, "row_id").alias(c) for c in carried)]
     per_file = (
         raw.withColumn("_hash", F.xxhash64(*RAW_FIELDS))
         .groupBy(*sale, "src_file")
-        .agg(
-            F.min("row_id").alias("row_id"),
-            F.min_by("promo_code", "row_id").alias("promo_code"),
-            F.count("*").alias("n_copies"),
-        )
+        .agg(*first, F.count("*").alias("n_copies"))
     )
     firsts = per_file.groupBy(*sale).agg(
-        F.min("row_id").alias("row_id"),
+        *first,
         F.min_by("src_file", "row_id").alias("src_file"),
-        F.min_by("promo_code", "row_id").alias("promo_code"),
         F.sum("n_copies").alias("n_copies"),
         F.count("*").alias("n_files"),
     )
-    return firsts.select("row_id", "src_file", *RAW_FIELDS, "promo_code", "n_copies", "n_files")
+    return firsts.select(*raw.columns, "n_copies", "n_files")
 
 
 def missing_regions(sales: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import files
 from starmart.errors import ConfigurationError
 from starmart.functions.text import quoted
 
@@ -49,11 +52,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stash(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers prune columns and Spark learns the true size."""
-    folder = new_folder(df.sparkSession, "stash")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block a function that stashes a frame as Parquet until the block ends.
+
+    Unlike a checkpoint, a stash lets readers prune columns and tells Spark its true size.
+    """
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def stash(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(files.literal(path))
+
+        yield stash
 
 
 @dataclass(frozen=True)

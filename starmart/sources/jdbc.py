@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.errors import ConfigurationError, DatabaseError
 from starmart.functions.text import quoted
 from starmart.scratch import is_local, new_folder
-from starmart.sources.files import qualified
+from starmart.files import qualified
 
 log = logging.getLogger(__name__)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import RAW_TYPES
-from starmart.sources.files import literal
+from starmart.files import literal
 
 _SALE = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
 _SALE_AS_TEXT = ", ".join(f"{name} string" for name in RAW_TYPES)

@@ -21,7 +21,7 @@ from starmart.errors import MissingInputError, PublishConflictError, SchemaError
 from starmart.operators.joins import lookup
 from starmart.scratch import Measured, measure, new_folder
 from starmart.session import concurrently
-from starmart.sources import files
+from starmart import files
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +100,11 @@ class Draft(Release):
         self._set(name, schema, held + written)
         return self._read(name, written)
 
+    def truncate(self, *names: str) -> None:
+        """Leave those of the tables that exist without rows."""
+        for name in filter(self.has, names):
+            self._set(name, self.schema(name), [])
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, (partial(self.replace, *table) for table in tables.items()))

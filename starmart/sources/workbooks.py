@@ -21,7 +21,7 @@ from starmart.functions.casts import FROM_NUMBER, Conversion, convert, try_plain
 from starmart.functions.text import clean_header
 from starmart.schema import BLANK_MARKS, CLEAN_FIELDS, HEADER_REPAIRS
 from starmart.sources import xlsx
-from starmart.sources.files import input_paths
+from starmart.files import input_paths
 from starmart.sources.tables import feed_options, read_table
 
 # Tasks receive the decoder itself, so executors need no installed copy of this package.

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.joins import lookup
 from starmart.plans import corrections, incremental
-from starmart.plans.load import WORKBOOK_LEDGER, sort_text_lines, stage_workbooks
-from starmart.schema import RAW_TABLE
+from starmart.plans.load import decoded_workbooks, sort_text_lines
+from starmart.schema import RAW_TABLE, WORKBOOK_LEDGER
 from starmart.scratch import measure
 from starmart.sources import workbooks
 from starmart.sources.warehouse import Draft, Warehouse
@@ -26,8 +26,8 @@ def ingest_arrivals(warehouse: Warehouse, folder: str, every: str | None = None)
         if draft.has(WORKBOOK_LEDGER):
             known = measure(draft.table(WORKBOOK_LEDGER).select("src_file"))
             files, n_known = lookup(files, known, ["src_file"], how="left_anti"), known.n_rows
-        raw, ledger = stage_workbooks(files, files_before=n_known)
-        draft.append_all({RAW_TABLE: raw, WORKBOOK_LEDGER: ledger})
+        with decoded_workbooks(files, files_before=n_known) as tables:
+            draft.append_all(tables)
 
     arrivals = workbooks.watch_files(warehouse.spark, folder)
     return publish_stream(arrivals, warehouse, "workbooks", append, every)

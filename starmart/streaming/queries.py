@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.plans.corrections import APPLIED_EDITS
-from starmart.plans.incremental import FACT_ORIGINS
 from starmart.plans.load import REFUSED_LINES, TYPED_LINES
 from starmart.plans.queries import raw_warehouse, star_warehouse
 from starmart.plans.star import Dimensions, with_labels
-from starmart.schema import FACT_TABLE, RAW_FIELDS, RAW_TABLE
+from starmart.schema import APPLIED_EDITS, FACT_ORIGINS, FACT_TABLE, RAW_FIELDS, RAW_TABLE
 from starmart.sources.tables import stream_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import loads, summaries

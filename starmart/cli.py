@@ -4,47 +4,63 @@ Every command ends with a non-zero status if its job fails.
 """
 
 import argparse
+import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import ConfigurationError, StarmartError
-from starmart.models import elasticity, segments
+from starmart.models import elasticity, forecast, sales_method, segments
 from starmart.plans import analysts, corrections, database, incremental, load, resent, transform
 from starmart.plans.cleaning import clean_sales, publish_cleaned
-from starmart.plans.star import Star
+from starmart.plans.star import Dimensions, Match, Star
 from starmart.quality import labels, measures, profile, reconciliation, repairs, timeliness
 from starmart.reports import dashboard, drilldowns, estimates, trends
 from starmart.schema import RAW_TABLE
 from starmart.session import get_session
+from starmart.sources import workbooks
 from starmart.sources.jdbc import SETTING_PREFIX, Database
 from starmart.sources.tables import read_feed
 from starmart.sources.warehouse import Warehouse
-from starmart.sources.workbooks import landed_files
 from starmart.streaming import loads, summaries
 
 log = logging.getLogger("starmart")
 
-# Jobs that change the raw table from a Parquet input, with their help texts.
+# Views of workbook files, and of Parquet tables of sheet rows. None of them stores anything.
+FILE_VIEWS = {
+    "verdicts": load.intake_report,
+    "headers": workbooks.scan_headers,
+    "schema": workbooks.infer_schema,
+    "cells": workbooks.scan_cells,
+    "table": workbooks.tabulate,
+}
+SHEET_VIEWS = {"rejected-cells": load.rejected_cells, "rounding-loss": measures.rounding_loss}
+
+# Jobs that take a Parquet table of changes, and views of what such changes would do to raw.
 CHANGES = {
-    "append": (incremental.append_sales, "add new sales to raw and the star, keeping all keys"),
-    "correct": (corrections.apply_corrections, "merge row corrections into raw"),
-    "restate": (corrections.restate_monthly_revenue, "restate monthly revenue for corrections"),
-    "replace-files": (resent.replace_resent_files, "replace the raw rows of resent files"),
+    "sales": incremental.append_sales,
+    "corrections": corrections.apply_corrections,
+    "history": corrections.store_history,
+    "restatement": corrections.restate_monthly_revenue,
+    "resent-files": resent.replace_resent_files,
 }
+PREVIEWS = {"key-drift": corrections.key_drift_after, "resent-files": resent.diff_resent_files}
 
-# Streaming jobs, and the kind of feed that each one reads.
+# Streaming jobs, and the feed that each one reads if that is not the sales feed.
 STREAMS = {
-    "raw": (loads.append_raw, "sales_incoming"),
-    "star": (loads.extend_star, "sales_incoming"),
-    "text": (loads.load_text, "sheet_text"),
-    "corrections": (loads.apply_corrections, "sale_corrections"),
-    "monthly-revenue": (summaries.monthly_revenue, "sales_incoming"),
-    "top-products": (summaries.top_products, "sales_incoming"),
-    "monitor": (summaries.load_monitor, "sales_incoming"),
+    "raw": loads.append_raw,
+    "star": loads.extend_star,
+    "text": loads.load_text,
+    "corrections": loads.apply_corrections,
+    "monthly-revenue": summaries.monthly_revenue,
+    "top-products": summaries.top_products,
+    "monitor": summaries.load_monitor,
 }
+FEEDS = {"text": "sheet_text", "corrections": "sale_corrections"}
 
+# Reports on the raw table as it is, and on the clean sales.
 RAW_REPORTS = {
     "column-profile": profile.column_profile,
     "key-conflicts": profile.key_conflicts,
@@ -63,6 +79,7 @@ SALES_REPORTS = {
     "active-members": estimates.active_members,
     "order-values": estimates.order_value_quantiles,
     "frequent-products": estimates.frequent_products,
+    "sample": estimates.sales_sample,
     "inconsistent-measures": measures.inconsistent_measures,
     "price-outliers": measures.price_outliers,
     "reporting-gaps": timeliness.reporting_gaps,
@@ -75,17 +92,151 @@ SALES_REPORTS = {
 }
 
 _ARGUMENTS = {
-    "path": dict(help="the input: a file, a folder or a pattern"),
-    "job": dict(choices=STREAMS),
-    "name": dict(choices=sorted(RAW_REPORTS | SALES_REPORTS)),
-    "query": dict(help="one SELECT statement"),
-    "table": dict(help="a name such as raw.workbooks"),
-    "--database": dict(action="store_true", help=f"use the database of {SETTING_PREFIX}url"),
-    "--match": dict(choices=("path", "name"), default="path", help="how sales find their state"),
-    "--every": dict(metavar="INTERVAL", help='keep polling, for example every "30 seconds"'),
+    "path": {"help": "the input: a file, a folder or a pattern"},
+    "query": {"help": "one SELECT statement"},
+    "table": {"help": "a name such as raw.workbooks"},
+    "first": {"type": date.fromisoformat, "help": "a day in the first month to learn from"},
+    "last": {"type": date.fromisoformat, "help": "a day in the last month to learn from"},
+    "before": {"type": date.fromisoformat, "help": "learn from the sales dated before this day"},
+    "--jdbc": {"action": "store_true", "help": f"use the database of {SETTING_PREFIX}url"},
+    "--match": {"choices": ("path", "name"), "default": "path", "help": "how states are found"},
+    "--every": {"metavar": "INTERVAL", "help": 'keep polling, for example every "30 seconds"'},
 }
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+class Commands:
+    """One method per command. Its docstring is the help text, and a frame it returns is shown."""
+
+    def __init__(self, spark: SparkSession, root: str | None):
+        self._spark = spark
+        self._root = root
+
+    def refresh(self, path: str, match: Match, jdbc: bool) -> None:
+        """The daily job: load the workbooks and, if that succeeds, transform."""
+        self.load(path, jdbc)
+        self.transform(match, jdbc)
+
+    def load(self, path: str, jdbc: bool) -> None:
+        """Replace the raw table from workbooks."""
+        if jdbc:
+            database.load_workbooks(self._spark, self._database(), path)
+        else:
+            load.load_workbooks(self._warehouse(), path)
+
+    def load_values(self, path: str, jdbc: bool) -> None:
+        """Replace the raw table from Parquet rows that a spreadsheet reader has decoded."""
+        if jdbc:
+            database.load_sheets(self._database(), self._read(path))
+        else:
+            load.load_raw(self._warehouse(), self._read(path))
+
+    def load_text(self, path: str) -> None:
+        """Type Parquet rows of text cells, and quarantine those that do not fit."""
+        load.load_text(self._warehouse(), self._read(path))
+
+    def transform(self, match: Match, jdbc: bool) -> None:
+        """Rebuild the six dimensions and the fact table from the raw table."""
+        if jdbc:
+            database.transform(self._spark, self._database(), match)
+        else:
+            transform.transform(self._warehouse(), match)
+
+    def clean(self) -> None:
+        """Publish the flat table of clean sales."""
+        publish_cleaned(self._warehouse())
+
+    def dashboard(self) -> DataFrame:
+        """Store the dashboard's four metrics and three charts."""
+        return dashboard.refresh_dashboard(self._warehouse()).orderBy("tile", "place")
+
+    def check(self, name: str, path: str) -> DataFrame:
+        """Look into workbooks or sheet rows without loading them."""
+        if name in SHEET_VIEWS:
+            return SHEET_VIEWS[name](self._read(path))
+        return FILE_VIEWS[name](workbooks.landed_files(self._spark, path).drop("loaded_at"))
+
+    def apply(self, name: str, path: str) -> DataFrame | None:
+        """Apply a Parquet table of new sales, corrections or resent files."""
+        with self._warehouse().draft() as draft:
+            return CHANGES[name](draft, self._read(path))
+
+    def preview(self, name: str, path: str) -> DataFrame:
+        """Show what corrections or resent files would change."""
+        return PREVIEWS[name](self._raw(), self._read(path))
+
+    def keys(self, path: str) -> DataFrame:
+        """Show the existing keys of new sales, and which of their members are unknown."""
+        dims = Dimensions.published(self._warehouse().current())
+        return incremental.known_keys(self._read(path), dims)
+
+    def watch(self, path: str, every: str | None) -> None:
+        """Append workbooks to the raw table as they land."""
+        loads.ingest_arrivals(self._warehouse(), path, every).awaitTermination()
+
+    def stream(self, name: str, path: str, every: str | None) -> None:
+        """Run a job on a feed of Parquet files."""
+        feed = read_feed(self._spark, path, FEEDS.get(name, "sales_incoming"))
+        STREAMS[name](self._warehouse(), feed, every).awaitTermination()
+
+    def report(self, name: str) -> DataFrame:
+        """Compute a report or a quality check from the raw table."""
+        if name in RAW_REPORTS:
+            return RAW_REPORTS[name](self._raw())
+        return SALES_REPORTS[name](clean_sales(self._raw()))
+
+    def forecast(self, first: date, last: date) -> DataFrame:
+        """Forecast each region's revenue for the six months after a period."""
+        return forecast.forecast_revenue(clean_sales(self._raw()), first, last)
+
+    def predict_methods(self, before: date) -> DataFrame:
+        """Predict the sales method of later, undated and unlabelled sales."""
+        return sales_method.predict_methods(clean_sales(self._raw()), before)
+
+    def reconcile(self) -> DataFrame:
+        """Compare the published star with the raw table."""
+        release = self._warehouse().current()
+        sales = clean_sales(release.table(RAW_TABLE))
+        return reconciliation.reconcile(sales, Star.published(release))
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a read-only query over the processed tables."""
+        return analysts.AnalystSession(self._warehouse()).sql(query)
+
+    def register(self) -> None:
+        """Point the catalog views processed.* at the current tables."""
+        analysts.register_views(self._warehouse())
+
+    def tables(self) -> DataFrame | None:
+        """List the tables with their sizes."""
+        release = self._warehouse().current()
+        tables = {name: release.table(name) for name in sorted(release.tables)}
+        return transform.table_counts(tables) if tables else None
+
+    def show(self, table: str) -> DataFrame:
+        """Print or export a table."""
+        return self._warehouse().table(table)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have scattered."""
+        with self._warehouse().draft() as draft:
+            draft.replace(table, draft.table(table).hint("rebalance"))
+
+    def _warehouse(self) -> Warehouse:
+        if not self._root:
+            raise ConfigurationError("name the warehouse folder with --warehouse")
+        return Warehouse(self._spark, self._root)
+
+    def _database(self) -> Database:
+        configured = Database.configured(self._spark)
+        if configured is None:
+            raise ConfigurationError(f"--jdbc needs the setting {SETTING_PREFIX}url")
+        return configured
+
+    def _raw(self) -> DataFrame:
+        return self._warehouse().table(RAW_TABLE)
+
+    def _read(self, path: str) -> DataFrame:
+        return self._spark.read.parquet(path)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -93,9 +244,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    spark = get_session(args.master, dict(args.conf))
+    commands = Commands(get_session(args.master, dict(args.conf)), args.warehouse)
     try:
-        result = args.run(spark, args)
+        result = args.run(commands, **{name: getattr(args, name) for name in args.passed})
     except StarmartError as error:
         log.error("%s", error)
         return 1
@@ -106,108 +257,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    if not args.warehouse:
-        raise ConfigurationError("name the warehouse folder with --warehouse")
-    return Warehouse(spark, args.warehouse)
-
-
-def _database(spark: SparkSession) -> Database:
-    configured = Database.configured(spark)
-    if configured is None:
-        raise ConfigurationError(f"--database needs the setting {SETTING_PREFIX}url")
-    return configured
-
-
-def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    report = load.intake_report(landed_files(spark, args.path), "src_file")
-    return report.select("src_file", "status", "reason", "n_rows", "extra_fields", "copy_of")
-
-
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.database:
-        database.load_workbooks(spark, _database(spark), args.path)
-    else:
-        load.load_workbooks(_warehouse(spark, args), args.path)
-
-
-def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.database:
-        database.transform(spark, _database(spark), args.match)
-    else:
-        transform.transform(_warehouse(spark, args), args.match)
-
-
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    _load(spark, args)
-    _transform(spark, args)
-
-
-def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    publish_cleaned(_warehouse(spark, args))
-
-
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return dashboard.refresh_dashboard(_warehouse(spark, args)).orderBy("tile", "place")
-
-
-def _change(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    job, _ = CHANGES[args.command]
-    with _warehouse(spark, args).draft() as draft:
-        return job(draft, spark.read.parquet(args.path))
-
-
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    loads.ingest_arrivals(_warehouse(spark, args), args.path, args.every).awaitTermination()
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    start, feed = STREAMS[args.job]
-    start(_warehouse(spark, args), read_feed(spark, args.path, feed), args.every).awaitTermination()
-
-
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    raw = _warehouse(spark, args).table(RAW_TABLE)
-    if args.name in RAW_REPORTS:
-        return RAW_REPORTS[args.name](raw)
-    return SALES_REPORTS[args.name](clean_sales(raw))
-
-
-def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    release = _warehouse(spark, args).current()
-    return reconciliation.reconcile(clean_sales(release.table(RAW_TABLE)), Star.published(release))
-
-
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return analysts.AnalystSession(_warehouse(spark, args)).sql(args.query)
-
-
-def _register(spark: SparkSession, args: argparse.Namespace) -> None:
-    analysts.register_views(_warehouse(spark, args))
-
-
-def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    release = _warehouse(spark, args).current()
-    tables = {name: release.table(name) for name in sorted(release.tables)}
-    return transform.table_counts(tables) if tables else None
-
-
-def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _warehouse(spark, args).table(args.table)
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    with _warehouse(spark, args).draft() as draft:
-        draft.replace(args.table, draft.table(args.table))
-
-
-def _setting(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError("expected NAME=VALUE")
-    return name, value
-
-
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--warehouse", metavar="FOLDER", help="the root folder of the tables")
@@ -216,29 +265,52 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", metavar="FOLDER", help="write a result here as Parquet")
     common.add_argument("--rows", type=int, default=100, help="rows of a result to print otherwise")
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def command(name: str, run: Command, summary: str, *arguments: str) -> None:
-        added = commands.add_parser(name, parents=[common], help=summary, description=summary)
-        added.set_defaults(run=run)
-        for argument in arguments:
-            added.add_argument(argument, **_ARGUMENTS[argument])
-
-    command("check", _check, "report what a load would make of each workbook", "path")
-    command("load", _load, "replace the raw table from workbooks", "path", "--database")
-    command("transform", _transform, "rebuild the star from raw", "--match", "--database")
-    command("refresh", _refresh, "load, then transform", "path", "--match", "--database")
-    command("clean", _clean, "publish the flat table of clean sales")
-    command("dashboard", _dashboard, "store the dashboard's metrics and charts")
-    for name, (_, summary) in CHANGES.items():
-        command(name, _change, summary, "path")
-    command("watch", _watch, "append workbooks to raw as they land", "path", "--every")
-    command("stream", _stream, "run a job on a feed of Parquet files", "job", "path", "--every")
-    command("report", _report, "compute a report or a quality check from raw", "name")
-    command("reconcile", _reconcile, "compare the published star with raw")
-    command("sql", _sql, "run a read-only query over the processed tables", "query")
-    command("register", _register, "point catalog views processed.* at the current tables")
-    command("tables", _tables, "list the tables with their sizes")
-    command("show", _show, "print or export a table", "table")
-    command("compact", _compact, "rewrite a table of many small appends", "table")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(run: Callable, *arguments: str, jobs: Mapping[str, Callable] | None = None) -> None:
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            parents=[common],
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog="\n".join(f"{name}: {_summary(job)}" for name, job in (jobs or {}).items()),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        added = [command.add_argument("name", choices=jobs, help="see below")] if jobs else []
+        added += (command.add_argument(name, **_ARGUMENTS[name]) for name in arguments)
+        command.set_defaults(run=run, passed=[argument.dest for argument in added])
+
+    add(Commands.refresh, "path", "--match", "--jdbc")
+    add(Commands.load, "path", "--jdbc")
+    add(Commands.load_values, "path", "--jdbc")
+    add(Commands.load_text, "path")
+    add(Commands.transform, "--match", "--jdbc")
+    add(Commands.clean)
+    add(Commands.dashboard)
+    add(Commands.check, "path", jobs=FILE_VIEWS | SHEET_VIEWS)
+    add(Commands.apply, "path", jobs=CHANGES)
+    add(Commands.preview, "path", jobs=PREVIEWS)
+    add(Commands.keys, "path")
+    add(Commands.watch, "path", "--every")
+    add(Commands.stream, "path", "--every", jobs=STREAMS)
+    add(Commands.report, jobs=RAW_REPORTS | SALES_REPORTS)
+    add(Commands.forecast, "first", "last")
+    add(Commands.predict_methods, "before")
+    add(Commands.reconcile)
+    add(Commands.sql, "query")
+    add(Commands.register)
+    add(Commands.tables)
+    add(Commands.show, "table")
+    add(Commands.compact, "table")
     return parser
+
+
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value

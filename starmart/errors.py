@@ -13,6 +13,10 @@ class MissingInputError(StarmartError):
     """A file, folder or table that the job reads is not there."""
 
 
+class RefusedInputError(StarmartError):
+    """Nothing of the input could be used, so the job would only have emptied its tables."""
+
+
 class SchemaError(StarmartError):
     """Columns are missing, ambiguous or of a type that the job cannot use."""
 

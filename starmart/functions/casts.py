@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.errors import SchemaError
 from starmart.schema import BLANK_MARKS
 
+_BLANK_MARKS = "array('" + "', '".join(BLANK_MARKS) + "')"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -21,6 +22,9 @@ _MONTH_FIRST_DATE = rf"\A *+([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}) *+\z"
 
 # Doubles hold every whole number below this, and no fraction from here on.
 _EXACT_WHOLE = 2.0**53
+_DECIMAL_LIMIT = 1e38
+# Every double reads back from 15, 16 or 17 significant digits.
+_PRECISIONS = "array('%.14e', '%.15e', '%.16e')"
 # Enough decimal places for the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -29,15 +33,26 @@ _NUMBER_TYPES = (*_WHOLE_TYPES, "float", "double", "decimal")
 
 
 class Conversion(NamedTuple):
-    """A converted value, and the reason why the original does not fit, or null if it does."""
+    """A converted value. Where the original does not fit, `misfit` is true and `reason` applies."""
 
     value: Column
-    fault: Column
+    misfit: Column
+    reason: Column
+
+    @classmethod
+    def certain(cls, value: Column) -> "Conversion":
+        """A conversion that every value fits."""
+        return cls(value, F.lit(False), F.lit(""))
+
+    @property
+    def fault(self) -> Column:
+        """The reason why the original does not fit, or null if it does."""
+        return F.when(self.misfit, self.reason)
 
     def or_fail(self, subject: str) -> Column:
-        """The value; a task that meets a fault fails with a message about `subject`."""
-        message = F.concat(F.lit(f"{subject} does not fit its type: "), self.fault)
-        return F.when(self.fault.isNotNull(), F.raise_error(message)).otherwise(self.value)
+        """The value; a task that meets a misfit fails with a message about `subject`."""
+        message = F.concat(F.lit(f"{subject} does not fit its type: "), self.reason)
+        return F.when(self.misfit, F.raise_error(message)).otherwise(self.value)
 
 
 def try_parse_number(text: Column) -> Column:
@@ -58,37 +73,47 @@ def try_finite(number: Column) -> Column:
 
 
 def try_round(number: Column) -> Column:
-    """A double rounded half away from zero, if the result fits 32 bits.
-
-    Doubling is exact, so this difference of two truncations equals `F.round` without the decimal
-    arithmetic that `F.round` spends on every value.
-    """
-    fits = (number > -(2**31) - 0.5) & (number < 2**31 - 0.5)
-    return F.when(fits, ((number * 2).cast("bigint") - number.cast("bigint")).cast("int"))
+    """A double rounded half away from zero, if the result fits 32 bits."""
+    return F.round(F.nanvl(number, F.lit(None))).try_cast("int")
 
 
 def try_plain_text(number: Column) -> Column:
     """The shortest decimal text of a finite double, with no exponent and no `.0`."""
     size = F.abs(number)
+    return (
+        F.when(size < _EXACT_WHOLE, _ordinary_text(number))
+        .when(size < _DECIMAL_LIMIT, _large_text(number))
+        .when(size < float("inf"), _without_exponent(number))
+    )
+
+
+def _ordinary_text(number: Column) -> Column:
     whole = number.cast("bigint")
-    fractional = F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
-    ordinary = F.when(whole == number, whole.cast("string")).otherwise(fractional)
-    return F.when(size < _EXACT_WHOLE, ordinary).when(size < float("inf"), _huge_text(number))
+    return F.when(whole == number, whole.cast("string")).otherwise(_without_exponent(number))
 
 
-def _huge_text(number: Column) -> Column:
-    """The fewest digits that read back as `number`, padded with zeros up to its units place."""
-    shorter = [F.format_string(pattern, number) for pattern in ("%.14e", "%.15e")]
-    longest = F.format_string("%.16e", number)
-    scientific = F.coalesce(*(F.when(s.cast("double") == number, s) for s in shorter), longest)
-    width = F.substring_index(scientific, "+", -1).cast("int") + F.when(number < 0, 2).otherwise(1)
-    return F.rpad(F.regexp_replace(scientific, r"\.|e.*", ""), width, "0")
+def _large_text(number: Column) -> Column:
+    """The fewest digits that read back as `number`. Java 17 prints too many in this range."""
+    texts = F.transform(F.expr(_PRECISIONS), lambda pattern: F.printf(pattern, number))
+    shortest = F.get(F.filter(texts, lambda text: text.cast("double") == number), 0)
+    return shortest.cast("decimal(38, 0)").cast("string")
+
+
+def _without_exponent(number: Column) -> Column:
+    return F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
 
 
 # How a number becomes each declared type.
 FROM_NUMBER = {"int": try_round, "double": try_finite, "string": try_plain_text}
 
 
+def try_parse(text: Column, target: str) -> Column:
+    """Text that is no blank mark as a `string`, `date`, `int` or `double`."""
+    if target == "string":
+        return text
+    return try_parse_date(text) if target == "date" else FROM_NUMBER[target](try_parse_number(text))
+
+
 def convert(cell: Column, source: str, target: str) -> Conversion:
     """Convert a cell of Spark type `source` to `string`, `date`, `int`, `bigint` or `double`.
 
@@ -99,13 +124,13 @@ def convert(cell: Column, source: str, target: str) -> Conversion:
     if source == "string" and target in ("date", *FROM_NUMBER):
         return _from_text(cell, target)
     if _always_fits(source, target):
-        return Conversion(cell.cast(target), _no_fault())
+        return Conversion.certain(cell.cast(target))
     if source in _NUMBER_TYPES and target in FROM_NUMBER:
         number = cell.cast("double")
         value = FROM_NUMBER[target](number)
         checked = value if target == "int" else try_finite(number)
-        misfit = checked.isNull() & number.isNotNull() & ~F.isnan(number)
-        return Conversion(value, F.when(misfit, "out_of_range"))
+        misfit = number.isNotNull() & ~F.isnan(number) & checked.isNull()
+        return Conversion(value, misfit, F.lit("out_of_range"))
     raise SchemaError(f"no conversion from {source} to {target}")
 
 
@@ -118,21 +143,16 @@ def _always_fits(source: str, target: str) -> bool:
     )
 
 
-def _no_fault() -> Column:
-    return F.lit(None).cast("string")
-
-
 def _from_text(text: Column, target: str) -> Conversion:
-    filled = ~text.isin(*BLANK_MARKS)
+    filled = text.isNotNull() & ~F.array_contains(F.expr(_BLANK_MARKS), text)
     if target == "string":
-        return Conversion(F.when(filled, text), _no_fault())
+        return Conversion.certain(F.when(filled, text))
+    value = try_parse(text, target)
     if target == "date":
-        value, reason = try_parse_date(text), F.lit("bad_date")
+        reason = F.lit("bad_date")
     else:
-        number = try_parse_number(text)
-        value = FROM_NUMBER[target](number)
-        reason = F.when(number.isNull(), "bad_number").otherwise("out_of_range")
-    return Conversion(value, F.when(value.isNull() & filled, reason))
+        reason = F.when(text.rlike(_NUMBER), "out_of_range").otherwise("bad_number")
+    return Conversion(value, filled & value.isNull(), reason)
 
 
 def as_date(cell: Column, formats: Sequence[str] = ()) -> Column:
@@ -141,7 +161,7 @@ def as_date(cell: Column, formats: Sequence[str] = ()) -> Column:
     parsed = convert(text, "string", "date")
     from_text = F.coalesce(parsed.value, *(F.try_to_date(text, form) for form in formats))
     day = F.when(F.typeof(cell) == "string", from_text).otherwise(cell.try_cast("date"))
-    return Conversion(day, F.when(day.isNull(), parsed.fault)).or_fail("a date")
+    return Conversion(day, day.isNull() & parsed.misfit, parsed.reason).or_fail("a date")
 
 
 def as_int(number: Column) -> Column:

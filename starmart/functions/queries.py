@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import convert, try_plain_text, try_round
-from starmart.schema import RAW_TYPES
+from starmart.schema import AMOUNTS
 from starmart.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_to_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of every decoded line in whole numbers, null where blank or beyond 32 bits."""
-    amounts = [try_round(F.col(name)).alias(name) for name, kind in RAW_TYPES.items() if kind == "int"]
+    amounts = [try_round(F.col(name)).alias(name) for name in AMOUNTS]
     return read_table(spark, data_dir, "sheet_values").select("line_id", *amounts)
 
 

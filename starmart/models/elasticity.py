@@ -10,8 +10,9 @@ def price_elasticity(sales: DataFrame, min_sales: int = 10) -> DataFrame:
     The sums behind each line are merged across tasks, so no group is gathered anywhere.
     """
     usable = "product IS NOT NULL AND sales_method IS NOT NULL AND price_per_unit > 0"
-    points = sales.where(usable).where("units_sold > 0")
-    points = points.selectExpr("product", "sales_method", "ln(price_per_unit) x", "ln(units_sold) y")
+    points = sales.where(f"{usable} AND units_sold > 0").selectExpr(
+        "product", "sales_method", "ln(price_per_unit) AS x", "ln(units_sold) AS y"
+    )
     lines = points.groupBy("product", "sales_method").agg(
         F.count("*").alias("n_rows"),
         F.expr("min(x) < max(x) AS price_varies"),

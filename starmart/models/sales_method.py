@@ -84,5 +84,6 @@ def _priors(counts: DataFrame) -> dict[str, float]:
     """The shares of the labels that are not rare, of which there are at most `_RAREST_LABEL`."""
     labels = counts.groupBy("sales_method").agg(F.sum("count").alias("n"))
     leading = dict(labels.orderBy(*best_first("n", "sales_method")).take(_RAREST_LABEL))
-    common = {label: n for label, n in leading.items() if n * _RAREST_LABEL >= sum(leading.values())}
+    n_sales = sum(leading.values())
+    common = {label: n for label, n in leading.items() if n * _RAREST_LABEL >= n_sales}
     return {label: n / sum(common.values()) for label, n in common.items()}

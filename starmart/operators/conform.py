@@ -32,17 +32,15 @@ def enforce_schema(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def split_lines(df: DataFrame, types: Mapping[str, str]) -> Split:
     """Type the rows whose cells all fit, and refuse the others with their original values."""
     converted = _conversions(df, types)
-    reason = _reason(converted)
-    return Split(
-        _typed(df.where(reason == ""), converted),
-        df.withColumn("reason", reason).where(F.col("reason") != ""),
-    )
+    is_bad = _any_misfit(converted)
+    refused = df.where(is_bad).withColumn("reason", _reason(converted))
+    return Split(_typed(df.where(~is_bad), converted), refused)
 
 
 def split_files(df: DataFrame, types: Mapping[str, str], file: str, line: str) -> Split:
     """Type the files whose cells all fit, and list the others with their first bad line."""
     converted = _conversions(df, types)
-    faults = df.select(file, line, _reason(converted).alias("reason")).where(F.col("reason") != "")
+    faults = df.where(_any_misfit(converted)).select(file, line, _reason(converted).alias("reason"))
     refused = measure(
         faults.groupBy(file).agg(
             F.count("*").alias("n_bad_lines"),
@@ -65,7 +63,7 @@ def rejected_cells(df: DataFrame, types: Mapping[str, str], keep: Sequence[str])
         )
         for name, cell in converted.items()
     ]
-    bad_lines = df.where(_reason(converted) != "")
+    bad_lines = df.where(_any_misfit(converted))
     return bad_lines.select(*keep, F.inline(F.array(*cells))).where(F.col("reason").isNotNull())
 
 
@@ -81,7 +79,13 @@ def _typed(df: DataFrame, converted: Mapping[str, Conversion]) -> DataFrame:
     return df.withColumns({name: cell.value for name, cell in converted.items()})
 
 
+def _any_misfit(converted: Mapping[str, Conversion]) -> Column:
+    """Whether a row has a misfit. A chain of ORs would outgrow the methods that Java compiles."""
+    misfits = F.array(F.lit(False), *(cell.misfit for cell in converted.values()))
+    return F.exists(misfits, lambda misfit: misfit)
+
+
 def _reason(converted: Mapping[str, Conversion]) -> Column:
-    """All faults of a row as `field: fault, field: fault`, or the empty text."""
+    """All faults of a row as `field: fault, field: fault`."""
     faults = [F.concat(F.lit(f"{name}: "), cell.fault) for name, cell in converted.items()]
     return F.concat_ws(", ", *faults)

@@ -4,9 +4,9 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import ReadOnlyError
+from starmart.files import literal
 from starmart.functions.text import quoted
 from starmart.schema import PROCESSED
-from starmart.files import literal
 from starmart.sources.warehouse import Release, Warehouse
 
 
@@ -42,17 +42,23 @@ def register_views(warehouse: Warehouse, database: str = PROCESSED) -> None:
     location = f"{warehouse.root}/_catalog".replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{location}'")
     for name, table in _processed_tables(release).items():
-        schema = release.schema(table)
-        columns = ", ".join(map(quoted, schema.names))
-        nulls = ", ".join(f"cast(null AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in schema)
-        parts = [f"SELECT {columns} FROM parquet.{quoted(literal(p))}" for p in release.paths(table)]
-        body = " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {body}")
+        view = f"{quoted(database)}.{quoted(name)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(release, table)}")
+
+
+def _select_all(release: Release, table: str) -> str:
+    """A query for a table that needs no temporary view. Its first, empty part sets the types."""
+    schema = release.schema(table)
+    typed = (f"cast(null AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+    columns = ", ".join(map(quoted, schema.names))
+    parts = [f"SELECT {', '.join(typed)} WHERE false"]
+    parts += (f"SELECT {columns} FROM parquet.{quoted(literal(p))}" for p in release.paths(table))
+    return " UNION ALL ".join(parts)
 
 
 def _processed_tables(release: Release) -> dict[str, str]:
     prefix = f"{PROCESSED}."
-    return {table.removeprefix(prefix): table for table in release.tables if table.startswith(prefix)}
+    return {name.removeprefix(prefix): name for name in release.tables if name.startswith(prefix)}
 
 
 def _isolated(spark: SparkSession) -> SparkSession:

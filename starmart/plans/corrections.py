@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.periods import month_start
 from starmart.operators.joins import lookup, unseen
 from starmart.operators.numbering import number_rows
-from starmart.plans.star import Dimensions, build_dimensions, city_paths, state_paths
+from starmart.plans.star import Dimensions, build_dimensions
 from starmart.schema import APPLIED_EDITS, RAW_FIELDS, RAW_TABLE
 from starmart.scratch import checkpoint, measure
 from starmart.session import concurrently
@@ -138,6 +138,14 @@ def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     return loaded.union(edited)
 
 
+def store_history(draft: Draft, corrections: DataFrame) -> DataFrame:
+    """Replace the stored `sale_history`, and return it as stored.
+
+    Run this before `apply_corrections`, which overwrites the first version of an edited row.
+    """
+    return draft.replace(SALE_HISTORY, sale_history(draft.table(RAW_TABLE), corrections))
+
+
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """`n_orders` and `revenue` per invoice month, with undated sales under a null month."""
     return sales.groupBy(month_start("invoice_date")).agg(
@@ -192,8 +200,8 @@ def key_drift_after(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def _members(dims: Dimensions, key: str) -> DataFrame:
     levels = [
-        ("city", city_paths(dims.region, dims.state, dims.city), "city", "state", "region"),
-        ("state", state_paths(dims.region, dims.state), "state", "null", "region"),
+        ("city", dims.geography.city_paths(), "city", "state", "region"),
+        ("state", dims.geography.state_paths(), "state", "null", "region"),
         ("region", dims.region, "region_name", "null", "null"),
         ("product", dims.product, "product_name", "null", "null"),
         ("sales_method", dims.sales_method, "method_name", "null", "null"),

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from starmart.operators.joins import unseen
 from starmart.plans import star
 from starmart.plans.cleaning import clean_sales
-from starmart.schema import FACT, FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_TABLE, STAR_TYPES
+from starmart.schema import FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_TABLE
 from starmart.scratch import checkpoint
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
 
-RETAILER, REGION, STATE, CITY, PRODUCT, SALES_METHOD = (
-    f"{PROCESSED}.{table}" for table in STAR_TYPES if table != FACT
-)
+PRODUCT = f"{PROCESSED}.product"
+GEOGRAPHY = tuple(f"{PROCESSED}.{level}" for level in star.Geography._fields)
 
 
 def new_sales(release: Release, arrivals: DataFrame) -> DataFrame:
@@ -27,6 +26,12 @@ def new_sales(release: Release, arrivals: DataFrame) -> DataFrame:
     return unseen(distinct, release.table(RAW_TABLE), "row_id")
 
 
+def known_keys(arrivals: DataFrame, dims: star.Dimensions) -> DataFrame:
+    """Per `row_id`, the keys that a sale would get, and null for each member that is new."""
+    keys = "region_id", "state_id", "city_id", "product_id", "sales_method_id", "retailer_known"
+    return star.look_up_keys(arrivals, dims).select("row_id", *keys).distinct()
+
+
 def append_raw(draft: Draft, arrivals: DataFrame) -> DataFrame:
     """Append the new sales to the raw table, and return them."""
     return draft.append(RAW_TABLE, new_sales(draft, arrivals))
@@ -38,26 +43,16 @@ def extend_products(draft: Draft, sales: DataFrame) -> None:
 
 
 def extend_geography(draft: Draft, sales: DataFrame) -> None:
-    """Add unknown regions, states and cities, parents first so that children can refer to them."""
-    places = star.first_places(sales)
-    draft.append(REGION, star.dim_region(places, draft.table(REGION)))
-    region = draft.table(REGION)
-    draft.append(STATE, star.dim_state(places, region, draft.table(STATE)))
-    draft.append(CITY, star.dim_city(places, draft.table(STATE), region, stored=draft.table(CITY)))
+    """Add the regions, states and cities of clean `sales` that the stored dimensions lack."""
+    stored = star.Geography(*map(draft.table, GEOGRAPHY))
+    added = star.build_geography(sales, stored=stored)
+    draft.append_all(dict(zip(GEOGRAPHY, added, strict=True)))
 
 
 def extend_dimensions(draft: Draft, sales: DataFrame) -> None:
     """Add the unknown members of clean `sales` to all six dimensions."""
-    stored = star.Dimensions.published(draft)
-    concurrently(
-        draft.spark,
-        [
-            lambda: extend_geography(draft, sales),
-            lambda: extend_products(draft, sales),
-            lambda: draft.append(RETAILER, star.dim_retailer(sales, stored.retailer)),
-            lambda: draft.append(SALES_METHOD, star.dim_sales_method(sales, stored.sales_method)),
-        ],
-    )
+    added = star.build_dimensions(sales, stored=star.Dimensions.published(draft))
+    draft.append_all(added.tables())
 
 
 def append_sales(draft: Draft, arrivals: DataFrame) -> None:
@@ -69,10 +64,16 @@ def append_sales(draft: Draft, arrivals: DataFrame) -> None:
     sales = clean_sales(append_raw(draft, arrivals))
     if not draft.rows_written[RAW_TABLE] and draft.has(FACT_ORIGINS):
         return
-    extend_dimensions(draft, sales)
     # Transaction ids have no gaps, so the row count in the Parquet footers is the last of them.
-    last = draft.table(FACT_TABLE).count()
-    facts = star.numbered_sales(sales, star.Dimensions.published(draft), after=last)
-    facts = checkpoint(facts.select("row_id", *STAR_TYPES[FACT]))
+    _, last, offsets = concurrently(
+        draft.spark,
+        [
+            lambda: extend_dimensions(draft, sales),
+            draft.table(FACT_TABLE).count,
+            lambda: star.transaction_offsets(sales),
+        ],
+    )
+    dims = star.Dimensions.published(draft)
+    facts = checkpoint(star.fact_sales(sales, dims, after=last, offsets=offsets))
     origins = facts.select("row_id", "transaction_id")
     draft.append_all({FACT_TABLE: facts.drop("row_id"), FACT_ORIGINS: origins})

@@ -7,13 +7,12 @@ input is never changed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import conform
 from starmart.operators.joins import lookup
 from starmart.plans import corrections, database, incremental, load, resent, star, transform
 from starmart.plans.analysts import AnalystSession
 from starmart.plans.cleaning import clean_sales, publish_cleaned
 from starmart.plans.star import Star
-from starmart.schema import FACT_TABLE, FILE_VERSIONS, RAW_FIELDS, RAW_TABLE, RAW_TYPES
+from starmart.schema import FACT_TABLE, FILE_VERSIONS, RAW_FIELDS, RAW_TABLE
 from starmart.sources.jdbc import Database, read_jdbc
 from starmart.sources.tables import read_table, table_path
 from starmart.sources.warehouse import Warehouse
@@ -82,9 +81,7 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text cell that fits no declared type, so that its sender can repair it."""
-    lines = read_table(spark, data_dir, "sheet_text")
-    cells = conform.rejected_cells(lines, RAW_TYPES, keep=["line_id", "src_file"])
-    return cells.select("line_id", "field", "src_file", "cell_text", "reason")
+    return load.rejected_cells(read_table(spark, data_dir, "sheet_text"))
 
 
 def sales_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +107,12 @@ def dim_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, each under the state of its own region."""
-    return star.build_geography(read_sales(spark, data_dir))[-1]
+    return star.build_geography(read_sales(spark, data_dir)).city
 
 
 def dim_city_by_state_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, each under every state that has its state's name."""
-    return star.build_geography(read_sales(spark, data_dir), match="name")[-1]
+    return star.build_geography(read_sales(spark, data_dir), match="name").city
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +182,7 @@ def analyst_sql(
 def incoming_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing keys of each incoming sale, null where it brings an unknown member."""
     dims = star.build_dimensions(read_sales(spark, data_dir))
-    keyed = star.look_up_keys(read_table(spark, data_dir, "sales_incoming"), dims)
-    keys = "region_id", "state_id", "city_id", "product_id", "sales_method_id"
-    return keyed.select("row_id", *keys, "retailer_known").distinct()
+    return incremental.known_keys(read_table(spark, data_dir, "sales_incoming"), dims)
 
 
 def product_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +199,7 @@ def product_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geography_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cities with their parents after adding the places of the incoming sales."""
-    tables = incremental.REGION, incremental.STATE, incremental.CITY
+    tables = incremental.GEOGRAPHY
     warehouse = raw_warehouse(spark, data_dir)
     with warehouse.draft() as first:
         built = star.build_geography(read_sales(spark, data_dir))
@@ -214,7 +209,8 @@ def geography_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         incremental.extend_geography(draft, clean_sales(new))
     regions, states, cities = (first.rows_written[table] for table in tables)
     added = f"int(region_id > {regions}) + int(state_id > {states}) + int(city_id > {cities})"
-    return star.city_paths(*map(warehouse.current().table, tables)).selectExpr(
+    stored = star.Geography(*map(warehouse.current().table, tables))
+    return stored.city_paths().selectExpr(
         "city_id",
         "city AS city_name",
         "state_id",
@@ -265,10 +261,8 @@ def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every sale, from the stored history table."""
-    raw = read_table(spark, data_dir, "sales_raw")
-    history = corrections.sale_history(raw, read_table(spark, data_dir, "sale_corrections"))
-    with Warehouse.scratch(spark).draft() as draft:
-        stored = draft.replace(corrections.SALE_HISTORY, history)
+    with raw_warehouse(spark, data_dir).draft() as draft:
+        stored = corrections.store_history(draft, read_table(spark, data_dir, "sale_corrections"))
     shown = "invoice_date", "units_sold", "total_sales"
     return stored.drop(*(name for name in RAW_FIELDS if name not in shown))
 

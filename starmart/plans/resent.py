@@ -39,7 +39,7 @@ def replace_resent_files(draft: Draft, resent: DataFrame) -> None:
 
 
 def _with_row_ids(lines: DataFrame, raw: DataFrame) -> DataFrame:
-    """Lines keep their `line_id` as `row_id`. If raw uses any of those, they follow its last row."""
+    """Lines keep their `line_id` as `row_id`. If raw uses any of those, they go after its end."""
     ids = lines.selectExpr("line_id AS row_id")
     if unseen(ids, raw, "row_id").count() == ids.count():
         return lines.withColumnRenamed("line_id", "row_id")

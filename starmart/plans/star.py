@@ -3,23 +3,24 @@
 Generated keys number the members in order of first appearance, that is by lowest `row_id`. Labels
 are compared exactly, and null is a member like any other, so no key of the fact is ever null.
 
-Given the `stored` dimension, each `dim_` function returns only the members that it lacks, with
-keys that continue its numbering. A full build and an incremental load are thus the same code.
+Given the `stored` dimensions, the builders return only the members that those lack, with keys
+that continue their numbering. A full build and an incremental load are thus the same code.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from typing import Literal
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import RefusedInputError
 from starmart.operators.distinct import distinct_rows, keep_first
 from starmart.operators.joins import lookup, lookup_all
 from starmart.operators.numbering import block_offsets, sequential_id, surrogate_key
 from starmart.plans.cleaning import clean_sales
 from starmart.schema import FACT, PLACE, PROCESSED, STAR_TYPES
-from starmart.scratch import checkpoint, measure
+from starmart.scratch import Measured, checkpoint, measure
 from starmart.session import concurrently
 from starmart.sources.warehouse import Release
 
@@ -29,6 +30,24 @@ Match = Literal["path", "name"]
 _PARENT = {"path": ("region", "state"), "name": ("state",)}
 
 
+class Geography(NamedTuple):
+    """The three levels of place. Each member refers to its parent by key."""
+
+    region: DataFrame
+    state: DataFrame
+    city: DataFrame
+
+    def state_paths(self) -> DataFrame:
+        """Each state with its region: the labels `region` and `state`, and both keys."""
+        joined = self.state.join(self.region, "region_id")
+        return joined.withColumnsRenamed({"region_name": "region", "state_name": "state"})
+
+    def city_paths(self) -> DataFrame:
+        """Each city with its state and region: the labels as a sale names them, and the keys."""
+        joined = self.city.join(self.state_paths(), "state_id")
+        return joined.withColumnRenamed("city_name", "city")
+
+
 @dataclass(frozen=True)
 class Dimensions:
     """The six dimension tables."""
@@ -41,10 +60,15 @@ class Dimensions:
     sales_method: DataFrame
 
     @classmethod
-    def published(cls, release: Release):
+    def published(cls, release: Release) -> Self:
         """The tables of the processed layer."""
         return cls(*(release.table(f"{PROCESSED}.{table.name}") for table in fields(cls)))
 
+    @property
+    def geography(self) -> Geography:
+        """The region, state and city tables."""
+        return Geography(self.region, self.state, self.city)
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their names in the processed layer, parents before children."""
         return {f"{PROCESSED}.{name}": table for name, table in vars(self).items()}
@@ -122,41 +146,42 @@ def _keyed(
     return surrogate_key(firsts, key, ["row_id", *ties], after=last).select(*STAR_TYPES[table])
 
 
-def state_paths(region: DataFrame, state: DataFrame) -> DataFrame:
-    """Each state with its region: the labels `region` and `state`, and both keys."""
-    joined = state.join(region, "region_id")
-    return joined.withColumnsRenamed({"region_name": "region", "state_name": "state"})
-
-
-def city_paths(region: DataFrame, state: DataFrame, city: DataFrame) -> DataFrame:
-    """Each city with its state and region: the three labels as a sale names them, and the keys."""
-    return city.join(state_paths(region, state), "state_id").withColumnRenamed("city_name", "city")
-
-
 def first_places(sales: DataFrame) -> DataFrame:
     """The first sale of each place. It stands in for all sales at every level of geography."""
     return checkpoint(distinct_rows(sales, PLACE, "row_id"))
 
 
-def build_geography(sales: DataFrame, match: Match = "path") -> tuple[DataFrame, ...]:
-    """The region, state and city dimensions from one scan of the sales."""
+def build_geography(
+    sales: DataFrame, match: Match = "path", stored: Geography | None = None
+) -> Geography:
+    """The region, state and city dimensions from one scan of the sales, parents first."""
     places = first_places(sales)
-    region = dim_region(places)
-    state = dim_state(places, region)
-    return region, state, dim_city(places, state, region, match)
+    old_region, old_state, old_city = stored or (None, None, None)
+    region = dim_region(places, old_region)
+    all_regions = _extended(old_region, region)
+    state = dim_state(places, all_regions, old_state)
+    city = dim_city(places, _extended(old_state, state), all_regions, match, old_city)
+    return Geography(region, state, city)
+
+
+def _extended(stored: DataFrame | None, added: DataFrame) -> DataFrame:
+    return added if stored is None else stored.unionByName(added)
 
 
-def build_dimensions(sales: DataFrame, match: Match = "path") -> Dimensions:
+def build_dimensions(
+    sales: DataFrame, match: Match = "path", stored: Dimensions | None = None
+) -> Dimensions:
     """All six dimensions. Each scan reads only its own labels and aggregates before it shuffles."""
-    geography, product, method = concurrently(
+    retailer, geography, product, method = concurrently(
         sales.sparkSession,
         [
-            lambda: build_geography(sales, match),
-            lambda: dim_product(sales),
-            lambda: dim_sales_method(sales),
+            lambda: dim_retailer(sales, stored and stored.retailer),
+            lambda: build_geography(sales, match, stored and stored.geography),
+            lambda: dim_product(sales, stored and stored.product),
+            lambda: dim_sales_method(sales, stored and stored.sales_method),
         ],
     )
-    return Dimensions(dim_retailer(sales), *geography, product, method)
+    return Dimensions(retailer, *geography, product, method)
 
 
 def keyed_sales(sales: DataFrame, dims: Dimensions, match: Match = "path") -> DataFrame:
@@ -166,7 +191,7 @@ def keyed_sales(sales: DataFrame, dims: Dimensions, match: Match = "path") -> Da
     other labels have become keys before any shuffle.
     """
     labels = [*_PARENT[match], "city"]
-    paths = city_paths(dims.region, dims.state, dims.city)
+    paths = dims.geography.city_paths()
     steps = [
         (paths.select(*labels, "region_id", "state_id", "city_id"), labels),
         (dims.sales_method, {"sales_method": "method_name"}),
@@ -175,30 +200,43 @@ def keyed_sales(sales: DataFrame, dims: Dimensions, match: Match = "path") -> Da
     return lookup_all(sales, steps, spread_by="row_id")
 
 
-def numbered_sales(
-    sales: DataFrame, dims: Dimensions, match: Match = "path", after: int = 0
-) -> DataFrame:
-    """`keyed_sales` with a gap-free `transaction_id` from `after` + 1, in source order."""
+def transaction_offsets(sales: DataFrame, match: Match = "path") -> Measured:
+    """The `block_offsets` of the fact rows. They follow from the sales, without any dimension."""
     if match == "name":
-        keyed = keyed_sales(sales, dims, match)
-        return sequential_id(keyed, "transaction_id", ["row_id", "state_id"], after)
-    # The joins repeat no sale, so the rows can be counted from `row_id` alone.
-    keyed, offsets = concurrently(
-        sales.sparkSession, [lambda: keyed_sales(sales, dims), lambda: block_offsets(sales, "row_id")]
-    )
-    return sequential_id(keyed, "transaction_id", ["row_id"], after, offsets)
+        states = sales.select("region", "state").distinct()
+        sales = lookup(sales.select("row_id", "state"), states, ["state"], [], spread_by="row_id")
+    return block_offsets(sales, "row_id")
 
 
-def fact_sales(sales: DataFrame, dims: Dimensions, match: Match = "path") -> DataFrame:
-    """The fact table. Measures are copied, never recomputed, and repeated sales stay."""
-    return numbered_sales(sales, dims, match).select(*STAR_TYPES[FACT])
+def fact_sales(
+    sales: DataFrame,
+    dims: Dimensions,
+    match: Match = "path",
+    after: int = 0,
+    offsets: Measured | None = None,
+) -> DataFrame:
+    """The fact rows, each with the `row_id` of its sale and a `transaction_id` from `after` + 1.
+
+    The ids follow source order without gaps. Measures are copied, never recomputed, and repeated
+    sales stay. Without `offsets`, counting the rows costs a second pass through the joins.
+    """
+    order = ["row_id", "state_id"] if match == "name" else ["row_id"]
+    keyed = keyed_sales(sales, dims, match)
+    facts = sequential_id(keyed, "transaction_id", order, after, offsets)
+    return facts.select("row_id", *STAR_TYPES[FACT])
 
 
 def build_star(raw: DataFrame, match: Match = "path") -> Star:
     """All seven tables from a raw table whose unique `row_id` gives the source order."""
     sales = clean_sales(raw)
-    dims = build_dimensions(sales, match)
-    return Star(**vars(dims), sales_transaction=fact_sales(sales, dims, match))
+    dims, offsets = concurrently(
+        raw.sparkSession,
+        [lambda: build_dimensions(sales, match), lambda: transaction_offsets(sales, match)],
+    )
+    if not offsets.n_rows and not raw.isEmpty():
+        raise RefusedInputError("every workbook in the raw table lacks a sale column")
+    facts = fact_sales(sales, dims, match, offsets=offsets)
+    return Star(**vars(dims), sales_transaction=facts.drop("row_id"))
 
 
 def look_up_keys(sales: DataFrame, dims: Dimensions) -> DataFrame:

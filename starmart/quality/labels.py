@@ -1,5 +1,7 @@
 """Labels that stand for one thing but would become several dimension members."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,14 @@ from starmart.scratch import checkpoint
 
 
 def standard_labels(sales: DataFrame) -> DataFrame:
-    """Each spelling of each label, and the `standard` among those equal but for case and spacing."""
-    cells = sales.unpivot("row_id", list(LABELS), "field", "spelling")
-    spellings = _usage(cells.where("spelling IS NOT NULL"), "field", "spelling")
+    """Each spelling of each label, and the `standard` of those equal but for case and spacing."""
+    counted = [
+        _usage(sales.select("row_id", F.col(label).alias("spelling")), "spelling")
+        .where("spelling IS NOT NULL")
+        .withColumn("field", F.lit(label))
+        for label in LABELS
+    ]
+    spellings = reduce(DataFrame.union, counted)
     folded = checkpoint(spellings.withColumn("fold", fold_label(F.col("spelling"))))
     grouped = _with_standard(folded, ["field", "fold"], "spelling", "standard", "n_spellings")
     return grouped.select("field", "spelling", "n_rows", "standard", "n_spellings")

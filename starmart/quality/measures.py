@@ -24,7 +24,7 @@ def rounding_loss(sheets: DataFrame) -> DataFrame:
 
 
 def inconsistent_measures(sales: DataFrame) -> DataFrame:
-    """Totals and profits that are further from what the other fields imply than rounding explains."""
+    """Totals and profits that contradict the other fields by more than rounding explains."""
     checks = sales.withColumn("margin", try_finite(F.col("operating_margin"))).selectExpr(
         "row_id",
         """stack(2,

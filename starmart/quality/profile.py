@@ -1,5 +1,7 @@
 """What the raw table's columns hold, and which of its natural keys are not keys."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,41 +18,43 @@ KEY_RULES = {
     "product_to_price": ("product", "price_per_unit"),
 }
 
-# A value of each type as (text, number, day). NaN counts as null.
-_SLOTS = {
-    "string": "{}, null, null",
-    "int": "null, cast({} AS double), null",
-    "double": "null, nanvl({}, null), null",
-    "date": "null, null, {}",
+# What the profile keeps of a distinct value of each type.
+_SLOT = {
+    "string": "length(value) AS length",
+    "int": "double(value) AS number",
+    "double": "value AS number",
+    "date": "value AS day",
 }
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per sale field: rows, nulls, exact distinct values, extremes and the longest text.
 
-    One scan counts the rows of every value, and all figures are read off those counts.
+    Each column is read once to count the rows of its values, with NaN taken for null. All figures
+    follow from those counts.
     """
-    slots = ", ".join(f"'{name}', {_SLOTS[kind].format(name)}" for name, kind in RAW_TYPES.items())
-    cells = raw.selectExpr(f"stack({len(RAW_TYPES)}, {slots}) AS (field, text, number, day)")
-    values = cells.groupBy(*cells.columns).count()
+
+    counted = [
+        raw.groupBy(F.expr(f"nanvl({name}, null)" if kind == "double" else name).alias("value"))
+        .count()
+        .selectExpr(f"'{name}' AS field", "count", _SLOT[kind])
+        for name, kind in RAW_TYPES.items()
+    ]
     # A count of zero for each field keeps it in the profile of an empty table.
     fields = raw.sparkSession.range(1).select(
         F.explode(F.lit(list(RAW_TYPES))).alias("field"), F.lit(0).alias("count")
     )
-    blank = "text IS NULL AND number IS NULL AND day IS NULL"
-    return (
-        values.unionByName(fields, allowMissingColumns=True)
-        .groupBy("field")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.expr(f"sum(if({blank}, count, 0)) AS n_null"),
-            F.expr(f"count_if(NOT ({blank})) AS n_distinct"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
-            F.min("day").alias("min_date"),
-            F.max("day").alias("max_date"),
-            F.max(F.length("text")).alias("max_length"),
-        )
+    values = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted, fields)
+    blank = "length IS NULL AND number IS NULL AND day IS NULL"
+    return values.groupBy("field").agg(
+        F.sum("count").alias("n_rows"),
+        F.expr(f"sum(if({blank}, count, 0)) AS n_null"),
+        F.expr(f"count_if(NOT ({blank})) AS n_distinct"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+        F.min("day").alias("min_date"),
+        F.max("day").alias("max_date"),
+        F.max("length").alias("max_length"),
     )
 
 
@@ -60,15 +64,15 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
     The first conflicting row is where a key's second value first appears, so everything follows
     from one count and one lowest `row_id` per key and value.
     """
-    pairs = ", ".join(f"'{rule}', {key}, string({to})" for rule, (key, to) in KEY_RULES.items())
-    key = ["rule_name", "key_value"]
-    values = (
-        raw.selectExpr("row_id", f"stack({len(KEY_RULES)}, {pairs}) AS (rule_name, key_value, value)")
-        .where("key_value IS NOT NULL")
-        .groupBy(*key, "value")
+    counted = [
+        raw.where(F.isnotnull(source))
+        .groupBy(source, target)
         .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("row_id"))
-    )
-    values = checkpoint(values)
+        .selectExpr(f"'{rule}' AS rule_name", f"{source} AS key_value", "n_rows", "row_id")
+        for rule, (source, target) in KEY_RULES.items()
+    ]
+    values = checkpoint(reduce(DataFrame.union, counted))
+    key = ["rule_name", "key_value"]
     sizes = values.groupBy(*key).agg(
         F.count("*").alias("n_values"),
         F.sum("n_rows").alias("n_rows"),

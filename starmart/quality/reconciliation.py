@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
-from starmart.plans.star import Dimensions, Star, city_paths, dim_city, keyed_sales
+from starmart.plans.star import Dimensions, Star, dim_city, keyed_sales
+from starmart.session import concurrently
 
 _KEYED_DIMENSIONS = ("region", "city", "product", "sales_method")
 
 
 def check_keys(star: Star) -> None:
     """Fail unless every generated key of the fact is on exactly one row of its dimension."""
-    keys = [f"{name}_id" for name in _KEYED_DIMENSIONS]
-    used = star.sales_transaction.unpivot([], keys, "key", "value").withColumn("n", F.lit(0))
-    offered = [
-        getattr(star, name).selectExpr(f"'{key}'", key, "1")
-        for name, key in zip(_KEYED_DIMENSIONS, keys, strict=True)
-    ]
-    tally = reduce(DataFrame.union, offered, used).groupBy("key", "value")
-    tally = tally.agg(F.sum("n").alias("n_members"), (F.min("n") == 0).alias("is_used"))
-    broken = tally.where("is_used AND n_members != 1").first()
-    if broken:
-        raise IntegrityError(f"{broken.key} {broken.value} resolves to {broken.n_members} members")
+    faults = []
+    for dimension in _KEYED_DIMENSIONS:
+        key = f"{dimension}_id"
+        used = star.sales_transaction.select(key).distinct()
+        members = getattr(star, dimension).groupBy(key).count()
+        unresolved = used.join(members, key, "left").where("count IS DISTINCT FROM 1")
+        faults.append(unresolved.select(F.lit(key), key, F.zeroifnull("count")))
+    fault = reduce(DataFrame.union, faults).first()
+    if fault:
+        raise IntegrityError("{} {} resolves to {} members".format(*fault))
 
 
 def reconcile(sales: DataFrame, star: Star) -> DataFrame:
@@ -32,8 +32,10 @@ def reconcile(sales: DataFrame, star: Star) -> DataFrame:
 
     `inflated` marks the states whose sales would be repeated by matching on the name alone.
     """
-    check_keys(star)
-    cities = dim_city(sales, star.state, star.region, match="name")
+    _, cities = concurrently(
+        sales.sparkSession,
+        [lambda: check_keys(star), lambda: dim_city(sales, star.state, star.region, match="name")],
+    )
     by_name = replace(star, city=cities)
     sources = {
         "raw": _totals(sales, "region", "state"),
@@ -56,8 +58,9 @@ def reconcile(sales: DataFrame, star: Star) -> DataFrame:
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.sum("total_sales").alias("revenue"))
+    figures = F.count("*").alias("rows"), F.sum("total_sales").alias("revenue")
+    return rows.groupBy(*keys).agg(*figures)
 
 
 def _by_place(facts: DataFrame, dims: Dimensions) -> DataFrame:
-    return _totals(facts, "city_id").join(city_paths(dims.region, dims.state, dims.city), "city_id")
+    return _totals(facts, "city_id").join(dims.geography.city_paths(), "city_id")

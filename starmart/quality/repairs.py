@@ -5,29 +5,38 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.schema import RAW_FIELDS
+from starmart.scratch import measure
 
 
 def without_repeats(raw: DataFrame) -> DataFrame:
     """The first row of each set of equal sales, with the set's `n_copies` and `n_files`.
 
-    Copies collapse within each task, then per file, then overall, so no task ever holds a set.
+    Most sales have no copy, which their hash alone shows. While the repeated hashes fit a
+    broadcast, only the sales that have one are shuffled and compared field by field.
     """
+    hashed = raw.withColumn("_hash", F.xxhash64(*RAW_FIELDS))
+    repeated = measure(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if not repeated.fits_broadcast:
+        return _collapsed(hashed)
+    single = lookup(hashed, repeated, ["_hash"], how="left_anti").select(*raw.columns)
+    suspect = lookup(hashed, repeated, ["_hash"], how="left_semi")
+    return single.selectExpr("*", "1L AS n_copies", "1L AS n_files").union(_collapsed(suspect))
+
+
+def _collapsed(hashed: DataFrame) -> DataFrame:
+    """Merge copies within each task, then per file, then overall, so that no task holds a set."""
     # A leading hash lets Spark's sort tell sales apart without comparing their labels.
     sale = ["_hash", *RAW_FIELDS]
-    carried = raw.drop("row_id", "src_file", *RAW_FIELDS).columns
+    carried = hashed.drop("row_id", "src_file", *sale).columns
     first = [F.min("row_id").alias("row_id"), *(F.min_by(c, "row_id").alias(c) for c in carried)]
-    per_file = (
-        raw.withColumn("_hash", F.xxhash64(*RAW_FIELDS))
-        .groupBy(*sale, "src_file")
-        .agg(*first, F.count("*").alias("n_copies"))
-    )
+    per_file = hashed.groupBy(*sale, "src_file").agg(*first, F.count("*").alias("n_copies"))
     firsts = per_file.groupBy(*sale).agg(
         *first,
         F.min_by("src_file", "row_id").alias("src_file"),
         F.sum("n_copies").alias("n_copies"),
         F.count("*").alias("n_files"),
     )
-    return firsts.select(*raw.columns, "n_copies", "n_files")
+    return firsts.select(*hashed.drop("_hash").columns, "n_copies", "n_files")
 
 
 def missing_regions(sales: DataFrame) -> DataFrame:

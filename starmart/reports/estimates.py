@@ -1,9 +1,10 @@
-"""Answers from mergeable sketches, whose shuffle does not grow with the number of members."""
+"""Quick answers, from a sample or from sketches whose size does not grow with the data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.periods import month_start
+from starmart.operators.sampling import stratified_sample
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -73,3 +74,10 @@ def frequent_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
     leaders = f"inline(approx_top_k_estimate(sketch, {int(2 / threshold)}))"
     estimates = merged.selectExpr(f"{leaders} AS (product_name, approx_orders)", "n_total")
     return estimates.where(F.col("approx_orders") >= F.col("n_total") * threshold)
+
+
+def sales_sample(sales: DataFrame, one_in: int = 100, seed: int = 1) -> DataFrame:
+    """A repeatable, weighted sample of the sales that covers every region and sales method."""
+    strata = ["region", "sales_method"]
+    extract = sales.select("row_id", *strata, "invoice_date", "product", "total_sales")
+    return stratified_sample(extract, strata, "row_id", one_in, seed)

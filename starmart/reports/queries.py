@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.sampling import stratified_sample
 from starmart.plans.queries import read_sales, star_warehouse
 from starmart.reports import dashboard, drilldowns, estimates, trends
 
@@ -109,7 +108,4 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sales_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A repeatable, weighted 1% sample that covers every region and sales method."""
-    strata = ["region", "sales_method"]
-    sales = read_sales(spark, data_dir)
-    extract = sales.select("row_id", *strata, "invoice_date", "product", "total_sales")
-    return stratified_sample(extract, strata, "row_id", one_in=100, seed=seed)
+    return estimates.sales_sample(read_sales(spark, data_dir), seed=seed)

@@ -12,10 +12,14 @@ from starmart.functions.periods import month_start
 TRAILING_DAYS = 28
 
 
+def _revenue() -> Column:
+    return F.zeroifnull(F.sum("total_sales"))
+
+
 def regional_months(sales: DataFrame) -> DataFrame:
     """`revenue` per region and month with a dated sale, 0 if none of them has an amount."""
     months = sales.where("invoice_date IS NOT NULL").groupBy("region", month_start("invoice_date"))
-    return months.agg(F.zeroifnull(F.sum("total_sales")).alias("revenue"))
+    return months.agg(_revenue().alias("revenue"))
 
 
 def revenue_growth(sales: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def rolling_retailer_revenue(sales: DataFrame) -> DataFrame:
     days = (
         sales.where("retailer_id IS NOT NULL AND invoice_date IS NOT NULL")
         .groupBy("retailer_id", "invoice_date")
-        .agg(F.count("*").alias("n_orders"), F.zeroifnull(F.sum("total_sales")).alias("day_revenue"))
+        .agg(F.count("*").alias("n_orders"), _revenue().alias("day_revenue"))
     )
     by_day = Window.partitionBy("retailer_id").orderBy(F.unix_date("invoice_date"))
     trailing = by_day.rangeBetween(1 - TRAILING_DAYS, 0)
@@ -66,7 +70,8 @@ def product_price_history(sales: DataFrame) -> DataFrame:
     A day's price is that of its last sale. `valid_to` is exclusive, and null for the last version.
     """
     days = (
-        sales.where("product IS NOT NULL AND invoice_date IS NOT NULL AND price_per_unit IS NOT NULL")
+        sales.where("product IS NOT NULL AND invoice_date IS NOT NULL")
+        .where("price_per_unit IS NOT NULL")
         .groupBy(F.col("product").alias("product_name"), F.col("invoice_date").alias("valid_from"))
         .agg(F.max_by("price_per_unit", "row_id").alias("price_per_unit"))
     )

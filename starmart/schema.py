@@ -27,6 +27,7 @@ CLEAN_TYPES = {COLUMN_REPAIRS.get(name, name): kind for name, kind in RAW_TYPES.
 CLEAN_FIELDS = tuple(CLEAN_TYPES)
 
 LABELS = ("retailer", "region", "state", "city", "product", "sales_method")
+AMOUNTS = ("price_per_unit", "units_sold", "total_sales", "operating_proft")
 PLACE = ("region", "state", "city")
 
 # Texts that mean "no value" in a sheet. They are matched exactly, before any trimming.

@@ -1,7 +1,8 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,8 +10,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Spark would start one task per file of a micro-batch, up to 10,000, just to learn their sizes.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 # No result depends on these settings; they only make the jobs faster or tidier.
 _SETTINGS = {
+    **LISTING_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -28,6 +33,19 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the user has left open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions that do not depend on each other at once, and return their results in order.
 

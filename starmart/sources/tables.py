@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import MissingInputError
+from starmart.files import last_match, literal
 from starmart.schema import RAW_TYPES
-from starmart.files import literal
 
 _SALE = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
 _SALE_AS_TEXT = ", ".join(f"{name} string" for name in RAW_TYPES)
@@ -38,7 +39,10 @@ def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a feed. A pattern is used because Spark streams no single file by name."""
-    return read_feed(spark, table_path(literal(str(data_dir)), f"{{{name}}}"), name)
+    pattern = table_path(literal(str(data_dir)), f"{{{name}}}")
+    if last_match(spark, pattern) is None:
+        raise MissingInputError(f"no such file or folder: {table_path(data_dir, name)}")
+    return read_feed(spark, pattern, name)
 
 
 def feed_options(spark: SparkSession) -> dict[str, str]:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart import files
 from starmart.errors import MissingInputError, PublishConflictError, SchemaError
 from starmart.operators.joins import lookup
 from starmart.scratch import Measured, measure, new_folder
 from starmart.session import concurrently
-from starmart import files
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +124,8 @@ class Draft(Release):
         table = self.table(name)
         located = table.withColumn("_file", F.col("_metadata.file_path"))
         hits = lookup(located, keys, keys.frame.columns, how="left_semi", spread_by=spread_by)
-        touched = {files.from_uri(hit["_file"]) for hit in hits.select("_file").distinct().collect()}
+        # One row per Parquet file, a part of the listing that Spark holds anyway.
+        touched = {files.from_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
         kept = files.input_paths(table) if touched else self.paths(name)
         rows = change(self._read(name, sorted(touched)))
         self._set(name, self.schema(name), [path for path in kept if path not in touched])
@@ -210,7 +211,8 @@ class Warehouse:
 
     def _publish_after(self, latest: Release, tables: dict, batches: dict[str, int]) -> bool:
         number = latest.number + 1
-        release = dict(number=number, tables=latest.tables | tables, batches=latest.batches | batches)
+        tables, batches = latest.tables | tables, latest.batches | batches
+        release = {"number": number, "tables": tables, "batches": batches}
         path = f"{self.root}/_releases/{number:012d}.json"
         return files.create_text(self.spark, path, json.dumps(release))
 

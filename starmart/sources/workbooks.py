@@ -17,11 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.errors import MissingInputError, SchemaError
-from starmart.functions.casts import FROM_NUMBER, Conversion, convert, try_plain_text
+from starmart.files import input_paths
+from starmart.functions.casts import FROM_NUMBER, Conversion, try_parse, try_plain_text
 from starmart.functions.text import clean_header
 from starmart.schema import BLANK_MARKS, CLEAN_FIELDS, HEADER_REPAIRS
 from starmart.sources import xlsx
-from starmart.files import input_paths
 from starmart.sources.tables import feed_options, read_table
 
 # Tasks receive the decoder itself, so executors need no installed copy of this package.
@@ -79,13 +79,8 @@ def landed_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`file_id` and `content` from the `workbooks` table, which holds one landed file per row.
-
-    Decoding costs far more than shuffling the zipped bytes, so the files are dealt out evenly.
-    """
-    files = read_table(spark, data_dir, "workbooks").selectExpr("file_id", "file_bytes AS content")
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    return files.repartition(tasks, "file_id")
+    """`file_id` and `content` from the `workbooks` table, which holds one landed file per row."""
+    return read_table(spark, data_dir, "workbooks").selectExpr("file_id", "file_bytes AS content")
 
 
 def _described(found: DataFrame) -> DataFrame:
@@ -108,28 +103,32 @@ def decode_sheets(files: DataFrame) -> DataFrame:
         value = next(part for part in cell if part is not None)
         return value if isinstance(value, str) else str(value).lower().removesuffix(".0")
 
+    def chunk(*values: object) -> pa.RecordBatch:
+        return pa.record_batch([[value] for value in values], schema=_CHUNK)
+
     def chunks(content: bytes) -> Iterator[pa.RecordBatch]:
-        rows = xlsx.FirstSheet(content).rows(blank_marks)
+        rows = xlsx.FirstSheet(content, blank_marks).rows()
         headers = [cell and header_text(cell) for cell in next(rows, [])]
         for first_row in count(_FIRST_DATA_ROW, ROWS_PER_CHUNK):
             some = list(islice(rows, ROWS_PER_CHUNK))
             if not some and first_row > _FIRST_DATA_ROW:
                 return
-            yield pa.record_batch([[None], [headers], [first_row], [some]], schema=_CHUNK)
+            yield chunk(None, headers, first_row, some)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, content in enumerate(batch["content"]):
                 try:
-                    decoded = list(chunks(content.as_py() or b""))
+                    whole = list(chunks(content.as_py() or b""))
                 except xlsx.UNREADABLE as error:
-                    failure = [[f"{type(error).__name__}: {error}"], [None], [_FIRST_DATA_ROW], [[]]]
-                    decoded = [pa.record_batch(failure, schema=_CHUNK)]
+                    whole = [chunk(f"{type(error).__name__}: {error}", None, _FIRST_DATA_ROW, [])]
                 origin = batch.select(carried.names).take([index]).columns
-                for chunk in decoded:
-                    yield pa.record_batch(origin + chunk.columns, carried.names + _CHUNK.names)
+                for part in whole:
+                    yield pa.record_batch(origin + part.columns, carried.names + _CHUNK.names)
 
-    return files.mapInArrow(decode, StructType(carried.fields + from_arrow_schema(_CHUNK).fields))
+    # A scan packs the largest files into one task. Shuffling them costs far less than decoding.
+    decoded = StructType(carried.fields + from_arrow_schema(_CHUNK).fields)
+    return files.hint("rebalance").mapInArrow(decode, decoded)
 
 
 def sheet_rows(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -160,11 +159,8 @@ def cell_value(cell: Column, declared: str) -> Column:
         return cell["flag"]
     if declared == "bigint":
         return F.when(_is_whole(cell["number"]), cell["number"].cast("bigint"))
-    from_text = cell["text"]
-    if declared != "string":
-        from_text = convert(from_text, "string", declared).value
     stored = cell["day"] if declared == "date" else FROM_NUMBER[declared](cell["number"])
-    return F.coalesce(from_text, stored)
+    return F.coalesce(try_parse(cell["text"], declared), stored)
 
 
 def _is_whole(number: Column) -> Column:
@@ -219,7 +215,8 @@ def infer_schema(files: DataFrame) -> DataFrame:
         .where("header IS NOT NULL")
         .selectExpr(
             "header",
-            f"first_row = {_FIRST_DATA_ROW} AND array_position(headers, header) = index + 1 AS once",
+            f"first_row = {_FIRST_DATA_ROW} AS is_first_chunk",
+            "array_position(headers, header) = index + 1 AS is_first_use",
             "array_compact(transform(rows, cells -> get(cells, index))) AS cells",
         )
     )
@@ -228,7 +225,7 @@ def infer_schema(files: DataFrame) -> DataFrame:
         return F.sum(F.size(F.array_compact(f"cells.{part}")))
 
     counts = columns.groupBy("header").agg(
-        F.count_if("once").alias("n_files"),
+        F.expr("count_if(is_first_chunk AND is_first_use) AS n_files"),
         tally("text").alias("n_text"),
         tally("number").alias("n_number"),
         tally("day").alias("n_date"),
@@ -261,7 +258,7 @@ def tabulate(files: DataFrame, schema: Mapping[str, str] | None = None) -> DataF
             others = (cell[part].cast("string") for part in ("day", "flag"))
             return F.coalesce(cell["text"], try_plain_text(cell["number"]), *others)
         value = cell_value(cell, declared)
-        return Conversion(value, F.when(value.isNull(), cell_kind(cell))).or_fail(header)
+        return Conversion(value, cell.isNotNull() & value.isNull(), cell_kind(cell)).or_fail(header)
 
     return sheet_rows(decode_sheets(files)).select(
         *files.drop("content").columns,

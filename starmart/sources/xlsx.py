@@ -11,11 +11,12 @@ import re
 import zlib
 from collections.abc import Collection, Iterator
 from datetime import date, timedelta
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
 MAX_ROWS = 2**20
 MAX_COLUMNS = 2**14
+_BLOCK_BYTES = 2**15
 
 # What a damaged, encrypted or foreign file can make the zip and XML readers raise.
 UNREADABLE = (
@@ -39,10 +40,14 @@ Cell = tuple[str | None, float | None, date | None, bool | None]
 
 
 class FirstSheet:
-    """The first worksheet, in tab order, of an `.xlsx` file."""
+    """The first worksheet, in tab order, of an `.xlsx` file.
 
-    def __init__(self, content: bytes):
+    Below the headers in row 1, a text among `blank_marks` is no value.
+    """
+
+    def __init__(self, content: bytes, blank_marks: Collection[str]):
         self._zip = ZipFile(io.BytesIO(content))
+        self._blank_marks = {"", *blank_marks}
         book_path = dict(self._relations("").values())["officeDocument"]
         book = fromstring(self._zip.read(book_path))
         self._ns = book.tag[: book.tag.find("}") + 1]
@@ -57,44 +62,50 @@ class FirstSheet:
         systems = [settings.get("date1904") for settings in book.iterfind("{*}workbookPr")]
         self._from_1904 = systems in (["1"], ["true"])
         parts = dict(relations.values())
-        self._strings = [self._runs(si) for si in self._stream(parts.get("sharedStrings"), "si")]
+        strings = self._children(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
+        self._strings = [(self._runs(item), None, None, None) for item in strings]
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
+        self._columns: dict[str, int] = {}
 
-    def rows(self, blank_marks: Collection[str]) -> Iterator[list[Cell | None]]:
-        """The cells of each row, from row 1 to the last that has a value.
-
-        Below the headers, a text among `blank_marks` is no value.
-        """
+    def rows(self) -> Iterator[list[Cell | None]]:
+        """The cells of each row, from row 1 to the last that has a value."""
         number = emitted = 0
-        for row in self._stream(self._path, "row"):
+        for row in self._children(self._path, f"*/{self._ns}sheetData"):
             number = int(row.get("r") or number + 1)
             if not emitted < number <= MAX_ROWS:
                 raise ValueError(f"row {number} is out of order or out of range")
-            cells = self._cells(row, blank_marks if number > 1 else ())
+            cells = self._cells(row, self._blank_marks if number > 1 else {""})
             if cells:
                 yield from ([] for _ in range(emitted + 1, number))
                 yield cells
                 emitted = number
 
-    def _cells(self, row: Element, blank_marks: Collection[str]) -> list[Cell | None]:
-        cells, column = [], 0
-        for element in row.findall(self._ns + "c"):
-            column = _column_number(element.get("r", "")) or column + 1
-            cell = self._value(element)
-            if cell is not None and cell[0] != "" and cell[0] not in blank_marks:
+    def _cells(self, row: Element, blank: Collection[str]) -> list[Cell | None]:
+        cells, column, columns, value_tag = [], 0, self._columns, self._ns + "v"
+        for element in row:
+            letters = element.get("r", "").rstrip("0123456789")
+            if letters not in columns:
+                columns[letters] = _column_number(letters)
+            column = columns[letters] or column + 1
+            cell = self._value(element, element.findtext(value_tag))
+            if cell is None or cell[0] in blank:
+                continue
+            if column == len(cells) + 1:
+                cells.append(cell)
+            else:
                 cells.extend([None] * (column - len(cells)))
                 cells[column - 1] = cell
         return cells
 
-    def _value(self, element: Element) -> Cell | None:
-        kind = element.get("t", "n")
+    def _value(self, element: Element, stored: str | None) -> Cell | None:
+        kind = element.get("t")
         if kind == "inlineStr":
-            return "".join(map(self._runs, element.findall(self._ns + "is"))), None, None, None
-        stored = element.findtext(self._ns + "v")
+            inline = element.find(self._ns + "is")
+            return None if inline is None else (self._runs(inline), None, None, None)
         if not stored or kind == "e":
             return None
         if kind == "s":
-            return self._strings[int(stored)], None, None, None
+            return self._strings[int(stored)]
         if kind == "str":
             return _unescaped(stored), None, None, None
         if kind == "b":
@@ -102,8 +113,9 @@ class FirstSheet:
         if kind == "d":
             return None, None, date.fromisoformat(stored.partition("T")[0]), None
         number = float(stored)
-        day = self._day(number) if element.get("s", "0") in self._date_styles else None
-        return None if math.isnan(number) else (None, None if day else number, day, None)
+        if element.get("s", "0") in self._date_styles and (day := self._day(number)):
+            return None, None, day, None
+        return None if math.isnan(number) else (None, number, None, None)
 
     def _day(self, serial: float) -> date | None:
         """The day of a serial number, if the calendar has it. The 1900 system counts 1900-02-29."""
@@ -115,8 +127,10 @@ class FirstSheet:
 
     def _runs(self, item: Element) -> str:
         """The text of a plain or rich string, without its phonetic guides."""
-        parts = (item, *item.findall(self._ns + "r"))
-        return _unescaped("".join([part.findtext(self._ns + "t", "") for part in parts]))
+        text = item.findtext(self._ns + "t", "")
+        for run in item.findall(self._ns + "r"):
+            text += run.findtext(self._ns + "t", "")
+        return _unescaped(text)
 
     def _find_date_styles(self, path: str) -> set[str]:
         styles = fromstring(self._zip.read(path))
@@ -135,15 +149,19 @@ class FirstSheet:
             found[link.attrib["Id"]] = posixpath.basename(link.attrib["Type"]), path
         return found
 
-    def _stream(self, path: str | None, tag: str) -> Iterator[Element]:
-        """The `tag` elements of a part, each emptied once it has been used."""
-        if path:
-            tag = self._ns + tag
-            with self._zip.open(path) as part:
-                for _, element in iterparse(part):
-                    if element.tag == tag:
-                        yield element
-                        element.clear()
+    def _children(self, path: str, parent: str) -> Iterator[Element]:
+        """The children of an element, parsed a block at a time so that no part is held whole."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
+        with self._zip.open(path) as part:
+            while block := part.read(_BLOCK_BYTES):
+                parser.feed(block)
+                for element in document.findall(parent):
+                    # The last child may go on in the next block.
+                    yield from element[:-1]
+                    del element[:-1]
+        parser.close()
+        yield from document.findall(f"{parent}/*")
 
 
 def _shows_date(format_code: str) -> bool:
@@ -152,12 +170,12 @@ def _shows_date(format_code: str) -> bool:
     return bool(letters & set("dy")) or ("m" in letters and not letters & set("hs["))
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - 64
     if not 0 <= number <= MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number
 
 

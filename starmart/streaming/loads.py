@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.joins import lookup
 from starmart.plans import corrections, incremental
 from starmart.plans.load import decoded_workbooks, sort_text_lines
-from starmart.schema import RAW_TABLE, WORKBOOK_LEDGER
+from starmart.schema import WORKBOOK_LEDGER
 from starmart.scratch import measure
 from starmart.sources import workbooks
 from starmart.sources.warehouse import Draft, Warehouse

@@ -54,7 +54,8 @@ def stream_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = "transaction_id", "region_id", "city_id", "product_id", "sales_method_id"
     names = "region_name", "state_name", "city_name", "product_name", "method_name"
     copied = "retailer_id", "invoice_date", "total_sales"
-    return with_labels(traced, Dimensions.published(stored)).select("row_id", *keys, *names, *copied)
+    labelled = with_labels(traced, Dimensions.published(stored))
+    return labelled.select("row_id", *keys, *names, *copied)
 
 
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Starting a stream whose micro-batches change the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.session import defaults
 from starmart.sources.warehouse import Draft, Warehouse
 
 # No sale is ever too late, so streams have no watermark and their state must not live on the heap.
+_STATE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
+    f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,18 +50,5 @@ def publish_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has left open. A stream copies them as it starts."""
-    unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_SETTINGS[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)

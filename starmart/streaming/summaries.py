@@ -4,6 +4,10 @@ Spark's state store remembers the row ids seen and the running totals. Each micr
 new values of the totals that changed, and those are upserted into stored tables.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -106,8 +110,19 @@ def load_monitor(warehouse: Warehouse, feed: DataFrame, every: str | None = None
 
 
 def _each_sale_once(feed: DataFrame, *columns: str) -> DataFrame:
-    """The first delivery of each `row_id`. One micro-batch bounds the copies that meet in a task."""
-    return feed.select("row_id", *columns).dropDuplicates(["row_id"])
+    """The first delivery of each `row_id`.
+
+    Spark shuffles every copy to the task that holds the state of its id. Tasks therefore thin out
+    the copies among their own rows first, so that a storm of redeliveries does not hit one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["row_id"], return_index=True)
+            yield batch.take(firsts)
+
+    sales = feed.select("row_id", *columns)
+    return sales.mapInArrow(thin, sales.schema).dropDuplicates(["row_id"])
 
 
 def _store_totals(draft: Draft, table: str, changed: DataFrame, key: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ are copies of one sale in one file, and a third of the corrections concern one r
 
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,7 +52,7 @@ def write_odd_tables(folder: Path, seed: int = 7, n_sales: int = 600) -> str:
         return {name: maybe(_CHOICES.get(name, _DAYS)) for name in RAW_TYPES}
 
     def moment() -> datetime:
-        return datetime.combine(draw.choice(_DAYS), draw.choice([datetime.min, datetime.max]).time())
+        return datetime.combine(draw.choice(_DAYS), draw.choice([time.min, time.max]))
 
     def file() -> str:
         return draw.choice(["a.xlsx", "a.xlsx", "A.xlsx", "b é.xlsx", f"{draw.randrange(9)}.xlsx"])

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, datetime
+from os.path import commonprefix
 from pathlib import Path
 
 import duckdb
@@ -60,7 +61,41 @@ def store_raw(warehouse: Warehouse, sales: list[dict]) -> None:
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of `df` as tuples in a fixed order, with nulls last."""
-    return _sorted(tuple(row) for row in (df.select(*columns) if columns else df).collect())
+    return in_order(tuple(row) for row in (df.select(*columns) if columns else df).collect())
+
+
+def stored_tables(warehouse: Warehouse, namespace: str = "") -> dict[str, list[tuple]]:
+    """The rows of all current tables, or of those in one namespace."""
+    release = warehouse.current()
+    names = [name for name in release.tables if name.startswith(namespace)]
+    return {name: rows(release.table(name)) for name in names}
+
+
+def land(folder: Path, files: dict[str, bytes]) -> str:
+    """Write files under a folder, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def linked_groups(links) -> set[frozenset]:
+    """The sets of nodes that chains of links join."""
+    groups = {}
+    for a, b in links:
+        merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+        groups |= dict.fromkeys(merged, merged)
+    return set(groups.values())
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether at most one insertion, deletion or replacement turns one text into the other."""
+    if abs(len(a) - len(b)) > 1:
+        return False
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 
 
 def plan_of(df: DataFrame) -> str:
@@ -81,8 +116,8 @@ def assert_same_rows(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql:
     found, expected = df.toArrow(), pa.table(connection.sql(sql))
     assert _columns(found) == _columns(expected)
     found_rows, expected_rows = Counter(_tuples(found)), Counter(_tuples(expected))
-    extra = _sorted((found_rows - expected_rows).elements())
-    absent = _sorted((expected_rows - found_rows).elements())
+    extra = in_order((found_rows - expected_rows).elements())
+    absent = in_order((expected_rows - found_rows).elements())
     assert len(extra) == len(absent), f"unexpected {extra[:3]}, absent {absent[:3]}"
     for ours, theirs in zip(extra, absent, strict=True):
         assert all(map(_close, ours, theirs)), f"{ours} instead of {theirs}"
@@ -98,7 +133,9 @@ def _tuples(table: pa.Table):
     return zip(*shared_nan, strict=True)
 
 
-def _sorted(tuples) -> list[tuple]:
+def in_order(tuples) -> list[tuple]:
+    """Tuples in the order in which `rows` returns them."""
+
     def key(row: tuple) -> list:
         rounded = (round(value, 6) if isinstance(value, float) else value for value in row)
         return [(value is None, value) for value in rounded]

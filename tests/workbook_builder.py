@@ -77,7 +77,7 @@ def workbook(rows, *, inline=False, from_1904=False, formats=(), addresses=True,
     sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{sheet}</sheetData></worksheet>'
     notes = '<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>2</v></c></row>'
     codes = dict(enumerate(formats, 164))
-    custom = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(c)}/>' for n, c in codes.items())
+    custom = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(codes[n])}/>' for n in codes)
     styles = "".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, *codes))
     strings = "".join(f"<si><t>{escape(text)}</t></si>" for text in shared)
     parts = {

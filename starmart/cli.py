@@ -22,7 +22,7 @@ from starmart.schema import RAW_TABLE
 from starmart.session import get_session
 from starmart.sources import workbooks
 from starmart.sources.jdbc import SETTING_PREFIX, Database
-from starmart.sources.tables import read_feed
+from starmart.sources.tables import read_feed, read_parquet
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import loads, summaries
 
@@ -236,7 +236,7 @@ class Commands:
         return self._warehouse().table(RAW_TABLE)
 
     def _read(self, path: str) -> DataFrame:
-        return self._spark.read.parquet(path)
+        return read_parquet(self._spark, path)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -23,6 +23,9 @@ _MONTH_FIRST_DATE = rf"\A *+([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}) *+\z"
 # Doubles hold every whole number below this, and no fraction from here on.
 _EXACT_WHOLE = 2.0**53
 _DECIMAL_LIMIT = 1e38
+# Adding the last double below one half and cutting off the fraction rounds every double correctly,
+# without the decimal arithmetic that makes Spark's `round` slow.
+_NEARLY_HALF = 0.49999999999999994
 # Every double reads back from 15, 16 or 17 significant digits.
 _PRECISIONS = "array('%.14e', '%.15e', '%.16e')"
 # Enough decimal places for the smallest double.
@@ -33,10 +36,10 @@ _NUMBER_TYPES = (*_WHOLE_TYPES, "float", "double", "decimal")
 
 
 class Conversion(NamedTuple):
-    """A converted value. Where the original does not fit, `misfit` is true and `reason` applies."""
+    """A converted value. If it is null where the original is `filled`, then `reason` says why."""
 
     value: Column
-    misfit: Column
+    filled: Column
     reason: Column
 
     @classmethod
@@ -44,6 +47,11 @@ class Conversion(NamedTuple):
         """A conversion that every value fits."""
         return cls(value, F.lit(False), F.lit(""))
 
+    @property
+    def misfit(self) -> Column:
+        """Whether the original does not fit."""
+        return self.value.isNull() & self.filled
+
     @property
     def fault(self) -> Column:
         """The reason why the original does not fit, or null if it does."""
@@ -52,7 +60,7 @@ class Conversion(NamedTuple):
     def or_fail(self, subject: str) -> Column:
         """The value; a task that meets a misfit fails with a message about `subject`."""
         message = F.concat(F.lit(f"{subject} does not fit its type: "), self.reason)
-        return F.when(self.misfit, F.raise_error(message)).otherwise(self.value)
+        return F.coalesce(self.value, F.when(self.filled, F.raise_error(message)))
 
 
 def try_parse_number(text: Column) -> Column:
@@ -74,7 +82,7 @@ def try_finite(number: Column) -> Column:
 
 def try_round(number: Column) -> Column:
     """A double rounded half away from zero, if the result fits 32 bits."""
-    return F.round(F.nanvl(number, F.lit(None))).try_cast("int")
+    return F.nanvl(number + F.signum(number) * _NEARLY_HALF, F.lit(None)).try_cast("int")
 
 
 def try_plain_text(number: Column) -> Column:
@@ -127,10 +135,8 @@ def convert(cell: Column, source: str, target: str) -> Conversion:
         return Conversion.certain(cell.cast(target))
     if source in _NUMBER_TYPES and target in FROM_NUMBER:
         number = cell.cast("double")
-        value = FROM_NUMBER[target](number)
-        checked = value if target == "int" else try_finite(number)
-        misfit = number.isNotNull() & ~F.isnan(number) & checked.isNull()
-        return Conversion(value, misfit, F.lit("out_of_range"))
+        filled = number.isNotNull() & ~F.isnan(number)
+        return Conversion(FROM_NUMBER[target](number), filled, F.lit("out_of_range"))
     raise SchemaError(f"no conversion from {source} to {target}")
 
 
@@ -147,12 +153,11 @@ def _from_text(text: Column, target: str) -> Conversion:
     filled = text.isNotNull() & ~F.array_contains(F.expr(_BLANK_MARKS), text)
     if target == "string":
         return Conversion.certain(F.when(filled, text))
-    value = try_parse(text, target)
     if target == "date":
         reason = F.lit("bad_date")
     else:
         reason = F.when(text.rlike(_NUMBER), "out_of_range").otherwise("bad_number")
-    return Conversion(value, filled & value.isNull(), reason)
+    return Conversion(try_parse(text, target), filled, reason)
 
 
 def as_date(cell: Column, formats: Sequence[str] = ()) -> Column:
@@ -161,7 +166,7 @@ def as_date(cell: Column, formats: Sequence[str] = ()) -> Column:
     parsed = convert(text, "string", "date")
     from_text = F.coalesce(parsed.value, *(F.try_to_date(text, form) for form in formats))
     day = F.when(F.typeof(cell) == "string", from_text).otherwise(cell.try_cast("date"))
-    return Conversion(day, day.isNull() & parsed.misfit, parsed.reason).or_fail("a date")
+    return parsed._replace(value=day).or_fail("a date")
 
 
 def as_int(number: Column) -> Column:

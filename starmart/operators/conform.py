@@ -5,6 +5,8 @@ that the frame lacks are ignored, so a drifting source still loads.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ from starmart.functions.text import quoted
 from starmart.operators.joins import lookup
 from starmart.scratch import measure
 
+Conversions = dict[str, Conversion]
+
 
 class Split(NamedTuple):
     """Typed rows, and what was set aside with a `reason`."""
@@ -31,16 +35,17 @@ def enforce_schema(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def split_lines(df: DataFrame, types: Mapping[str, str]) -> Split:
     """Type the rows whose cells all fit, and refuse the others with their original values."""
-    converted = _conversions(df, types)
+    lines, converted = _converted_once(df, types)
     is_bad = _any_misfit(converted)
-    refused = df.where(is_bad).withColumn("reason", _reason(converted))
-    return Split(_typed(df.where(~is_bad), converted), refused)
+    columns = [quoted(name) for name in df.columns]
+    accepted = _typed(lines.where(~is_bad), converted).selectExpr(*columns)
+    return Split(accepted, lines.where(is_bad).select(*columns, _reason(converted)))
 
 
 def split_files(df: DataFrame, types: Mapping[str, str], file: str, line: str) -> Split:
     """Type the files whose cells all fit, and list the others with their first bad line."""
     converted = _conversions(df, types)
-    faults = df.where(_any_misfit(converted)).select(file, line, _reason(converted).alias("reason"))
+    faults = df.where(_any_misfit(converted)).select(file, line, _reason(converted))
     refused = measure(
         faults.groupBy(file).agg(
             F.count("*").alias("n_bad_lines"),
@@ -54,7 +59,7 @@ def split_files(df: DataFrame, types: Mapping[str, str], file: str, line: str) -
 
 def rejected_cells(df: DataFrame, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """One row per cell that does not fit: the `keep` columns, `field`, `cell_text` and `reason`."""
-    converted = _conversions(df, types)
+    lines, converted = _converted_once(df, types)
     cells = [
         F.struct(
             F.lit(name).alias("field"),
@@ -63,11 +68,11 @@ def rejected_cells(df: DataFrame, types: Mapping[str, str], keep: Sequence[str])
         )
         for name, cell in converted.items()
     ]
-    bad_lines = df.where(_any_misfit(converted))
+    bad_lines = lines.where(_any_misfit(converted))
     return bad_lines.select(*keep, F.inline(F.array(*cells))).where(F.col("reason").isNotNull())
 
 
-def _conversions(df: DataFrame, types: Mapping[str, str]) -> dict[str, Conversion]:
+def _conversions(df: DataFrame, types: Mapping[str, str]) -> Conversions:
     return {
         name: convert(F.col(quoted(name)), source, types[name])
         for name, source in df.dtypes
@@ -75,17 +80,30 @@ def _conversions(df: DataFrame, types: Mapping[str, str]) -> dict[str, Conversio
     }
 
 
-def _typed(df: DataFrame, converted: Mapping[str, Conversion]) -> DataFrame:
+def _converted_once(df: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, Conversions]:
+    """Add the converted values as columns, and give conversions that read those columns.
+
+    They come out of a generator because Spark would copy the expressions of a plain projection
+    into each filter on it, and so parse every cell twice.
+    """
+    converted = _conversions(df, types)
+    if not converted:
+        return df, converted
+    held = {name: f"_value_{number}" for number, name in enumerate(converted)}
+    values = F.struct(*(cell.value.alias(held[name]) for name, cell in converted.items()))
+    reread = {name: cell._replace(value=F.col(held[name])) for name, cell in converted.items()}
+    return df.select("*", F.inline(F.array(values))), reread
+
+
+def _typed(df: DataFrame, converted: Conversions) -> DataFrame:
     return df.withColumns({name: cell.value for name, cell in converted.items()})
 
 
-def _any_misfit(converted: Mapping[str, Conversion]) -> Column:
-    """Whether a row has a misfit. A chain of ORs would outgrow the methods that Java compiles."""
-    misfits = F.array(F.lit(False), *(cell.misfit for cell in converted.values()))
-    return F.exists(misfits, lambda misfit: misfit)
+def _any_misfit(converted: Conversions) -> Column:
+    return reduce(or_, (cell.misfit for cell in converted.values()), F.lit(False))
 
 
-def _reason(converted: Mapping[str, Conversion]) -> Column:
+def _reason(converted: Conversions) -> Column:
     """All faults of a row as `field: fault, field: fault`."""
     faults = [F.concat(F.lit(f"{name}: "), cell.fault) for name, cell in converted.items()]
-    return F.concat_ws(", ", *faults)
+    return F.concat_ws(", ", *faults).alias("reason")

@@ -1,11 +1,8 @@
-"""Removing repeats while remembering which came first.
-
-Both operators are aggregations, so the copies of a hot key collapse before the shuffle.
-"""
+"""Removing repeats. In every operator the copies of a hot key collapse before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,3 +16,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     carried = [name for name in df.columns if name not in (*keys, order)]
     firsts = [F.min_by(name, order).alias(name) for name in carried]
     return df.groupBy(*keys).agg(F.min(order).alias(order), *firsts).select(*df.columns)
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per key, for rows that are equal if their keys are, such as redeliveries.
+
+    This moves wide rows as they are, where `dropDuplicates` would aggregate every column.
+    """
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return df.withColumn("_copy", copy).where("_copy = 1").drop("_copy")

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.periods import month_start
+from starmart.operators.distinct import drop_copies
 from starmart.operators.joins import lookup, unseen
 from starmart.operators.numbering import number_rows
 from starmart.plans.star import Dimensions, build_dimensions
-from starmart.schema import APPLIED_EDITS, RAW_FIELDS, RAW_TABLE
+from starmart.schema import APPLIED_EDITS, RAW_FIELDS, RAW_TABLE, SALE_HISTORY
 from starmart.scratch import checkpoint, measure
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
 
 INVALID_EDITS = "quarantine.sale_corrections"
-SALE_HISTORY = "raw.sale_history"
 MONTHLY_REVENUE = "reports.monthly_revenue"
 
 # The `src_file` of rows that an edit adds.
@@ -74,7 +74,7 @@ def apply_corrections(draft: Draft, corrections: DataFrame) -> None:
 
 
 def _quarantine(draft: Draft, corrections: DataFrame) -> None:
-    invalid = corrections.where(f"NOT {_IS_VALID}").dropDuplicates(["change_id"])
+    invalid = drop_copies(corrections.where(f"NOT {_IS_VALID}"), "change_id")
     if draft.has(INVALID_EDITS):
         invalid = unseen(invalid, draft.table(INVALID_EDITS), "change_id")
     draft.append(INVALID_EDITS, invalid)
@@ -104,7 +104,7 @@ def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     no window runs over a `row_id`. Instead the edits get positions in one distributed sort: the
     next version is at the next position, and the distance from a row's first position counts them.
     """
-    valid = corrections.where(_IS_VALID).dropDuplicates(["change_id"])
+    valid = drop_copies(corrections.where(_IS_VALID), "change_id")
     edits = number_rows(valid, "position", ["row_id", "changed_at", "change_id"])
     firsts = measure(
         edits.groupBy("row_id").agg(
@@ -139,11 +139,23 @@ def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def store_history(draft: Draft, corrections: DataFrame) -> DataFrame:
-    """Replace the stored `sale_history`, and return it as stored.
+    """Add new raw rows and edits to the stored `sale_history`, and return it as stored.
 
-    Run this before `apply_corrections`, which overwrites the first version of an edited row.
+    Run this before `apply_corrections`, which overwrites the loaded version of an edited row.
+    Versions that the history has once seen stay in it, and a late edit takes its place among them.
     """
-    return draft.replace(SALE_HISTORY, sale_history(draft.table(RAW_TABLE), corrections))
+    loaded = draft.table(RAW_TABLE)
+    if "change_id" in loaded.columns:
+        loaded = loaded.where("change_id IS NULL")
+    if draft.has(SALE_HISTORY):
+        held = draft.table(SALE_HISTORY)
+        seen = held.where("change_id IS NULL")
+        seen = seen.selectExpr("row_id", "valid_from AS loaded_at", *RAW_FIELDS)
+        loaded = seen.union(loaded.join(seen, "row_id", "left_anti").select(seen.columns))
+        edits = held.where("change_id IS NOT NULL").withColumnRenamed("valid_from", "changed_at")
+        edits = edits.withColumn("change_type", F.expr("if(is_deleted, 'delete', 'upsert')"))
+        corrections = corrections.unionByName(edits.select(corrections.columns))
+    return draft.replace(SALE_HISTORY, sale_history(loaded, corrections))
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ makes every job here safe to run again.
 
 from pyspark.sql import DataFrame
 
+from starmart.operators.distinct import drop_copies
 from starmart.operators.joins import unseen
 from starmart.plans import star
 from starmart.plans.cleaning import clean_sales
@@ -20,7 +21,7 @@ GEOGRAPHY = tuple(f"{PROCESSED}.{level}" for level in star.Geography._fields)
 
 def new_sales(release: Release, arrivals: DataFrame) -> DataFrame:
     """The arrivals that the raw table does not hold, each `row_id` once."""
-    distinct = arrivals.dropDuplicates(["row_id"])
+    distinct = drop_copies(arrivals, "row_id")
     if not release.has(RAW_TABLE):
         return distinct
     return unseen(distinct, release.table(RAW_TABLE), "row_id")

@@ -13,17 +13,36 @@ from starmart.operators.ranking import best_first, best_name, top_n
 from starmart.reports.dashboard import TOP_PRODUCTS, order_metrics, order_totals
 from starmart.schema import PLACE
 
+# What each axis of the cube adds to `rolled_up` where it is left out.
+_AXIS_BITS = {"month_start": 8, "region": 4, "product": 2, "sales_method": 1}
+
 
 def dashboard_cube(sales: DataFrame) -> DataFrame:
     """The metrics for every combination of month, region, product and method that can be filtered.
 
-    `rolled_up` has a bit for each of the four that is left out. The 16 groupings are formed from
-    the totals at the finest grain instead of from the sales.
+    `rolled_up` has a bit for each of the four that is left out. Spark's `cube` would shuffle the
+    finest totals 16 times over. Here a product's totals meet in one task, which forms all of its
+    groupings, and the groupings over all products come from totals that are tiny.
     """
-    axes = "month_start", "region", "product", "sales_method"
-    finest = sales.groupBy(month_start("invoice_date"), *axes[1:]).agg(*order_totals())
-    cube = finest.cube(*axes).agg(F.grouping_id().cast("int").alias("rolled_up"), *order_metrics())
-    return cube.select("rolled_up", *axes, "n_orders", "revenue", "avg_units_sold")
+
+    def finest(rows: DataFrame) -> DataFrame:
+        dated = rows.select("*", month_start("invoice_date"))
+        return dated.groupBy(*_AXIS_BITS).agg(*order_totals())
+
+    each_product = finest(sales).repartition("product")
+    all_products = finest(sales.withColumn("product", F.lit(None).cast("string")))
+    return _groupings(each_product, 0).union(_groupings(all_products, _AXIS_BITS["product"]))
+
+
+def _groupings(totals: DataFrame, product_bit: int) -> DataFrame:
+    """The eight groupings that leave `product` as it is in `totals`."""
+    subsets = [bits for bits in range(16) if bits & _AXIS_BITS["product"] == product_bit]
+    axes = [
+        name if name == "product" else F.expr(f"if(rolled_up & {bit} = 0, {name}, null) AS {name}")
+        for name, bit in _AXIS_BITS.items()
+    ]
+    repeated = totals.withColumn("rolled_up", F.explode(F.lit(subsets)))
+    return repeated.groupBy("rolled_up", *axes).agg(*order_metrics())
 
 
 def geography_rollup(sales: DataFrame) -> DataFrame:

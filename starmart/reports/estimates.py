@@ -67,7 +67,8 @@ def frequent_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(product, {_TRACKED_PRODUCTS}) AS sketch"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot combine no sketches at all, which a grouping spares it.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("n_orders").alias("n_total"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}) AS sketch"),
     )

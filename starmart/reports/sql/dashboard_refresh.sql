@@ -16,7 +16,7 @@ SELECT 'revenue', 1, NULL, sum(total_sales)::BIGINT, NULL FROM sales_raw
 UNION ALL
 SELECT 'avg_units_sold', 1, NULL, NULL, avg(units_sold) FROM sales_raw
 UNION ALL
-SELECT 'best_sales_method', 1, method_name, n_orders, NULL FROM best
+SELECT 'best_sales_method', 1, max(method_name), max(n_orders), NULL FROM best
 UNION ALL
 SELECT 'revenue_by_month', row_number() OVER (ORDER BY month NULLS LAST)::INTEGER,
        month, sum(total_sales)::BIGINT, NULL

@@ -5,6 +5,7 @@ WITH places AS (
            sum(total_sales)::BIGINT AS revenue, sum(operating_proft)::BIGINT AS profit
     FROM sales_raw
     GROUP BY ROLLUP (region, state, city)
+    HAVING count(*) > 0
 )
 SELECT child.*, child.revenue / nullif(parent.revenue, 0) AS share_of_parent
 FROM places AS child

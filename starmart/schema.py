@@ -82,11 +82,13 @@ RAW_TABLE = "raw.sales_raw"
 PROCESSED = "processed"
 FACT_TABLE = f"{PROCESSED}.{FACT}"
 
-# What has gone into the raw table: every workbook found, the version held of each resent file, and
-# the winning edit of each corrected row. A load that replaces the raw table starts these afresh.
+# What has gone into the raw table: every workbook found, the version held of each resent file, the
+# winning edit of each corrected row, and all versions of each row. A load that replaces the raw
+# table starts these afresh.
 WORKBOOK_LEDGER = "raw.workbooks"
 FILE_VERSIONS = "raw.file_versions"
 APPLIED_EDITS = "raw.applied_edits"
+SALE_HISTORY = "raw.sale_history"
 
 # Which raw row each fact came from that was appended since the last transform.
 FACT_ORIGINS = "audit.appended_transactions"

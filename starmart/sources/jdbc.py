@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.errors import ConfigurationError, DatabaseError
 from starmart.files import qualified
+from starmart.functions.casts import try_finite
 from starmart.functions.text import quoted
 from starmart.scratch import is_local, new_folder
 
@@ -22,6 +24,16 @@ WRITE_ATTEMPTS = 3
 
 _READ_OPTIONS = {"fetchsize": "10000", "pushDownPredicate": "false", "preferTimestampNTZ": "true"}
 
+# For the embedded database: no log file in the working folder, and buffers that suit bulk loads.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.logBufferSize": str(1024**2),
+    "derby.storage.logSwitchInterval": str(64 * 1024**2),
+    "derby.storage.checkpointInterval": str(128 * 1024**2),
+    "derby.storage.fileSyncTransactionLog": "true",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -49,8 +61,8 @@ class Database:
         if not is_local(spark):
             raise ConfigurationError(f"set {SETTING_PREFIX}url to a database executors can reach")
         scheme, _, folder = qualified(spark, new_folder(spark, "database")).partition(":")
-        quiet = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        spark._jvm.System.getProperties().putIfAbsent(*quiet)
+        for setting in _DERBY_SETTINGS.items():
+            spark._jvm.System.getProperties().putIfAbsent(*setting)
         place = folder if scheme == "file" else f"memory:{uuid.uuid4().hex}"
         return cls(f"jdbc:derby:{place};create=true")
 
@@ -62,7 +74,7 @@ class Database:
 
     @property
     def is_derby(self) -> bool:
-        """Derby differs from other databases in renaming tables and in comparing long text."""
+        """Derby differs from other databases in renaming tables and in the doubles it holds."""
         return self.url.startswith("jdbc:derby:")
 
 
@@ -134,6 +146,7 @@ def _fill(rows: DataFrame, database: Database, table: str, types: Mapping[str, s
     A task commits its partition as one transaction. If its executor is lost right afterwards,
     Spark runs it again and the rows arrive twice, which the count reveals.
     """
+    rows = _finite(rows, table) if database.is_derby else rows
     expected = rows.count()
     writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=database.writers)
     if types:
@@ -148,6 +161,17 @@ def _fill(rows: DataFrame, database: Database, table: str, types: Mapping[str, s
     raise DatabaseError(f"{table} did not end up with its {expected} rows")
 
 
+def _finite(rows: DataFrame, table: str) -> DataFrame:
+    """Derby has no NaN or infinity. They become null, and a warning says how many rows had one."""
+    names = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    if not names:
+        return rows
+    n_rows = rows.where(" OR ".join(f"abs({quoted(n)}) >= double('inf')" for n in names)).count()
+    if n_rows:
+        log.warning("%d rows of %s get null in place of NaN or infinity", n_rows, table)
+    return rows.withColumns({name: try_finite(F.col(quoted(name))) for name in names})
+
+
 def _drops(spark: SparkSession, database: Database, tables: Sequence[str]) -> list[str]:
     return [f"DROP TABLE {table}" for table in tables if _exists(spark, database, *_split(table))]
 

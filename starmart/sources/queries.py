@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.distinct import drop_copies
 from starmart.sources import workbooks
 from starmart.sources.jdbc import Database, read_jdbc, write_jdbc
 from starmart.sources.tables import read_table
@@ -20,6 +21,6 @@ def workbook_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the distinct corrections to a database table, and return what it then holds."""
     database = Database.configured(spark) or Database.embedded(spark)
-    edits = read_table(spark, data_dir, "sale_corrections").dropDuplicates(["change_id"])
+    edits = drop_copies(read_table(spark, data_dir, "sale_corrections"), "change_id")
     write_jdbc(edits, database, "raw.sale_corrections")
     return read_jdbc(spark, database, "raw.sale_corrections", split_by="change_id")

@@ -1,5 +1,9 @@
 """Input tables kept as `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import MissingInputError
@@ -27,14 +31,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+@contextmanager
+def must_exist(path: str) -> Iterator[None]:
+    """Report it as a missing input if Spark finds nothing at `path` within the block."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInputError(f"no such file or folder: {path}") from error
+        raise
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet data in a file, folder or pattern."""
+    with must_exist(path):
+        return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns that it really has, so that jobs notice missing ones."""
-    return spark.read.parquet(literal(table_path(data_dir, name)))
+    return read_parquet(spark, literal(table_path(data_dir, name)))
 
 
 def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files that appear under a folder or pattern, as a stream of the named feed."""
-    return spark.readStream.schema(FEED_SCHEMAS[name]).options(**feed_options(spark)).parquet(path)
+    reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(**feed_options(spark))
+    with must_exist(path):
+        return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -122,10 +122,7 @@ class Draft(Release):
     ) -> None:
         """Pass the rows of the files that hold any of `keys` through `change`; keep the others."""
         table = self.table(name)
-        located = table.withColumn("_file", F.col("_metadata.file_path"))
-        hits = lookup(located, keys, keys.frame.columns, how="left_semi", spread_by=spread_by)
-        # One row per Parquet file, a part of the listing that Spark holds anyway.
-        touched = {files.from_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
+        touched = _files_with(table, keys, spread_by) if keys.n_rows and self.paths(name) else set()
         kept = files.input_paths(table) if touched else self.paths(name)
         rows = change(self._read(name, sorted(touched)))
         self._set(name, self.schema(name), [path for path in kept if path not in touched])
@@ -217,5 +214,12 @@ class Warehouse:
         return files.create_text(self.spark, path, json.dumps(release))
 
 
+def _files_with(table: DataFrame, keys: Measured, spread_by: str | None) -> set[str]:
+    """The Parquet files that hold any of `keys`: a part of the listing that Spark holds anyway."""
+    located = table.withColumn("_file", F.col("_metadata.file_path"))
+    hits = lookup(located, keys, keys.frame.columns, how="left_semi", spread_by=spread_by)
+    return {files.from_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
+
+
 def _changes(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}

@@ -10,7 +10,6 @@ from itertools import count, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,14 +19,17 @@ from starmart.errors import MissingInputError, SchemaError
 from starmart.files import input_paths
 from starmart.functions.casts import FROM_NUMBER, Conversion, try_parse, try_plain_text
 from starmart.functions.text import clean_header
+from starmart.operators.partitions import spread
 from starmart.schema import BLANK_MARKS, CLEAN_FIELDS, HEADER_REPAIRS
 from starmart.sources import xlsx
-from starmart.sources.tables import feed_options, read_table
+from starmart.sources.tables import feed_options, must_exist, read_table
 
 # Tasks receive the decoder itself, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 ROWS_PER_CHUNK = 1024
+# A scan packs the largest files into one task of up to this size, which a small job would wait for.
+_SCAN_TASK_BYTES = 128 * 1024**2
 
 _CELL = pa.struct(
     [("text", pa.string()), ("number", pa.float64()), ("day", pa.date32()), ("flag", pa.bool_())]
@@ -45,12 +47,8 @@ _FIRST_DATA_ROW = 2
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
     """`src_file`, `loaded_at` and `content` of the non-empty files in a file, folder or pattern."""
-    try:
+    with must_exist(path):
         found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInputError(f"no such file or folder: {path}") from error
-        raise
     return _described(found)
 
 
@@ -58,7 +56,8 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """`scan_files` as a stream. Senders must move finished files in, each under a new name."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema).options(**feed_options(spark))
-    return _described(reader.option("recursiveFileLookup", True).load(folder))
+    with must_exist(folder):
+        return _described(reader.option("recursiveFileLookup", True).load(folder))
 
 
 def empty_files(scanned: DataFrame) -> DataFrame:
@@ -126,9 +125,8 @@ def decode_sheets(files: DataFrame) -> DataFrame:
                 for part in whole:
                     yield pa.record_batch(origin + part.columns, carried.names + _CHUNK.names)
 
-    # A scan packs the largest files into one task. Shuffling them costs far less than decoding.
     decoded = StructType(carried.fields + from_arrow_schema(_CHUNK).fields)
-    return files.hint("rebalance").mapInArrow(decode, decoded)
+    return spread(files, _SCAN_TASK_BYTES).mapInArrow(decode, decoded)
 
 
 def sheet_rows(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -258,7 +256,7 @@ def tabulate(files: DataFrame, schema: Mapping[str, str] | None = None) -> DataF
             others = (cell[part].cast("string") for part in ("day", "flag"))
             return F.coalesce(cell["text"], try_plain_text(cell["number"]), *others)
         value = cell_value(cell, declared)
-        return Conversion(value, cell.isNotNull() & value.isNull(), cell_kind(cell)).or_fail(header)
+        return Conversion(value, cell.isNotNull(), cell_kind(cell)).or_fail(header)
 
     return sheet_rows(decode_sheets(files)).select(
         *files.drop("content").columns,

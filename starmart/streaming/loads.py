@@ -16,8 +16,9 @@ from starmart.streaming.runner import publish_stream
 def ingest_arrivals(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each workbook that appears in `folder` to the raw table, and enter it in the ledger.
 
-    A refused file never stops the stream. A path that the ledger lists already, from this stream
-    or from a full load, is skipped: a file that is replaced in place needs a full refresh.
+    An empty folder is no error, and a refused file never stops the stream. A path that the ledger
+    lists already, from this stream or from a full load, is skipped: a file that is replaced in
+    place needs a full refresh.
     """
 
     def append(draft: Draft, arrived: DataFrame) -> None:

@@ -6,6 +6,7 @@ import pytest
 from starmart.scratch import BROADCAST_SETTING
 from starmart.session import get_session
 from starmart.sources.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,20 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_dir(request, data_root, odd_dir) -> str:
+    """Run a test on the largest sample tables, and on the odd ones as if those were large."""
+    if request.param == "sample":
+        return str(data_root / "sf0.1")
+    request.getfixturevalue("as_if_large")
+    return odd_dir
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -52,7 +67,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

@@ -8,8 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from starmart.plans.cleaning import clean_sales
 from starmart.schema import RAW_FIELDS, RAW_TABLE
 from starmart.sources.tables import FEED_SCHEMAS
 from starmart.sources.warehouse import Warehouse
@@ -46,12 +50,32 @@ def edit(change_id: int, row_id: int, day: int, change_type="upsert", **changes)
     return {"change_id": change_id, "row_id": row_id, **made, **SALE, **changes}
 
 
+def frame(spark: SparkSession, records: list[dict], columns: str) -> DataFrame:
+    """Records as a frame that Spark holds itself, so that scanning it starts no Python worker."""
+    return spark.createDataFrame(_arrow(records, columns), StructType.fromDDL(columns))
+
+
+def deliver(path: Path, records: list[dict], columns: str) -> str:
+    """Write records as one Parquet file, and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(records, columns), path)
+    return str(path.parent)
+
+
+def _arrow(records: list[dict], columns: str) -> pa.Table:
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(columns)))
+
+
 def raw_frame(spark: SparkSession, sales: list[dict]) -> DataFrame:
-    return spark.createDataFrame(sales, RAW_SCHEMA)
+    return frame(spark, sales, RAW_SCHEMA)
+
+
+def sales_frame(spark: SparkSession, sales: list[dict]) -> DataFrame:
+    return clean_sales(raw_frame(spark, sales))
 
 
 def edit_frame(spark: SparkSession, edits: list[dict]) -> DataFrame:
-    return spark.createDataFrame(edits, FEED_SCHEMAS["sale_corrections"])
+    return frame(spark, edits, FEED_SCHEMAS["sale_corrections"])
 
 
 def store_raw(warehouse: Warehouse, sales: list[dict]) -> None:

@@ -74,6 +74,13 @@ def test_number_to_amount(spark, any_ansi_mode):
     assert outcomes(spark, numbers, "double", "int") == expected
 
 
+def test_rounding_tells_a_half_from_its_neighbours(spark):
+    halves = [sign * (whole + 0.5) for sign in (1, -1) for whole in (0, 1, 2, 2**20, 2**31 - 2)]
+    numbers = [n for h in halves for n in (math.nextafter(h, 0), h, math.nextafter(h, 2 * h))]
+    expected = [int(Decimal(number).to_integral_value(ROUND_HALF_UP)) for number in numbers]
+    assert evaluate(spark, numbers, "double", try_round) == expected
+
+
 def test_timestamp_loses_its_time_without_a_shift(spark):
     moments = [datetime(2024, 12, 31, 23, 59, 59), datetime(2024, 1, 1)]
     days = [date(2024, 12, 31), date(2024, 1, 1)]

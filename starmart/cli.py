@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,6 +100,7 @@ _ARGUMENTS = {
     "before": {"type": date.fromisoformat, "help": "learn from the sales dated before this day"},
     "--jdbc": {"action": "store_true", "help": f"use the database of {SETTING_PREFIX}url"},
     "--match": {"choices": ("path", "name"), "default": "path", "help": "how states are found"},
+    "--days": {"type": float, "default": 7, "help": "how long a folder must have been out of use"},
     "--every": {"metavar": "INTERVAL", "help": 'keep polling, for example every "30 seconds"'},
 }
 
@@ -221,6 +222,11 @@ class Commands:
         with self._warehouse().draft() as draft:
             draft.replace(table, draft.table(table).hint("rebalance"))
 
+    def unused(self, days: float) -> None:
+        """Print the folders of replaced tables and failed jobs. Nothing is removed."""
+        for folder in self._warehouse().unused_folders(datetime.now() - timedelta(days=days)):
+            print(folder)
+
     def _warehouse(self) -> Warehouse:
         if not self._root:
             raise ConfigurationError("name the warehouse folder with --warehouse")
@@ -302,6 +308,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.tables)
     add(Commands.show, "table")
     add(Commands.compact, "table")
+    add(Commands.unused, "--days")
     return parser
 
 

@@ -46,6 +46,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def modified(spark: SparkSession, pattern: str) -> list[tuple[str, float]]:
+    """The paths that match a glob pattern, in order, each with its Unix time of modification."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or ()
+    return [(match.getPath().toString(), match.getModificationTime() / 1000) for match in matches]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -41,11 +41,12 @@ class Conversion(NamedTuple):
     value: Column
     filled: Column
     reason: Column
+    can_fail: bool = True
 
     @classmethod
     def certain(cls, value: Column) -> "Conversion":
         """A conversion that every value fits."""
-        return cls(value, F.lit(False), F.lit(""))
+        return cls(value, F.lit(False), F.lit(""), can_fail=False)
 
     @property
     def misfit(self) -> Column:

@@ -81,29 +81,31 @@ def _conversions(df: DataFrame, types: Mapping[str, str]) -> Conversions:
 
 
 def _converted_once(df: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, Conversions]:
-    """Add the converted values as columns, and give conversions that read those columns.
+    """Add the values that need checking as columns, and give conversions that read those columns.
 
-    They come out of a generator because Spark would copy the expressions of a plain projection
-    into each filter on it, and so parse every cell twice.
+    Each comes out of a generator because Spark would copy the expression of a plain projection
+    into every filter on it, and so parse each cell twice.
     """
     converted = _conversions(df, types)
-    if not converted:
-        return df, converted
-    held = {name: f"_value_{number}" for number, name in enumerate(converted)}
-    values = F.struct(*(cell.value.alias(held[name]) for name, cell in converted.items()))
-    reread = {name: cell._replace(value=F.col(held[name])) for name, cell in converted.items()}
-    return df.select("*", F.inline(F.array(values))), reread
+    for number, (name, cell) in enumerate(_fallible(converted)):
+        df = df.withColumn(f"_value_{number}", F.explode(F.array(cell.value)))
+        converted[name] = cell._replace(value=F.col(f"_value_{number}"))
+    return df, converted
 
 
 def _typed(df: DataFrame, converted: Conversions) -> DataFrame:
     return df.withColumns({name: cell.value for name, cell in converted.items()})
 
 
+def _fallible(converted: Conversions) -> list[tuple[str, Conversion]]:
+    return [(name, cell) for name, cell in converted.items() if cell.can_fail]
+
+
 def _any_misfit(converted: Conversions) -> Column:
-    return reduce(or_, (cell.misfit for cell in converted.values()), F.lit(False))
+    return reduce(or_, (cell.misfit for _, cell in _fallible(converted)), F.lit(False))
 
 
 def _reason(converted: Conversions) -> Column:
     """All faults of a row as `field: fault, field: fault`."""
-    faults = [F.concat(F.lit(f"{name}: "), cell.fault) for name, cell in converted.items()]
+    faults = [F.concat(F.lit(f"{name}: "), cell.fault) for name, cell in _fallible(converted)]
     return F.concat_ws(", ", *faults).alias("reason")

@@ -63,19 +63,25 @@ def lookup_all(
     return rows
 
 
-def unseen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose key a much larger `table` lacks. Keys are unique and not null in both.
+def probe(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join `rows` to a much larger `table`. Keys are unique and not null in both.
 
-    Only the key range of `rows` is read from the table, and while their keys fit a broadcast, the
-    table is never shuffled.
+    Only the key range of `rows` is read from the table. While their keys fit a broadcast, the
+    table is never shuffled; give it only a few columns of fixed width, as its matches then are
+    broadcast too.
     """
     span = Observation()
     bounds = F.min(key).alias("low"), F.max(key).alias("high")
     wanted = measure(rows.select(key).observe(span, *bounds))
-    held = table.select(key).where(F.col(key).between(span.get["low"], span.get["high"]))
+    held = table.where(F.col(key).between(span.get["low"], span.get["high"]))
     if wanted.fits_broadcast:
         held = F.broadcast(held.join(F.broadcast(wanted.frame), key, "left_semi"))
-    return rows.join(held, key, "left_anti")
+    return rows.join(held, key, how)
+
+
+def unseen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The `rows` for whose key a `probe` of `table` finds nothing."""
+    return probe(rows, table.select(key), key, "left_anti")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.periods import month_start
 from starmart.operators.distinct import drop_copies
-from starmart.operators.joins import lookup, unseen
+from starmart.operators.joins import lookup, probe, unseen
 from starmart.operators.numbering import number_rows
 from starmart.plans.star import Dimensions, build_dimensions
 from starmart.schema import APPLIED_EDITS, RAW_FIELDS, RAW_TABLE, SALE_HISTORY
@@ -47,7 +47,7 @@ def pending_edits(release: Release, corrections: DataFrame) -> DataFrame:
         return edits
     applied = release.table(APPLIED_EDITS).selectExpr("row_id", "(changed_at, change_id) AS held")
     newer = "held IS NULL OR (changed_at, change_id) > held"
-    return edits.join(applied, "row_id", "left").where(newer).drop("held")
+    return probe(edits, applied, "row_id").where(newer).drop("held")
 
 
 def corrected(raw: DataFrame, edits: DataFrame) -> DataFrame:

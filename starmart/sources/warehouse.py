@@ -8,9 +8,11 @@ has changed nothing that anyone reads, and its retry needs no cleaning up.
 
 import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -121,11 +123,14 @@ class Draft(Release):
         spread_by: str | None = None,
     ) -> None:
         """Pass the rows of the files that hold any of `keys` through `change`; keep the others."""
-        table = self.table(name)
-        touched = _files_with(table, keys, spread_by) if keys.n_rows and self.paths(name) else set()
-        kept = files.input_paths(table) if touched else self.paths(name)
+        held = self.paths(name)
+        touched = _files_with(self.table(name), keys, spread_by) if held and keys.n_rows else set()
+        # A folder that loses a file is listed by its other files from now on.
+        broken = {posixpath.dirname(path) for path in touched}.intersection(held)
+        pieces = files.input_paths(self._read(name, sorted(broken))) if broken else []
+        gone = touched | broken
         rows = change(self._read(name, sorted(touched)))
-        self._set(name, self.schema(name), [path for path in kept if path not in touched])
+        self._set(name, self.schema(name), [path for path in held + pieces if path not in gone])
         self.append(name, rows)
 
     def upsert(
@@ -184,9 +189,7 @@ class Warehouse:
     def current(self) -> Release:
         """The latest release."""
         path = files.last_match(self.spark, f"{files.literal(self.root)}/_releases/*.json")
-        if path is None:
-            return Release(self.spark, 0, {}, {})
-        return Release(self.spark, **json.loads(files.read_text(self.spark, path)))
+        return self._release(path) if path else Release(self.spark, 0, {}, {})
 
     def table(self, name: str) -> DataFrame:
         """A table of the latest release. Use `current` to read several that belong together."""
@@ -206,6 +209,26 @@ class Warehouse:
             if overtaken:
                 raise PublishConflictError(f"another job changed {', '.join(sorted(overtaken))}")
 
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The table folders written before `since` that no reader has been shown from then on.
+
+        They were replaced, or belong to a job that failed. Whoever looks after the storage can
+        remove them, provided that no job which started before `since` is still running.
+        """
+        root, cutoff = files.literal(self.root), since.timestamp()
+        used = set()
+        for path, published in reversed(files.modified(self.spark, f"{root}/_releases/*.json")):
+            release = self._release(path)
+            used.update(held for name in release.tables for held in release.paths(name))
+            if published < cutoff:
+                break
+        used |= {posixpath.dirname(path) for path in used}
+        folders = files.modified(self.spark, f"{root}/[^_]*/*/{'[0-9a-f]' * 32}")
+        return [path for path, written in folders if written < cutoff and path not in used]
+
+    def _release(self, path: str) -> Release:
+        return Release(self.spark, **json.loads(files.read_text(self.spark, path)))
+
     def _publish_after(self, latest: Release, tables: dict, batches: dict[str, int]) -> bool:
         number = latest.number + 1
         tables, batches = latest.tables | tables, latest.batches | batches

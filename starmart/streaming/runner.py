@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches change the warehouse exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def publish_stream(
@@ -50,5 +53,5 @@ def publish_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _STARTING, defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

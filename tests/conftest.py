@@ -1,12 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from starmart.scratch import BROADCAST_SETTING
 from starmart.session import get_session
 from starmart.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
     session = get_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -59,32 +60,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the routes of large ones: nothing is broadcast or coalesced."""
-    configure(
-        {
-            BROADCAST_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["small", "as_if_large"])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from os.path import commonprefix
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from starmart.plans.cleaning import clean_sales
 from starmart.schema import RAW_FIELDS, RAW_TABLE
+from starmart.scratch import BROADCAST_SETTING
 from starmart.sources.tables import FEED_SCHEMAS
 from starmart.sources.warehouse import Warehouse
 
@@ -37,6 +39,30 @@ SALE = {
 }
 BLANK_SALE = dict.fromkeys(RAW_FIELDS)
 
+# These make small inputs take the routes of large ones: nothing is broadcast or coalesced.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def sale(row_id: int, **changes) -> dict:
     """An ordinary raw row with some fields changed."""

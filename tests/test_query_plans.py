@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.distinct import drop_copies
 from starmart.operators.partitions import spread
 from starmart.operators.ranking import lower_median
+from starmart.plans import load
 from starmart.plans import queries as plans
 from starmart.plans.corrections import winning_edits
 from starmart.reports import queries as reports
@@ -62,6 +63,13 @@ def test_the_median_scans_its_input_once(spark, data_dir):
     assert final_plan(medians).count("FileScan") == 1
 
 
+def test_the_code_that_types_text_is_short_enough_for_java_to_compile(spark, data_dir, capsys):
+    lines = read_table(spark, data_dir, "sheet_text")
+    for df in (*load.sort_text_lines(lines).values(), load.rejected_cells(lines)):
+        df.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_only_a_small_input_is_spread_over_the_cores(spark, data_dir):
     files = read_table(spark, data_dir, "workbooks")
     tasks = spread(files, 1024**3).select(F.spark_partition_id()).distinct()

@@ -1,5 +1,7 @@
 """Publishing tables: what readers see, and which files a change touches."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -68,9 +70,11 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, any_si
     keys = frame(spark, records(c=None, d=4, e=5), "key int")
     with warehouse.draft() as draft:
         draft.adopt("a.one", source)
+        draft.append("a.one", frame(spark, records(f=6), COLUMNS))
+        appended = draft.paths("a.one")[-1]
         draft.upsert("a.one", frame(spark, records(C=None, E=5), COLUMNS), keys)
-    assert rows(warehouse.table("a.one")) == [(1, "a"), (2, "b"), (5, "E"), (None, "C")]
-    assert warehouse.current().paths("a.one")[0].endswith("/in/kept.parquet")
+    assert rows(warehouse.table("a.one")) == [(1, "a"), (2, "b"), (5, "E"), (6, "f"), (None, "C")]
+    assert warehouse.current().paths("a.one")[:2] == [appended, f"file:{source}/kept.parquet"]
     assert {path.name for path in Path(source).iterdir()} == {"kept.parquet", "hit.parquet"}
 
 
@@ -82,6 +86,27 @@ def test_an_upsert_into_a_table_without_rows(spark, warehouse):
     assert rows(warehouse.table("a.one")) == [(1, "a")]
 
 
+def test_folders_are_unused_once_no_recent_release_names_them(spark, warehouse):
+    def publish_at(moment: int, name: str) -> str:
+        with warehouse.draft() as draft:
+            draft.replace(name, spark.range(1))
+        (folder,) = draft.paths(name)
+        release = max(Path(warehouse.root.removeprefix("file:")).glob("_releases/*.json"))
+        for path in (folder.removeprefix("file:"), release):
+            os.utime(path, (moment, moment))
+        return folder
+
+    def unused_since(moment: int) -> list[str]:
+        return warehouse.unused_folders(datetime.fromtimestamp(moment))
+
+    assert unused_since(10**9) == []
+    publish_at(1_000_000, "a.kept")
+    replaced = publish_at(2_000_000, "a.one")
+    publish_at(3_000_000, "a.one")
+    assert unused_since(2_500_000) == []
+    assert unused_since(3_500_000) == [replaced]
+
+
 def test_table_names_cannot_lead_out_of_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="namespace.table"), warehouse.draft() as draft:
         draft.replace("a./../../b", spark.range(1))

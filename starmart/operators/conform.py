@@ -83,14 +83,15 @@ def _conversions(df: DataFrame, types: Mapping[str, str]) -> Conversions:
 def _converted_once(df: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, Conversions]:
     """Add the values that need checking as columns, and give conversions that read those columns.
 
-    Each comes out of a generator because Spark would copy the expression of a plain projection
+    They come out of a generator because Spark would copy the expressions of a plain projection
     into every filter on it, and so parse each cell twice.
     """
-    converted = _conversions(df, types)
-    for number, (name, cell) in enumerate(_fallible(converted)):
-        df = df.withColumn(f"_value_{number}", F.explode(F.array(cell.value)))
-        converted[name] = cell._replace(value=F.col(f"_value_{number}"))
-    return df, converted
+    converted, values = _conversions(df, types), []
+    for name, cell in _fallible(converted):
+        column = f"_value_{len(values)}"
+        values.append(cell.value.alias(column))
+        converted[name] = cell._replace(value=F.col(column))
+    return df.select("*", F.inline(F.array(F.struct(*values)))) if values else df, converted
 
 
 def _typed(df: DataFrame, converted: Conversions) -> DataFrame:

@@ -24,6 +24,7 @@ def lookup(
     take: Sequence[str] | None = None,
     how: str = "left",
     spread_by: str | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `members`, and add the members' columns other than the keys.
 
@@ -36,6 +37,7 @@ def lookup(
         how: `left`, `inner`, `left_semi` or `left_anti`.
         spread_by: A column that tells rows of one key apart. Give it whenever a key may be hot:
             a shuffled join then splits such keys over several tasks.
+        census: Where to count the hot keys, if a frame with the same keys is cheaper than `rows`.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     wanted = None if take is None else [*pairs.values(), *take]
@@ -50,7 +52,7 @@ def lookup(
         return _join(rows, F.broadcast(right), keys, how)
     if spread_by is None:
         return _join(rows, right, keys, how)
-    return _salted_join(rows, right, keys, how, spread_by)
+    return _salted_join(rows, right, keys, how, spread_by, census or rows)
 
 
 def lookup_all(
@@ -58,9 +60,11 @@ def lookup_all(
 ) -> DataFrame:
     """A left `lookup` for each pair of members and keys in turn. All are measured at once."""
     measured = concurrently(rows.sparkSession, (partial(measure, members) for members, _ in steps))
+    joined = rows
     for members, (_, on) in zip(measured, steps, strict=True):
-        rows = lookup(rows, members, on, spread_by=spread_by)
-    return rows
+        census = rows if set(on) <= set(rows.columns) else joined
+        joined = lookup(joined, members, on, spread_by=spread_by, census=census)
+    return joined
 
 
 def probe(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -90,14 +94,19 @@ def _join(left: DataFrame, right: DataFrame, keys: Mapping[str, str], how: str)
 
 
 def _salted_join(
-    rows: DataFrame, members: DataFrame, keys: Mapping[str, str], how: str, spread_by: str
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Mapping[str, str],
+    how: str,
+    spread_by: str,
+    census: DataFrame,
 ) -> DataFrame:
     """Deal the rows of each hot key over several salts, and repeat its member once per salt."""
     # Equal keys hash alike only once both sides have the same types.
     common = project(rows, list(keys)).union(members.select(*keys.values())).dtypes
     row_hash = F.xxhash64(*(F.col(quoted(name)).cast(kind) for name, kind in common))
     member_hash = F.xxhash64(*(F.col(keys[name]).cast(kind) for name, kind in common))
-    hot = F.broadcast(_hot_hashes(rows, row_hash))
+    hot = F.broadcast(_hot_hashes(census, row_hash))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(df: DataFrame, key_hash: Column, name: str, salt: Column) -> DataFrame:
@@ -115,9 +124,9 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> DataFrame:
     There are fewer of them than shares, whatever the data, so the result is safe to broadcast.
     """
     shares = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    census = Observation()
+    size = Observation()
     counts = rows.groupBy(key_hash.alias("_hash")).count()
-    counts = checkpoint(counts.observe(census, F.sum("count").alias("total")))
-    share = (census.get["total"] or 0) // shares + 1
+    counts = checkpoint(counts.observe(size, F.sum("count").alias("total")))
+    share = (size.get["total"] or 0) // shares + 1
     hot = counts.where(F.col("count") > share)
     return hot.select("_hash", F.ceil(F.col("count") / share).alias("_ways"))

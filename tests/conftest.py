@@ -52,6 +52,12 @@ def any_dir(request, data_root, odd_dir) -> str:
     return odd_dir
 
 
+@pytest.fixture(params=["sample", "odd"])
+def archive_dir(request, data_dir, odd_dir) -> str:
+    """Run a test on the sample workbooks and on the odd ones."""
+    return data_dir if request.param == "sample" else odd_dir
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

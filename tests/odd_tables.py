@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from starmart.schema import BLANK_MARKS, RAW_TYPES
 from tests.support import BLANK_SALE, SALE
+from tests.workbook_builder import HEADERS, line, workbook
 
 _ARROW = {"string": pa.string(), "date": pa.date32(), "int": pa.int32(), "double": pa.float64()}
 _TIME = pa.timestamp("us")
@@ -40,7 +41,7 @@ _BAD_NUMBERS = ["2147483647.5", "1e400", "inf", "12d", "1,250", "\t4", "4\n", "
 
 
 def write_odd_tables(folder: Path, seed: int = 7, n_sales: int = 600) -> str:
-    """Write every input table but the workbooks, and return the folder."""
+    """Write every input table, and return the folder."""
     draw = random.Random(seed)
 
     def maybe(values):
@@ -110,6 +111,7 @@ def write_odd_tables(folder: Path, seed: int = 7, n_sales: int = 600) -> str:
     sheet, promo = {"line_id": pa.int64(), "src_file": pa.string()}, {"promo_code": pa.string()}
     change = {"change_id": pa.int64(), "row_id": pa.int64(), "change_type": pa.string()}
     tables = {
+        "workbooks": (_odd_workbooks(), {"file_id": pa.int64(), "file_bytes": pa.binary()}),
         "sales_raw": (raw, origin | typed | promo),
         "sales_incoming": (incoming, origin | typed),
         "sales_resent": (resent, sheet | {"version_no": pa.int32(), "loaded_at": _TIME} | typed),
@@ -127,3 +129,26 @@ def write_odd_tables(folder: Path, seed: int = 7, n_sales: int = 600) -> str:
             table = pa.Table.from_pylist(rows[part::3], pa.schema(columns))
             pq.write_table(table, folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
+
+
+def _odd_workbooks() -> list[dict]:
+    """Repeated, damaged, incomplete and drifting files, under ids of both signs."""
+    sound = workbook([HEADERS, line(), [], line(city="Bend", total_sales="-2.5"), ["N/A"]])
+    extras = [" Promo  Code ", None, "ÉTAT", "Huge", "Flag", "Unused"]
+    drifting = [[*HEADERS[::-1], *extras], [*line(region="East")[::-1], 7, "x", 1.5, 2.0**63, True]]
+    files = {
+        2**63 - 1: sound,
+        10: sound,
+        9: workbook(drifting, inline=True),
+        -(2**63): workbook([HEADERS, line(sales_method="App", units_sold=None)], from_1904=True),
+        -1: workbook([["RETAILER ID ", "OPERATING PROFT"], [20400008.0, "many"]]),
+        0: b"",
+        1: sound[:200],
+        2: workbook([HEADERS]),
+        3: workbook([HEADERS, line(units_sold=True)]),
+        4: workbook([[*HEADERS, "City", "city"], [*line(), "Bend", date(2024, 1, 1)]]),
+        5: workbook([]),
+        6: b"",
+        7: workbook([[], line()]),
+    }
+    return [{"file_id": file_id, "file_bytes": content} for file_id, content in files.items()]

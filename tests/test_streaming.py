@@ -9,9 +9,19 @@ import pytest
 from starmart.plans import load, transform
 from starmart.plans.star import Star, with_labels
 from starmart.schema import RAW_TABLE, WORKBOOK_LEDGER
-from starmart.sources.tables import FEED_SCHEMAS, read_feed
-from starmart.streaming import loads, summaries
-from tests.support import BLANK_SALE, deliver, edit, land, rows, sale, store_raw
+from starmart.sources.tables import BATCH_SETTING, FEED_SCHEMAS, read_feed
+from starmart.streaming import loads, queries, summaries
+from tests.support import (
+    BLANK_SALE,
+    assert_same_rows,
+    deliver,
+    duck,
+    edit,
+    land,
+    rows,
+    sale,
+    store_raw,
+)
 from tests.workbook_builder import HEADERS, line, workbook
 
 
@@ -98,6 +108,28 @@ def test_the_star_gains_each_fact_and_member_once(warehouse, run_in_waves):
     ]
 
 
+def test_streamed_facts_resolve_to_the_labels_of_their_sales(spark, any_dir, configure):
+    configure({BATCH_SETTING: "1"})
+    facts = queries.stream_star_upsert(spark, any_dir).checkpoint()
+    keys = {"region_id": "region", "city_id": "region, state, city", "product_id": "product"}
+    keys |= {"sales_method_id": "sales_method", "transaction_id": "row_id"}
+    tables = duck(any_dir)
+    new = "(SELECT DISTINCT * FROM sales_incoming ANTI JOIN sales_raw USING (row_id))"
+    labels = f"""SELECT row_id, region AS region_name, state AS state_name, city AS city_name,
+        product AS product_name, sales_method AS method_name, retailer_id, invoice_date, total_sales
+        FROM {new}"""
+    assert_same_rows(facts.drop(*keys), tables, labels)
+
+    # Old and new sales together must have as many keys as members, and as many pairs of the two.
+    tables.register("facts", facts.toArrow())
+    for key, member in keys.items():
+        counts = f"""SELECT count(*), count(DISTINCT id), count(DISTINCT member), max(id) FROM (
+            SELECT [{member}] AS member, row_number() OVER (ORDER BY min(row_id)) AS id
+            FROM sales_raw GROUP BY member
+            UNION SELECT [{member}], {key} FROM {new} JOIN facts USING (row_id))"""
+        assert len(set(*tables.sql(counts).fetchall())) == 1
+
+
 def test_each_text_line_reaches_exactly_one_table(warehouse, run_in_waves):
     texts = ["2.5", "$5", None, "1e99"]
     lines = [{"line_id": n, "src_file": "a", "total_sales": text} for n, text in enumerate(texts)]

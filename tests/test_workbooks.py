@@ -106,30 +106,30 @@ def test_drifting_workbooks_become_one_table(spark):
         workbooks.tabulate(files, {"mixed": "int"}).collect()
 
 
-def test_cells_of_the_sample_workbooks(spark, data_dir):
+def test_cells_of_an_archive(spark, archive_dir):
     expected = []
-    for file_id, sheet in plain.readable(data_dir).items():
+    for file_id, sheet in plain.readable(archive_dir).items():
         for (row, column), value in sheet.cells.items():
             kind = plain.kind_of(value)
             slots = {"text": value, "boolean": str(value).lower()}.get(kind), None, None
             slots = {"number": (None, value, None), "date": (None, None, value)}.get(kind, slots)
             expected.append((file_id, row, column, sheet.headers.get(column), kind, *slots))
-    found = workbooks.scan_cells(workbooks.archived_files(spark, data_dir))
+    found = workbooks.scan_cells(workbooks.archived_files(spark, archive_dir))
     assert rows(found) == in_order(expected)
 
 
-def test_headers_of_the_sample_workbooks(spark, data_dir):
+def test_headers_of_an_archive(spark, archive_dir):
     expected = [
         (file_id, column, sheet.headers[column], name, name in CLEAN_FIELDS, uses[name] > 1)
-        for file_id, sheet in plain.readable(data_dir).items()
+        for file_id, sheet in plain.readable(archive_dir).items()
         for uses in [Counter(sheet.names.values())]
         for column, name in sheet.names.items()
     ]
-    assert rows(normalize_headers(spark, data_dir)) == in_order(expected)
+    assert rows(normalize_headers(spark, archive_dir)) == in_order(expected)
 
 
-def test_schema_of_the_sample_workbooks(spark, data_dir):
-    sheets = plain.readable(data_dir).values()
+def test_schema_of_an_archive(spark, archive_dir):
+    sheets = plain.readable(archive_dir).values()
     expected = []
     for header, n_files in Counter(h for s in sheets for h in set(s.headers.values())).items():
         values = [v for s in sheets for (_, n), v in s.cells.items() if s.headers.get(n) == header]
@@ -139,16 +139,16 @@ def test_schema_of_the_sample_workbooks(spark, data_dir):
             only = "bigint" if all(v.is_integer() and abs(v) < 2**63 for v in values) else "double"
         counts = (kinds[kind] for kind in ("text", "number", "date", "boolean"))
         expected.append((header, n_files, *counts, only.replace("text", "string")))
-    assert rows(workbook_schema_inference(spark, data_dir)) == in_order(expected)
+    assert rows(workbook_schema_inference(spark, archive_dir)) == in_order(expected)
 
 
-def test_intake_report_of_the_sample_workbooks(spark, data_dir):
+def test_intake_report_of_an_archive(spark, archive_dir):
     expected, firsts = [], {}
-    for file_id, content in plain.archive(data_dir).items():
-        sheet, about = plain.readable(data_dir).get(file_id), (None, None, None)
+    for file_id, content in plain.archive(archive_dir).items():
+        sheet, about = plain.readable(archive_dir).get(file_id), (None, None, None)
         if sheet:
             names, fields = set(sheet.names.values()), set(CLEAN_FIELDS)
             about = sheet.n_rows, ",".join(sorted(fields - names)), ",".join(sorted(names - fields))
         expected.append((file_id, plain.status(sheet), *about, firsts.get(content)))
         firsts.setdefault(content, file_id)
-    assert rows(workbook_intake_report(spark, data_dir)) == expected
+    assert rows(workbook_intake_report(spark, archive_dir)) == expected

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import ConfigurationError, StarmartError
@@ -253,13 +254,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands = Commands(get_session(args.master, dict(args.conf)), args.warehouse)
     try:
         result = args.run(commands, **{name: getattr(args, name) for name in args.passed})
-    except StarmartError as error:
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.rows, truncate=60)
+    except (StarmartError, AnalysisException) as error:
         log.error("%s", error)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.rows, truncate=60)
     return 0
 
 

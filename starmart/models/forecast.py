@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import ConfigurationError
 from starmart.reports.trends import regional_months
 from starmart.scratch import checkpoint
 
@@ -21,7 +22,7 @@ def forecast_revenue(sales: DataFrame, first: date, last: date, horizon: int = 6
     """
     n_months = (last.year - first.year) * _YEAR + last.month - first.month + 1
     if n_months <= _YEAR:
-        raise ValueError("telling growth from season takes more than twelve months")
+        raise ConfigurationError("telling growth from season takes more than twelve months")
     start = F.lit(first.replace(day=1))
     day = F.col("invoice_date")
     wanted = (day >= start) & (day < F.add_months(start, n_months + horizon))

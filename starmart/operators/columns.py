@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,16 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return rename_columns(df, {name: clean_name(name) for name in df.columns})
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with `_2`, `_3`, ... after each that repeats an earlier one in any case."""
+    taken = {}
+    for name in names:
+        numbered = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(choice for choice in numbered if choice.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Fail, naming all of them, if `df` lacks any of `columns`."""
     missing = [name for name in columns if name not in df.columns]

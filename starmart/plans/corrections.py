@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.periods import month_start
+from starmart.operators.columns import require_columns
 from starmart.operators.distinct import drop_copies
 from starmart.operators.joins import lookup, probe, unseen
 from starmart.operators.numbering import number_rows
@@ -104,6 +105,7 @@ def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     no window runs over a `row_id`. Instead the edits get positions in one distributed sort: the
     next version is at the next position, and the distance from a row's first position counts them.
     """
+    require_columns(raw, ["row_id", "loaded_at", *RAW_FIELDS])
     valid = drop_copies(corrections.where(_IS_VALID), "change_id")
     edits = number_rows(valid, "position", ["row_id", "changed_at", "change_id"])
     firsts = measure(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.periods import day_of, load_lag, month_start
+from starmart.operators.columns import require_columns
 from starmart.schema import LATE_AFTER_DAYS
 
 
@@ -12,6 +13,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
     The percentiles are exact. They are read off a count per lag, which the calendar bounds.
     """
+    require_columns(raw, ["loaded_at", "invoice_date", "total_sales"])
     load_month = month_start(day_of("loaded_at")).alias("load_month")
     lags = raw.groupBy(load_month, load_lag().alias("lag")).agg(
         F.count("*").alias("n"), F.sum("total_sales").alias("revenue")

@@ -1,5 +1,6 @@
 """Input tables kept as `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -54,18 +55,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files that appear under a folder or pattern, as a stream of the named feed."""
+    """The Parquet files that appear at a file, folder or pattern, as a stream of the named feed."""
+    if last_match(spark, path) is None:
+        raise MissingInputError(f"no such file or folder: {path}")
+    # Spark streams no single file by its name, so the path is always given as a pattern.
+    parent, leaf = posixpath.split(path.rstrip("/"))
     reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(**feed_options(spark))
-    with must_exist(path):
-        return reader.parquet(path)
+    return reader.parquet(posixpath.join(parent, f"{{{leaf}}}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a feed. A pattern is used because Spark streams no single file by name."""
-    pattern = table_path(literal(str(data_dir)), f"{{{name}}}")
-    if last_match(spark, pattern) is None:
-        raise MissingInputError(f"no such file or folder: {table_path(data_dir, name)}")
-    return read_feed(spark, pattern, name)
+    """An input table as a feed."""
+    return read_feed(spark, literal(table_path(data_dir, name)), name)
 
 
 def feed_options(spark: SparkSession) -> dict[str, str]:

@@ -6,7 +6,7 @@ and carry its other columns along to tell the files apart.
 """
 
 from collections.abc import Iterator, Mapping
-from itertools import count, islice
+from itertools import count, islice, starmap
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +19,7 @@ from starmart.errors import MissingInputError, SchemaError
 from starmart.files import input_paths
 from starmart.functions.casts import FROM_NUMBER, Conversion, try_parse, try_plain_text
 from starmart.functions.text import clean_header
+from starmart.operators.columns import distinct_names
 from starmart.operators.partitions import spread
 from starmart.schema import BLANK_MARKS, CLEAN_FIELDS, HEADER_REPAIRS
 from starmart.sources import xlsx
@@ -242,7 +243,8 @@ def tabulate(files: DataFrame, schema: Mapping[str, str] | None = None) -> DataF
     """Any workbooks as one table, with a column per header as written.
 
     `schema` maps headers to types, and a cell that does not fit fails the job. Without it, a first
-    pass infers the schema. A `string` column takes cells of every kind.
+    pass infers the schema. A `string` column takes cells of every kind. Headers that differ only in
+    case are numbered, since Spark cannot tell them apart.
     """
     if schema is None:
         inferred = infer_schema(files).orderBy("header").limit(xlsx.MAX_COLUMNS + 1).collect()
@@ -258,11 +260,9 @@ def tabulate(files: DataFrame, schema: Mapping[str, str] | None = None) -> DataF
         value = cell_value(cell, declared)
         return Conversion(value, cell.isNotNull(), cell_kind(cell)).or_fail(header)
 
-    return sheet_rows(decode_sheets(files)).select(
-        *files.drop("content").columns,
-        "sheet_row",
-        *(column(header, declared).alias(header) for header, declared in schema.items()),
-    )
+    origin = [*files.drop("content").columns, "sheet_row"]
+    table = sheet_rows(decode_sheets(files)).select(*origin, *starmap(column, schema.items()))
+    return table.toDF(*distinct_names([*origin, *schema]))
 
 
 def read_workbooks(

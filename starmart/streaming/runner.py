@@ -3,9 +3,10 @@
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.scratch import is_local
 from starmart.session import defaults
 from starmart.sources.warehouse import Draft, Warehouse
 
@@ -53,5 +54,11 @@ def publish_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with _STARTING, defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _STARTING, defaults(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a state store per core is enough. Spark would open 200 of them."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | per_core if is_local(spark) else _STATE_SETTINGS

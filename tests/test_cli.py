@@ -70,6 +70,8 @@ def test_a_refresh_into_the_configured_database(spark, run, landing, configure):
     [
         (["load", "/no/such/folder"], "no such file or folder"),
         (["load-text", "/no/such/folder"], "no such file or folder"),
+        (["stream", "raw", "/no/such/folder"], "no such file or folder"),
+        (["sql", "SELECT * FROM absent"], "TABLE_OR_VIEW_NOT_FOUND"),
         (["transform"], "no table raw.sales_raw"),
         (["transform", "--jdbc"], "needs the setting"),
         (["sql", "DROP TABLE region"], "not a single valid query"),

@@ -106,6 +106,11 @@ def test_drifting_workbooks_become_one_table(spark):
         workbooks.tabulate(files, {"mixed": "int"}).collect()
 
 
+def test_headers_that_differ_only_in_case_stay_apart(spark):
+    files = files_of(spark, workbook([["City", "CITY", "File_ID"], ["a", "b", "c"]]))
+    assert rows(workbooks.tabulate(files), "CITY", "City_2", "File_ID_2") == [("b", "a", "c")]
+
+
 def test_cells_of_an_archive(spark, archive_dir):
     expected = []
     for file_id, sheet in plain.readable(archive_dir).items():

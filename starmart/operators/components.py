@@ -46,9 +46,11 @@ def _merge_targets(links: DataFrame, seed: int, links_per_piece: int) -> DataFra
 
     def contract(piece: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(piece).columns)
+        # Renumber the nodes by rising lot, so that the lowest number of a component is its winner.
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_lot = np.argsort(np.r_[lot_a, lot_b][first])
         nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
+        # Hook the higher root of each link under the lower, and flatten, until all links agree.
         root = np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))

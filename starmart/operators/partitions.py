@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+# Less input than this is not worth a task of its own.
+_SMALLEST_TASK_BYTES = 64 * 1024
+
 
 def spread(df: DataFrame, bytes_per_core: int) -> DataFrame:
-    """Deal the rows over all cores if the input has less than `bytes_per_core` for each.
+    """Deal the rows evenly over the cores if the input has less than `bytes_per_core` for each.
 
     A larger input has enough splits of its own, and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if estimate < cores * bytes_per_core else df
+    if estimate >= cores * bytes_per_core:
+        return df
+    return df.repartition(max(2, min(cores, estimate // _SMALLEST_TASK_BYTES)))

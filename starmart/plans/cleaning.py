@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 
 from starmart.operators.columns import normalize_headers, project, rename_columns
 from starmart.operators.conform import enforce_schema
+from starmart.operators.joins import lookup
+from starmart.operators.numbering import number_rows
 from starmart.schema import CLEAN_FIELDS, CLEAN_TYPES, COLUMN_REPAIRS, PROCESSED, RAW_TABLE
 from starmart.sources.warehouse import Warehouse
+from starmart.sources.workbooks import source_order
 
 CLEANED_TABLE = f"{PROCESSED}.sales_cleaned"
 
@@ -18,6 +21,8 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     """
     if "missing_fields" in raw.columns:
         raw = raw.where("missing_fields IS NULL OR missing_fields = ''")
+    if "row_id" not in raw.columns and {"src_file", "sheet_row"} <= set(raw.columns):
+        raw = _in_source_order(raw)
     named = normalize_headers(rename_columns(raw, COLUMN_REPAIRS))
     sales = project(named, ["row_id", *CLEAN_FIELDS])
     found = dict(sales.dtypes)
@@ -25,6 +30,12 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return enforce_schema(sales, mistyped) if mistyped else sales
 
 
+def _in_source_order(rows: DataFrame) -> DataFrame:
+    """Give rows read straight from workbooks a `row_id`, by file path and then by sheet row."""
+    files = number_rows(rows.select("src_file").distinct(), "file_no", ["src_file"])
+    return lookup(rows, files, ["src_file"]).withColumn("row_id", source_order())
+
+
 def held_back_files(raw: DataFrame) -> DataFrame:
     """The workbooks whose rows `clean_sales` leaves in the raw layer, and what they lack."""
     held = raw.where("missing_fields != ''").groupBy("src_file", "missing_fields")

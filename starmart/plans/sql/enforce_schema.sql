@@ -18,7 +18,7 @@ WITH blank AS (
     UNPIVOT (cell_text FOR field IN (
         invoice_date, price_per_unit, units_sold, total_sales, operating_proft, operating_margin))
     WHERE cell_text NOT IN (SELECT unnest(marks) FROM blank)
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN field = 'invoice_date' THEN if(day IS NULL, 'bad_date', NULL)
                 WHEN number IS NULL THEN 'bad_number'
@@ -35,7 +35,7 @@ WITH blank AS (
            any_value(number) FILTER (field = 'total_sales') AS total_sales,
            any_value(number) FILTER (field = 'operating_proft') AS operating_proft,
            any_value(number) FILTER (field = 'operating_margin') AS operating_margin
-    FROM judged
+    FROM checked
     GROUP BY line_id
 )
 SELECT line_id, src_file,

@@ -18,7 +18,7 @@ WITH blank AS (
     UNPIVOT (cell_text FOR field IN (
         invoice_date, price_per_unit, units_sold, total_sales, operating_proft, operating_margin))
     WHERE cell_text NOT IN (SELECT unnest(marks) FROM blank)
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN field = 'invoice_date' THEN if(day IS NULL, 'bad_date', NULL)
                 WHEN number IS NULL THEN 'bad_number'
@@ -29,5 +29,5 @@ WITH blank AS (
     FROM cells
 )
 SELECT line_id, field, src_file, cell_text, reason
-FROM judged
+FROM checked
 WHERE reason IS NOT NULL

@@ -33,7 +33,6 @@ def column_profile(raw: DataFrame) -> DataFrame:
     Each column is read once to count the rows of its values, with NaN taken for null. All figures
     follow from those counts.
     """
-
     counted = [
         raw.groupBy(F.expr(f"nanvl({name}, null)" if kind == "double" else name).alias("value"))
         .count()

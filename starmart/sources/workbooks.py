@@ -137,6 +137,11 @@ def sheet_rows(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     return rows.withColumn("sheet_row", F.expr("first_row + sheet_row")).drop("first_row", "rows")
 
 
+def source_order() -> Column:
+    """A unique `row_id` that rises with a row's `file_no`, and then with its `sheet_row`."""
+    return F.expr(f"file_no * {xlsx.MAX_ROWS} + sheet_row - 1 AS row_id")
+
+
 def clean_headers() -> Column:
     """The clean names of a chunk's `headers`, by column."""
     return F.transform("headers", lambda header: clean_header(header, HEADER_REPAIRS))

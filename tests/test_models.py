@@ -1,4 +1,4 @@
-"""The models, judged on sales that they have not learnt from."""
+"""The models, scored on sales that they have not learnt from."""
 
 import math
 from collections import Counter

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators.distinct import drop_copies
 from starmart.operators.partitions import spread
@@ -27,6 +26,14 @@ def test_the_fact_is_shuffled_once_after_its_labels_have_become_keys(spark, data
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop|Cartesian", plan)
 
 
+def test_the_fact_is_rebuilt_alike_after_all_shuffle_files_are_lost(spark, data_dir, as_if_large):
+    facts = plans.fact_sales_transaction(spark, data_dir).drop("operating_margin")
+    before = set(facts.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(facts.collect()) == before
+
+
 def test_nothing_of_a_large_fact_passes_through_one_task(spark, data_dir, as_if_large):
     plan = plan_of(plans.fact_by_state_name(spark, data_dir))
     assert "_salt" in plan
@@ -70,8 +77,8 @@ def test_the_code_that_types_text_is_short_enough_for_java_to_compile(spark, dat
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_only_a_small_input_is_spread_over_the_cores(spark, data_dir):
-    files = read_table(spark, data_dir, "workbooks")
-    tasks = spread(files, 1024**3).select(F.spark_partition_id()).distinct()
-    assert tasks.count() == min(spark.sparkContext.defaultParallelism, files.count())
-    assert "Exchange" not in plan_of(spread(files, 1))
+def test_only_a_small_input_is_spread_and_over_no_more_tasks_than_it_is_worth(spark):
+    tiny, small = spark.range(100, numPartitions=1), spark.range(10**7, numPartitions=1)
+    assert spread(tiny, 1024**3).rdd.getNumPartitions() == 2
+    assert spread(small, 1024**3).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_of(spread(small, 1))

@@ -13,8 +13,9 @@ from starmart.plans.star import Star, build_star
 from starmart.quality.reconciliation import check_keys
 from starmart.reports import dashboard
 from starmart.schema import FACT_TABLE, RAW_FIELDS, STAR_TYPES
-from tests.support import raw_frame, rows, sale, sales_frame, store_raw, stored_tables
-from tests.workbook_builder import HEADERS
+from starmart.sources.workbooks import read_workbooks
+from tests.support import land, raw_frame, rows, sale, sales_frame, store_raw, stored_tables
+from tests.workbook_builder import HEADERS, workbook
 
 DECEMBER, JANUARY, FEBRUARY = date(2020, 12, 31), date(2021, 1, 1), date(2021, 2, 1)
 _LINES = [
@@ -102,6 +103,12 @@ def test_raw_tables_with_workbook_headers_and_loose_types_are_cleaned(spark):
     assert rows(clean_sales(loose)) == rows(clean_sales(raw))
 
 
+def test_a_star_can_be_built_straight_from_workbooks(spark, star, tmp_path):
+    files = {"b.xlsx": workbook([HEADERS, *_LINES[2:]]), "a.xlsx": workbook([HEADERS, *_LINES[:2]])}
+    built = build_star(read_workbooks(spark, land(tmp_path, files)).checkpoint())
+    assert rows(built.sales_transaction) == rows(star.sales_transaction)
+
+
 def test_missing_or_ambiguous_sale_columns_stop_the_job(spark, warehouse):
     raw = raw_frame(spark, SALES)
     with pytest.raises(SchemaError, match="region"):

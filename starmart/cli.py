@@ -221,7 +221,10 @@ class Commands:
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have scattered."""
         with self._warehouse().draft() as draft:
-            draft.replace(table, draft.table(table).hint("rebalance"))
+            rows = draft.table(table)
+            # Files that each hold one range of ids let later jobs skip most of them.
+            ids = [name for name in ("row_id", "transaction_id") if name in rows.columns]
+            draft.replace(table, rows.orderBy(*ids) if ids else rows.hint("rebalance"))
 
     def unused(self, days: float) -> None:
         """Print the folders of replaced tables and failed jobs. Nothing is removed."""

@@ -88,6 +88,19 @@ def unseen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return probe(rows, table.select(key), key, "left_anti")
 
 
+def lacking(members: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `members` that a much larger `table` lacks. Keys are unique in both, and may be null.
+
+    While the members fit a broadcast, so do their matches, and the table is only scanned.
+    """
+    wanted = measure(members)
+    keys = {name: f"_key_{number}" for number, name in enumerate(on)}
+    held = project(table, on)
+    if wanted.fits_broadcast:
+        held = F.broadcast(lookup(held, wanted, on, take=[], how="left_semi"))
+    return _join(wanted.frame, rename_columns(held, keys), keys, "left_anti")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
     equal = " AND ".join(f"{quoted(ours)} <=> {theirs}" for ours, theirs in keys.items())
     return left.join(right, F.expr(equal), how).drop(*keys.values())

@@ -4,14 +4,16 @@ A feed delivers at least once, so a sale is new only if the raw table lacks its
 makes every job here safe to run again.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from starmart.operators.distinct import drop_copies
-from starmart.operators.joins import unseen
+from starmart.operators.joins import lookup, unseen
 from starmart.plans import star
 from starmart.plans.cleaning import clean_sales
-from starmart.schema import FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_TABLE
-from starmart.scratch import checkpoint
+from starmart.schema import APPLIED_EDITS, FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_TABLE
+from starmart.scratch import checkpoint, measure
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
 
@@ -20,11 +22,14 @@ GEOGRAPHY = tuple(f"{PROCESSED}.{level}" for level in star.Geography._fields)
 
 
 def new_sales(release: Release, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that the raw table does not hold, each `row_id` once."""
+    """The arrivals that raw does not hold and no correction has deleted, each `row_id` once."""
     distinct = drop_copies(arrivals, "row_id")
     if not release.has(RAW_TABLE):
         return distinct
-    return unseen(distinct, release.table(RAW_TABLE), "row_id")
+    known = release.table(RAW_TABLE).select("row_id")
+    if release.has(APPLIED_EDITS):
+        known = known.union(release.table(APPLIED_EDITS).where("is_deleted").select("row_id"))
+    return unseen(distinct, known, "row_id")
 
 
 def known_keys(arrivals: DataFrame, dims: star.Dimensions) -> DataFrame:
@@ -65,16 +70,20 @@ def append_sales(draft: Draft, arrivals: DataFrame) -> None:
     sales = clean_sales(append_raw(draft, arrivals))
     if not draft.rows_written[RAW_TABLE] and draft.has(FACT_ORIGINS):
         return
-    # Transaction ids have no gaps, so the row count in the Parquet footers is the last of them.
-    _, last, offsets = concurrently(
+    _, sold, offsets = concurrently(
         draft.spark,
         [
             lambda: extend_dimensions(draft, sales),
-            draft.table(FACT_TABLE).count,
+            lambda: measure(sales.select("product").distinct()),
             lambda: star.transaction_offsets(sales),
         ],
     )
+    # The products of one batch may fit a broadcast long after the catalogue has outgrown it.
     dims = star.Dimensions.published(draft)
+    products = lookup(dims.product, sold, {"product_name": "product"}, how="left_semi")
+    dims = replace(dims, product=products)
+    # Transaction ids have no gaps, so the size of the fact table is the last of them.
+    last = draft.n_rows(FACT_TABLE)
     facts = checkpoint(star.fact_sales(sales, dims, after=last, offsets=offsets))
     origins = facts.select("row_id", "transaction_id")
     draft.append_all({FACT_TABLE: facts.drop("row_id"), FACT_ORIGINS: origins})

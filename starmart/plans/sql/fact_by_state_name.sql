@@ -7,7 +7,8 @@ WITH firsts AS (
            min(row_id) OVER (PARTITION BY sales_method) AS first_sales_method
     FROM sales_raw
 ), states AS (
-    SELECT DISTINCT state, first_state, dense_rank() OVER (ORDER BY first_region)::INTEGER AS region_id
+    SELECT DISTINCT state, first_state,
+           dense_rank() OVER (ORDER BY first_region)::INTEGER AS region_id
     FROM firsts
 ), sales AS (
     SELECT *, min(row_id) OVER (PARTITION BY state, city) AS first_city

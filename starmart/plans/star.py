@@ -9,6 +9,7 @@ that continue their numbering. A full build and an incremental load are thus the
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from starmart.errors import RefusedInputError
 from starmart.operators.distinct import distinct_rows, keep_first
-from starmart.operators.joins import lookup, lookup_all
+from starmart.operators.joins import lacking, lookup, lookup_all
 from starmart.operators.numbering import block_offsets, sequential_id, surrogate_key
 from starmart.plans.cleaning import clean_sales
 from starmart.schema import FACT, PLACE, PROCESSED, STAR_TYPES
-from starmart.scratch import Measured, checkpoint, measure
+from starmart.scratch import Measured, checkpoint
 from starmart.session import concurrently
 from starmart.sources.warehouse import Release
 
@@ -47,6 +48,11 @@ class Geography(NamedTuple):
         joined = self.city.join(self.state_paths(), "state_id")
         return joined.withColumnRenamed("city_name", "city")
 
+    def places(self, match: Match) -> tuple[DataFrame, list[str]]:
+        """For a `lookup`: the three keys of each city, and the labels by which a sale finds it."""
+        labels = [*_PARENT[match], "city"]
+        return self.city_paths().select(*labels, "region_id", "state_id", "city_id"), labels
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -84,7 +90,7 @@ class Star(Dimensions):
 def dim_retailer(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The distinct pairs of id and name. An id may repeat, so joining on it can multiply rows."""
     pairs = sales.selectExpr("retailer_id", "retailer AS retailer_name").distinct()
-    return pairs if stored is None else lookup(pairs, stored, pairs.columns, how="left_anti")
+    return pairs if stored is None else lacking(pairs, stored, pairs.columns)
 
 
 def dim_region(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -141,8 +147,8 @@ def _keyed(
     key, last = f"{table}_id", 0
     if stored is not None:
         # Keys have no gaps, so the number of stored members is also the last key.
-        known = measure(stored.select(*identity))
-        firsts, last = lookup(firsts, known, identity, how="left_anti"), known.n_rows
+        steps = partial(lacking, firsts, stored, identity), stored.count
+        firsts, last = concurrently(firsts.sparkSession, steps)
     return surrogate_key(firsts, key, ["row_id", *ties], after=last).select(*STAR_TYPES[table])
 
 
@@ -190,10 +196,8 @@ def keyed_sales(sales: DataFrame, dims: Dimensions, match: Match = "path") -> Da
     The catalogue is the one dimension that may outgrow a broadcast. It is joined last, so that the
     other labels have become keys before any shuffle.
     """
-    labels = [*_PARENT[match], "city"]
-    paths = dims.geography.city_paths()
     steps = [
-        (paths.select(*labels, "region_id", "state_id", "city_id"), labels),
+        dims.geography.places(match),
         (dims.sales_method, {"sales_method": "method_name"}),
         (dims.product.drop("price_per_unit"), {"product": "product_name"}),
     ]

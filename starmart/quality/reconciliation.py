@@ -1,13 +1,13 @@
 """Proof that the star says what the raw table says."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import IntegrityError
-from starmart.plans.star import Dimensions, Star, dim_city, keyed_sales
+from starmart.operators.joins import lookup
+from starmart.plans.star import Geography, Star, dim_city
 from starmart.session import concurrently
 
 _KEYED_DIMENSIONS = ("region", "city", "product", "sales_method")
@@ -36,11 +36,12 @@ def reconcile(sales: DataFrame, star: Star) -> DataFrame:
         sales.sparkSession,
         [lambda: check_keys(star), lambda: dim_city(sales, star.state, star.region, match="name")],
     )
-    by_name = replace(star, city=cities)
+    by_name = star.geography._replace(city=cities)
+    facts_by_name = lookup(sales, *by_name.places("name"), spread_by="row_id")
     sources = {
         "raw": _totals(sales, "region", "state"),
-        "fact": _by_place(star.sales_transaction, star),
-        "by_name": _by_place(keyed_sales(sales, by_name, match="name"), by_name),
+        "fact": _by_place(star.sales_transaction, star.geography),
+        "by_name": _by_place(facts_by_name, by_name),
     }
     parts = [
         totals.select("region", "state", "rows", "revenue", F.lit(name).alias("source"))
@@ -62,5 +63,5 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*figures)
 
 
-def _by_place(facts: DataFrame, dims: Dimensions) -> DataFrame:
-    return _totals(facts, "city_id").join(dims.geography.city_paths(), "city_id")
+def _by_place(facts: DataFrame, geography: Geography) -> DataFrame:
+    return _totals(facts, "city_id").join(geography.city_paths(), "city_id")

@@ -60,6 +60,14 @@ class Release:
         """The columns of a table. Files written before a column was added read it as null."""
         return StructType.fromJson(self.tables[name]["schema"])
 
+    def n_rows(self, name: str) -> int:
+        """The size of a table. Only one that was adopted or rewritten has to be counted."""
+        known = self._known_rows(name)
+        return self.table(name).count() if known is None else known
+
+    def _known_rows(self, name: str) -> int | None:
+        return self.tables[name].get("n_rows") if self.has(name) else 0
+
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema(name)).limit(0)
@@ -91,21 +99,23 @@ class Draft(Release):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        self._set(name, rows.schema, self._write(name, rows))
+        written = self._write(name, rows)
+        self._set(name, rows.schema, written, self.rows_written[name])
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, creating it if need be, and return them as written."""
         schema = self._widened(name, rows)
         held = self.paths(name) if self.has(name) else []
-        written = self._write(name, rows)
-        self._set(name, schema, held + written)
+        before, written = self._known_rows(name), self._write(name, rows)
+        n_rows = None if before is None else before + self.rows_written[name]
+        self._set(name, schema, held + written, n_rows)
         return self._read(name, written)
 
     def truncate(self, *names: str) -> None:
         """Leave those of the tables that exist without rows."""
         for name in filter(self.has, names):
-            self._set(name, self.schema(name), [])
+            self._set(name, self.schema(name), [], n_rows=0)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -169,9 +179,12 @@ class Draft(Release):
                 raise SchemaError(f"{name}.{field.name} is {held}, not {field.dataType}")
         return StructType(list(fields.values()))
 
-    def _set(self, name: str, schema: StructType, paths: list[str]) -> None:
+    def _set(
+        self, name: str, schema: StructType, paths: list[str], n_rows: int | None = None
+    ) -> None:
         self.used.add(name)
-        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "paths": paths}
+        columns = schema.toNullable().jsonValue()
+        self.tables[name] = {"schema": columns, "paths": paths, "n_rows": n_rows}
 
 
 class Warehouse:

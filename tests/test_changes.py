@@ -76,6 +76,14 @@ def test_the_latest_edit_wins_in_whatever_order_edits_come(spark, warehouse):
     assert rows(warehouse.table(corrections.INVALID_EDITS), "change_id") == [(12,), (24,)]
 
 
+def test_a_deleted_sale_stays_deleted_when_the_feed_delivers_it_again(spark, warehouse):
+    store_raw(warehouse, [sale(1)])
+    with warehouse.draft() as draft:
+        corrections.apply_corrections(draft, edit_frame(spark, [edit(10, 1, 9, "delete")]))
+    apply_twice(warehouse, incremental.append_raw, raw_frame(spark, [sale(1), sale(2)]))
+    assert rows(warehouse.table(RAW_TABLE), "row_id") == [(2,)]
+
+
 def test_history_keeps_versions_that_the_raw_table_has_lost(spark, warehouse):
     store_raw(warehouse, [sale(1), sale(2)])
     first = edit_frame(spark, [edit(10, 1, 9, "delete"), edit(11, 3, 9, units_sold=3)])

@@ -13,7 +13,7 @@ from starmart.operators.columns import normalize_headers, project, rename_column
 from starmart.operators.components import connected_components
 from starmart.operators.conform import enforce_schema, split_files, split_lines
 from starmart.operators.distinct import distinct_rows, keep_first
-from starmart.operators.joins import lookup, unseen
+from starmart.operators.joins import lacking, lookup, unseen
 from starmart.operators.numbering import number_rows, sequential_id, surrogate_key
 from starmart.operators.ranking import best_first, best_name, lower_median, top_n
 from starmart.operators.spelling import one_edit_links
@@ -100,6 +100,11 @@ def test_unseen(spark, any_size):
     assert rows(unseen(spark.range(0), table, "id")) == []
 
 
+def test_a_null_member_is_lacking_only_if_the_table_has_none(spark, any_size):
+    members = spark.createDataFrame([("a", 1), (None, 1), (None, 2)], "name string, parent int")
+    assert rows(lacking(members, members.where("parent = 1"), members.columns)) == [(None, 2)]
+
+
 @few_examples
 @given(st.sets(st.integers(-(2**63), 2**63 - 1) | st.integers(65_000, 66_000), max_size=300))
 def test_numbers_follow_the_order_without_gaps(spark, any_size, ids):

@@ -59,6 +59,7 @@ def test_appends_may_add_columns_but_not_change_types(spark, warehouse):
         with pytest.raises(SchemaError, match="a.one.id"):
             draft.append("a.one", spark.range(1).selectExpr("string(id) AS id"))
     assert rows(warehouse.table("a.one")) == [(0, None), (1, "x")]
+    assert warehouse.current().n_rows("a.one") == 2
     assert rows(warehouse.current().appended_since(draft.base, "a.one")) == [(1, "x")]
 
 
@@ -74,6 +75,7 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, any_si
         appended = draft.paths("a.one")[-1]
         draft.upsert("a.one", frame(spark, records(C=None, E=5), COLUMNS), keys)
     assert rows(warehouse.table("a.one")) == [(1, "a"), (2, "b"), (5, "E"), (6, "f"), (None, "C")]
+    assert warehouse.current().n_rows("a.one") == 5
     assert warehouse.current().paths("a.one")[:2] == [appended, f"file:{source}/kept.parquet"]
     assert {path.name for path in Path(source).iterdir()} == {"kept.parquet", "hit.parquet"}
 

@@ -82,20 +82,19 @@ def _quarantine(draft: Draft, corrections: DataFrame) -> None:
 
 
 def _merge(draft: Draft, edits: DataFrame) -> None:
-    changed = ["change_id", *RAW_FIELDS]
-    added = unseen(edits.where("NOT is_deleted"), draft.table(RAW_TABLE), "row_id").selectExpr(
-        "row_id", f"'{CORRECTIONS_FILE}' AS src_file", "changed_at AS loaded_at", *changed
-    )
-    packed = edits.select("row_id", F.struct("is_deleted", *changed).alias("_edit"))
+    """While the edited ids fit a broadcast, the untouched rows are copied without a shuffle."""
+    edited = measure(edits.select("row_id"))
+    if_added = {"src_file": F.lit(CORRECTIONS_FILE), "loaded_at": F.col("changed_at")}
 
     def apply(held: DataFrame) -> DataFrame:
-        if "change_id" not in held.columns:
-            held = held.withColumn("change_id", F.lit(None).cast("bigint"))
-        values = {name: F.expr(f"if(_edit IS NULL, {name}, _edit.{name})") for name in changed}
-        kept = lookup(held, packed, ["row_id"]).where("_edit.is_deleted IS NOT TRUE")
-        return kept.withColumns(values).drop("_edit").unionByName(added, allowMissingColumns=True)
-
-    draft.rewrite(RAW_TABLE, measure(edits.select("row_id")), apply)
+        untouched = lookup(held, edited, ["row_id"], how="left_anti")
+        origins = lookup(held.drop("change_id", *RAW_FIELDS), edited, ["row_id"], how="left_semi")
+        origin = {c: F.coalesce(c, if_added[c]) for c in origins.columns if c in if_added}
+        upserts = edits.where("NOT is_deleted").join(origins, "row_id", "left").withColumns(origin)
+        upserts = upserts.drop("is_deleted", "changed_at")
+        return untouched.unionByName(upserts, allowMissingColumns=True)
+
+    draft.rewrite(RAW_TABLE, edited, apply)
 
 
 def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:

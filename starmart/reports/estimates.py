@@ -8,12 +8,16 @@ from starmart.operators.sampling import stratified_sample
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2000
+# With a KLL sketch of this size, 99 in 100 quantiles are within 0.08% of their rank.
+_QUANTILE_SKETCH_SIZE = 4000
 # A count is off by at most 3.5 parts in this many of all rows, whatever their order.
 _TRACKED_PRODUCTS = 10_000
-# Sketches are merged in this many groups first, so that no task receives one from every other.
-_MERGE_GROUPS = 64
+# The sketches of this many tasks are merged first, so that no task receives one from every other.
+_TASKS_PER_MERGE = 1024
+
+
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")
 
 
 def active_members(sales: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def active_members(sales: DataFrame) -> DataFrame:
         # Hashing first keeps the empty text, which the sketch would skip.
         return F.hll_sketch_agg(F.when(F.isnotnull(label), F.xxhash64(label)), _REGISTER_BITS)
 
-    finest = sales.groupBy(month_start("invoice_date"), "region").agg(
+    finest = sales.groupBy(month_start("invoice_date"), "region", _merge_group()).agg(
         F.count("*").alias("n_orders"),
         sketch("retailer_id").alias("retailers"),
         sketch("product").alias("products"),
@@ -42,11 +46,15 @@ def active_members(sales: DataFrame) -> DataFrame:
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per region and method."""
-    quantiles = F.percentile_approx("total_sales", [0.5, 0.9, 0.99], _RANK_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("total_sales", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit([0.5, 0.9, 0.99]))
     return (
         sales.where("total_sales IS NOT NULL")
+        .groupBy("region", "sales_method", _merge_group())
+        .agg(F.count("*").alias("n_orders"), sketch.alias("sketch"))
         .groupBy("region", "sales_method")
-        .agg(F.count("*").alias("n_orders"), quantiles.alias("q"))
+        .agg(F.sum("n_orders").alias("n_orders"), quantiles.cast("array<int>").alias("q"))
         .selectExpr("region", "sales_method", "n_orders", "q[0] p50", "q[1] p90", "q[2] p99")
     )
 
@@ -61,7 +69,7 @@ def frequent_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
         raise ValueError(f"a share of {min_share} is within the error of the sketch")
     sketches = (
         sales.where("product IS NOT NULL")
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .groupBy(_merge_group())
         .agg(
             F.count("*").alias("n_orders"),
             F.expr(f"approx_top_k_accumulate(product, {_TRACKED_PRODUCTS}) AS sketch"),

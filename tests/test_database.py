@@ -4,6 +4,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.errors import ConfigurationError, DatabaseError
 from starmart.plans import database, transform
@@ -81,6 +82,19 @@ def test_a_failed_write_leaves_the_old_tables_and_no_staging(spark, target):
     assert table_names(spark, target) == [("ONE",), ("TWO",)]
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_written_afresh(spark, target, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, iter([True])
+
+    def repeat_once(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if next(repeats, False):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", repeat_once)
+    assert write_jdbc(spark.range(2), target, "a.one") == 2
+    assert rows(read_jdbc(spark, target, "a.one")) == [(0,), (1,)]
+
+
 def test_a_refresh_gives_the_same_star_in_a_database(spark, target, warehouse, tmp_path):
     sheet = [[*HEADERS, "Promo"], [*line(), "A"], [], line(city="Salem ", retailer_id=102.0)]
     folder = land(tmp_path / "in", {"a.xlsx": workbook(sheet), "b.xlsx": b"made-up junk"})

@@ -64,12 +64,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """`create_bytes` for UTF-8 text."""
+    return create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make a small file appear whole. Returns False, changing nothing, if it exists already."""
     system, location = _resolve(spark, path)
     _, pending = _resolve(spark, f"{path}.{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     with _CREATING:

@@ -7,16 +7,21 @@ share of the nodes in expectation, so even a chain takes a logarithmic number of
 stay spread over the tasks.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.scratch import Measured, measure, workspace
 
+# Tasks carry this module's code with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A task contracts its links in pieces of about this many, which bounds its memory.
 LINKS_PER_PIECE = 1_000_000
 
@@ -41,6 +46,19 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
     return components
 
 
+def lowest_linked(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within one task: the lowest node that each node reaches once the links `ends` are added.
+
+    Nodes are numbered from 0, `root` is the answer so far, and `ends` has one column per link.
+    """
+    # Hook the higher root of each link under the lower, and flatten, until all links agree.
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_targets(links: DataFrame, seed: int, links_per_piece: int) -> DataFrame:
     """For each node, the lowest-lot node of the local components that it is part of."""
 
@@ -50,12 +68,7 @@ def _merge_targets(links: DataFrame, seed: int, links_per_piece: int) -> DataFra
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_lot = np.argsort(np.r_[lot_a, lot_b][first])
         nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
-        # Hook the higher root of each link under the lower, and flatten, until all links agree.
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_linked(np.arange(len(nodes)), ends)
         return pa.record_batch({"node": nodes, "component": nodes[root]})
 
     def contract_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,7 +84,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def find_sorted(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position in the sorted, non-empty `known` for each wanted value, and whether it is there."""
+    """A position in the sorted, non-empty `known` for each wanted value, and if it is there."""
     position = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
     return position, known[position] == wanted
 

@@ -1,6 +1,6 @@
 """Cut a web page into its blocks of text, each tied to the elements that enclose it.
 
-Like a browser, the reader accepts anything: it closes what was left open and ignores stray end tags.
+Like a browser, the reader accepts anything: it closes what is open and ignores stray end tags.
 """
 
 import html
@@ -11,8 +11,8 @@ from dataclasses import dataclass
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure the inside of an article.
 PROSE_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th thead "
-    "tr ul".split()
+    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th "
+    "thead tr ul".split()
 )
 # Elements that lay out the page.
 _LAYOUT_TAGS = frozenset(
@@ -21,7 +21,9 @@ _LAYOUT_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never running text.
-_MUTE_TAGS = frozenset("audio button canvas datalist label object select svg template video".split())
+_MUTE_TAGS = frozenset(
+    "audio button canvas datalist label object select svg template video".split()
+)
 # For elements whose end tag is optional: the open ones that their start tag closes.
 _CLOSES = {
     "li": {"li"},
@@ -48,7 +50,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. `names` are its classes, id and role; `path` stands for its tag path."""
+    """A block-level element. `names` are its classes, id and role; `path` numbers its tag path."""
 
     tag: str
     names: str = ""

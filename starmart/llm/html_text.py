@@ -42,9 +42,9 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply respond responses search share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond responses "
+    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 # Content that pages often wrap in an element of its own.
 _WRAPPED_PROSE = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
@@ -62,7 +62,7 @@ class _Place(NamedTuple):
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """Per row of `pages`, repeated ones too: `page_id`, `url`, and the main `text` of its `html`."""
+    """Per row, repeated ones too: `page_id`, `url`, and the main `text` of its `html`."""
     return pages.select("page_id", "url", main_text(whole_text("html")).alias("text"))
 
 

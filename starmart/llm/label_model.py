@@ -24,7 +24,7 @@ def vote_weights(reliabilities: np.ndarray) -> np.ndarray:
 def estimate_reliabilities(
     votes: np.ndarray, counts: np.ndarray, certain: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation (Dawid and Skene, 1979) over rows of votes that occur `counts` times.
+    """Expectation-maximisation (Dawid and Skene, 1979) over rows of votes seen `counts` times.
 
     Returns how often each labeler is right, and the probability that each row is positive. Rows
     marked `certain` are known to be.

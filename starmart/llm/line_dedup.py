@@ -36,7 +36,8 @@ def drop_shared_lines(
 ) -> DataFrame:
     """All rows and columns of `docs`, with the `text` that `dedup_lines` leaves, even if empty."""
     cleaned = _cleaned(docs, min_chars, min_documents)
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:

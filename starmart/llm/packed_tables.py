@@ -93,7 +93,7 @@ def summed(
 def answer(table: Table, questions: DataFrame) -> DataFrame:
     """For each block of keys that a `chunk` asks about, a block of their values, or of zeros.
 
-    In order of `shard`, the answers of a chunk line up with its sorted keys, so no key travels back.
+    In order of `shard`, the answers of a chunk line up with its sorted keys, so no key goes back.
     """
     layout = table.layout
 

@@ -59,7 +59,8 @@ def find_pii(
     is_further = F.col("kind_no") >= len(BASE_PATTERNS)
     accepted = scored.where(F.col("base") | is_further & (F.col("probability") >= threshold))
 
-    forwards, backwards = (Window.partitionBy("row_key").orderBy(by("start")) for by in (F.asc, F.desc))
+    forwards = Window.partitionBy("row_key").orderBy("start")
+    backwards = Window.partitionBy("row_key").orderBy(F.desc("start"))
     base_end = F.max(F.when(F.col("base"), F.col("end"))).over(forwards)
     base_start = F.min(F.when(F.col("base"), F.col("start"))).over(backwards)
     touching = (base_end > F.col("start")) | (base_start < F.col("end"))
@@ -79,7 +80,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         for kind, pattern in FURTHER_PATTERNS.items()
     ]
     is_base = F.col("finder") < len(BASE_PATTERNS)
-    kinded = _matches(docs).withColumn("kind_no", F.coalesce(F.when(is_base, F.col("finder")), *further))
+    kind_no = F.coalesce(F.when(is_base, F.col("finder")), *further)
+    kinded = _matches(docs).withColumn("kind_no", kind_no)
     worth_a_vote = F.length("span") >= _SHORTEST_SPAN
     voted = kinded.withColumn("kind", _kind_name()).select(
         *("row_key", "finder", "number", "advance", "kind_no"),
@@ -124,7 +126,9 @@ def _matches(docs: DataFrame) -> DataFrame:
         return F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
 
     any_further = "|".join(FURTHER_PATTERNS.values())
-    finders = [F.when(text.rlike(_NEEDS[kind]), pieces(base)) for kind, base in BASE_PATTERNS.items()]
+    finders = [
+        F.when(text.rlike(_NEEDS[kind]), pieces(base)) for kind, base in BASE_PATTERNS.items()
+    ]
     finders.append(pieces(rf"(?<![\p{{L}}\p{{N}}_-])(?:{any_further})(?![\p{{L}}\p{{N}}_])"))
     matches = f"""transform(sequence(1, size(pieces) - 2, 2), i -> struct(
         i AS number,
@@ -132,8 +136,9 @@ def _matches(docs: DataFrame) -> DataFrame:
         length(pieces[i - 1]) + length(pieces[i]) AS advance,
         right(pieces[i - 1], {CONTEXT_CHARS}) AS before,
         left(pieces[i + 1], {CONTEXT_CHARS}) AS after))"""
+    unmarked = F.replace(whole_text(), F.lit(_MARK), F.lit(_STAND_IN))
     return (
-        docs.select(row_key(), F.replace(whole_text(), F.lit(_MARK), F.lit(_STAND_IN)).alias("text"))
+        docs.select(row_key(), unmarked.alias("text"))
         .select("row_key", F.posexplode(F.array(*finders)).alias("finder", "pieces"))
         .selectExpr("row_key", "finder", f"inline(if(size(pieces) > 1, {matches}, NULL))")
     )

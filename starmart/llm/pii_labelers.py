@@ -20,12 +20,13 @@ BASE_PATTERNS = {
 
 # Gazetteers: common English, German, French and Spanish names, and words that tell other things.
 _GIVEN_NAMES = (
-    "adam ahmed alice ana andrea andreas andrew anna anne antonio barbara bob camille carlos carmen "
-    "charles christian claire daniel david elena elizabeth emily emma francisco george hans helen "
-    "isabel jacques james jane javier jean jennifer jessica john jose josé joseph juan julia karen "
-    "klaus laura linda lisa lucas luis manuel maria maría marie mark martin mary matthew michael "
-    "michel miguel monika nancy nicolas olivia patricia paul pedro peter petra philippe pierre "
-    "richard robert sabine sarah sofia sophie stefan steven susan thomas ursula william wolfgang"
+    "adam ahmed alice ana andrea andreas andrew anna anne antonio barbara bob camille carlos "
+    "carmen charles christian claire daniel david elena elizabeth emily emma francisco george "
+    "hans helen isabel jacques james jane javier jean jennifer jessica john jose josé joseph "
+    "juan julia karen klaus laura linda lisa lucas luis manuel maria maría marie mark martin "
+    "mary matthew michael michel miguel monika nancy nicolas olivia patricia paul pedro peter "
+    "petra philippe pierre richard robert sabine sarah sofia sophie stefan steven susan "
+    "thomas ursula william wolfgang"
 )
 _FAMILY_NAMES = (
     "anderson becker bernard brown chen clark davis doe dubois durand fernández fischer garcia "
@@ -124,7 +125,9 @@ def labelers() -> dict[str, Column]:
     family = F.when(_mentions(span, _NOT_PERSONS), False).when(
         _mentions(F.substring_index(span, " ", -1), _FAMILY_NAMES), True
     )
-    announced = F.coalesce(*(F.when(kind == k, _mentions(before, cues)) for k, cues in _CUES.items()))
+    announced = F.coalesce(
+        *(F.when(kind == k, _mentions(before, cues)) for k, cues in _CUES.items())
+    )
     embedded = before.rlike(r"(?:[\p{L}\p{N}_/]|[0-9][.,-])\z") | F.col("after").rlike(
         r"^(?:[\p{L}\p{N}_/]|[.,-][0-9])"
     )

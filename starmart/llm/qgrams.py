@@ -67,7 +67,7 @@ class PassageIndex:
     def _promising_bands(
         self, text: np.ndarray, start: int, stop: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and lowest diagonal of each band of `text[start:stop]` that meets its bound."""
+        """The passage and lowest diagonal of each band in this stretch that meets its bound."""
         if stop - start <= _CHARS_AT_ONCE + 4 * self.longest:
             slots = self._slots(text[start:stop])
             positions = np.flatnonzero(self.filled.take(slots))

@@ -51,7 +51,8 @@ def fit_quality(
     with at most `max_passages` between them. Null ids, labels other than 0 and 1, and ids with
     both labels are ignored. Of several rows with one id, the first text in sort order is used.
     """
-    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    usable = given.where("label IN (0, 1)")
     agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     lot = [F.xxhash64("doc_id"), "doc_id"]
     drawn = agreed.join(docs, "doc_id", "left_semi").orderBy(*lot).limit(max_documents)
@@ -103,7 +104,9 @@ def passage_bags(texts: pa.Array) -> Bags:
 
     data, byte_offsets = flat_bytes(pc.binary_join_element_wise(words, "", " "))
     lengths, classes = np.diff(byte_offsets), _class_of_byte()[data]
-    pairs = tally(passage.repeat(lengths), np.roll(classes, 1) * _N_CLASSES + classes, _N_CLASSES**2)
+    pairs = tally(
+        passage.repeat(lengths), np.roll(classes, 1) * _N_CLASSES + classes, _N_CLASSES**2
+    )
     by_character = np.hstack([pairs.reshape(-1, _N_CLASSES, _N_CLASSES).sum(axis=1), pairs])
 
     coded = words.cast(pa.binary()).dictionary_encode()

@@ -38,7 +38,9 @@ LANGUAGE_HOLD_OUT = 7, 2
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses to earlier ones, and a digest of what stays."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,7 @@ class Encoder:
         return places
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call where they cannot merge, and part their ids again by length."""
+        """Encode many words per call where they cannot merge, and part their ids by length."""
         data, offsets = flat_bytes(words)
         joinable = _is_boundary(data, offsets[:-1]) & (np.arange(len(words)) % _WORDS_PER_CALL > 0)
         ids = self._encode_each(cells_of(data, offsets[np.r_[~joinable, True]])).flatten()

@@ -1,4 +1,4 @@
-"""The rules of a byte-level BPE tokenizer that marks word ends, applied to a batch within a task."""
+"""The rules of a byte-level BPE tokenizer that marks word ends, as a task applies them."""
 
 import heapq
 from itertools import chain
@@ -31,7 +31,10 @@ def is_supported(definition: dict) -> bool:
     """Whether a tokenizer file has the steps that `WordBpe` reproduces."""
     model, splitters = definition["model"], definition["pre_tokenizer"] or {}
     spacing = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    normalizer = {"type": "Sequence", "normalizers": [{"type": "NFC"}, spacing, {"type": "Lowercase"}]}
+    normalizer = {
+        "type": "Sequence",
+        "normalizers": [{"type": "NFC"}, spacing, {"type": "Lowercase"}],
+    }
     match splitters.get("pretokenizers"):
         case [
             {"type": "Split", "pattern": {"Regex": _}, "behavior": "Removed", "invert": True},
@@ -80,7 +83,7 @@ class WordBpe:
         return distinct.dictionary, places.flatten().to_numpy(), list_offsets(places)[offsets]
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The ids of ordinary words: their bytes, with the best-ranked pair merged until none is."""
+        """The ids of ordinary words: their bytes, merged pair by pair in order of rank."""
         data, offsets = flat_bytes(words)
         symbols, last = self._inner_ids[data], offsets[1:] - 1
         symbols[last] = self._final_ids[data[last]]
@@ -97,7 +100,8 @@ class WordBpe:
         unknown = (numbers < 0) | (numbers >= len(self._tokens))
         tokens = self._tokens.take(pa.array(numbers, mask=unknown))
         spelled = tokens.is_valid().to_numpy(zero_copy_only=False)
-        return pc.binary_join(lists_of(tokens.drop_null(), offsets_of(spelled)[list_offsets(ids)]), " ")
+        offsets = offsets_of(spelled)[list_offsets(ids)]
+        return pc.binary_join(lists_of(tokens.drop_null(), offsets), " ")
 
     def _split_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The words of each stretch between ASCII white space."""

@@ -7,7 +7,7 @@ from tests.support import deliver
 
 
 def write_corpus(folder: Path, rows: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
-    """The tables `documents`, `labels` and `benchmark`, each with extra columns of clashing names."""
+    """The tables `documents`, `labels` and `benchmark`, with extra columns of clashing names."""
     tables = {
         "documents": (DOCUMENT_SCHEMA, [{"doc_id": i, "text": text} for i, text in rows]),
         "labels": ("doc_id long, quality int", [{"doc_id": i, "quality": q} for i, q in labels]),

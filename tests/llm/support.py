@@ -13,8 +13,8 @@ from tests.support import frame
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = (
-    "row row_key salt hash count lines lost position key score verdict label fingerprint first copy "
-    "leader kind span start end ids chunk shard training item_id digest"
+    "row row_key salt hash count lines lost position key score verdict label fingerprint "
+    "first copy leader kind span start end ids chunk shard training item_id digest"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -95,7 +95,10 @@ def test_new_texts_are_encoded_and_decoded_whatever_the_lexicon(spark, tokenizer
     assert rows(encoded, "ids") == [(ids,)]
     assert rows(codec.decode(encoded)) == [(2, tokenizer.decode(ids, skip_special_tokens=False))]
     odd = [{"doc_id": 1}, {"doc_id": 2, "ids": [0, None, -1, 10**6, 1]}]
-    assert rows(codec.decode(frame(spark, odd, "doc_id long, ids array<int>"))) == [(1, ""), (2, '! "')]
+    assert rows(codec.decode(frame(spark, odd, "doc_id long, ids array<int>"))) == [
+        (1, ""),
+        (2, '! "'),
+    ]
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):

@@ -74,7 +74,9 @@ def test_the_query_matches_the_definition(spark, corpus_dir):
         base = sum(math.log10((c + 1) / (n + len(counts) + 1)) for c in seen)
         known = sum(c > 0 for c in seen)
         expected.append((doc_id, held_out(doc_id), len(seen), known, n, base, model.score(text)))
-    for ours, plain in zip(rows(queries.lm_scoring(spark, corpus_dir)), in_order(expected), strict=True):
+    for ours, plain in zip(
+        rows(queries.lm_scoring(spark, corpus_dir)), in_order(expected), strict=True
+    ):
         assert ours[:5] == plain[:5] and ours[5:] == pytest.approx(plain[5:], rel=1e-8)
 
 

@@ -21,7 +21,9 @@ def brute_force(docs: list[tuple]) -> list[tuple]:
     result = []
     for doc_id, text in docs:
         lines = (text or "").split("\n")
-        kept = [x for x in lines if len(key(x)) < 10 or min(holders[key(x)], key=null_last) == doc_id]
+        kept = [
+            x for x in lines if len(key(x)) < 10 or min(holders[key(x)], key=null_last) == doc_id
+        ]
         result.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
     return result
 

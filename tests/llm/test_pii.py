@@ -63,12 +63,24 @@ def test_base_spans_are_leftmost_and_never_retried(spark):
     pieces = [*"@..+- ()_\n\x01😀a19", "255", "256", "007", "b.c", "1.2.3.4", "4111111111111111"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(4000)]
-    texts += ["a@b.c_d@e.f", "999.1.1.1.1", "1.2.3.4.5.6.7.8", "4111 1111-1111 1111", "+1 (555) 0100"]
+    texts += [
+        "a@b.c_d@e.f",
+        "999.1.1.1.1",
+        "1.2.3.4.5.6.7.8",
+        "4111 1111-1111 1111",
+        "+1 (555) 0100",
+    ]
     assert found_spans(spark, texts, base=True) == [base_spans(text) for text in texts]
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    runs = ["7" * 300_000, "1-" * 200_000, "a" * 300_000 + "@", "1.1 " + "1" * 300_000, "+1" + " " * 10**5]
+    runs = [
+        "7" * 300_000,
+        "1-" * 200_000,
+        "a" * 300_000 + "@",
+        "1.1 " + "1" * 300_000,
+        "+1" + " " * 10**5,
+    ]
     found = found_spans(spark, [*runs, "a@b" + ".c" * 100_000, "a@b.c " * 30_000], base=True)
     assert found[:-1] == [[]] * len(runs) + [[("email", 0, 200_003)]]
     assert found[-1] == [("email", start, start + 5) for start in range(0, 180_000, 6)]
@@ -91,13 +103,17 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
         "DE00 3704 0044 0532 0130 00, 000-12-3456, 4111111111111112, 978282246310005": [],
         "incomprehensibilities notwithstanding": [],
     }
-    for (text, expected), spans in zip(cases.items(), found_spans(spark, [*cases], base=False), strict=True):
+    for (text, expected), spans in zip(
+        cases.items(), found_spans(spark, [*cases], base=False), strict=True
+    ):
         assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 
 
 def test_no_python_runs_on_the_executors(spark):
     docs = docs_frame(spark, [(1, "a@b.c")])
-    assert not re.search("Python|Arrow|Pandas", plan_of(find_candidates(docs)) + plan_of(find_pii(docs)))
+    assert not re.search(
+        "Python|Arrow|Pandas", plan_of(find_candidates(docs)) + plan_of(find_pii(docs))
+    )
 
 
 def test_reliabilities_are_recovered_without_labels():
@@ -109,5 +125,7 @@ def test_reliabilities_are_recovered_without_labels():
     estimated, positive = estimate_reliabilities(patterns, counts, np.zeros(len(counts), bool))
     assert estimated == pytest.approx(reliable, abs=0.02)
     weights = fit_logistic(patterns, positive, counts, prior=np.zeros(5))
-    by_model, by_majority = (np.sign(votes @ w + 1e-9) == truth[:, 0] for w in (weights, np.ones(5)))
+    by_model, by_majority = (
+        np.sign(votes @ w + 1e-9) == truth[:, 0] for w in (weights, np.ones(5))
+    )
     assert by_model[40_000:].mean() > by_majority[40_000:].mean() + 0.03

@@ -57,7 +57,9 @@ def test_the_query_scores_every_row(spark, corpus_dir):
 def test_held_out_documents_are_classified_well(spark, data_root):
     labels = dict(table_rows(data_root / "sf0.1", "labels", "doc_id", "quality"))
     found = queries.quality_classifier(spark, str(data_root / "sf0.1")).where("held_out")
-    verdicts = [(labels[i], predicted) for i, predicted in rows(found, "doc_id", "predicted") if i in labels]
+    verdicts = [
+        (labels[i], predicted) for i, predicted in rows(found, "doc_id", "predicted") if i in labels
+    ]
     for label, recall in ((1, 0.995), (0, 0.97)):
         assert np.mean([said == label for truth, said in verdicts if truth == label]) >= recall
 
@@ -77,7 +79,9 @@ def test_attention_finds_the_one_bad_passage_of_a_long_document(spark):
         return " ".join(SPAM if n == bad_place else prose(20 * seed + n, 63) for n in range(12))
 
     training = [(i, document(i, None if i % 2 else i % 11)) for i in range(120)]
-    model = fit_quality(docs_frame(spark, training), labels_frame(spark, [(i, i % 2) for i in range(120)]))
+    model = fit_quality(
+        docs_frame(spark, training), labels_frame(spark, [(i, i % 2) for i in range(120)])
+    )
     docs = docs_frame(spark, [(1, document(500, None)), (2, document(501, 11))], clashing=True)
     (_, clean, _), (_, spoiled, attention) = rows(score_quality(docs, model))
     assert clean > 0.9 and spoiled < 0.1

@@ -48,7 +48,9 @@ def test_a_word_decodes_to_one_index_or_six():
 @pytest.mark.parametrize("seed", range(6))
 def test_every_change_of_up_to_three_bits_keeps_a_key(seed):
     original = np.uint64(random.Random(seed).getrandbits(64) if seed else 0)
-    changes = [sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)]
+    changes = [
+        sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)
+    ]
     own_keys, _ = fuzzy_keys(np.array([original]).view(np.int64))
     keys, holders = fuzzy_keys((original ^ np.array(changes, np.uint64)).view(np.int64))
     assert len(set(holders[np.isin(keys, own_keys)])) == len(changes)
@@ -78,7 +80,15 @@ def test_a_distance_beyond_the_code_is_refused(spark):
 
 def test_the_filter_keeps_one_row_of_each_group(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    given = [(3, text), (2, text + " more"), (None, text), (4, other), (4, other), (6, ""), (5, None)]
+    given = [
+        (3, text),
+        (2, text + " more"),
+        (None, text),
+        (4, other),
+        (4, other),
+        (6, ""),
+        (5, None),
+    ]
     docs = docs_frame(spark, given, clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

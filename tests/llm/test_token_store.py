@@ -17,7 +17,21 @@ from tests.llm.support import docs_frame, null_last, prose, sample_rows
 from tests.support import AS_IF_LARGE, configured, in_order, plan_of, rows
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​"]
-PIECES = [*" " * 12, *"\n\n..,a", *SPACES, "a", "é", "ß", "—", "日", "😀", "1", "'s", "'", "<|endoftext|>"]
+PIECES = [
+    *" " * 12,
+    *"\n\n..,a",
+    *SPACES,
+    "a",
+    "é",
+    "ß",
+    "—",
+    "日",
+    "😀",
+    "1",
+    "'s",
+    "'",
+    "<|endoftext|>",
+]
 DOCS = [(i, prose(i, 200)) for i in reversed(range(900))]
 
 

@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored in the shared folder and read again."""
+    """Apply all stages to `documents`. Each result is stored in the shared folder and reread."""
     docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -1,18 +1,17 @@
 """A naive Bayes classifier that tells a sale's method from its margin, quantity and retailer.
 
-Training only counts rows, so the model is the same however the data is partitioned. The evidence
-per retailer grows with the data, and therefore stays a table that is joined to the sales.
+Training only counts rows, so the model is the same however the data is partitioned. Labels and
+evidence grow with the data, so they stay tables, and no label is too rare to be predicted.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup_all
-from starmart.operators.ranking import best_first
+from starmart.operators.joins import lookup
+from starmart.operators.ranking import best_first, best_name
 from starmart.scratch import checkpoint
 
 # Features as text: margins in steps of 0.04, quantities in steps of about 40%, and the retailer.
@@ -22,47 +21,55 @@ FEATURES = {
     "seller": "retailer_id",
 }
 
-# A label on fewer than one in this many sales is taken for a misspelling and never predicted.
-_RAREST_LABEL = 200
 # Every feature value starts out with this many imagined sales, split like all sales are.
 _SMOOTHING = 5
 
 
 @dataclass(frozen=True)
 class MethodModel:
-    """The share of each label, and for each feature value its log odds per label."""
+    """The commonest label, and `evidence` for each `feature`, `value` and `label` seen together.
 
-    priors: dict[str, float]
+    A label scores its `prior`, the log of its size against the commonest, plus the `log_odds` of
+    each feature value. These are counted from those of a label that never had the value, so
+    labels without any evidence score at most zero, and the commonest stands in for them all.
+    """
+
+    commonest: str | None
     evidence: DataFrame
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_method`. A feature that is blank or was never seen gives no evidence."""
-        if not self.priors:
-            return sales.withColumn("predicted_method", F.lit(None).cast("string"))
-        tables = [(self._evidence_of(name), {name: "value"}) for name in FEATURES]
-        weighed = lookup_all(_with_features(sales), tables, spread_by="row_id")
-        scores = F.array(*(_score(n, share) for n, share in enumerate(self.priors.values())))
-        best = F.lit(list(self.priors))[F.array_position(scores, F.array_max(scores)) - 1]
-        return weighed.select(*sales.columns, best.alias("predicted_method"))
-
-    def _evidence_of(self, feature: str) -> DataFrame:
-        own = self.evidence.where(F.col("feature") == feature)
-        return own.selectExpr("value", f"odds AS {feature}_odds")
+        featured, names = _with_features(sales), list(FEATURES)
+        cases = featured.select(F.struct(*names).alias("case")).distinct().select("case", "case.*")
+        cells = checkpoint(cases.unpivot("case", names, "feature", "value"))
+        weighed = lookup(cells, self.evidence, ["feature", "value"], how="inner", spread_by="case")
+        scores = weighed.groupBy("case", "label").agg(F.expr("max(prior) + sum(log_odds) AS score"))
+        rivals = scores.where("score > 0").groupBy("case")
+        winners = rivals.agg(best_name("score", "label").alias("best"))
+        predicted = lookup(featured, winners.select("case.*", "best"), names, spread_by="row_id")
+        best = F.coalesce("best", F.lit(self.commonest))
+        return predicted.select(*sales.columns, best.alias("predicted_method"))
 
 
 def fit_method_model(sales: DataFrame) -> MethodModel:
     """Learn from the sales that name their method, in one scan."""
     labelled = _with_features(sales.where("sales_method IS NOT NULL"))
-    cells = labelled.unpivot("sales_method", list(FEATURES), "feature", "value")
+    cells = labelled.unpivot(
+        F.col("sales_method").alias("label"), list(FEATURES), "feature", "value"
+    )
     counts = checkpoint(cells.groupBy(*cells.columns).count())
-    priors = _priors(counts)
-
-    def log_odds(label: str, share: float) -> Column:
-        with_label = F.sum(F.when(F.col("sales_method") == label, F.col("count")).otherwise(0))
-        return F.log((with_label + _SMOOTHING * share) / (F.sum("count") + _SMOOTHING) / share)
-
-    odds = F.array(*(log_odds(label, share) for label, share in priors.items())).alias("odds")
-    return MethodModel(priors, counts.dropna().groupBy("feature", "value").agg(odds))
+    labels = counts.groupBy("label").agg(F.sum("count").alias("n"))
+    commonest, most = labels.orderBy(*best_first("n", "label")).first() or (None, 1)
+    total = labels.agg(F.sum("n")).first()[0] or 1
+    # Whole millionths add up to the same score in any order.
+    evidence = lookup(counts.dropna(), labels, ["label"], spread_by="value").selectExpr(
+        "feature",
+        "value",
+        "label",
+        f"bigint(1e6 * ln(n / {most})) AS prior",
+        f"bigint(1e6 * log1p(count / ({_SMOOTHING} * n / {total}))) AS log_odds",
+    )
+    return MethodModel(commonest, evidence)
 
 
 def predict_methods(sales: DataFrame, train_before: date) -> DataFrame:
@@ -73,17 +80,3 @@ def predict_methods(sales: DataFrame, train_before: date) -> DataFrame:
 
 def _with_features(sales: DataFrame) -> DataFrame:
     return sales.withColumns({name: F.expr(value) for name, value in FEATURES.items()})
-
-
-def _score(label_no: int, share: float) -> Column:
-    evidence = " + ".join(f"coalesce({name}_odds[{label_no}], 0)" for name in FEATURES)
-    return F.expr(evidence) + math.log(share)
-
-
-def _priors(counts: DataFrame) -> dict[str, float]:
-    """The shares of the labels that are not rare, of which there are at most `_RAREST_LABEL`."""
-    labels = counts.groupBy("sales_method").agg(F.sum("count").alias("n"))
-    leading = dict(labels.orderBy(*best_first("n", "sales_method")).take(_RAREST_LABEL))
-    n_sales = sum(leading.values())
-    common = {label: n for label, n in leading.items() if n * _RAREST_LABEL >= n_sales}
-    return {label: n / sum(common.values()) for label, n in common.items()}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from starmart.operators.ranking import best_first, best_name
 from starmart.scratch import checkpoint
 
-_MAX_ITERATIONS = 100
 # Clustering stops once fewer than this share of the retailers would change segment.
 _SETTLED = 0.005
 
@@ -44,15 +43,15 @@ def _profiles(sales: DataFrame, k: int) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, k: int) -> Column:
-    """Lloyd's algorithm. Returns the expression that gives a profile its segment."""
+    """Lloyd's algorithm, which always settles. Returns the expression for a profile's segment."""
     previous, segment = F.lit(0), F.expr("int(array_position(shares, array_max(shares)))")
     # Decimal sums do not depend on the order in which tasks finish.
     sums = [F.expr(f"sum(cast(shares[{axis}] AS decimal(13, 12)))") for axis in range(k)]
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         moves = profiles.groupBy(previous.alias("old"), segment.alias("new"))
         cells = np.array(sorted(moves.agg(F.count("*"), *sums).collect()), dtype=float)
         if not len(cells):
-            break
+            return segment
         old, new, sizes, totals = cells[:, 0], cells[:, 1], cells[:, 2], cells[:, 3:]
         if sizes[old != new].sum() < _SETTLED * sizes.sum():
             return previous
@@ -61,7 +60,6 @@ def _cluster(profiles: DataFrame, k: int) -> Column:
             centres.append(_farthest(profiles, centres))
         distances = _distances(centres)
         previous, segment = segment, F.array_position(distances, F.array_min(distances)).cast("int")
-    return segment
 
 
 def _farthest(profiles: DataFrame, centres: list[np.ndarray]) -> np.ndarray:

@@ -77,6 +77,16 @@ def test_blank_and_unseen_sales_get_a_label_from_training(spark, any_size):
     assert rows(found, "row_id", "predicted_method") == expected
 
 
+def test_a_rare_method_is_predicted_where_it_stands_out(spark):
+    rare = {"retailer_id": "9", "operating_margin": 0.9, "units_sold": 900}
+    training = [sale(n) for n in range(5000)] + [
+        sale(-n, **rare, sales_method="Fair") for n in range(1, 21)
+    ]
+    others = [sale(6000, **rare, sales_method=None), sale(6001, sales_method=None)]
+    found = predict_methods(sales_frame(spark, training + others), date(2024, 7, 1))
+    assert rows(found, "row_id", "predicted_method") == [(6000, "Fair"), (6001, "Online")]
+
+
 def test_segments_are_settled_and_no_worse_than_top_methods(spark, any_dir):
     orders = "SELECT retailer_id, sales_method FROM sales_raw WHERE sales_method IS NOT NULL"
     pairs = duck(any_dir).sql(orders).fetchall()

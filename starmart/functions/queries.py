@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.casts import convert, try_plain_text, try_round
+from starmart.functions.casts import convert, try_plain_text
 from starmart.schema import AMOUNTS
 from starmart.sources.tables import read_table
 
@@ -16,9 +16,14 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_to_integer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts of every decoded line in whole numbers, null where blank or beyond 32 bits."""
-    amounts = [try_round(F.col(name)).alias(name) for name in AMOUNTS]
-    return read_table(spark, data_dir, "sheet_values").select("line_id", *amounts)
+    """The amounts of every decoded line in whole numbers. `fault` names those beyond 32 bits."""
+    amounts = {name: convert(F.col(name), "double", "int") for name in AMOUNTS}
+    faults = (F.concat(F.lit(f"{name}: "), amount.fault) for name, amount in amounts.items())
+    return read_table(spark, data_dir, "sheet_values").select(
+        "line_id",
+        *(amount.value.alias(name) for name, amount in amounts.items()),
+        F.nullif(F.concat_ws(", ", *faults), F.lit("")).alias("fault"),
+    )
 
 
 def id_to_string(spark: SparkSession, data_dir: str) -> DataFrame:

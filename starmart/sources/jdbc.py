@@ -7,14 +7,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import ConfigurationError, DatabaseError
 from starmart.files import qualified
 from starmart.functions.casts import try_finite
 from starmart.functions.text import quoted
-from starmart.scratch import is_local, new_folder
+from starmart.scratch import is_local, new_folder, workspace
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,13 @@ WRITE_ATTEMPTS = 3
 
 _READ_OPTIONS = {"fetchsize": "10000", "pushDownPredicate": "false", "preferTimestampNTZ": "true"}
 
+# Ids are first reduced by this prime, so that evenly spaced ones do not all meet one reader.
+_SCATTER = 1_000_003
+
+# The doubles that Derby cannot hold. Their position in this list goes into a companion column.
+_SPECIAL_DOUBLES = "array('NaN', 'Infinity', '-Infinity', '-0.0')"
+_COMPANION = "__special"
+
 # For the embedded database: no log file in the working folder, and buffers that suit bulk loads.
 _DERBY_SETTINGS = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -81,21 +88,24 @@ class Database:
 def read_jdbc(
     spark: SparkSession, database: Database, table: str, split_by: str | None = None, **options: str
 ) -> DataFrame:
-    """A whole `schema.table`, read in parallel over ranges of the whole-number column `split_by`.
+    """A whole `schema.table`, read in parallel by a hash of the whole-number column `split_by`.
 
-    The outer ranges are open and the first takes nulls, so every row is read exactly once. Filters
+    The readers get even shares however the values cluster, and the first also takes nulls. Filters
     stay in Spark, because databases have their own rules for case and trailing spaces.
     """
-    reader = spark.read.options(**_READ_OPTIONS | options)
-    ranges = {}
+    reader, shares = spark.read.options(**_READ_OPTIONS | options), None
     with _reported(f"reading {table}"):
         if split_by:
             name = _dialect(spark, database).quoteIdentifier(split_by)
-            low, high = _ask(spark, database, f"SELECT MIN({name}), MAX({name}) FROM {table}")
-            ranges = dict(
-                column=split_by, lowerBound=low, upperBound=high, numPartitions=database.readers
-            )
-        return reader.jdbc(database.url, table, properties=database.properties, **ranges)
+            share = f"COALESCE(ABS(MOD(MOD({name}, {_SCATTER}), {database.readers})), 0)"
+            shares = [f"{share} = {number}" for number in range(database.readers)]
+        rows = reader.jdbc(database.url, table, predicates=shares, properties=database.properties)
+    for name, kind in rows.dtypes:
+        if name + _COMPANION in rows.columns:
+            special = f"{kind}(get({_SPECIAL_DOUBLES}, {quoted(name + _COMPANION)} - 1))"
+            rows = rows.withColumn(name, F.expr(f"coalesce({special}, {quoted(name)})"))
+            rows = rows.drop(name + _COMPANION)
+    return rows
 
 
 def write_jdbc(
@@ -146,32 +156,33 @@ def _fill(rows: DataFrame, database: Database, table: str, types: Mapping[str, s
     A task commits its partition as one transaction. If its executor is lost right afterwards,
     Spark runs it again and the rows arrive twice, which the count reveals.
     """
-    rows = _finite(rows, table) if database.is_derby else rows
-    expected = rows.count()
-    writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=database.writers)
-    if types:
-        declared = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-        writer = writer.option("createTableColumnTypes", declared)
-    for _ in range(WRITE_ATTEMPTS):
-        writer.jdbc(database.url, table, mode="overwrite", properties=database.properties)
-        (held,) = _ask(rows.sparkSession, database, f"SELECT COUNT(*) FROM {table}")
-        if held == expected:
-            return held
-        log.warning("%s holds %d rows instead of %d", table, held, expected)
+    doubles = [
+        name for name, kind in rows.dtypes if kind in ("float", "double") and database.is_derby
+    ]
+    specials = [f"int(array_position({_SPECIAL_DOUBLES}, string({quoted(n)})))" for n in doubles]
+    counts = [F.expr(f"count_if({special} > 0) AS n{n}") for n, special in enumerate(specials)]
+    # The whole cluster computes the rows once, before the few writing connections take them.
+    with workspace(rows.sparkSession) as stash:
+        census = Observation()
+        rows = stash(rows.observe(census, F.count("*").alias("n_rows"), *counts))
+        expected = census.get["n_rows"]
+        for number, (name, special) in enumerate(zip(doubles, specials, strict=True)):
+            if census.get[f"n{number}"]:
+                finite = try_finite(F.col(quoted(name)))
+                rows = rows.withColumns({name: finite, name + _COMPANION: F.expr(special)})
+        writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=database.writers)
+        if types:
+            declared = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+            writer = writer.option("createTableColumnTypes", declared)
+        for _ in range(WRITE_ATTEMPTS):
+            writer.jdbc(database.url, table, mode="overwrite", properties=database.properties)
+            (held,) = _ask(rows.sparkSession, database, f"SELECT COUNT(*) FROM {table}")
+            if held == expected:
+                return held
+            log.warning("%s holds %d rows instead of %d", table, held, expected)
     raise DatabaseError(f"{table} did not end up with its {expected} rows")
 
 
-def _finite(rows: DataFrame, table: str) -> DataFrame:
-    """Derby has no NaN or infinity. They become null, and a warning says how many rows had one."""
-    names = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    if not names:
-        return rows
-    n_rows = rows.where(" OR ".join(f"abs({quoted(n)}) >= double('inf')" for n in names)).count()
-    if n_rows:
-        log.warning("%d rows of %s get null in place of NaN or infinity", n_rows, table)
-    return rows.withColumns({name: try_finite(F.col(quoted(name))) for name in names})
-
-
 def _drops(spark: SparkSession, database: Database, tables: Sequence[str]) -> list[str]:
     return [f"DROP TABLE {table}" for table in tables if _exists(spark, database, *_split(table))]
 

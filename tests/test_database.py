@@ -1,6 +1,7 @@
 """The relational targets, tried on an embedded database. The credentials here are made up."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from starmart.errors import ConfigurationError, DatabaseError
 from starmart.plans import database, transform
 from starmart.sources import jdbc
 from starmart.sources.jdbc import Database, read_jdbc, replace_tables, write_jdbc
+from starmart.sources.tables import read_table
 from tests.support import BLANK_SALE, land, raw_frame, rows, sale
 from tests.workbook_builder import HEADERS, line, workbook
 
@@ -59,13 +61,22 @@ def test_rows_come_back_exactly_and_replace_the_earlier_load(spark, target):
     assert stored.where("city = ' Zürich'").isEmpty()
 
 
-def test_numbers_that_derby_lacks_become_null_with_a_warning(spark, target, caplog):
-    margins = [math.nan, -math.inf, None, 0.5]
+def test_numbers_that_derby_lacks_come_back_too(spark, target):
+    margins = [math.nan, -math.inf, math.inf, -0.0, None, 0.5]
     raw = raw_frame(spark, [sale(n, operating_margin=value) for n, value in enumerate(margins)])
     write_jdbc(raw, target, "raw.sales")
-    stored = rows(read_jdbc(spark, target, "raw.sales"), "row_id", "operating_margin")
-    assert stored == [(0, None), (1, None), (2, None), (3, 0.5)]
-    assert "2 rows of raw.sales" in caplog.text
+    stored = read_jdbc(spark, target, "raw.sales")
+    assert stored.dtypes == raw.dtypes
+    assert str(rows(stored, "row_id", "operating_margin")) == str(list(enumerate(margins)))
+
+
+def test_sparse_ids_are_read_in_even_shares(spark, target, data_dir):
+    ids = read_table(spark, data_dir, "sales_incoming").select("row_id")
+    write_jdbc(ids, target, "raw.ids")
+    stored = read_jdbc(spark, target, "raw.ids", split_by="row_id")
+    assert rows(stored) == rows(ids)
+    shares = Counter(rows(stored.selectExpr("spark_partition_id()")))
+    assert max(shares.values()) < 2 * shares.total() / target.readers
 
 
 def test_declared_types_override_those_of_the_frame(spark, target):

@@ -1,42 +1,42 @@
 """Proposals for single rows: dropping repeated sales and filling in missing regions."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.schema import RAW_FIELDS
-from starmart.scratch import measure
+from starmart.scratch import checkpoint
 
 
-def without_repeats(raw: DataFrame) -> DataFrame:
-    """The first row of each set of equal sales, with the set's `n_copies` and `n_files`.
+def first_copies(sales: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For each sale that may have a copy: its other columns, and the `kept_row_id` of its set.
 
-    Most sales have no copy, which their hash alone shows. While the repeated hashes fit a
-    broadcast, only the sales that have one are shuffled and compared field by field.
+    Most sales have no copy, which their hash alone shows. Only the others are compared by `fields`.
     """
-    hashed = raw.withColumn("_hash", F.xxhash64(*RAW_FIELDS))
-    repeated = measure(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    if not repeated.fits_broadcast:
-        return _collapsed(hashed)
-    single = lookup(hashed, repeated, ["_hash"], how="left_anti").select(*raw.columns)
-    suspect = lookup(hashed, repeated, ["_hash"], how="left_semi")
-    return single.selectExpr("*", "1L AS n_copies", "1L AS n_files").union(_collapsed(suspect))
+    hashed = sales.withColumn("_sale", F.xxhash64(*fields))
+    repeated = hashed.groupBy("_sale").count().where("count > 1").select("_sale")
+    suspects = checkpoint(lookup(hashed, repeated, ["_sale"], how="left_semi", spread_by="row_id"))
+    sale = ["_sale", *fields]
+    firsts = suspects.groupBy(*sale).agg(F.min("row_id").alias("kept_row_id"))
+    return checkpoint(lookup(suspects, firsts, sale, spread_by="row_id").drop(*sale))
 
 
-def _collapsed(hashed: DataFrame) -> DataFrame:
-    """Merge copies within each task, then per file, then overall, so that no task holds a set."""
-    # A leading hash lets Spark's sort tell sales apart without comparing their labels.
-    sale = ["_hash", *RAW_FIELDS]
-    carried = hashed.drop("row_id", "src_file", *sale).columns
-    first = [F.min("row_id").alias("row_id"), *(F.min_by(c, "row_id").alias(c) for c in carried)]
-    per_file = hashed.groupBy(*sale, "src_file").agg(*first, F.count("*").alias("n_copies"))
-    firsts = per_file.groupBy(*sale).agg(
-        *first,
-        F.min_by("src_file", "row_id").alias("src_file"),
-        F.sum("n_copies").alias("n_copies"),
-        F.count("*").alias("n_files"),
-    )
-    return firsts.select(*hashed.drop("_hash").columns, "n_copies", "n_files")
+def without_repeats(raw: DataFrame) -> DataFrame:
+    """The first row of each set of equal sales, with the set's `n_copies` and `n_files`."""
+    copies = first_copies(raw.select("row_id", "src_file", *RAW_FIELDS), RAW_FIELDS)
+    return keep_first_copies(raw, copies, n_files=F.count_distinct("src_file"))
+
+
+def keep_first_copies(sales: DataFrame, copies: DataFrame, **counts: Column) -> DataFrame:
+    """The sales that `first_copies` keeps, with `n_copies` and further `counts` over their sets."""
+    counts = {"n_copies": F.count("*"), **counts}
+    kept = copies.groupBy(F.col("kept_row_id").alias("row_id"))
+    sets = kept.agg(*(count.alias(name) for name, count in counts.items()))
+    removed = copies.where("row_id != kept_row_id").selectExpr("row_id", "0L AS n_copies")
+    verdicts = sets.unionByName(removed, allowMissingColumns=True)
+    return lookup(sales, verdicts, ["row_id"]).fillna(1, list(counts)).where("n_copies > 0")
 
 
 def missing_regions(sales: DataFrame) -> DataFrame:

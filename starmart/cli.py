@@ -16,7 +16,11 @@ from starmart.errors import ConfigurationError, StarmartError
 from starmart.models import elasticity, forecast, sales_method, segments
 from starmart.plans import analysts, corrections, database, incremental, load, resent, transform
 from starmart.plans.cleaning import clean_sales, publish_cleaned
+from starmart.plans.cycle import apply_changes
+from starmart.plans.raw import raw_sales
+from starmart.plans.repair import repair_and_publish
 from starmart.plans.star import Dimensions, Match, Star
+from starmart.plans.wide import publish_wide
 from starmart.quality import labels, measures, profile, reconciliation, repairs, timeliness
 from starmart.reports import dashboard, drilldowns, estimates, trends
 from starmart.schema import RAW_TABLE
@@ -99,6 +103,10 @@ _ARGUMENTS = {
     "first": {"type": date.fromisoformat, "help": "a day in the first month to learn from"},
     "last": {"type": date.fromisoformat, "help": "a day in the last month to learn from"},
     "before": {"type": date.fromisoformat, "help": "learn from the sales dated before this day"},
+    "sales": {"help": "a Parquet table of new sales"},
+    "edits": {"help": "a Parquet table of corrections"},
+    "files": {"help": "a Parquet table of resent files"},
+    "--star": {"action": "store_true", "help": "also carry the sales into the star"},
     "--jdbc": {"action": "store_true", "help": f"use the database of {SETTING_PREFIX}url"},
     "--match": {"choices": ("path", "name"), "default": "path", "help": "how states are found"},
     "--days": {"type": float, "default": 7, "help": "how long a folder must have been out of use"},
@@ -147,10 +155,25 @@ class Commands:
         """Publish the flat table of clean sales."""
         publish_cleaned(self._warehouse())
 
-    def dashboard(self) -> DataFrame:
-        """Store the dashboard's four metrics and three charts."""
+    def repair(self) -> None:
+        """Publish the star of the sales with unified labels, filled regions and no repeats."""
+        repair_and_publish(self._warehouse())
+
+    def widen(self) -> DataFrame:
+        """Publish the raw table with every workbook column under its header."""
+        return publish_wide(self._warehouse())
+
+    def dashboard(self, jdbc: bool) -> DataFrame:
+        """Compute the dashboard's four metrics and three charts; a warehouse also stores them."""
+        if jdbc:
+            return database.dashboard(self._spark, self._database()).orderBy("tile", "place")
         return dashboard.refresh_dashboard(self._warehouse()).orderBy("tile", "place")
 
+    def end_to_end(self, path: str, jdbc: bool) -> DataFrame:
+        """Refresh from the workbooks, and compute the dashboard."""
+        self.refresh(path, "path", jdbc)
+        return self.dashboard(jdbc)
+
     def check(self, name: str, path: str) -> DataFrame:
         """Look into workbooks or sheet rows without loading them."""
         if name in SHEET_VIEWS:
@@ -162,6 +185,10 @@ class Commands:
         with self._warehouse().draft() as draft:
             return CHANGES[name](draft, self._read(path))
 
+    def cycle(self, sales: str, edits: str, files: str) -> None:
+        """Apply new sales, corrections and resent files, and rebuild and verify the star."""
+        apply_changes(self._warehouse(), *map(self._read, (sales, edits, files)))
+
     def preview(self, name: str, path: str) -> DataFrame:
         """Show what corrections or resent files would change."""
         return PREVIEWS[name](self._raw(), self._read(path))
@@ -171,9 +198,10 @@ class Commands:
         dims = Dimensions.published(self._warehouse().current())
         return incremental.known_keys(self._read(path), dims)
 
-    def watch(self, path: str, every: str | None) -> None:
+    def watch(self, path: str, every: str | None, star: bool) -> None:
         """Append workbooks to the raw table as they land."""
-        loads.ingest_arrivals(self._warehouse(), path, every).awaitTermination()
+        start = loads.publish_arrivals if star else loads.ingest_arrivals
+        start(self._warehouse(), path, every).awaitTermination()
 
     def stream(self, name: str, path: str, every: str | None) -> None:
         """Run a job on a feed of Parquet files."""
@@ -195,10 +223,11 @@ class Commands:
         return sales_method.predict_methods(clean_sales(self._raw()), before)
 
     def reconcile(self) -> DataFrame:
-        """Compare the published star with the raw table."""
+        """Compare the published star with the raw table, and fail if their totals differ."""
         release = self._warehouse().current()
-        sales = clean_sales(release.table(RAW_TABLE))
-        return reconciliation.reconcile(sales, Star.published(release))
+        sales, star = clean_sales(raw_sales(release)), Star.published(release)
+        reconciliation.check_totals(sales, star)
+        return reconciliation.reconcile(sales, star)
 
     def sql(self, query: str) -> DataFrame:
         """Run a read-only query over the processed tables."""
@@ -216,7 +245,7 @@ class Commands:
 
     def show(self, table: str) -> DataFrame:
         """Print or export a table."""
-        return self._warehouse().table(table)
+        return self._raw() if table == RAW_TABLE else self._warehouse().table(table)
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have scattered."""
@@ -243,7 +272,7 @@ class Commands:
         return configured
 
     def _raw(self) -> DataFrame:
-        return self._warehouse().table(RAW_TABLE)
+        return raw_sales(self._warehouse().current())
 
     def _read(self, path: str) -> DataFrame:
         return read_parquet(self._spark, path)
@@ -296,12 +325,16 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.load_text, "path")
     add(Commands.transform, "--match", "--jdbc")
     add(Commands.clean)
-    add(Commands.dashboard)
+    add(Commands.repair)
+    add(Commands.widen)
+    add(Commands.dashboard, "--jdbc")
+    add(Commands.end_to_end, "path", "--jdbc")
     add(Commands.check, "path", jobs=FILE_VIEWS | SHEET_VIEWS)
     add(Commands.apply, "path", jobs=CHANGES)
+    add(Commands.cycle, "sales", "edits", "files")
     add(Commands.preview, "path", jobs=PREVIEWS)
     add(Commands.keys, "path")
-    add(Commands.watch, "path", "--every")
+    add(Commands.watch, "path", "--every", "--star")
     add(Commands.stream, "path", "--every", jobs=STREAMS)
     add(Commands.report, jobs=RAW_REPORTS | SALES_REPORTS)
     add(Commands.forecast, "first", "last")

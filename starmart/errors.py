@@ -14,7 +14,7 @@ class MissingInputError(StarmartError):
 
 
 class RefusedInputError(StarmartError):
-    """Nothing of the input could be used, so the job would only have emptied its tables."""
+    """Less of the input could be used than the job was told to expect."""
 
 
 class SchemaError(StarmartError):

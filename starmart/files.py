@@ -7,7 +7,6 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,16 +83,23 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> bool:
     return created
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """The files that Spark listed for `df`. Unlike `df.inputFiles()`, one call fetches them all."""
-    files = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles())
-    return [from_uri(uri) for uri in files.mkString("\n").split("\n") if uri]
+def listed_files(df: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark listed for `df`. The listing never leaves the JVM."""
+    spark, jvm = df.sparkSession, df.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]+)///', '$1/') AS path"
+    return DataFrame(listing.toDF(), spark).selectExpr(path)
 
 
-def from_uri(uri: str) -> str:
-    """A percent-encoded URI in the form in which Hadoop prints paths."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}:{parts.netloc and '//' + parts.netloc}{unquote(parts.path)}"
+def hidden_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders at or under a glob pattern that Spark passes over for their names."""
+    system, location = _resolve(spark, pattern)
+    leaf = spark._jvm.org.apache.hadoop.fs.GlobFilter(location.getName())
+    found = list(system.globStatus(_resolve(spark, f"{location.getParent()}/[_.]*")[1], leaf) or ())
+    while system.globStatus(location := location.suffix("/*")):
+        found += system.globStatus(location.getParent().suffix("/[_.]*"))
+    return [match.getPath().toString() for match in found]
 
 
 def literal(path: str) -> str:

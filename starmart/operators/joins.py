@@ -15,6 +15,8 @@ Keys = Sequence[str] | Mapping[str, str]
 
 # Hot keys are cut into shares, of which an average shuffle partition holds this many.
 _SHARES_PER_TASK = 4
+# A probe passes about this many ranges of keys to the scan, at most.
+_KEY_RANGES = 32
 
 
 def lookup(
@@ -70,19 +72,26 @@ def lookup_all(
 def probe(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to a much larger `table`. Keys are unique and not null in both.
 
-    Only the key range of `rows` is read from the table. While their keys fit a broadcast, the
-    table is never shuffled; give it only a few columns of fixed width, as its matches then are
-    broadcast too.
+    Only the ranges in which the whole-number keys of `rows` lie are read from the table. While
+    those keys fit a broadcast, the table is never shuffled; give it only a few columns of fixed
+    width, as its matches then are broadcast too.
     """
     span = Observation()
     bounds = F.min(key).alias("low"), F.max(key).alias("high")
     wanted = measure(rows.select(key).observe(span, *bounds))
-    held = table.where(F.col(key).between(span.get["low"], span.get["high"]))
+    held = table.where(_key_ranges(wanted.frame, key, span.get["low"] or 0, span.get["high"] or 0))
     if wanted.fits_broadcast:
         held = F.broadcast(held.join(F.broadcast(wanted.frame), key, "left_semi"))
     return rows.join(held, key, how)
 
 
+def _key_ranges(keys: DataFrame, key: str, low: int, high: int) -> str:
+    """A condition that holds for all the keys, and leaves out the wide gaps between them."""
+    width = (high - low) // _KEY_RANGES + 1
+    ranges = keys.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
+    return " OR ".join(f"({key} >= {a} AND {key} <= {b})" for _, a, b in sorted(ranges)) or "false"
+
+
 def unseen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The `rows` for whose key a `probe` of `table` finds nothing."""
     return probe(rows, table.select(key), key, "left_anti")

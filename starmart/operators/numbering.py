@@ -3,18 +3,25 @@
 Every `order` must be total. The results then do not depend on how the input is partitioned.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from starmart.scratch import Measured, checkpoint, measure
+from starmart.operators.partitions import estimated_bytes
+from starmart.scratch import checkpoint
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _STEP_BITS = 33
-# `sequential_id` ranks rows within blocks that span 2 ** _BLOCK_BITS values of their order.
-_BLOCK_BITS = 16
+# A frame estimated at less than this is not worth the sampling pass of a range sort.
+_ONE_SLICE_BYTES = 8 * 1024**2
+# `Blocks` are cut from a sample. They have about this many rows or more, and each task gets a few.
+_BLOCK_ROWS = 32 * 1024
+_BLOCKS_PER_TASK = 4
+_SAMPLES_PER_BLOCK = 16
+_LOWEST = -(2**63)
 
 
 def number_rows(
@@ -26,13 +33,12 @@ def number_rows(
     """Add the position 1..n of each row in `order`, and running sums of whole-number columns.
 
     Spark's range sort cuts the rows into slices, which are checkpointed. One total per slice then
-    tells each slice where to start. Rows that turn out to fill only one partition need no range
-    sort. `running` maps new column names to the columns to sum.
+    tells each slice where to start. `running` maps new column names to the columns to sum.
     """
     running = running or {}
-    slices, last = _sliced(df.sortWithinPartitions(*order))
-    if last:
-        slices, last = _sliced(slices.drop("_slice", "_step").orderBy(*order))
+    is_small = estimated_bytes(df) < _ONE_SLICE_BYTES
+    ordered = df.coalesce(1).sortWithinPartitions(*order) if is_small else df.orderBy(*order)
+    slices, last = _sliced(ordered)
     totals = [F.count("*"), *(F.sum(column) for column in running.values())]
     rows_before, *sums_before = _carried_in(slices, last, totals)
     so_far = Window.partitionBy("_slice").orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
@@ -62,8 +68,12 @@ def _carried_in(slices: DataFrame, last: int, totals: Sequence[Column]) -> list[
         for number, *values in earlier.collect():
             for series, value in zip(per_slice, values, strict=True):
                 series[number] = value or 0
-    starts = (", ".join(f"{n}L" for n in accumulate(series, initial=0)) for series in per_slice)
-    return [F.expr(f"array({numbers})[_slice]") for numbers in starts]
+    return [_array(accumulate(series, initial=0))[F.col("_slice")] for series in per_slice]
+
+
+def _array(numbers: Iterable[int]) -> Column:
+    """A constant array, in a form that Spark plans quickly even if it is long."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
 
 
 def surrogate_key(members: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
@@ -72,37 +82,50 @@ def surrogate_key(members: DataFrame, name: str, order: Sequence[str], after: in
     return number_rows(members, name, order).withColumn(name, F.expr(key))
 
 
-def block_offsets(df: DataFrame, order: str) -> Measured:
-    """For `sequential_id`: how many rows precede each block. Reads only the `order` column."""
-    sizes = df.groupBy(_block(order).alias("_block")).count()
-    ends = number_rows(sizes, "_position", ["_block"], {"_end": "count"})
-    return measure(ends.selectExpr("_block", "_end - count AS _offset"))
+class Blocks(NamedTuple):
+    """Ranges of a whole-number column with about equally many rows, however its values cluster.
+
+    `bounds` are the lowest values of all blocks but the first, and `offsets` count the rows before
+    each block. There are at most a few blocks for each shuffle partition.
+    """
+
+    bounds: list[int]
+    offsets: list[int]
+
+    @classmethod
+    def of(cls, df: DataFrame, order: str) -> Self:
+        """Cut and count the blocks. Only the `order` column is read."""
+        values, n_rows = df.select(order), df.count()
+        n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_blocks = min(n_rows // _BLOCK_ROWS, _BLOCKS_PER_TASK * n_tasks)
+        if n_blocks < 2:
+            return cls([_LOWEST], [0, 0])
+        one_in = max(n_rows // (n_blocks * _SAMPLES_PER_BLOCK), 1)
+        sample = values.where(F.xxhash64(order) % one_in == 0).collect()
+        bounds = sorted({value for (value,) in sample})[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
+        sizes = dict(cls(bounds, []).assign(values, order).groupBy("_block").count().collect())
+        offsets = accumulate((sizes.get(block, 0) for block in range(len(bounds))), initial=0)
+        return cls(bounds, list(offsets))
+
+    def assign(self, df: DataFrame, order: str) -> DataFrame:
+        """Add each row's `_block`, found by a binary search of the bounds."""
+        df, block = df.withColumn("_block", F.lit(0)), F.col("_block")
+        for bit in reversed(range(len(self.bounds).bit_length())):
+            reached = F.get(_array(self.bounds), block + (2**bit - 1)) <= F.col(order)
+            df = df.withColumn("_block", block + F.when(reached, 2**bit).otherwise(0))
+        return df
 
 
 def sequential_id(
-    df: DataFrame,
-    name: str,
-    order: Sequence[str],
-    after: int = 0,
-    offsets: Measured | None = None,
+    df: DataFrame, name: str, order: Sequence[str], after: int = 0, blocks: Blocks | None = None
 ) -> DataFrame:
     """Number a large table from `after` + 1 with one shuffle, and no copy of it on disk.
 
     The first `order` column is a whole number that is never null and repeats at most a few times,
-    such as a row id. That bounds every block, however sparse or clustered the values are. Pass
-    `offsets` if a cheaper frame has the same values, for example `df` before its joins.
+    such as a row id. Pass `blocks` if a cheaper frame has the same values, for example `df` before
+    its joins.
     """
-    offsets = offsets or block_offsets(df, order[0])
-    starts = F.broadcast(offsets.frame) if offsets.fits_broadcast else offsets.frame
+    blocks = blocks or Blocks.of(df, order[0])
     rank = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    return (
-        df.withColumn("_block", _block(order[0]))
-        .withColumn(name, rank)
-        .join(starts, "_block")
-        .withColumn(name, F.col("_offset") + F.col(name) + after)
-        .drop("_block", "_offset")
-    )
-
-
-def _block(order: str) -> Column:
-    return F.shiftright(F.col(order).cast("bigint"), _BLOCK_BITS)
+    number = _array(blocks.offsets)[F.col("_block")] + rank + after
+    return blocks.assign(df, order[0]).withColumn(name, number).drop("_block")

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 _SMALLEST_TASK_BYTES = 64 * 1024
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of a frame, which follows from the size of its inputs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(df: DataFrame, bytes_per_core: int) -> DataFrame:
     """Deal the rows evenly over the cores if the input has less than `bytes_per_core` for each.
 
     A larger input has enough splits of its own, and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    estimate = estimated_bytes(df)
     if estimate >= cores * bytes_per_core:
         return df
     return df.repartition(max(2, min(cores, estimate // _SMALLEST_TASK_BYTES)))

@@ -1,20 +1,22 @@
 """From the tolerant raw layer to the strict flat table that everything else is built on."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.columns import normalize_headers, project, rename_columns
 from starmart.operators.conform import enforce_schema
 from starmart.operators.joins import lookup
-from starmart.operators.numbering import number_rows
-from starmart.schema import CLEAN_FIELDS, CLEAN_TYPES, COLUMN_REPAIRS, PROCESSED, RAW_TABLE
+from starmart.operators.numbering import number_rows, sequential_id
+from starmart.plans.raw import raw_sales
+from starmart.schema import CLEAN_FIELDS, CLEAN_TYPES, COLUMN_REPAIRS, PROCESSED
 from starmart.sources.warehouse import Warehouse
 from starmart.sources.workbooks import source_order
 
 CLEANED_TABLE = f"{PROCESSED}.sales_cleaned"
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """`row_id` and the 13 sale fields under their clean names and with their declared types.
+def clean_sales(raw: DataFrame, *carried: str) -> DataFrame:
+    """`row_id`, the 13 sale fields with their clean names and types, and any `carried` columns.
 
     Values that have their type already are untouched. A missing sale column, or two columns with
     one clean name, is an error. Rows of workbooks that lacked a sale header go no further.
@@ -22,18 +24,36 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     if "missing_fields" in raw.columns:
         raw = raw.where("missing_fields IS NULL OR missing_fields = ''")
     if "row_id" not in raw.columns and {"src_file", "sheet_row"} <= set(raw.columns):
-        raw = _in_source_order(raw)
+        raw = _with_row_ids(raw)
     named = normalize_headers(rename_columns(raw, COLUMN_REPAIRS))
-    sales = project(named, ["row_id", *CLEAN_FIELDS])
+    sales = project(named, ["row_id", *CLEAN_FIELDS, *carried])
     found = dict(sales.dtypes)
     mistyped = {name: kind for name, kind in CLEAN_TYPES.items() if found[name] != kind}
     return enforce_schema(sales, mistyped) if mistyped else sales
 
 
-def _in_source_order(rows: DataFrame) -> DataFrame:
+def sales_in_source_order(raw: DataFrame) -> DataFrame:
+    """`clean_sales` whose `row_id` follows source order, with the raw table's own as `raw_id`.
+
+    The two differ only once files have been resent: their lines stand where the first copy stood.
+    """
+    if "stands_at" not in raw.columns:
+        return clean_sales(raw).withColumn("raw_id", F.col("row_id"))
+    sales = with_transaction_ids(clean_sales(raw, "stands_at")).drop("stands_at")
+    return rename_columns(sales, {"row_id": "raw_id", "transaction_id": "row_id"})
+
+
+def with_transaction_ids(sales: DataFrame) -> DataFrame:
+    """Add the `transaction_id` that a transform gives each sale: its position in source order."""
+    if "stands_at" not in sales.columns:
+        return sequential_id(sales, "transaction_id", ["row_id"])
+    return number_rows(sales, "transaction_id", [F.coalesce("stands_at", "row_id"), "row_id"])
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
     """Give rows read straight from workbooks a `row_id`, by file path and then by sheet row."""
     files = number_rows(rows.select("src_file").distinct(), "file_no", ["src_file"])
-    return lookup(rows, files, ["src_file"]).withColumn("row_id", source_order())
+    return lookup(rows, files, ["src_file"], spread_by="sheet_row").select("*", source_order())
 
 
 def held_back_files(raw: DataFrame) -> DataFrame:
@@ -45,4 +65,4 @@ def held_back_files(raw: DataFrame) -> DataFrame:
 def publish_cleaned(warehouse: Warehouse) -> DataFrame:
     """Replace the flat table of the processed layer, and return it as stored."""
     with warehouse.draft() as draft:
-        return draft.replace(CLEANED_TABLE, clean_sales(draft.table(RAW_TABLE)))
+        return draft.replace(CLEANED_TABLE, clean_sales(raw_sales(draft)))

@@ -1,21 +1,18 @@
-"""Edits of single raw rows, and what they do to history, monthly revenue and keys.
+"""Edits of single raw rows, and what they do to history, monthly revenue and keys."""
 
-An edit is an `upsert`, which sets the whole sale, or a `delete`. Edits arrive repeated and out of
-order. For each row the one with the latest `changed_at`, then the highest `change_id`, wins.
-"""
+from functools import partial, reduce
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.periods import month_start
-from starmart.operators.columns import require_columns
+from starmart.operators.columns import project, require_columns
 from starmart.operators.distinct import drop_copies
-from starmart.operators.joins import lookup, probe, unseen
+from starmart.operators.joins import lookup, unseen
 from starmart.operators.numbering import number_rows
+from starmart.plans.raw import IS_VALID_EDIT, effective_edits, merge_edits, raw_sales, winning_edits
 from starmart.plans.star import Dimensions, build_dimensions
-from starmart.schema import APPLIED_EDITS, RAW_FIELDS, RAW_TABLE, SALE_HISTORY
+from starmart.schema import EDIT_LOG, RAW_FIELDS, RAW_TABLE, SUPERSEDED_SALES
 from starmart.scratch import checkpoint, measure
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
@@ -23,32 +20,11 @@ from starmart.sources.warehouse import Draft, Release
 INVALID_EDITS = "quarantine.sale_corrections"
 MONTHLY_REVENUE = "reports.monthly_revenue"
 
-# The `src_file` of rows that an edit adds.
-CORRECTIONS_FILE = "corrections"
-
-_IS_VALID = "coalesce(change_type IN ('upsert', 'delete'), false)"
-
-
-def winning_edits(corrections: DataFrame) -> DataFrame:
-    """The winning valid edit of each `row_id`. Tasks drop their losing edits before the shuffle."""
-    latest = Window.partitionBy("row_id").orderBy(F.desc("changed_at"), F.desc("change_id"))
-    ranked = corrections.where(_IS_VALID).withColumn("_rank", F.row_number().over(latest))
-    return ranked.where("_rank = 1").selectExpr(
-        "row_id", "change_id", "changed_at", "change_type = 'delete' AS is_deleted", *RAW_FIELDS
-    )
+# The stored history: every row as it was loaded, and all versions of the rows that have edits.
+LOADED_VERSIONS = "history.loaded_sales"
+EDITED_VERSIONS = "history.edited_sales"
 
-
-def pending_edits(release: Release, corrections: DataFrame) -> DataFrame:
-    """The winning edits that also beat whatever the warehouse has applied to their rows.
-
-    Applied deletes are remembered too, so an older upsert that comes late brings nothing back.
-    """
-    edits = winning_edits(corrections)
-    if not release.has(APPLIED_EDITS):
-        return edits
-    applied = release.table(APPLIED_EDITS).selectExpr("row_id", "(changed_at, change_id) AS held")
-    newer = "held IS NULL OR (changed_at, change_id) > held"
-    return probe(edits, applied, "row_id").where(newer).drop("held")
+_RAW_IN_HISTORY = "bookmarks.raw_in_history"
 
 
 def corrected(raw: DataFrame, edits: DataFrame) -> DataFrame:
@@ -58,43 +34,27 @@ def corrected(raw: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.select(columns).union(edits.where("NOT is_deleted").select(columns))
 
 
-def apply_corrections(draft: Draft, corrections: DataFrame) -> None:
-    """Merge edits into the raw table and quarantine those of unknown type.
-
-    An updated row keeps its file, load time and undeclared columns, and gains the `change_id`.
-    Only the Parquet files that hold an edited row are rewritten, and applying edits again or in
-    another order gives the same sales.
-    """
-    edits = measure(pending_edits(draft, corrections))
-    applied = edits.frame.drop(*RAW_FIELDS)
-    steps = [lambda: _quarantine(draft, corrections)]
-    if edits.n_rows or not draft.has(APPLIED_EDITS):
-        steps.append(lambda: _merge(draft, edits.frame))
-        steps.append(lambda: draft.upsert(APPLIED_EDITS, applied, applied.select("row_id")))
-    concurrently(draft.spark, steps)
-
+def log_corrections(draft: Draft, corrections: DataFrame) -> None:
+    """Append each new edit to the log, where `raw_sales` sees it, or else to the quarantine."""
 
-def _quarantine(draft: Draft, corrections: DataFrame) -> None:
-    invalid = drop_copies(corrections.where(f"NOT {_IS_VALID}"), "change_id")
-    if draft.has(INVALID_EDITS):
-        invalid = unseen(invalid, draft.table(INVALID_EDITS), "change_id")
-    draft.append(INVALID_EDITS, invalid)
+    def append_new(table: str, condition: str) -> None:
+        edits = drop_copies(corrections.where(condition), "change_id")
+        if draft.has(table):
+            edits = unseen(edits, draft.table(table), "change_id")
+        draft.append(table, edits)
 
+    kinds = {EDIT_LOG: IS_VALID_EDIT, INVALID_EDITS: f"NOT {IS_VALID_EDIT}"}
+    concurrently(draft.spark, (partial(append_new, *kind) for kind in kinds.items()))
 
-def _merge(draft: Draft, edits: DataFrame) -> None:
-    """While the edited ids fit a broadcast, the untouched rows are copied without a shuffle."""
-    edited = measure(edits.select("row_id"))
-    if_added = {"src_file": F.lit(CORRECTIONS_FILE), "loaded_at": F.col("changed_at")}
 
-    def apply(held: DataFrame) -> DataFrame:
-        untouched = lookup(held, edited, ["row_id"], how="left_anti")
-        origins = lookup(held.drop("change_id", *RAW_FIELDS), edited, ["row_id"], how="left_semi")
-        origin = {c: F.coalesce(c, if_added[c]) for c in origins.columns if c in if_added}
-        upserts = edits.where("NOT is_deleted").join(origins, "row_id", "left").withColumns(origin)
-        upserts = upserts.drop("is_deleted", "changed_at")
-        return untouched.unionByName(upserts, allowMissingColumns=True)
+def apply_corrections(draft: Draft, corrections: DataFrame) -> None:
+    """Merge edits into the raw table and quarantine those of unknown type.
 
-    draft.rewrite(RAW_TABLE, edited, apply)
+    An updated row keeps its file, load time and undeclared columns, and gains the `change_id`.
+    Applying edits again or in another order gives the same sales.
+    """
+    log_corrections(draft, corrections)
+    merge_edits(draft)
 
 
 def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -105,22 +65,14 @@ def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     next version is at the next position, and the distance from a row's first position counts them.
     """
     require_columns(raw, ["row_id", "loaded_at", *RAW_FIELDS])
-    valid = drop_copies(corrections.where(_IS_VALID), "change_id")
+    valid = drop_copies(corrections.where(IS_VALID_EDIT), "change_id")
     edits = number_rows(valid, "position", ["row_id", "changed_at", "change_id"])
     firsts = measure(
         edits.groupBy("row_id").agg(
             F.min("position").alias("first_position"), F.min("changed_at").alias("valid_to")
         )
     )
-    loaded = lookup(raw, firsts, ["row_id"], ["valid_to"]).selectExpr(
-        "row_id",
-        "1 AS version_no",
-        "cast(null AS bigint) AS change_id",
-        "loaded_at AS valid_from",
-        "valid_to",
-        "false AS is_deleted",
-        *RAW_FIELDS,
-    )
+    loaded = _first_versions(lookup(raw, firsts, ["row_id"], ["valid_to"]), "valid_to")
     in_raw = lookup(raw.selectExpr("row_id", "1 AS n_loaded"), firsts, ["row_id"], how="left_semi")
     shifts = firsts.frame.join(in_raw, "row_id", "left").selectExpr(
         "row_id", "coalesce(n_loaded, 0) + 1 - first_position AS shift"
@@ -139,24 +91,62 @@ def sale_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     return loaded.union(edited)
 
 
+def _first_versions(loaded: DataFrame, valid_to: str) -> DataFrame:
+    return loaded.selectExpr(
+        "row_id",
+        "1 AS version_no",
+        "cast(null AS bigint) AS change_id",
+        "loaded_at AS valid_from",
+        f"{valid_to} AS valid_to",
+        "false AS is_deleted",
+        *RAW_FIELDS,
+    )
+
+
 def store_history(draft: Draft, corrections: DataFrame) -> DataFrame:
-    """Add new raw rows and edits to the stored `sale_history`, and return it as stored.
+    """Add new raw rows, logged edits and `corrections` to the stored history, and return it.
 
-    Run this before `apply_corrections`, which overwrites the loaded version of an edited row.
+    New rows are appended, and only the versions of edited rows are numbered and written again.
     Versions that the history has once seen stay in it, and a late edit takes its place among them.
     """
-    loaded = draft.table(RAW_TABLE)
-    if "change_id" in loaded.columns:
-        loaded = loaded.where("change_id IS NULL")
-    if draft.has(SALE_HISTORY):
-        held = draft.table(SALE_HISTORY)
-        seen = held.where("change_id IS NULL")
-        seen = seen.selectExpr("row_id", "valid_from AS loaded_at", *RAW_FIELDS)
-        loaded = seen.union(loaded.join(seen, "row_id", "left_anti").select(seen.columns))
-        edits = held.where("change_id IS NOT NULL").withColumnRenamed("valid_from", "changed_at")
-        edits = edits.withColumn("change_type", F.expr("if(is_deleted, 'delete', 'upsert')"))
-        corrections = corrections.unionByName(edits.select(corrections.columns))
-    return draft.replace(SALE_HISTORY, sale_history(loaded, corrections))
+    _append_loaded_versions(draft)
+    sources = [corrections, draft.table(EDIT_LOG)] if draft.has(EDIT_LOG) else [corrections]
+    if draft.has(EDITED_VERSIONS):
+        kind = "if(is_deleted, 'delete', 'upsert') AS change_type"
+        held = draft.table(EDITED_VERSIONS).where("change_id IS NOT NULL")
+        sources.append(held.selectExpr("*", "valid_from AS changed_at", kind))
+    columns = "change_id", "row_id", "change_type", "changed_at", *RAW_FIELDS
+    edits = reduce(DataFrame.union, (source.select(*columns) for source in sources))
+    ids = edits.where(IS_VALID_EDIT).select("row_id").distinct()
+    loaded = checkpoint(lookup(draft.table(LOADED_VERSIONS), ids, ["row_id"], how="left_semi"))
+    draft.replace(EDITED_VERSIONS, sale_history(loaded, edits))
+    return stored_history(draft)
+
+
+def stored_history(release: Release) -> DataFrame:
+    """The `sale_history` that `store_history` has written."""
+    edited = release.table(EDITED_VERSIONS)
+    firsts = edited.where("change_id IS NULL").select("row_id")
+    untouched = lookup(release.table(LOADED_VERSIONS), firsts, ["row_id"], how="left_anti")
+    return _first_versions(untouched, "null").union(edited)
+
+
+def _append_loaded_versions(draft: Draft) -> None:
+    if draft.is_at(RAW_TABLE, _RAW_IN_HISTORY):
+        return
+    columns = ["row_id", "loaded_at", *RAW_FIELDS]
+    sources = [draft.gained(RAW_TABLE, _RAW_IN_HISTORY)]
+    if draft.has(SUPERSEDED_SALES) and not draft.only_grew(RAW_TABLE, _RAW_IN_HISTORY):
+        overwritten = draft.table(SUPERSEDED_SALES).where("change_id IS NULL")
+        sources.append(drop_copies(overwritten, "row_id"))
+    for source in sources:
+        unedited = source.where("change_id IS NULL") if "change_id" in source.columns else source
+        rows = project(unedited, columns)
+        if draft.has(LOADED_VERSIONS):
+            new = unseen(rows.select("row_id"), draft.table(LOADED_VERSIONS), "row_id")
+            rows = lookup(rows, new, ["row_id"], how="left_semi")
+        draft.append(LOADED_VERSIONS, rows)
+    draft.bookmark(RAW_TABLE, _RAW_IN_HISTORY)
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
@@ -172,11 +162,11 @@ def restate_monthly_revenue(draft: Draft, corrections: DataFrame) -> DataFrame:
     The figures are compared with the stored ones rather than adjusted by differences, so the job
     can run before or after `apply_corrections`, and any number of times.
     """
-    raw = draft.table(RAW_TABLE)
+    raw = raw_sales(draft)
     if not draft.has(MONTHLY_REVENUE):
         draft.replace(MONTHLY_REVENUE, monthly_revenue(raw))
     before = draft.table(MONTHLY_REVENUE).toDF("month_start", "orders_before", "revenue_before")
-    after = monthly_revenue(corrected(raw, checkpoint(pending_edits(draft, corrections))))
+    after = monthly_revenue(corrected(raw, checkpoint(effective_edits(draft, corrections))))
     both = before.unionByName(after.toDF("month_start", "orders_after", "revenue_after"), True)
     figures = "orders_before", "orders_after", "revenue_before", "revenue_after"
     moves = both.groupBy("month_start").agg(*(F.zeroifnull(F.sum(f)).alias(f) for f in figures))

@@ -1,7 +1,7 @@
 """Loading newly arrived sales without a full refresh. Existing keys and rows never change.
 
-A feed delivers at least once, so a sale is new only if the raw table lacks its `row_id`. That also
-makes every job here safe to run again.
+A feed delivers at least once, so a sale is new only if the raw table never held its `row_id`. That
+also makes every job here safe to run again.
 """
 
 from dataclasses import replace
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from starmart.operators.distinct import drop_copies
 from starmart.operators.joins import lookup, unseen
 from starmart.plans import star
-from starmart.plans.cleaning import clean_sales
-from starmart.schema import APPLIED_EDITS, FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_TABLE
+from starmart.plans.cleaning import sales_in_source_order
+from starmart.plans.raw import merge_edits, used_ids
+from starmart.schema import FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_IN_STAR, RAW_TABLE
 from starmart.scratch import checkpoint, measure
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
@@ -22,14 +23,9 @@ GEOGRAPHY = tuple(f"{PROCESSED}.{level}" for level in star.Geography._fields)
 
 
 def new_sales(release: Release, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that raw does not hold and no correction has deleted, each `row_id` once."""
-    distinct = drop_copies(arrivals, "row_id")
-    if not release.has(RAW_TABLE):
-        return distinct
-    known = release.table(RAW_TABLE).select("row_id")
-    if release.has(APPLIED_EDITS):
-        known = known.union(release.table(APPLIED_EDITS).where("is_deleted").select("row_id"))
-    return unseen(distinct, known, "row_id")
+    """The arrivals that raw has never held and that no edit is about, each `row_id` once."""
+    distinct, used = drop_copies(arrivals, "row_id"), used_ids(release)
+    return distinct if used is None else unseen(distinct, used, "row_id")
 
 
 def known_keys(arrivals: DataFrame, dims: star.Dimensions) -> DataFrame:
@@ -57,33 +53,43 @@ def extend_geography(draft: Draft, sales: DataFrame) -> None:
 
 def extend_dimensions(draft: Draft, sales: DataFrame) -> None:
     """Add the unknown members of clean `sales` to all six dimensions."""
-    added = star.build_dimensions(sales, stored=star.Dimensions.published(draft))
-    draft.append_all(added.tables())
+    stored = star.Dimensions.published(draft) if draft.has(FACT_TABLE) else None
+    draft.append_all(star.build_dimensions(sales, stored=stored).tables())
 
 
 def append_sales(draft: Draft, arrivals: DataFrame) -> None:
-    """Carry new sales through raw, dimensions and fact of a star that matches states by path.
+    """Carry new sales through raw, dimensions and fact of a star that matches states by path."""
+    append_raw(draft, arrivals)
+    update_star(draft)
 
-    All of it is one draft, so no reader meets a fact without its members, and a sale is in the
-    fact table exactly if it is in raw.
+
+def update_star(draft: Draft) -> None:
+    """Add to the star, or start it with, all that raw has gained, whichever job put it there.
+
+    Members keep their keys. If rows that the star has taken in were since corrected, resent or
+    loaded anew, its facts are all built again, so that afterwards it always agrees with raw.
     """
-    sales = clean_sales(append_raw(draft, arrivals))
-    if not draft.rows_written[RAW_TABLE] and draft.has(FACT_ORIGINS):
+    merge_edits(draft)
+    if draft.is_at(RAW_TABLE, RAW_IN_STAR) and draft.has(FACT_ORIGINS):
         return
-    _, sold, offsets = concurrently(
+    if not draft.only_grew(RAW_TABLE, RAW_IN_STAR):
+        draft.truncate(FACT_TABLE, FACT_ORIGINS, RAW_IN_STAR)
+    sales = sales_in_source_order(draft.gained(RAW_TABLE, RAW_IN_STAR))
+    _, sold, blocks = concurrently(
         draft.spark,
         [
             lambda: extend_dimensions(draft, sales),
             lambda: measure(sales.select("product").distinct()),
-            lambda: star.transaction_offsets(sales),
+            lambda: star.transaction_blocks(sales),
         ],
     )
-    # The products of one batch may fit a broadcast long after the catalogue has outgrown it.
     dims = star.Dimensions.published(draft)
+    # The products of one batch may fit a broadcast long after the catalogue has outgrown it.
     products = lookup(dims.product, sold, {"product_name": "product"}, how="left_semi")
-    dims = replace(dims, product=products)
     # Transaction ids have no gaps, so the size of the fact table is the last of them.
     last = draft.n_rows(FACT_TABLE)
-    facts = checkpoint(star.fact_sales(sales, dims, after=last, offsets=offsets))
-    origins = facts.select("row_id", "transaction_id")
-    draft.append_all({FACT_TABLE: facts.drop("row_id"), FACT_ORIGINS: origins})
+    facts = star.fact_sales(sales, replace(dims, product=products), after=last, blocks=blocks)
+    facts = checkpoint(facts)
+    origins = facts.selectExpr("raw_id AS row_id", "transaction_id")
+    draft.append_all({FACT_TABLE: facts.drop("row_id", "raw_id"), FACT_ORIGINS: origins})
+    draft.bookmark(RAW_TABLE, RAW_IN_STAR)

@@ -7,10 +7,11 @@ input is never changed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
 from starmart.plans import corrections, database, incremental, load, resent, star, transform
 from starmart.plans.analysts import AnalystSession
-from starmart.plans.cleaning import clean_sales, publish_cleaned
+from starmart.plans.cleaning import clean_sales, publish_cleaned, with_transaction_ids
+from starmart.plans.cycle import apply_changes
+from starmart.plans.repair import REPAIRED_SALES, repair_and_publish
 from starmart.plans.star import Star
 from starmart.schema import FACT_TABLE, FILE_VERSIONS, RAW_FIELDS, RAW_TABLE
 from starmart.sources.jdbc import Database, read_jdbc
@@ -144,25 +145,7 @@ def star_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published fact after the transform, with its keys resolved through the dimensions."""
     warehouse = raw_warehouse(spark, data_dir)
     transform.transform(warehouse)
-    published = Star.published(warehouse.current())
-    names = published.retailer.groupBy("retailer_id").agg(F.count("*").alias("n_retailer_names"))
-    facts = star.with_labels(published.sales_transaction, published)
-    return lookup(facts, names, ["retailer_id"], spread_by="transaction_id").select(
-        "transaction_id",
-        "retailer_id",
-        "n_retailer_names",
-        "invoice_date",
-        "region_name",
-        "state_name",
-        "city_name",
-        "product_name",
-        "first_price",
-        "method_name",
-        "units_sold",
-        "total_sales",
-        "operating_profit",
-        "operating_margin",
-    )
+    return star.described_facts(Star.published(warehouse.current()))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,3 +261,28 @@ def refresh_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members whose keys a full refresh would change after the corrections."""
     raw = read_table(spark, data_dir, "sales_raw")
     return corrections.key_drift_after(raw, read_table(spark, data_dir, "sale_corrections"))
+
+
+def warehouse_change_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published facts after new sales, corrections and resent files, each with its origin."""
+    warehouse = star_warehouse(spark, data_dir)
+    feeds = "sales_incoming", "sale_corrections", "sales_resent"
+    published = apply_changes(warehouse, *(read_table(spark, data_dir, name) for name in feeds))
+    raw = warehouse.table(RAW_TABLE)
+    if "line_id" in raw.columns:
+        ids = raw.select("row_id", "line_id", "stands_at")
+    else:
+        ids = raw.selectExpr("row_id", "bigint(null) AS line_id")
+    origins = with_transaction_ids(ids).selectExpr(
+        "transaction_id", "if(line_id IS NULL, row_id, null) AS row_id", "line_id"
+    )
+    return origins.join(star.described_facts(published), "transaction_id")
+
+
+def sales_repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published facts of the repaired sales, with their raw row, copies and repaired labels."""
+    warehouse = raw_warehouse(spark, data_dir)
+    facts = star.described_facts(repair_and_publish(warehouse))
+    counts = "n_copies", "n_repaired"
+    origins = with_transaction_ids(warehouse.table(REPAIRED_SALES).select("row_id", *counts))
+    return origins.join(facts, "transaction_id").select("row_id", *facts.columns, *counts)

@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, unseen
+from starmart.operators.joins import lookup
 from starmart.operators.numbering import sequential_id
-from starmart.schema import FILE_VERSIONS, RAW_FIELDS, RAW_TABLE
+from starmart.plans.raw import highest_id, keep_superseded, merge_edits
+from starmart.schema import (
+    FILE_VERSIONS,
+    FIRST_RESENT_ID,
+    LAST_RESENT_ID,
+    RAW_FIELDS,
+    RAW_TABLE,
+    SUPERSEDED_SALES,
+)
 from starmart.scratch import Measured, measure
 from starmart.sources.warehouse import Draft
 
+_THE_END = 2**63 - 1
+
 
 def newest_versions(resent: DataFrame) -> DataFrame:
     """The highest `version_no` of each `src_file`, whenever it was loaded."""
@@ -23,7 +33,9 @@ def _lines_of(resent: DataFrame, versions: Measured) -> DataFrame:
 def replace_resent_files(draft: Draft, resent: DataFrame) -> None:
     """Swap each resent file's raw rows for its newest version, unless raw holds that or a later.
 
-    Only the Parquet files that contain rows of those files are rewritten.
+    The old rows move to the superseded sales, so no feed or edit brings them back. The new ones
+    keep their `line_id`, and get row ids from a range of their own. For the star's source order,
+    each `stands_at` the lowest id that its file ever had, or at the end if the file is new.
     """
     versions = newest_versions(resent)
     if draft.has(FILE_VERSIONS):
@@ -33,18 +45,28 @@ def replace_resent_files(draft: Draft, resent: DataFrame) -> None:
     newer = measure(versions)
     files = newer.frame.select("src_file")
     if newer.n_rows:
-        rows = _with_row_ids(_lines_of(resent, newer), draft.table(RAW_TABLE))
-        draft.upsert(RAW_TABLE, rows, files, spread_by="row_id")
-    draft.upsert(FILE_VERSIONS, newer.frame, files)
+        merge_edits(draft)
+        replaced = _rows_of(draft.table(RAW_TABLE), newer)
+        keep_superseded(draft, replaced.withColumn("cause", F.lit("resend")))
+        draft.upsert(RAW_TABLE, _placed_lines(draft, resent, newer), files, spread_by="row_id")
+    if newer.n_rows or not draft.has(FILE_VERSIONS):
+        draft.upsert(FILE_VERSIONS, newer.frame, files)
+
+
+def _placed_lines(draft: Draft, resent: DataFrame, versions: Measured) -> DataFrame:
+    """The lines of these versions, each with a new `row_id` and the id that it `stands_at`."""
+    originals = _rows_of(draft.table(SUPERSEDED_SALES), versions)
+    if "stands_at" in originals.columns:
+        originals = originals.where("stands_at IS NULL")
+    places = originals.groupBy("src_file").agg(F.min("row_id").alias("stands_at"))
+    last = highest_id(draft, FIRST_RESENT_ID, LAST_RESENT_ID) or FIRST_RESENT_ID
+    lines = sequential_id(_lines_of(resent, versions), "row_id", ["line_id"], after=last)
+    placed = lookup(lines, places, ["src_file"], spread_by="line_id")
+    return placed.withColumn("stands_at", F.coalesce("stands_at", F.lit(_THE_END)))
 
 
-def _with_row_ids(lines: DataFrame, raw: DataFrame) -> DataFrame:
-    """Lines keep their `line_id` as `row_id`. If raw uses any of those, they go after its end."""
-    ids = lines.selectExpr("line_id AS row_id")
-    if unseen(ids, raw, "row_id").count() == ids.count():
-        return lines.withColumnRenamed("line_id", "row_id")
-    (last,) = raw.agg(F.max("row_id")).first()
-    return sequential_id(lines, "row_id", ["line_id"], after=last).drop("line_id")
+def _rows_of(raw: DataFrame, files: Measured) -> DataFrame:
+    return lookup(raw, files, ["src_file"], take=[], how="left_semi", spread_by="row_id")
 
 
 def diff_resent_files(raw: DataFrame, resent: DataFrame) -> DataFrame:
@@ -54,8 +76,7 @@ def diff_resent_files(raw: DataFrame, resent: DataFrame) -> DataFrame:
     sale shows as one withdrawn and one added.
     """
     versions = measure(newest_versions(resent))
-    before = lookup(raw, versions, ["src_file"], take=[], how="left_semi", spread_by="row_id")
-    both = before.select("src_file", "row_id", *RAW_FIELDS).unionByName(
+    both = _rows_of(raw, versions).select("src_file", "row_id", *RAW_FIELDS).unionByName(
         _lines_of(resent, versions).select("src_file", "line_id", *RAW_FIELDS),
         allowMissingColumns=True,
     )

@@ -15,13 +15,12 @@ from typing import Literal, NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.errors import RefusedInputError
 from starmart.operators.distinct import distinct_rows, keep_first
 from starmart.operators.joins import lacking, lookup, lookup_all
-from starmart.operators.numbering import block_offsets, sequential_id, surrogate_key
-from starmart.plans.cleaning import clean_sales
-from starmart.schema import FACT, PLACE, PROCESSED, STAR_TYPES
-from starmart.scratch import Measured, checkpoint
+from starmart.operators.numbering import Blocks, sequential_id, surrogate_key
+from starmart.plans.cleaning import sales_in_source_order
+from starmart.schema import CLEAN_FIELDS, FACT, PLACE, PROCESSED, STAR_TYPES
+from starmart.scratch import checkpoint
 from starmart.session import concurrently
 from starmart.sources.warehouse import Release
 
@@ -204,12 +203,12 @@ def keyed_sales(sales: DataFrame, dims: Dimensions, match: Match = "path") -> Da
     return lookup_all(sales, steps, spread_by="row_id")
 
 
-def transaction_offsets(sales: DataFrame, match: Match = "path") -> Measured:
-    """The `block_offsets` of the fact rows. They follow from the sales, without any dimension."""
+def transaction_blocks(sales: DataFrame, match: Match = "path") -> Blocks:
+    """The `Blocks` of the fact rows. They follow from the sales, without any dimension."""
     if match == "name":
         states = sales.select("region", "state").distinct()
         sales = lookup(sales.select("row_id", "state"), states, ["state"], [], spread_by="row_id")
-    return block_offsets(sales, "row_id")
+    return Blocks.of(sales, "row_id")
 
 
 def fact_sales(
@@ -217,30 +216,28 @@ def fact_sales(
     dims: Dimensions,
     match: Match = "path",
     after: int = 0,
-    offsets: Measured | None = None,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
-    """The fact rows, each with the `row_id` of its sale and a `transaction_id` from `after` + 1.
+    """The fact rows, each with the ids of its sale and a `transaction_id` from `after` + 1.
 
     The ids follow source order without gaps. Measures are copied, never recomputed, and repeated
-    sales stay. Without `offsets`, counting the rows costs a second pass through the joins.
+    sales stay. Give `blocks` to count the rows while the dimensions are being built.
     """
     order = ["row_id", "state_id"] if match == "name" else ["row_id"]
-    keyed = keyed_sales(sales, dims, match)
-    facts = sequential_id(keyed, "transaction_id", order, after, offsets)
-    return facts.select("row_id", *STAR_TYPES[FACT])
+    keyed, blocks = keyed_sales(sales, dims, match), blocks or transaction_blocks(sales, match)
+    facts = sequential_id(keyed, "transaction_id", order, after, blocks)
+    return facts.select(*sales.drop(*CLEAN_FIELDS).columns, *STAR_TYPES[FACT])
 
 
 def build_star(raw: DataFrame, match: Match = "path") -> Star:
     """All seven tables from a raw table whose unique `row_id` gives the source order."""
-    sales = clean_sales(raw)
-    dims, offsets = concurrently(
+    sales = sales_in_source_order(raw)
+    dims, blocks = concurrently(
         raw.sparkSession,
-        [lambda: build_dimensions(sales, match), lambda: transaction_offsets(sales, match)],
+        [lambda: build_dimensions(sales, match), lambda: transaction_blocks(sales, match)],
     )
-    if not offsets.n_rows and not raw.isEmpty():
-        raise RefusedInputError("every workbook in the raw table lacks a sale column")
-    facts = fact_sales(sales, dims, match, offsets=offsets)
-    return Star(**vars(dims), sales_transaction=facts.drop("row_id"))
+    facts = fact_sales(sales, dims, match, blocks=blocks)
+    return Star(**vars(dims), sales_transaction=facts.select(*STAR_TYPES[FACT]))
 
 
 def look_up_keys(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -270,3 +267,14 @@ def with_labels(facts: DataFrame, dims: Dimensions) -> DataFrame:
         (dims.sales_method, ["sales_method_id"]),
     ]
     return lookup_all(facts, steps, spread_by="transaction_id")
+
+
+def described_facts(star: Star) -> DataFrame:
+    """The facts with names in place of generated keys, and how many names their retailer has."""
+    names = star.retailer.groupBy("retailer_id").agg(F.count("*").alias("n_retailer_names"))
+    facts = with_labels(star.sales_transaction, star)
+    return lookup(facts, names, ["retailer_id"], spread_by="transaction_id").select(
+        *("transaction_id", "retailer_id", "n_retailer_names", "invoice_date"),
+        *("region_name", "state_name", "city_name", "product_name", "first_price", "method_name"),
+        *("units_sold", "total_sales", "operating_profit", "operating_margin"),
+    )

@@ -27,6 +27,13 @@ def check_keys(star: Star) -> None:
         raise IntegrityError("{} {} resolves to {} members".format(*fault))
 
 
+def check_totals(sales: DataFrame, star: Star) -> None:
+    """Fail unless the fact has as many rows and as much revenue as the sales."""
+    expected, found = (tuple(_totals(rows).first()) for rows in (sales, star.sales_transaction))
+    if found != expected:
+        raise IntegrityError(f"rows and revenue are {found} in the fact, but {expected} in raw")
+
+
 def reconcile(sales: DataFrame, star: Star) -> DataFrame:
     """Rows and revenue per region and state: in raw, in the fact, and with states matched by name.
 

@@ -19,6 +19,11 @@ RAW_TYPES = {
 }
 RAW_FIELDS = tuple(RAW_TYPES)
 
+# The headers of those fields in the template.
+TEMPLATE_HEADERS = tuple(
+    name.replace("_", " ").title().replace("Id", "ID").replace("Per", "per") for name in RAW_FIELDS
+)
+
 # The template's typo, as a workbook header and as a column of the raw layer.
 HEADER_REPAIRS = {"Operating Proft": "operating_profit"}
 COLUMN_REPAIRS = {**HEADER_REPAIRS, "operating_proft": "operating_profit"}
@@ -82,13 +87,22 @@ RAW_TABLE = "raw.sales_raw"
 PROCESSED = "processed"
 FACT_TABLE = f"{PROCESSED}.{FACT}"
 
-# What has gone into the raw table: every workbook found, the version held of each resent file, the
-# winning edit of each corrected row, and all versions of each row. A load that replaces the raw
-# table starts these afresh.
+# What has gone into the raw table: the workbooks found by and since the last full load.
 WORKBOOK_LEDGER = "raw.workbooks"
+
+# The records that outlive every load: the number that each workbook path has for good, the version
+# held of each resent file, every valid edit, and each row as it was before it changed or went.
+FILE_NUMBERS = "raw.file_numbers"
 FILE_VERSIONS = "raw.file_versions"
-APPLIED_EDITS = "raw.applied_edits"
-SALE_HISTORY = "raw.sale_history"
+EDIT_LOG = "raw.sale_edits"
+SUPERSEDED_SALES = "raw.superseded_sales"
+
+# The lines of resent files get row ids from this range, which no feed may use.
+FIRST_RESENT_ID = 9_100_000_000_000_000_000
+LAST_RESENT_ID = 9_200_000_000_000_000_000
+
+# The raw table as the published star has taken it in.
+RAW_IN_STAR = "bookmarks.raw_in_star"
 
 # Which raw row each fact came from that was appended since the last transform.
 FACT_ORIGINS = "audit.appended_transactions"

@@ -8,12 +8,12 @@ has changed nothing that anyone reads, and its retry needs no cleaning up.
 
 import json
 import logging
-import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,13 @@ from pyspark.sql.types import StructType
 from starmart import files
 from starmart.errors import MissingInputError, PublishConflictError, SchemaError
 from starmart.operators.joins import lookup
-from starmart.scratch import Measured, measure, new_folder
+from starmart.scratch import new_folder
 from starmart.session import concurrently
 
 log = logging.getLogger(__name__)
 
+_DAY = "day"
+
 
 class Release:
     """All tables as of one publication. It never changes, so its tables agree with each other."""
@@ -50,8 +52,26 @@ class Release:
         had = set(earlier.paths(name)) if earlier.has(name) else set()
         return self._read(name, [path for path in self.paths(name) if path not in had])
 
+    def gained(self, name: str, bookmark: str) -> DataFrame:
+        """The rows in those folders of a table that its `bookmark` lacks; without one, all rows."""
+        had = set(self.paths(bookmark)) if self.has(bookmark) else set()
+        return self._read(name, [path for path in self.paths(name) if path not in had])
+
+    def only_grew(self, name: str, bookmark: str) -> bool:
+        """Whether `bookmark` exists, and the table has at most been appended to since."""
+        return self.has(bookmark) and set(self.paths(bookmark)) <= set(self.paths(name))
+
+    def is_at(self, name: str, bookmark: str) -> bool:
+        """Whether `bookmark` exists, and the table has not changed since."""
+        return self.has(bookmark) and self.paths(bookmark) == self.paths(name)
+
+    def days(self, name: str, days: Iterable[date | str]) -> DataFrame:
+        """The rows of some days of a table that `replace_days` writes. No others are opened."""
+        wanted = {f"{_DAY}={day}" for day in days}
+        return self._read(name, [path for path in self.paths(name) if basename(path) in wanted])
+
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders and files that make up a table."""
+        """The Parquet folders that make up a table."""
         if not self.has(name):
             raise MissingInputError(f"the warehouse has no table {name}")
         return self.tables[name]["paths"]
@@ -61,7 +81,7 @@ class Release:
         return StructType.fromJson(self.tables[name]["schema"])
 
     def n_rows(self, name: str) -> int:
-        """The size of a table. Only one that was adopted or rewritten has to be counted."""
+        """The size of a table. Only one that was adopted or is kept by day has to be counted."""
         known = self._known_rows(name)
         return self.table(name).count() if known is None else known
 
@@ -125,47 +145,39 @@ class Draft(Release):
         """Append to several tables, writing them side by side."""
         concurrently(self.spark, (partial(self.append, *table) for table in tables.items()))
 
-    def rewrite(
-        self,
-        name: str,
-        keys: Measured,
-        change: Callable[[DataFrame], DataFrame],
-        spread_by: str | None = None,
-    ) -> None:
-        """Pass the rows of the files that hold any of `keys` through `change`; keep the others."""
-        held = self.paths(name)
-        touched = _files_with(self.table(name), keys, spread_by) if held and keys.n_rows else set()
-        # A folder that loses a file is listed by its other files from now on.
-        broken = {posixpath.dirname(path) for path in touched}.intersection(held)
-        pieces = files.input_paths(self._read(name, sorted(broken))) if broken else []
-        gone = touched | broken
-        rows = change(self._read(name, sorted(touched)))
-        self._set(name, self.schema(name), [path for path in held + pieces if path not in gone])
-        self.append(name, rows)
+    def bookmark(self, name: str, bookmark: str) -> None:
+        """Note how far a job has read a table, as a second table of the same folders."""
+        self._set(bookmark, self.schema(name), self.paths(name), self._known_rows(name))
 
     def upsert(
         self, name: str, rows: DataFrame, keys: DataFrame, spread_by: str | None = None
     ) -> None:
-        """Remove the table's rows that have any of `keys`, null matching null, and add `rows`."""
-        if not self.has(name):
-            self.replace(name, rows)
-            return
-        gone = measure(keys.distinct())
-
-        def swap(held: DataFrame) -> DataFrame:
-            kept = lookup(held, gone, keys.columns, how="left_anti", spread_by=spread_by)
-            return kept.unionByName(rows, allowMissingColumns=True)
-
-        self.rewrite(name, gone, swap, spread_by)
-
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """Rewrite a table without the rows that have any of `keys`, even null, and with `rows`."""
+        if self.has(name):
+            held, on = self.table(name), keys.columns
+            kept = lookup(held, keys.distinct(), on, how="left_anti", spread_by=spread_by)
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        self.replace(name, rows)
+
+    def replace_days(self, name: str, rows: DataFrame, day: str) -> list[str]:
+        """In a table partitioned by the date `day`, replace the days of `rows`; return those."""
+        held = self.paths(name) if self.has(name) else []
+        folders = self._write(name, rows.withColumn(_DAY, F.col(day)).hint("rebalance", _DAY), _DAY)
+        patterns = (f"{files.literal(folder)}/{_DAY}=*" for folder in folders)
+        written = {basename(p): p for each in patterns for p, _ in files.modified(self.spark, each)}
+        kept = [path for path in held if basename(path) not in written]
+        self._set(name, rows.schema, [*kept, *written.values()])
+        return [partition.removeprefix(f"{_DAY}=") for partition in written]
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> list[str]:
         namespace, _, table = name.partition(".")
         if not (namespace.isidentifier() and table.isidentifier()):
             raise ValueError(f"a table is named namespace.table, not {name}")
         self.create_namespace(namespace)
         folder = f"{self._root}/{namespace}/{table}/{uuid.uuid4().hex}"
         written = Observation()
-        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(folder)
+        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        counted.write.partitionBy(*partition_by).parquet(folder)
         self.rows_written[name] = n_rows = written.get["n_rows"]
         log.info("wrote %d rows to %s", n_rows, name)
         return [folder] if n_rows else []
@@ -235,7 +247,7 @@ class Warehouse:
             used.update(held for name in release.tables for held in release.paths(name))
             if published < cutoff:
                 break
-        used |= {posixpath.dirname(path) for path in used}
+        used |= {dirname(path) for path in used}
         folders = files.modified(self.spark, f"{root}/[^_]*/*/{'[0-9a-f]' * 32}")
         return [path for path, written in folders if written < cutoff and path not in used]
 
@@ -250,12 +262,5 @@ class Warehouse:
         return files.create_text(self.spark, path, json.dumps(release))
 
 
-def _files_with(table: DataFrame, keys: Measured, spread_by: str | None) -> set[str]:
-    """The Parquet files that hold any of `keys`: a part of the listing that Spark holds anyway."""
-    located = table.withColumn("_file", F.col("_metadata.file_path"))
-    hits = lookup(located, keys, keys.frame.columns, how="left_semi", spread_by=spread_by)
-    return {files.from_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
-
-
 def _changes(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}

@@ -5,8 +5,8 @@ accept any frame with the bytes in a `content` column, such as a folder scan or
 and carry its other columns along to tell the files apart.
 """
 
-from collections.abc import Iterator, Mapping
-from itertools import count, islice, starmap
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice, starmap
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.errors import MissingInputError, SchemaError
-from starmart.files import input_paths
+from starmart.files import hidden_paths, listed_files
 from starmart.functions.casts import FROM_NUMBER, Conversion, try_parse, try_plain_text
 from starmart.functions.text import clean_header
 from starmart.operators.columns import distinct_names
@@ -28,7 +28,12 @@ from starmart.sources.tables import feed_options, must_exist, read_table
 # Tasks receive the decoder itself, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+# A chunk ends once it has this many rows, places for cells, or characters of text.
 ROWS_PER_CHUNK = 1024
+CELLS_PER_CHUNK = 32 * 1024
+CHARS_PER_CHUNK = 1024**2
+# A file with more chunks than this is read twice rather than held.
+_CHUNKS_HELD = 16
 # A scan packs the largest files into one task of up to this size, which a small job would wait for.
 _SCAN_TASK_BYTES = 128 * 1024**2
 
@@ -40,6 +45,7 @@ _CHUNK = pa.schema(
         ("error", pa.string()),
         ("headers", pa.list_(pa.string())),
         ("first_row", pa.int32()),
+        ("columns", pa.list_(pa.int32())),
         ("rows", pa.list_(pa.list_(_CELL))),
     ]
 )
@@ -63,17 +69,22 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_files(scanned: DataFrame) -> DataFrame:
     """The files of no bytes that a `scan_files` frame lists, but for which Spark gives no row."""
-    listing = pa.table({"src_file": pa.array(input_paths(scanned), pa.string())})
-    listed = scanned.sparkSession.createDataFrame(listing)
+    listed = listed_files(scanned).withColumnRenamed("path", "src_file")
     return listed.join(scanned.select("src_file"), "src_file", "left_anti").selectExpr(
         "src_file", "cast(null AS timestamp_ntz) AS loaded_at", "X'' AS content"
     )
 
 
+def hidden_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `src_file` of all that no scan of `path` reads, since its name starts with `_` or `.`."""
+    names = F.lit(hidden_paths(spark, path)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(names).alias("src_file"))
+
+
 def landed_files(spark: SparkSession, path: str) -> DataFrame:
     """All files in a file, folder or pattern, empty ones too. Finding none is an error."""
     scanned = scan_files(spark, path)
-    if not input_paths(scanned):
+    if listed_files(scanned).isEmpty():
         raise MissingInputError(f"no files in {path}")
     return scanned.unionByName(empty_files(scanned))
 
@@ -92,9 +103,10 @@ def decode_sheets(files: DataFrame) -> DataFrame:
     """The first sheet of every file, as chunks of `rows` that start at sheet row `first_row`.
 
     Each chunk repeats the file's `headers`, so work on headers is done per chunk, not per row,
-    and without a join. A row is an array of cells by column; a cell is null or has one of `text`,
-    `number`, `day` and `flag`. Every file gives a first chunk; for an unreadable file that is the
-    only one and has nothing but an `error`.
+    and without a join. A row is an array of cells in the order of `columns`, the numbers of those
+    columns that the chunk uses; a cell is null or has one of `text`, `number`, `day` and `flag`.
+    Every file gives a first chunk; for an unreadable file that is the only one and has nothing but
+    an `error`.
     """
     carried = files.drop("content").schema
     blank_marks = frozenset(BLANK_MARKS)
@@ -107,23 +119,36 @@ def decode_sheets(files: DataFrame) -> DataFrame:
         return pa.record_batch([[value] for value in values], schema=_CHUNK)
 
     def chunks(content: bytes) -> Iterator[pa.RecordBatch]:
-        rows = xlsx.FirstSheet(content, blank_marks).rows()
-        headers = [cell and header_text(cell) for cell in next(rows, [])]
-        for first_row in count(_FIRST_DATA_ROW, ROWS_PER_CHUNK):
-            some = list(islice(rows, ROWS_PER_CHUNK))
-            if not some and first_row > _FIRST_DATA_ROW:
-                return
-            yield chunk(None, headers, first_row, some)
+        sheet = xlsx.FirstSheet(content, blank_marks).rows()
+        top = {column: header_text(cell) for column, cell in next(sheet, {}).items()}
+        headers = [top.get(column + 1) for column in range(max(top, default=0))]
+        first_row, columns, rows, n_chars = _FIRST_DATA_ROW, {}, [], 0
+        for cells in sheet:
+            is_full = len(rows) == ROWS_PER_CHUNK or len(rows) * len(columns) >= CELLS_PER_CHUNK
+            if is_full or n_chars >= CHARS_PER_CHUNK:
+                yield chunk(None, headers, first_row, list(columns), rows)
+                first_row, columns, rows, n_chars = first_row + len(rows), {}, [], 0
+            columns |= cells
+            rows.append(list(map(cells.get, columns)))
+            n_chars += sum([len(cell[0]) for cell in cells.values() if cell[0]])
+        yield chunk(None, headers, first_row, list(columns), rows)
+
+    def whole_or_refused(content: bytes) -> Iterable[pa.RecordBatch]:
+        """Read a file to its end before giving out any of it. Damage can raise almost anything."""
+        try:
+            reading = chunks(content)
+            held = list(islice(reading, _CHUNKS_HELD))
+            return chunks(content) if sum(1 for _ in reading) else held
+        except MemoryError:
+            raise
+        except Exception as error:
+            return [chunk(f"{type(error).__name__}: {error}", None, _FIRST_DATA_ROW, [], [])]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, content in enumerate(batch["content"]):
-                try:
-                    whole = list(chunks(content.as_py() or b""))
-                except xlsx.UNREADABLE as error:
-                    whole = [chunk(f"{type(error).__name__}: {error}", None, _FIRST_DATA_ROW, [])]
                 origin = batch.select(carried.names).take([index]).columns
-                for part in whole:
+                for part in whole_or_refused(content.as_py() or b""):
                     yield pa.record_batch(origin + part.columns, carried.names + _CHUNK.names)
 
     decoded = StructType(carried.fields + from_arrow_schema(_CHUNK).fields)
@@ -147,6 +172,11 @@ def clean_headers() -> Column:
     return F.transform("headers", lambda header: clean_header(header, HEADER_REPAIRS))
 
 
+def place_of(column_no: Column) -> Column:
+    """The index of a sheet column in the rows of a chunk, or -1 if it has no cell there."""
+    return F.array_position("columns", column_no.cast("int")).cast("int") - 1
+
+
 def cell_kind(cell: Column) -> Column:
     """`text`, `number`, `date` or `boolean`."""
     return (
@@ -167,6 +197,12 @@ def cell_value(cell: Column, declared: str) -> Column:
     return F.coalesce(try_parse(cell["text"], declared), stored)
 
 
+def cell_text(cell: Column) -> Column:
+    """A cell of any kind as text."""
+    others = (cell[part].cast("string") for part in ("day", "flag"))
+    return F.coalesce(cell["text"], try_plain_text(cell["number"]), *others)
+
+
 def _is_whole(number: Column) -> Column:
     return (number == F.rint(number)) & (number >= -(2.0**63)) & (number < 2.0**63)
 
@@ -181,8 +217,8 @@ def scan_cells(files: DataFrame) -> DataFrame:
         .select(
             *files.drop("content").columns,
             "sheet_row",
-            F.expr("index + 1 AS column_no"),
-            F.expr("get(headers, index) AS header"),
+            F.expr("columns[index] AS column_no"),
+            F.expr("get(headers, columns[index] - 1) AS header"),
             cell_kind(cell).alias("kind"),
             F.expr("coalesce(cell.text, cast(cell.flag AS string)) AS text_value"),
             F.expr("cell.number AS number_value"),
@@ -217,19 +253,24 @@ def infer_schema(files: DataFrame) -> DataFrame:
         decode_sheets(files.select("content"))
         .select("*", F.posexplode("headers").alias("index", "header"))
         .where("header IS NOT NULL")
+        .withColumn("place", place_of(F.col("index") + 1))
         .selectExpr(
             "header",
-            f"first_row = {_FIRST_DATA_ROW} AS is_first_chunk",
-            "array_position(headers, header) = index + 1 AS is_first_use",
-            "array_compact(transform(rows, cells -> get(cells, index))) AS cells",
+            f"first_row = {_FIRST_DATA_ROW} AND array_position(headers, header) > index AS opens",
+            "array_compact(transform(rows, cells -> get(cells, place))) AS cells",
         )
     )
+    return column_types(columns)
+
+
+def column_types(columns: DataFrame) -> DataFrame:
+    """`infer_schema` from pieces of columns: a `header`, its `cells`, and if it `opens` a file."""
 
     def tally(part: str) -> Column:
         return F.sum(F.size(F.array_compact(f"cells.{part}")))
 
     counts = columns.groupBy("header").agg(
-        F.expr("count_if(is_first_chunk AND is_first_use) AS n_files"),
+        F.expr("count_if(opens) AS n_files"),
         tally("text").alias("n_text"),
         tally("number").alias("n_number"),
         tally("day").alias("n_date"),
@@ -244,6 +285,14 @@ def infer_schema(files: DataFrame) -> DataFrame:
     return counts.withColumn("inferred_type", inferred).drop("n_whole", "n_cells")
 
 
+def table_schema(inferred: DataFrame) -> dict[str, str]:
+    """The headers and types of `infer_schema` in order, unless a sheet could not hold so many."""
+    columns = inferred.orderBy("header").limit(xlsx.MAX_COLUMNS + 1).collect()
+    if len(columns) > xlsx.MAX_COLUMNS:
+        raise SchemaError("too many different headers for one table; scan the cells instead")
+    return {column.header: column.inferred_type for column in columns}
+
+
 def tabulate(files: DataFrame, schema: Mapping[str, str] | None = None) -> DataFrame:
     """Any workbooks as one table, with a column per header as written.
 
@@ -252,16 +301,12 @@ def tabulate(files: DataFrame, schema: Mapping[str, str] | None = None) -> DataF
     case are numbered, since Spark cannot tell them apart.
     """
     if schema is None:
-        inferred = infer_schema(files).orderBy("header").limit(xlsx.MAX_COLUMNS + 1).collect()
-        if len(inferred) > xlsx.MAX_COLUMNS:
-            raise SchemaError("too many different headers for one table; scan the cells instead")
-        schema = {column.header: column.inferred_type for column in inferred}
+        schema = table_schema(infer_schema(files))
 
     def column(header: str, declared: str) -> Column:
-        cell = F.get("cells", (F.array_position("headers", header) - 1).cast("int"))
+        cell = F.get("cells", place_of(F.array_position("headers", header)))
         if declared == "string":
-            others = (cell[part].cast("string") for part in ("day", "flag"))
-            return F.coalesce(cell["text"], try_plain_text(cell["number"]), *others)
+            return cell_text(cell)
         value = cell_value(cell, declared)
         return Conversion(value, cell.isNotNull(), cell_kind(cell)).or_fail(header)
 

@@ -8,28 +8,15 @@ import io
 import math
 import posixpath
 import re
-import zlib
 from collections.abc import Collection, Iterator
 from datetime import date, timedelta
-from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
-from zipfile import BadZipFile, ZipFile
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
+from zipfile import ZipFile
 
 MAX_ROWS = 2**20
 MAX_COLUMNS = 2**14
 _BLOCK_BYTES = 2**15
 
-# What a damaged, encrypted or foreign file can make the zip and XML readers raise.
-UNREADABLE = (
-    BadZipFile,
-    zlib.error,
-    ParseError,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    RuntimeError,
-)
-
 # The built-in number formats that show a day, month or year (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53, 54, 57, 58}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|am/pm|general')
@@ -67,8 +54,8 @@ class FirstSheet:
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
         self._columns: dict[str, int] = {}
 
-    def rows(self) -> Iterator[list[Cell | None]]:
-        """The cells of each row, from row 1 to the last that has a value."""
+    def rows(self) -> Iterator[dict[int, Cell]]:
+        """The cells of each row by column number, from row 1 to the last that has a value."""
         number = emitted = 0
         for row in self._children(self._path, f"*/{self._ns}sheetData"):
             number = int(row.get("r") or number + 1)
@@ -76,25 +63,22 @@ class FirstSheet:
                 raise ValueError(f"row {number} is out of order or out of range")
             cells = self._cells(row, self._blank_marks if number > 1 else {""})
             if cells:
-                yield from ([] for _ in range(emitted + 1, number))
+                yield from ({} for _ in range(emitted + 1, number))
                 yield cells
                 emitted = number
 
-    def _cells(self, row: Element, blank: Collection[str]) -> list[Cell | None]:
-        cells, column, columns, value_tag = [], 0, self._columns, self._ns + "v"
+    def _cells(self, row: Element, blank: Collection[str]) -> dict[int, Cell]:
+        cells, column, columns, value_tag = {}, 0, self._columns, self._ns + "v"
         for element in row:
             letters = element.get("r", "").rstrip("0123456789")
             if letters not in columns:
                 columns[letters] = _column_number(letters)
             column = columns[letters] or column + 1
+            if column > MAX_COLUMNS:
+                raise ValueError(f"a row has more than {MAX_COLUMNS} columns")
             cell = self._value(element, element.findtext(value_tag))
-            if cell is None or cell[0] in blank:
-                continue
-            if column == len(cells) + 1:
-                cells.append(cell)
-            else:
-                cells.extend([None] * (column - len(cells)))
-                cells[column - 1] = cell
+            if cell is not None and cell[0] not in blank:
+                cells[column] = cell
         return cells
 
     def _value(self, element: Element, stored: str | None) -> Cell | None:

@@ -1,47 +1,104 @@
 """Continuous loads. Each applies the batch job of the same purpose to every micro-batch."""
 
+import math
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lacking
 from starmart.plans import corrections, incremental
-from starmart.plans.load import decoded_workbooks, sort_text_lines
-from starmart.schema import WORKBOOK_LEDGER
-from starmart.scratch import measure
+from starmart.plans.cleaning import held_back_files
+from starmart.plans.load import decoded_workbooks, lasting_numbers, sort_text_lines
+from starmart.plans.raw import index_ids
+from starmart.plans.transform import HELD_BACK_FILES
+from starmart.schema import RAW_TABLE, WORKBOOK_LEDGER
+from starmart.scratch import checkpoint
 from starmart.sources import workbooks
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.runner import publish_stream
 
+SWEEP_SECONDS = 3600
+
+Step = Callable[[Draft, DataFrame], object]
+
 
 def ingest_arrivals(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each workbook that appears in `folder` to the raw table, and enter it in the ledger.
 
     An empty folder is no error, and a refused file never stops the stream. A path that the ledger
     lists already, from this stream or from a full load, is skipped: a file that is replaced in
-    place needs a full refresh.
+    place needs a full refresh. Spark's stream omits empty and hidden files, so the first
+    micro-batch, and then one every `SWEEP_SECONDS`, looks for those in the whole folder.
     """
+    arrivals = workbooks.watch_files(warehouse.spark, folder)
+    return publish_stream(arrivals, warehouse, "workbooks", _appending_workbooks(folder), every)
 
-    def append(draft: Draft, arrived: DataFrame) -> None:
-        empty = workbooks.empty_files(workbooks.scan_files(warehouse.spark, folder))
-        files, n_known = arrived.unionByName(empty), 0
-        if draft.has(WORKBOOK_LEDGER):
-            known = measure(draft.table(WORKBOOK_LEDGER).select("src_file"))
-            files, n_known = lookup(files, known, ["src_file"], how="left_anti"), known.n_rows
-        with decoded_workbooks(files, files_before=n_known) as tables:
-            draft.append_all(tables)
 
+def publish_arrivals(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
+    """`ingest_arrivals`, and from the stored raw rows on into the dimensions and the fact.
+
+    A wave's raw rows, members and facts are published together, so no stop can part them.
+    Workbooks that lack a sale column stay in raw, and are listed as held back.
+    """
+    append_workbooks = _appending_workbooks(folder)
+
+    def carry_through(draft: Draft, arrived: DataFrame) -> None:
+        append_workbooks(draft, arrived)
+        draft.append(HELD_BACK_FILES, held_back_files(draft.appended_since(draft.base, RAW_TABLE)))
+        incremental.update_star(draft)
+
+    with warehouse.draft() as backlog:
+        if backlog.has(RAW_TABLE):
+            incremental.update_star(backlog)
     arrivals = workbooks.watch_files(warehouse.spark, folder)
-    return publish_stream(arrivals, warehouse, "workbooks", append, every)
+    return publish_stream(arrivals, warehouse, "workbooks", carry_through, every)
+
+
+def _appending_workbooks(folder: str) -> Step:
+    swept = -math.inf
+
+    def append(draft: Draft, files: DataFrame) -> None:
+        nonlocal swept
+
+        def unlisted(found: DataFrame) -> DataFrame:
+            paths = found.select("src_file")
+            if draft.has(WORKBOOK_LEDGER):
+                paths = lacking(paths, draft.table(WORKBOOK_LEDGER), ["src_file"])
+            return paths
+
+        hidden = None
+        if time.monotonic() - swept >= SWEEP_SECONDS:
+            files = files.unionByName(
+                workbooks.empty_files(workbooks.scan_files(draft.spark, folder))
+            )
+            hidden, swept = unlisted(workbooks.hidden_files(draft.spark, folder)), time.monotonic()
+        numbers = lasting_numbers(draft, checkpoint(unlisted(files)))
+        with decoded_workbooks(files, numbers, hidden) as tables:
+            draft.append_all(tables)
+
+    return append
 
 
 def append_raw(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each sale of an at-least-once feed to the raw table once, however late it repeats."""
-    return publish_stream(feed, warehouse, "raw", incremental.append_raw, every)
+    return publish_stream(feed, warehouse, "raw", _indexed(incremental.append_raw), every)
 
 
 def extend_star(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep raw, the dimensions and the fact current, giving keys to members as they appear."""
-    return publish_stream(feed, warehouse, "star", incremental.append_sales, every)
+    return publish_stream(feed, warehouse, "star", _indexed(incremental.append_sales), every)
+
+
+def _indexed(append: Step) -> Step:
+    """Let a step look its sales up in the id index, where a batch job would scan the raw table."""
+
+    def step(draft: Draft, arrivals: DataFrame) -> None:
+        index_ids(draft)
+        append(draft, arrivals)
+
+    return step
 
 
 def load_text(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -56,5 +113,8 @@ def load_text(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -
 def apply_corrections(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Merge edits into the raw table as they arrive, repeated and out of order."""
-    return publish_stream(feed, warehouse, "corrections", corrections.apply_corrections, every)
+    """Apply edits to the raw sales as they arrive, repeated and out of order.
+
+    A micro-batch writes only its own edits. The next batch job merges them into the stored table.
+    """
+    return publish_stream(feed, warehouse, "corrections", corrections.log_corrections, every)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.plans.load import REFUSED_LINES, TYPED_LINES
 from starmart.plans.queries import raw_warehouse, star_warehouse
+from starmart.plans.raw import raw_sales, winning_edits
 from starmart.plans.star import Dimensions, with_labels
-from starmart.schema import APPLIED_EDITS, FACT_ORIGINS, FACT_TABLE, RAW_FIELDS, RAW_TABLE
+from starmart.schema import EDIT_LOG, FACT_ORIGINS, FACT_TABLE, RAW_FIELDS, RAW_TABLE
 from starmart.sources.tables import stream_table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import loads, summaries
@@ -65,9 +66,9 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_table(spark, data_dir, "sale_corrections")
     loads.apply_corrections(warehouse, feed).awaitTermination()
     stored = warehouse.current()
-    edits = stored.table(APPLIED_EDITS).drop("changed_at")
+    edits = winning_edits(stored.table(EDIT_LOG)).select("row_id", "change_id", "is_deleted")
     known = lookup(loaded, edits, ["row_id"], take=[], how="left_semi")
-    sales = stored.table(RAW_TABLE).where("change_id IS NOT NULL").select("row_id", *RAW_FIELDS)
+    sales = raw_sales(stored).where("change_id IS NOT NULL").select("row_id", *RAW_FIELDS)
     flagged = edits.join(known, "row_id", "left").fillna({"was_in_raw": False})
     return flagged.join(sales, "row_id", "left")
 

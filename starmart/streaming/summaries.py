@@ -1,10 +1,12 @@
 """Live summaries of the sales feed.
 
 Spark's state store remembers the row ids seen and the running totals. Each micro-batch emits the
-new values of the totals that changed, and those are upserted into stored tables.
+new values of the totals that changed, and those are upserted into stored tables. Tables that grow
+with the feed are kept by day or week, and a micro-batch reads and writes only those it touches.
 """
 
 from collections.abc import Iterator
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,8 @@ def monthly_revenue(
     )
 
     def store(draft: Draft, changed: DataFrame) -> None:
-        _store_totals(draft, REGIONAL_MONTHS, changed, ["month_start", "region"])
+        changed = checkpoint(changed)
+        draft.upsert(REGIONAL_MONTHS, changed, changed.select("month_start", "region"))
 
     return publish_stream(totals, warehouse, "monthly_revenue", store, every)
 
@@ -65,12 +68,11 @@ def top_products(warehouse: Warehouse, feed: DataFrame, every: str | None = None
     )
 
     def store(draft: Draft, changed: DataFrame) -> None:
-        changed = _store_totals(draft, PRODUCT_WEEKS, changed, ["week_start", "product_name"])
-        weeks = changed.select("week_start").distinct()
-        rivals = lookup(draft.table(PRODUCT_WEEKS), weeks, ["week_start"], how="left_semi")
+        weeks = _store_by_day(draft, PRODUCT_WEEKS, changed, "week_start", "product_name")
+        rivals = draft.days(PRODUCT_WEEKS, weeks)
         best = top_n(rivals, TOP_PRODUCTS, best_first("revenue", "product_name"), ["week_start"])
         best = best.select("week_start", "place", "product_name", "revenue")
-        draft.upsert(WEEKLY_TOP_PRODUCTS, best, weeks)
+        draft.upsert(WEEKLY_TOP_PRODUCTS, best, rivals.select("week_start"))
 
     return publish_stream(totals, warehouse, "top_products", store, every)
 
@@ -99,8 +101,11 @@ def load_monitor(warehouse: Warehouse, feed: DataFrame, every: str | None = None
     window_start = F.explode(starts).alias("window_start")
 
     def store(draft: Draft, changed: DataFrame) -> None:
-        windows = _store_totals(draft, FILE_DAYS, changed, file_day).select(window_start).distinct()
-        days = draft.table(FILE_DAYS).select("*", window_start)
+        loaded = _store_by_day(draft, FILE_DAYS, changed, *file_day)
+        windows = draft.days(FILE_DAYS, loaded).select(window_start).distinct()
+        shifts = [timedelta(days) for days in range(1 - MONITOR_DAYS, MONITOR_DAYS)]
+        nearby = {date.fromisoformat(day) + shift for day in loaded for shift in shifts}
+        days = draft.days(FILE_DAYS, nearby).select("*", window_start)
         touched = lookup(days, windows, ["window_start"], how="left_semi").groupBy("window_start")
         counts = touched.agg(*sums, F.count_distinct("src_file").alias("n_files"))
         draft.upsert(LOAD_MONITOR, counts, windows)
@@ -125,8 +130,11 @@ def _each_sale_once(feed: DataFrame, *columns: str) -> DataFrame:
     return sales.mapInArrow(thin, sales.schema).dropDuplicates(["row_id"])
 
 
-def _store_totals(draft: Draft, table: str, changed: DataFrame, key: list[str]) -> DataFrame:
-    """Upsert a micro-batch's totals, computing the stateful plan behind them only once."""
-    changed = checkpoint(changed)
-    draft.upsert(table, changed, changed.select(*key))
-    return changed
+def _store_by_day(draft: Draft, table: str, changed: DataFrame, day: str, key: str) -> list[str]:
+    """Upsert a micro-batch's totals, computing its stateful plan only once; return their days."""
+    totals = changed = checkpoint(changed)
+    if draft.has(table):
+        days = [text for (text,) in changed.select(F.col(day).cast("string")).distinct().collect()]
+        kept = lookup(draft.days(table, days), changed, [day, key], take=[], how="left_anti")
+        totals = kept.unionByName(changed)
+    return draft.replace_days(table, totals, day)

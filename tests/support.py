@@ -21,6 +21,7 @@ from starmart.sources.tables import FEED_SCHEMAS
 from starmart.sources.warehouse import Warehouse
 
 RAW_SCHEMA = FEED_SCHEMAS["sales_incoming"] + ", promo_code string"
+RESENT_SCHEMA = FEED_SCHEMAS["sales_incoming"].replace("row_id", "version_no int, line_id")
 
 SALE = {
     "retailer": "Acme",
@@ -76,6 +77,11 @@ def edit(change_id: int, row_id: int, day: int, change_type="upsert", **changes)
     return {"change_id": change_id, "row_id": row_id, **made, **SALE, **changes}
 
 
+def resent_line(line_id: int, version_no: int, **changes) -> dict:
+    """A line of a file that was sent again."""
+    return sale(0, line_id=line_id, version_no=version_no, **changes)
+
+
 def frame(spark: SparkSession, records: list[dict], columns: str) -> DataFrame:
     """Records as a frame that Spark holds itself, so that scanning it starts no Python worker."""
     return spark.createDataFrame(_arrow(records, columns), StructType.fromDDL(columns))

@@ -2,16 +2,20 @@
 
 from datetime import date, datetime
 
-from starmart.plans import corrections, incremental, resent, transform
-from starmart.plans.star import build_star
-from starmart.schema import FILE_VERSIONS, RAW_TABLE
-from starmart.sources.tables import FEED_SCHEMAS
+import pytest
+
+from starmart.errors import IntegrityError
+from starmart.plans import corrections, cycle, incremental, resent, transform
+from starmart.plans.star import build_star, described_facts
+from starmart.schema import FACT_TABLE, FILE_VERSIONS, FIRST_RESENT_ID, RAW_TABLE, SUPERSEDED_SALES
 from tests.support import (
     BLANK_SALE,
+    RESENT_SCHEMA,
     edit,
     edit_frame,
     frame,
     raw_frame,
+    resent_line,
     rows,
     sale,
     sales_frame,
@@ -19,8 +23,6 @@ from tests.support import (
     stored_tables,
 )
 
-RESENT_SCHEMA = FEED_SCHEMAS["sales_incoming"].replace("row_id", "version_no int, line_id")
-
 
 def apply_twice(warehouse, job, changes) -> None:
     """Run a job, and check that running it again leaves every table as it is."""
@@ -71,7 +73,7 @@ def test_the_latest_edit_wins_in_whatever_order_edits_come(spark, warehouse):
         (1, 10, "a.xlsx", None, "A"),
         (3, None, "a.xlsx", "Salem", None),
         (4, None, "a.xlsx", "Salem", None),
-        (7, 22, "corrections", "Salem", None),
+        (7, 22, None, "Salem", None),
     ]
     assert rows(warehouse.table(corrections.INVALID_EDITS), "change_id") == [(12,), (24,)]
 
@@ -88,12 +90,11 @@ def test_history_keeps_versions_that_the_raw_table_has_lost(spark, warehouse):
     store_raw(warehouse, [sale(1), sale(2)])
     first = edit_frame(spark, [edit(10, 1, 9, "delete"), edit(11, 3, 9, units_sold=3)])
     with warehouse.draft() as draft:
-        corrections.store_history(draft, first)
         corrections.apply_corrections(draft, first)
     late = edit_frame(spark, [edit(12, 1, 5, units_sold=1)])
     apply_twice(warehouse, corrections.store_history, late)
     shown = "row_id", "version_no", "change_id", "valid_to", "units_sold"
-    assert rows(warehouse.table(corrections.SALE_HISTORY), *shown) == [
+    assert rows(corrections.stored_history(warehouse.current()), *shown) == [
         (1, 1, None, datetime(2025, 1, 5), 5),
         (1, 2, 12, datetime(2025, 1, 9), 1),
         (1, 3, 10, None, None),
@@ -102,6 +103,18 @@ def test_history_keeps_versions_that_the_raw_table_has_lost(spark, warehouse):
     ]
 
 
+def test_later_history_runs_write_only_new_and_edited_rows(spark, warehouse):
+    store_raw(warehouse, [sale(n) for n in range(500)])
+    for change_id in (1, 2):
+        with warehouse.draft() as draft:
+            incremental.append_raw(draft, raw_frame(spark, [sale(1000 + change_id)]))
+            history = corrections.store_history(draft, edit_frame(spark, [edit(change_id, 7, 1)]))
+    written = (
+        draft.rows_written[t] for t in (corrections.LOADED_VERSIONS, corrections.EDITED_VERSIONS)
+    )
+    assert (*written, history.count()) == (1, 3, 504)
+
+
 def test_restating_moves_sales_between_the_stored_months(spark, warehouse):
     march, april = date(2024, 3, 1), date(2024, 4, 1)
     store_raw(warehouse, [sale(1), sale(2, invoice_date=march), sale(3, invoice_date=None)])
@@ -122,8 +135,48 @@ def test_a_resent_file_gives_way_only_to_a_newer_version(spark, warehouse):
         apply_twice(warehouse, resent.replace_resent_files, frame(spark, lines, RESENT_SCHEMA))
     assert rows(warehouse.table(RAW_TABLE), "row_id", "src_file", "units_sold") == [
         (3, "b.xlsx", 5),
-        (20, "a.xlsx", 2),
-        (21, "a.xlsx", 2),
-        (22, "c.xlsx", 1),
+        (FIRST_RESENT_ID + 1, "a.xlsx", 2),
+        (FIRST_RESENT_ID + 2, "a.xlsx", 2),
+        (FIRST_RESENT_ID + 3, "c.xlsx", 1),
     ]
     assert rows(warehouse.table(FILE_VERSIONS)) == [("a.xlsx", 2), ("c.xlsx", 1)]
+
+
+def test_sales_that_another_job_put_into_raw_still_reach_the_fact(spark, warehouse):
+    store_raw(warehouse, [sale(1, units_sold=1)])
+    transform.transform(warehouse)
+    second, third = sale(2, units_sold=2), sale(3, units_sold=3)
+    apply_twice(warehouse, incremental.append_raw, raw_frame(spark, [second]))
+    apply_twice(warehouse, incremental.append_sales, raw_frame(spark, [second, third]))
+    assert rows(warehouse.table(FACT_TABLE), "transaction_id", "units_sold") == [
+        (1, 1),
+        (2, 2),
+        (3, 3),
+    ]
+
+
+def test_a_cycle_of_changes_keeps_order_identity_and_the_audit_trail(spark, warehouse, monkeypatch):
+    other = sale(2, src_file="b.xlsx", price_per_unit=99, units_sold=2)
+    store_raw(warehouse, [sale(1), other, sale(3)])
+    transform.transform(warehouse)
+    lines = [resent_line(2, 1, units_sold=1), resent_line(1, 1, src_file="new.xlsx", units_sold=5)]
+    edits = [edit(10, 1, 1, "delete"), edit(11, 3, 1, units_sold=7), edit(12, 9, 1, units_sold=4)]
+    changes = (
+        raw_frame(spark, [sale(1), sale(3), sale(4, src_file="b.xlsx", units_sold=3)]),
+        edit_frame(spark, [*edits, edit(13, 2, 1, None)]),
+        frame(spark, lines, RESENT_SCHEMA),
+    )
+    before = warehouse.current().number
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError):
+        patch.setattr(cycle, "rebuild_star", lambda draft: None)
+        cycle.apply_changes(warehouse, *changes)
+    assert warehouse.current().number == before
+
+    facts = described_facts(cycle.apply_changes(warehouse, *changes))
+    assert rows(facts, "transaction_id", "units_sold", "first_price") == [
+        (n, n, 40) for n in range(1, 6)
+    ]
+    trail = rows(warehouse.table(SUPERSEDED_SALES), "row_id", "units_sold", "cause")
+    assert trail == [(1, 5, "delete"), (3, 5, "upsert"), (3, 7, "resend")]
+    cycle.apply_changes(warehouse, *changes)
+    assert warehouse.current().number == before + 1

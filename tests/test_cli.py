@@ -5,10 +5,11 @@ import itertools
 import pytest
 
 from starmart import cli
-from starmart.schema import FACT_TABLE
+from starmart.plans.raw import raw_sales
+from starmart.schema import FACT_TABLE, FIRST_RESENT_ID, SUPERSEDED_SALES
 from starmart.sources.jdbc import SETTING_PREFIX, Database, read_jdbc
 from starmart.sources.tables import FEED_SCHEMAS
-from tests.support import deliver, edit, land, rows, sale
+from tests.support import RESENT_SCHEMA, deliver, edit, land, resent_line, rows, sale
 from tests.workbook_builder import HEADERS, line, workbook
 
 
@@ -58,11 +59,48 @@ def test_a_day_in_the_warehouse(run, result, landing, tmp_path, capsys):
     assert "best_sales_method" in capsys.readouterr().out
 
 
-def test_a_refresh_into_the_configured_database(spark, run, landing, configure):
+def test_no_sale_is_lost_or_revived_when_all_jobs_share_a_warehouse(run, warehouse, tmp_path):
+    def landed(name: str, units: int) -> str:
+        return land(tmp_path / "in", {name: workbook([HEADERS, line(units_sold=units)])})
+
+    def fed(name: str, *sales: tuple[int, int]) -> str:
+        records = [sale(row_id, units_sold=units) for row_id, units in sales]
+        return deliver(tmp_path / "feed" / name, records, FEED_SCHEMAS["sales_incoming"])
+
+    def after(*command: str) -> list[tuple]:
+        """The ids and units of raw after a command that must leave the fact equal to it."""
+        assert run(*command) == 0
+        raw = rows(raw_sales(warehouse.current()), "row_id", "units_sold")
+        assert rows(warehouse.table(FACT_TABLE), "units_sold") == sorted(row[1:] for row in raw)
+        return raw
+
+    m, w, a = (number * 2**20 + 1 for number in (1, 2, 3))
+    assert after("refresh", landed("m.xlsx", 1)) == [(m, 1)]
+    assert run("watch", landed("w.xlsx", 2)) == run("stream", "raw", fed("0", (7, 3))) == 0
+    assert run("reconcile") == 1
+    assert after("stream", "star", fed("1", (7, 3))) == [(7, 3), (m, 1), (w, 2)]
+
+    again = [resent_line(8, 1, src_file=f"file:{tmp_path}/in/m.xlsx", units_sold=5)]
+    assert run(
+        "apply", "resent-files", deliver(tmp_path / "resent" / "0", again, RESENT_SCHEMA)
+    ) == 0
+    edits = [edit(1, w, 1, units_sold=6), edit(2, m, 1)]
+    folder = deliver(tmp_path / "edits" / "0", edits, FEED_SCHEMAS["sale_corrections"])
+    assert run("stream", "corrections", folder) == 0
+    resent = FIRST_RESENT_ID + 1, 5
+    assert after("stream", "star", fed("2", (m, 1), (8, 4))) == [(7, 3), (8, 4), (w, 6), resent]
+
+    assert after("refresh", landed("a.xlsx", 9)) == [(w, 6), (a, 9), resent]
+    trail = rows(warehouse.table(SUPERSEDED_SALES), "row_id", "units_sold", "cause")
+    assert trail == [(m, 1, "resend"), (w, 2, "upsert")]
+
+
+def test_a_refresh_into_the_configured_database(spark, run, result, landing, configure):
     target = Database.embedded(spark)
     configure({f"{SETTING_PREFIX}url": target.url})
     assert run("refresh", landing, "--jdbc") == 0
     assert read_jdbc(spark, target, FACT_TABLE).count() == 2
+    assert ("revenue", 400) in rows(result("dashboard", "--jdbc"), "tile", "total")
 
 
 @pytest.mark.parametrize(

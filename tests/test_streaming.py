@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from starmart.plans import load, transform
+from starmart.plans import incremental, load, transform
+from starmart.plans.raw import index_ids, raw_sales
 from starmart.plans.star import Star, with_labels
-from starmart.schema import RAW_TABLE, WORKBOOK_LEDGER
+from starmart.schema import EDIT_LOG, RAW_TABLE, WORKBOOK_LEDGER
 from starmart.sources.tables import BATCH_SETTING, FEED_SCHEMAS, read_feed
 from starmart.streaming import loads, queries, summaries
 from tests.support import (
@@ -18,11 +19,13 @@ from tests.support import (
     duck,
     edit,
     land,
+    plan_of,
+    raw_frame,
     rows,
     sale,
     store_raw,
 )
-from tests.workbook_builder import HEADERS, line, workbook
+from tests.workbook_builder import HEADERS, damaged_lzma, line, workbook
 
 
 def forget_last_commit(warehouse) -> None:
@@ -55,7 +58,7 @@ def test_each_landed_workbook_is_loaded_once(warehouse, tmp_path):
     sound = workbook([HEADERS, line(), line(product="Caps")])
     ingest({})
     assert not warehouse.current().tables
-    ingest({"z é.xlsx": sound, "empty.xlsx": b""})
+    ingest({"z é.xlsx": sound, "empty.xlsx": b"", "lzma.xlsx": damaged_lzma(), "_b.xlsx": sound})
     forget_last_commit(warehouse)
     ingest({"sub/a.xlsx": sound, "bad.xlsx": workbook([HEADERS, line(units_sold="many")])})
     ingest({})
@@ -64,8 +67,10 @@ def test_each_landed_workbook_is_loaded_once(warehouse, tmp_path):
     origins = [("z é.xlsx", 2), ("z é.xlsx", 3), ("sub/a.xlsx", 2), ("sub/a.xlsx", 3)]
     assert [row[1:] for row in loaded] == origins
     assert rows(warehouse.table(WORKBOOK_LEDGER).selectExpr(name, "status")) == [
+        ("_b.xlsx", "skipped"),
         ("bad.xlsx", "bad_value"),
         ("empty.xlsx", "unreadable"),
+        ("lzma.xlsx", "unreadable"),
         ("sub/a.xlsx", "ok"),
         ("z é.xlsx", "ok"),
     ]
@@ -146,10 +151,53 @@ def test_a_late_upsert_does_not_undo_a_newer_delete(warehouse, run_in_waves):
     invalid, newer = [edit(9, 2, 9, None)], [edit(10, 1, 9, "delete")]
     older = [edit(11, 1, 5), edit(12, 2, 5, city="Bend"), *invalid]
     run_in_waves(loads.apply_corrections, invalid, newer, older, feed="sale_corrections")
-    assert rows(warehouse.table(RAW_TABLE), "row_id", "city") == [(2, "Bend")]
+    assert rows(raw_sales(warehouse.current()), "row_id", "city") == [(2, "Bend")]
     assert warehouse.table("quarantine.sale_corrections").count() == 1
 
 
+def test_a_micro_batch_of_ten_edits_writes_ten_rows(warehouse, run_in_waves):
+    store_raw(warehouse, [sale(n) for n in range(1000)])
+    before, edits = warehouse.current(), [edit(n, 100 * n, 1, units_sold=0) for n in range(10)]
+    run_in_waves(loads.apply_corrections, edits, feed="sale_corrections")
+    after = warehouse.current()
+    assert after.paths(RAW_TABLE) == before.paths(RAW_TABLE)
+    assert sum(map(after.n_rows, after.tables)) == 1000 + after.n_rows(EDIT_LOG) == 1010
+    assert rows(raw_sales(after).groupBy("units_sold").count()) == [(0, 10), (5, 990)]
+
+
+def test_a_small_batch_asks_the_id_index_only_for_its_own_ranges(spark, warehouse, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    store_raw(warehouse, [sale(n) for n in range(0, 9000, 9)])
+    with warehouse.draft() as draft:
+        index_ids(draft)
+    new = incremental.new_sales(draft, raw_frame(spark, [sale(9), sale(10), sale(8000)]))
+    (scan,) = (step for step in plan_of(new).splitlines() if "FileScan" in step)
+    assert "row_ids" in scan
+    assert "LessThanOrEqual(row_id,10)),And(GreaterThanOrEqual(row_id,8000)" in scan
+    assert rows(new, "row_id") == [(10,), (8000,)]
+
+
+def test_workbooks_reach_the_star_even_after_a_stop_behind_the_raw_table(warehouse, tmp_path):
+    def published(stream, files: dict[str, list]) -> list[tuple]:
+        folder = land(tmp_path / "in", {name: workbook(sheet) for name, sheet in files.items()})
+        stream(warehouse, folder).awaitTermination()
+        if stream is loads.ingest_arrivals:
+            loads.publish_arrivals(warehouse, folder).awaitTermination()
+        star = Star.published(warehouse.current())
+        return rows(
+            with_labels(star.sales_transaction, star),
+            "transaction_id",
+            "product_id",
+            "product_name",
+        )
+
+    first = published(loads.ingest_arrivals, {"z.xlsx": [HEADERS, line(product="Skis")]})
+    assert first == [(1, 1, "Skis")]
+    wave = {"a.xlsx": [HEADERS, line(), line(product="Skis")], "b.xlsx": [HEADERS[1:], line()[1:]]}
+    assert published(loads.publish_arrivals, wave) == [*first, (2, 2, "Shoes"), (3, 1, "Skis")]
+    assert rows(warehouse.table(transform.HELD_BACK_FILES), "missing_fields") == [("retailer",)]
+
+
 def test_a_late_sale_updates_its_own_month(warehouse, run_in_waves):
     long_ago = date(2014, 5, 1)
     first = [sale(1), sale(2, invoice_date=long_ago), sale(3, **BLANK_SALE)]

@@ -1,7 +1,7 @@
 """Publishing tables: what readers see, and which files a change touches."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -63,7 +63,7 @@ def test_appends_may_add_columns_but_not_change_types(spark, warehouse):
     assert rows(warehouse.current().appended_since(draft.base, "a.one")) == [(1, "x")]
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, any_size):
+def test_an_upsert_leaves_one_new_folder_and_its_input_alone(spark, tmp_path, any_size):
     folder = tmp_path / "odd [name] é%20{x}"
     deliver(folder / "in" / "kept.parquet", records(a=1), COLUMNS)
     source = deliver(folder / "in" / "hit.parquet", records(b=2, c=None, d=4), COLUMNS)
@@ -72,14 +72,25 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, any_si
     with warehouse.draft() as draft:
         draft.adopt("a.one", source)
         draft.append("a.one", frame(spark, records(f=6), COLUMNS))
-        appended = draft.paths("a.one")[-1]
         draft.upsert("a.one", frame(spark, records(C=None, E=5), COLUMNS), keys)
     assert rows(warehouse.table("a.one")) == [(1, "a"), (2, "b"), (5, "E"), (6, "f"), (None, "C")]
     assert warehouse.current().n_rows("a.one") == 5
-    assert warehouse.current().paths("a.one")[:2] == [appended, f"file:{source}/kept.parquet"]
+    (written,) = warehouse.current().paths("a.one")
+    assert Path(written.removeprefix("file:")).is_dir()
     assert {path.name for path in Path(source).iterdir()} == {"kept.parquet", "hit.parquet"}
 
 
+def test_only_the_days_at_hand_are_written_and_read(spark, warehouse):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    for number, days in enumerate([[], [first, second], [second]]):
+        with warehouse.draft() as draft:
+            totals = frame(spark, [{"on": day, "n": number} for day in days], "on date, n int")
+            assert draft.replace_days("a.one", totals, "on") == list(map(str, days))
+    assert rows(warehouse.table("a.one")) == [(first, 1), (second, 2)]
+    assert draft.paths("a.one")[0] == draft.base.paths("a.one")[0]
+    assert len(draft.days("a.one", [second, date(2024, 1, 3)]).inputFiles()) == 1
+
+
 def test_an_upsert_into_a_table_without_rows(spark, warehouse):
     for values in (records(), records(a=1), records()):
         with warehouse.draft() as draft:

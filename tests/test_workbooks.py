@@ -13,7 +13,7 @@ from starmart.sources import workbooks
 from starmart.sources.queries import normalize_headers, workbook_schema_inference
 from tests import plain_workbooks as plain
 from tests.support import in_order, land, rows
-from tests.workbook_builder import Xml, workbook
+from tests.workbook_builder import Xml, damaged_lzma, workbook
 
 VALUE = "coalesce(text_value, string(number_value), string(date_value))"
 
@@ -75,10 +75,20 @@ def test_a_long_wide_sheet_keeps_every_cell_in_place(spark):
     assert rows(counts) == [(1, "n", 2998), (28, None, 2998)]
 
 
+def test_chunks_stay_small_however_far_apart_the_cells_are(spark):
+    last = 2**14 - 1
+    sheet = [["a"], *({number: number, last: "x"} for number in range(10_000))]
+    files = files_of(spark, workbook(sheet), workbook(sheet, cut=30))
+    places = workbooks.decode_sheets(files).selectExpr("max(size(flatten(rows)))").first()[0]
+    assert places <= workbooks.CELLS_PER_CHUNK
+    cells = workbooks.scan_cells(files).where(f"column_no = nvl(number_value, {last}) + 1")
+    assert rows(cells.groupBy("file_id").count()) == [(0, 20_000)]
+
+
 def test_a_damaged_file_gives_no_cells_even_if_it_starts_well(spark):
     long = [["a"], *([number] for number in range(3000))]
     whole = workbook(long)
-    damaged = [b"", b"a,b\n1,2\n", whole[:-40], workbook(long, cut=30)]
+    damaged = [b"", b"a,b\n1,2\n", whole[:-40], workbook(long, cut=30), damaged_lzma()]
     cells = workbooks.scan_cells(files_of(spark, whole, *damaged))
     assert rows(cells.groupBy("file_id").count()) == [(0, 3000)]
 

@@ -45,6 +45,7 @@ def line(**changes) -> list:
 def workbook(rows, *, inline=False, from_1904=False, formats=(), addresses=True, cut=0) -> bytes:
     """A workbook whose first tab has `rows`. A second tab of notes is stored ahead of it.
 
+    A row is a list of cells, or a mapping from column index to cell.
     Style 1 is a built-in date format, and `formats` become the styles from 2 on. `cut` drops
     characters from the end of the sheet's XML.
     """
@@ -67,10 +68,9 @@ def workbook(rows, *, inline=False, from_1904=False, formats=(), addresses=True,
     sheet = ""
     for number, row in enumerate(rows, 1):
         cells = ""
-        for index, value in enumerate(row):
+        for index, value in row.items() if isinstance(row, dict) else enumerate(row):
             if value is not None:
-                letters = (chr(64 + index // 26) if index >= 26 else "") + chr(65 + index % 26)
-                address = f'r="{letters}{number}"' if addresses else ""
+                address = f'r="{_letters(index)}{number}"' if addresses else ""
                 cells += "<c {} {}>{}</c>".format(address, *vars(cell(value)).values())
         if cells:
             sheet += f'<row r="{number}">{cells}</row>' if addresses else f"<row>{cells}</row>"
@@ -111,6 +111,18 @@ def workbook(rows, *, inline=False, from_1904=False, formats=(), addresses=True,
     return content.getvalue()
 
 
+def damaged_lzma() -> bytes:
+    """A zip file whose first part cannot be decompressed."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("_rels/.rels", _relations(officeDocument="xl/workbook.xml"))
+    return content.getvalue()[:50] + b"\xff" * 30 + content.getvalue()[80:]
+
+
+def _letters(index: int) -> str:
+    return "" if index < 0 else _letters(index // 26 - 1) + chr(65 + index % 26)
+
+
 def _relations(**targets: str) -> str:
     links = "".join(
         f'<Relationship Id="{name}" Type="{_OFFICE}/{name.partition("_")[0]}" Target="{target}"/>'

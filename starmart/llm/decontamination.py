@@ -32,7 +32,7 @@ class Matching:
 
     Attributes:
         passage_chars: A longer item is cut into passages of this length that overlap by half.
-            Finding any one of them is enough.
+            Finding any one of them is enough. The default is about thirteen words.
         edit_rate: The insertions, deletions and replacements allowed per character of a passage,
             though never so many that they could touch all of its q-grams.
         q: The characters in a q-gram.
@@ -40,7 +40,7 @@ class Matching:
         passages_per_scan: The most passages that are collected and broadcast at once.
     """
 
-    passage_chars: int = 120
+    passage_chars: int = 80
     edit_rate: float = 0.1
     q: int = 8
     min_chars: int = 30

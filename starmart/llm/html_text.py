@@ -7,7 +7,7 @@ the blocks of any other path (Wu, Li, Hu and Wu, "Web news extraction via path r
 2. Smooth: paths that differ only in prose tags, such as an article's headings, lists and
    paragraphs, form a region, and each is drawn towards the region's best.
 3. Fuse: the geometric mean of the four ratios.
-4. Threshold: against the article's leading region, fading with the distance from it in the tree.
+4. Threshold: against the best path near the headline, fading with the distance from it in the tree.
 
 What a page itself marks as furniture counts for nothing. Pages are independent, so nothing is
 shuffled.
@@ -28,11 +28,9 @@ from starmart.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, Page
 
 # The weight of a region's best path in the smoothed ratios of the others.
 SMOOTHING = 0.8
-# The first region from the headline on with this share of the best score leads the article.
-LEAD_SHARE = 0.2
-# What remains of a score with each step in the tree away from the leading region.
+# What remains of a score with each step in the tree away from the headline or the leading path.
 FADING = 0.5
-# The share of the leading region's score that a path of the article reaches.
+# The share of the leading path's score that a path of the article reaches.
 THRESHOLD = 0.3
 # A block with more of its text in links than this is navigation.
 MAX_LINK_SHARE = 0.6
@@ -93,10 +91,7 @@ def extract_text(source: str) -> str:
     if not blocks:
         return headline.text if headline else ""
     scores = _fused_ratios(blocks, places)
-    later = set(page.blocks[page.blocks.index(headline) + 1 :] if headline else ())
-    enough = LEAD_SHARE * max(scores.values())
-    leads = (block for block in blocks if block in later and scores[block] >= enough)
-    lead = next(leads, None) or max(blocks, key=scores.get)
+    lead = _lead(blocks, scores, places, headline)
     leading = places[lead.element]
 
     def faded(block: Block) -> float:
@@ -115,6 +110,29 @@ def extract_text(source: str) -> str:
     return "\n".join(block.text for block in page.blocks if block in article)
 
 
+def _lead(
+    blocks: list[Block],
+    scores: dict[Block, float],
+    places: dict[Element, _Place],
+    headline: Block | None,
+) -> Block:
+    """A block of the path that leads the article.
+
+    A path through many like records, such as comments, counts only as much as one of them.
+    """
+    records = defaultdict(set)
+    for holder, region, _ in (places[block.element] for block in blocks):
+        records[region].add(holder if holder.n_blocks > 1 else None)
+
+    def claim(block: Block) -> float:
+        holder, region, _ = places[block.element]
+        steps = _distance(holder, places[headline.element].holder) if headline else 0
+        is_prose = block.element.tag not in HEADINGS
+        return is_prose * scores[block] / math.sqrt(len(records[region])) * FADING**steps
+
+    return max(blocks, key=claim)
+
+
 def _fused_ratios(blocks: list[Block], places: dict[Element, _Place]) -> dict[Block, float]:
     """The score of each block's tag path."""
     regions = defaultdict(lambda: defaultdict(list))
@@ -138,7 +156,7 @@ def _ratios(blocks: list[Block]) -> tuple[float, ...]:
 
 
 def _headline(page: Page) -> Block | None:
-    """The top-level heading outside the furniture that shares most words with the page's title."""
+    """The heading outside the furniture that is most like the page's title."""
     sidelined, in_article = {None: False}, {None: False}
     for element in page.elements:
         in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
@@ -146,8 +164,13 @@ def _headline(page: Page) -> Block | None:
         is_frame = 2 * element.n_chars > page.elements[0].n_chars and element.n_blocks > 1
         sidelined[element] = sidelined[element.parent] or (bool(marks) and not is_frame)
     title = set(page.title.split())
-    headings = [b for b in page.blocks if b.element.tag == "h1" and not sidelined[b.element]]
-    return max(headings, key=lambda block: len(title & set(block.text.split())), default=None)
+    likeness = {}
+    for block in page.blocks:
+        if block.element.tag in HEADINGS and not sidelined[block.element]:
+            words = set(block.text.split())
+            if block.element.tag == "h1" or words <= title:
+                likeness[block] = len(words & title), block.element.tag == "h1"
+    return max(likeness, key=likeness.get, default=None)
 
 
 def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
@@ -156,17 +179,19 @@ def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
     while element:
         frames.add(element)
         element = element.parent
-    root = page.elements[0]
+    root, story = page.elements[0], headline and headline.element.parent
     places, regions = {root: _Place(root, 0, False)}, {}
     for element in page.elements[1:]:
         holder, region, furniture = places[element.parent]
         marks = _marks(element)
-        if element in frames and 2 * element.n_chars > element.parent.n_chars:
+        is_page = not headline and element.n_chars == root.n_chars and element.n_blocks > 1
+        if is_page or (element in frames and 2 * element.n_chars > element.parent.n_chars):
             marks = set()
         furniture = furniture or bool(marks & {"header"} if element in frames else marks)
         if _lays_out(element):
-            # Elements without a class have nothing in common but a tag, so each is its own region.
-            alike = element.tag == "section" or element.n_blocks == 1 or element.names
+            # Outside the story, nameless elements share only a tag, so each is its own region.
+            in_story = element.parent is story and story.tag not in ("body", "html")
+            alike = in_story or element.tag == "section" or element.n_blocks == 1 or element.names
             kind = element.names if element.tag == "div" else ""
             step = (element.path, kind) if alike and element.tag != "td" else element
             holder, region = element, regions.setdefault((region, step), len(regions) + 1)

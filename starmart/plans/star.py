@@ -145,12 +145,16 @@ def _keyed(
 ) -> DataFrame:
     key, last = f"{table}_id", 0
     if stored is not None:
-        # Keys have no gaps, so the number of stored members is also the last key.
-        steps = partial(lacking, firsts, stored, identity), stored.count
+        steps = partial(lacking, firsts, stored, identity), partial(_last_key, stored, key)
         firsts, last = concurrently(firsts.sparkSession, steps)
     return surrogate_key(firsts, key, ["row_id", *ties], after=last).select(*STAR_TYPES[table])
 
 
+def _last_key(stored: DataFrame, key: str) -> int:
+    (last,) = stored.select(key).orderBy(F.desc(key)).first() or [0]
+    return last
+
+
 def first_places(sales: DataFrame) -> DataFrame:
     """The first sale of each place. It stands in for all sales at every level of geography."""
     return checkpoint(distinct_rows(sales, PLACE, "row_id"))

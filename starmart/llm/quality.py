@@ -1,41 +1,45 @@
 """A quality classifier that reads every passage of a document and learns which ones matter.
 
-Labels belong to whole documents, so a document is a bag of passages for the network in
+Labels belong to whole documents, so a document is a bag of `passages` for the network in
 `attention`. That is fitted on a bounded sample, and then scores the corpus without a shuffle.
 """
 
-import string
-from zlib import crc32
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import (
+    bounded_batches,
     bounded_slices,
     cells_of,
     flat_bytes,
     lists_of,
-    offsets_of,
     owners,
+    run_offsets,
     split_words,
 )
 from starmart.llm.attention import Bags, Weights, forward, train
 from starmart.llm.corpus import texts_of, whole_text
+from starmart.llm.passages import N_FEATURES, WORD_GROUPS, Lexicon, passage_bags, word_hashes
 from starmart.scratch import checkpoint
 
-PASSAGE_WORDS = 64
 THRESHOLD = 0.7
+LEXICON_WORDS = 4096
 
 _SLICE_BYTES = 1 << 20
-# The classes of characters whose sequence is the shape of a passage. All others are class 0.
-_CLASSES = (" ", string.ascii_uppercase, string.digits, ".", ",;:", "!?", "\"'()-", "|/\\_=<>[]{}")
-_SYMBOLS = "#$%&*+@^`~"
-_N_CLASSES = len(_CLASSES) + 2
-_WORD_LENGTHS, _WORD_BUCKETS, _REPETITIONS = 16, 128, 3
-_N_FEATURES = _N_CLASSES + _N_CLASSES**2 + _WORD_LENGTHS + _WORD_BUCKETS + _REPETITIONS + 1
+# By chance, about one word in 100,000 has a higher G statistic than this.
+_MIN_EVIDENCE = 20
+
+
+class QualityModel(NamedTuple):
+    """The words that tell the labels apart, and the weights of the network."""
+
+    lexicon: Lexicon
+    weights: Weights
 
 
 def fit_quality(
@@ -44,23 +48,25 @@ def fit_quality(
     label: str = "quality",
     max_documents: int = 10_000,
     max_passages: int = 100_000,
-) -> Weights:
+) -> QualityModel:
     """Learn from the texts of `docs` to predict the 0 or 1 that `labels` gives their `doc_id`.
 
     The sample is drawn by a hash of the id, and holds whole documents: at most `max_documents`,
     with at most `max_passages` between them. Null ids, labels other than 0 and 1, and ids with
     both labels are ignored. Of several rows with one id, the first text in sort order is used.
+    If the sample has no label 0, or is empty, every score is 1.
     """
     given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     usable = given.where("label IN (0, 1)")
     agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     lot = [F.xxhash64("doc_id"), "doc_id"]
     drawn = agreed.join(docs, "doc_id", "left_semi").orderBy(*lot).limit(max_documents)
-    sample = texts_of(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
-    texts = sample.agg(F.min("text").alias("text"))
-    encoded = checkpoint(texts.select("doc_id", "label", _packed_bag(F.col("text")).alias("bag")))
+    labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
+    sample = checkpoint(labelled.agg(F.min("text").alias("text")))
+    lexicon = _telling_words(sample)
+    encoded = checkpoint(sample.select("doc_id", "label", _packed_bag(lexicon).alias("bag")))
 
-    passage_bytes = _N_FEATURES * np.dtype(np.float16).itemsize
+    passage_bytes = N_FEATURES * np.dtype(np.float16).itemsize
     sizes = encoded.select("doc_id", (F.length("bag") / passage_bytes).alias("size"))
     running = sizes.where(F.col("size") <= max_passages).select(
         "doc_id", F.sum("size").over(Window.orderBy(*lot)).alias("total")
@@ -68,102 +74,74 @@ def fit_quality(
     fitting = F.broadcast(running.where(F.col("total") <= max_passages))
     table = encoded.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
     data, offsets = flat_bytes(table["bag"].combine_chunks())
-    bags = Bags(data.view(np.float16).reshape(-1, _N_FEATURES), offsets // passage_bytes)
-    return train(bags, table["label"].to_numpy())
+    bags = Bags(data.view(np.float16).reshape(-1, N_FEATURES), offsets // passage_bytes)
+    return QualityModel(lexicon, train(bags, table["label"].to_numpy()))
 
 
-def score_quality(docs: DataFrame, model: Weights) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: `doc_id`, a `score` from 0 to 1, and the `attention` paid to each of its passages.
 
-    Only the text is an input of the score. A null, empty or blank text is one empty passage.
+    Only the text is an input of the score, all of it however long, so repeated rows score alike.
+    A null, empty or blank text is one empty passage.
     """
     return docs.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def drop_low_quality(docs: DataFrame, model: Weights, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` that score at least `threshold`."""
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that score at least `threshold`."""
     return docs.where(_verdict(model)["score"] >= threshold)
 
 
-def passage_bags(texts: pa.Array) -> Bags:
-    """Cut each text into even passages of at most `PASSAGE_WORDS` words, and describe each.
+def _telling_words(sample: DataFrame) -> Lexicon:
+    """The words whose presence depends most on the label, grouped by direction and strength."""
 
-    The features are square roots of shares: of character classes and their pairs, of word lengths,
-    of hashed words, and of repeated words. The last one is the length of the passage.
-    """
-    words, word_offsets = split_words(texts)
-    n_words, text = np.diff(word_offsets), owners(word_offsets)
-    n_passages = np.maximum(-(-n_words // PASSAGE_WORDS), 1)
-    offsets = offsets_of(n_passages)
-    place = np.arange(len(words)) - word_offsets[text]
-    passage = offsets[text] + place * n_passages[text] // n_words[text]
-
-    def tally(rows: np.ndarray, kinds: np.ndarray | int = 0, n_kinds: int = 1) -> np.ndarray:
-        counts = np.bincount(rows * n_kinds + kinds, minlength=offsets[-1] * n_kinds)
-        return counts.reshape(-1, n_kinds).astype(np.float32)
-
-    data, byte_offsets = flat_bytes(pc.binary_join_element_wise(words, "", " "))
-    lengths, classes = np.diff(byte_offsets), _class_of_byte()[data]
-    pairs = tally(
-        passage.repeat(lengths), np.roll(classes, 1) * _N_CLASSES + classes, _N_CLASSES**2
-    )
-    by_character = np.hstack([pairs.reshape(-1, _N_CLASSES, _N_CLASSES).sum(axis=1), pairs])
-
-    coded = words.cast(pa.binary()).dictionary_encode()
-    hashes = np.array([crc32(word) for word in coded.dictionary.to_numpy(False)], np.int64)
-    word = hashes[coded.indices.to_numpy()]
-    follows = np.flatnonzero(passage[1:] == passage[:-1]) + 1
-    word_pair = (word[follows - 1] * 31 + word[follows]) & 0xFFFFFFFF
-    by_word = [
-        tally(passage, np.minimum(lengths - 2, _WORD_LENGTHS - 1), _WORD_LENGTHS),
-        # Damped, since with few labels the vocabulary is far easier to overfit than the shape.
-        tally(passage, word % _WORD_BUCKETS, _WORD_BUCKETS) / 16,
-        tally(passage[follows[word[follows] == word[follows - 1]]]),
-        tally(_repeats(passage, word)),
-        tally(_repeats(passage[follows], word_pair)),
-    ]
-    size = tally(passage)
-    shares = [
-        by_character / np.maximum(pairs.sum(axis=1, keepdims=True), 1),
-        np.hstack(by_word) / np.maximum(size, 1),
-        size / PASSAGE_WORDS,
-    ]
-    return Bags(np.sqrt(np.hstack(shares)), offsets)
-
-
-def _repeats(passage: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The passage of each 32-bit value that its passage has had before."""
-    ordered = np.sort(passage << 32 | values)
-    return ordered[1:][ordered[1:] == ordered[:-1]] >> 32
-
-
-def _class_of_byte() -> np.ndarray:
-    classes = np.zeros(256, np.uint8)
-    for number, characters in enumerate((*_CLASSES, _SYMBOLS), start=1):
-        classes[list(characters.encode())] = number
-    return classes
-
-
-def _packed_bag(text: Column) -> Column:
-    """The features of all passages of a text, as the bytes of 16-bit floats."""
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, _SLICE_BYTES):
+            words, offsets = split_words(batch["text"])
+            hashes, places = word_hashes(words)
+            uses = np.sort(hashes[places] << 31 | owners(offsets))
+            word, text = np.divmod(uses[run_offsets(uses)[:-1]], 1 << 31)
+            runs = run_offsets(word)
+            ones = np.add.reduceat(batch["label"].to_numpy()[text], runs[:-1])
+            yield pa.record_batch({"word": word[runs[:-1]], "n": np.diff(runs), "ones": ones})
+
+    def fit(n: Column, ones: Column) -> Column:
+        """The log-likelihood of `n` labels under their own share of ones."""
+        return sum(F.when(k > 0, k * F.log(k / n)).otherwise(0) for k in (ones, n - ones))
+
+    all_n, all_ones = map(F.lit, sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first())
+    n, ones = F.sum("n"), F.sum("ones")
+    evidence = 2 * (fit(n, ones) + fit(all_n - n, all_ones - ones) - fit(all_n, all_ones))
+    counts = sample.mapInArrow(holders, "word long, n long, ones double").groupBy("word")
+    tested = counts.agg(evidence.alias("g"), (ones * all_n > all_ones * n).alias("speaks_for"))
+    best = tested.where(F.col("g") >= _MIN_EVIDENCE).orderBy(F.desc("g"), "word")
+    strength = f"least(floor(log2(g / {_MIN_EVIDENCE})), {WORD_GROUPS // 2 - 1})"
+    words = best.limit(LEXICON_WORDS).selectExpr("word", f"2 * {strength} + int(speaks_for)")
+    return Lexicon(*np.array(sorted(words.collect()), np.int64).reshape(-1, 2).T)
+
+
+def _packed_bag(lexicon: Lexicon) -> Column:
+    """The features of all passages of a `text`, as the bytes of 16-bit floats."""
 
     @F.arrow_udf("binary")
     def encode_passages(texts: pa.Array) -> pa.Array:
-        bags = (passage_bags(texts[part]) for part in bounded_slices(texts, _SLICE_BYTES))
+        bags = (passage_bags(texts[part], lexicon) for part in bounded_slices(texts, _SLICE_BYTES))
         return pa.concat_arrays(
-            cells_of(bag.features.astype(np.float16), bag.offsets * _N_FEATURES) for bag in bags
+            cells_of(bag.features.astype(np.float16), bag.offsets * N_FEATURES) for bag in bags
         )
 
-    return encode_passages(text)
+    return encode_passages("text")
 
 
-def _verdict(model: Weights) -> Column:
+def _verdict(model: QualityModel) -> Column:
     @F.arrow_udf("score double, attention array<double>")
     def judge_quality(texts: pa.Array) -> pa.Array:
         verdicts = []
         for part in bounded_slices(texts, _SLICE_BYTES):
-            bags = passage_bags(texts[part])
-            found = forward(model, bags)
+            bags = passage_bags(texts[part], model.lexicon)
+            found = forward(model.weights, bags)
             columns = [pa.array(found.score), lists_of(found.attention, bags.offsets)]
             verdicts.append(pa.StructArray.from_arrays(columns, ["score", "attention"]))
         return pa.concat_arrays(verdicts)

@@ -6,7 +6,10 @@ import pytest
 
 from starmart.llm import queries
 from starmart.llm.attention import Bags, forward, gradient, initial_weights
-from starmart.llm.quality import drop_low_quality, fit_quality, passage_bags, score_quality
+from starmart.llm.corpus import in_fold
+from starmart.llm.passages import Lexicon, passage_bags
+from starmart.llm.quality import drop_low_quality, fit_quality, score_quality
+from starmart.sources.tables import read_table
 from tests.llm.conftest import write_corpus
 from tests.llm.support import ODD_ROWS, docs_frame, prose, sample_rows, table_rows
 from tests.support import frame, in_order, rows
@@ -43,8 +46,9 @@ def test_the_gradient_matches_finite_differences():
 
 def test_the_features_of_a_text_do_not_depend_on_its_batch():
     texts = [text or "" for _, text in ODD_ROWS]
-    alone = [passage_bags(pa.array([text])).features for text in texts]
-    assert np.array_equal(passage_bags(pa.array(texts)).features, np.vstack(alone))
+    lexicon = Lexicon(np.array([zlib.crc32(b"line")]), np.array([3]))
+    alone = [passage_bags(pa.array([text]), lexicon).features for text in texts]
+    assert np.array_equal(passage_bags(pa.array(texts), lexicon).features, np.vstack(alone))
 
 
 def test_the_query_scores_every_row(spark, corpus_dir):
@@ -64,6 +68,15 @@ def test_held_out_documents_are_classified_well(spark, data_root):
         assert np.mean([said == label for truth, said in verdicts if truth == label]) >= recall
 
 
+def test_a_label_that_depends_on_words_alone_is_learned_too(spark, data_root):
+    docs, labels = (read_table(spark, data_root / "sf0.1", t) for t in ("documents", "labels"))
+    model = fit_quality(docs, labels.where(~in_fold(4, 2)), label="toxic")
+    scored = score_quality(docs, model).join(labels.where(in_fold(4, 2)), "doc_id")
+    flagged = scored.selectExpr("toxic", "int(score >= 0.5) AS flag").groupBy("toxic").avg("flag")
+    (_, false_alarms), (_, recall) = rows(flagged)
+    assert false_alarms < 0.01 and recall > 0.9
+
+
 def test_held_out_labels_change_nothing(spark, tmp_path):
     docs = [(i, SPAM + prose(i, 5) if i % 3 == 0 else prose(i, 40)) for i in range(40)]
     scores = []

@@ -6,10 +6,8 @@ import pytest
 
 from starmart.llm import queries
 from starmart.llm.attention import Bags, forward, gradient, initial_weights
-from starmart.llm.corpus import in_fold
 from starmart.llm.passages import Lexicon, passage_bags
 from starmart.llm.quality import drop_low_quality, fit_quality, score_quality
-from starmart.sources.tables import read_table
 from tests.llm.conftest import write_corpus
 from tests.llm.support import ODD_ROWS, docs_frame, prose, sample_rows, table_rows
 from tests.support import frame, in_order, rows
@@ -68,13 +66,16 @@ def test_held_out_documents_are_classified_well(spark, data_root):
         assert np.mean([said == label for truth, said in verdicts if truth == label]) >= recall
 
 
-def test_a_label_that_depends_on_words_alone_is_learned_too(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.1", t) for t in ("documents", "labels"))
-    model = fit_quality(docs, labels.where(~in_fold(4, 2)), label="toxic")
-    scored = score_quality(docs, model).join(labels.where(in_fold(4, 2)), "doc_id")
-    flagged = scored.selectExpr("toxic", "int(score >= 0.5) AS flag").groupBy("toxic").avg("flag")
-    (_, false_alarms), (_, recall) = rows(flagged)
-    assert false_alarms < 0.01 and recall > 0.9
+def test_a_label_that_depends_on_one_word_is_learned_too(spark):
+    def document(seed: int) -> str:
+        words = prose(seed, 300).split()
+        words[seed % 300] = ("casino", "garden", "Lottery,", "Harvest,")[seed % 4]
+        return " ".join(words)
+
+    docs = docs_frame(spark, [(i, document(i)) for i in range(260)])
+    model = fit_quality(docs, labels_frame(spark, [(i, i % 2) for i in range(200)]))
+    kept = drop_low_quality(docs.where("doc_id >= 200"), model)
+    assert rows(kept, "doc_id") == [(i,) for i in range(201, 260, 2)]
 
 
 def test_held_out_labels_change_nothing(spark, tmp_path):

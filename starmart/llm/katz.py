@@ -4,9 +4,11 @@
              = backoff(h) * P(w | h')     if not, where h' is h without its oldest word
 
 The discounts d are Good-Turing's. A backoff weight hands exactly the mass that they free to the
-words that never followed its context, and what they free among single words goes to the unknown
-word (Katz, "Estimation of probabilities from sparse data", 1987). If they free nothing, the total
-is raised by one, so that no text is impossible.
+words that never followed its context (Katz, "Estimation of probabilities from sparse data", 1987).
+If they free nothing, the total is raised by one, so that no text is impossible.
+
+What the discounts free among single words is shared evenly by the unseen ones, of which there are
+taken to be one more than seen ones. As one class they would make gibberish likelier than prose.
 
 No n-gram is pruned, and none is collected or broadcast. They are told apart by 64-bit hashes.
 """
@@ -84,7 +86,7 @@ def fit_katz(corpus: NgramCorpus, folder: str, order: int = ORDER) -> KatzModel:
     """Learn from the training documents of `corpus`, and store the model in a new `folder`.
 
     Repeated rows count as often as they occur. Without training documents every token is the
-    unknown word, which then has the probability 1.
+    one unseen word, which then has the probability 1.
     """
     if order < 1:
         raise ConfigurationError("an n-gram model has an order of at least 1")
@@ -180,8 +182,9 @@ def _unigram_estimates(table: Table) -> Estimates:
     n_with_count, n_tokens = _counts_of_counts(table)
     discounts = good_turing(n_with_count)
     freed = sum(count * n_with_count[count] * (1 - kept) for count, kept in enumerate(discounts))
-    total = n_tokens + (freed == 0)
-    return Estimates(n_tokens, sum(n_with_count), total, (freed or 1) / total, [discounts])
+    total, n_distinct = n_tokens + (freed == 0), sum(n_with_count)
+    unknown = (freed or 1) / total / (n_distinct + 1)
+    return Estimates(n_tokens, n_distinct, total, unknown, [discounts])
 
 
 def _weigh(

@@ -45,7 +45,9 @@ class PlainKatz:
 
     def probability(self, context: tuple, word: str) -> float:
         known, backoff = self.distribution(context)
-        return known.get(word) or backoff * (self.probability(context[1:], word) if context else 1)
+        if word in known:
+            return known[word]
+        return backoff * (self.probability(context[1:], word) if context else 1 / (len(known) + 1))
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(*event)) for event in self.events(text))
@@ -95,7 +97,7 @@ def test_a_stored_model_scores_new_texts(spark, tmp_path, as_if_large, configure
 
 def test_every_context_is_exactly_normalised():
     model = PlainKatz([chained_words(seed) for seed in range(200)] + ["a b c"] * 9, order=3)
-    words = [*model.followers[()], UNKNOWN]
+    words = [*model.followers[()], *[UNKNOWN] * (len(model.followers[()]) + 1)]
     for context in [*list(model.followers)[:200], ("a", "b"), ("c", "a"), (UNKNOWN, UNKNOWN)]:
         probabilities = [model.probability(context, word) for word in words]
         assert min(probabilities) > 0 and sum(probabilities) == pytest.approx(1, abs=1e-12)
@@ -111,6 +113,11 @@ def test_held_out_texts_beat_the_yardstick_and_their_own_reversal(spark, tmp_pat
     assert backwards < base < forwards
 
 
+def test_gibberish_is_less_likely_than_known_words_in_any_order():
+    model, text = PlainKatz([chained_words(seed) for seed in range(200)], order=2), chained_words(5)
+    assert model.score(text.replace("w", "x")) < model.score(" ".join(reversed(text.split())))
+
+
 def test_discounts_worked_by_hand():
     discounts = good_turing([0, 120, 40, 20, 16, 0, 2, 50])
     assert discounts == pytest.approx([1, (2 / 3 - 0.1) / 0.9, (3 / 4 - 0.1) / 0.9, 1, 1, 1, 1])

@@ -56,7 +56,8 @@ class BpeCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `ids`, and `id_bytes`, the same as little-endian 32-bit integers.
 
-        Null, empty and blank texts have no ids.
+        Null, empty and blank texts have no ids. Texts and words of any length are encoded whole,
+        and repeated rows alike. Other columns are ignored, and an empty table gives no rows.
         """
         return self._encoded(docs, decoded=False)
 

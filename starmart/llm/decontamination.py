@@ -57,7 +57,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     `benchmark` has the columns `item_id` and `text`; repeated items count once. A leak has the
     `item_id`, the `start` and exclusive `end` in code points of the stretch of text that holds all
     matches of that item, and the `edits` of the closest. Null and empty texts have no leaks, and
-    neither has any text if the benchmark is empty.
+    neither has any text if the benchmark is empty. Texts of any length are searched whole, and
+    repeated rows are each reported. Other columns are ignored, and an empty table gives no rows.
     """
     leak = F.struct("item_id", "start", "end", "edits")
     found = _leaks(docs, benchmark, matching).groupBy("row_key")

@@ -30,7 +30,8 @@ def exact_duplicates(
     """Per row: `doc_id`, `keep_id`, `group_size`, `kept`, and the SHA-256 `digest` of its content.
 
     Null and empty texts are equal. Rows that are repeated with their id all count towards the
-    size of their group, and share one verdict.
+    size of their group, and share one verdict. Texts of any length are compared whole.
+    Other columns are ignored, and an empty table gives no rows.
 
     Args:
         normalize: Turns a text into the content that is compared. By default that is the text.

@@ -60,7 +60,11 @@ class _Place(NamedTuple):
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """Per row, repeated ones too: `page_id`, `url`, and the main `text` of its `html`."""
+    """Per row, repeated ones too: `page_id`, `url`, and the main `text` of its `html`.
+
+    Null html is an empty page, and pages of any length are read whole. Of paths that tie for the
+    lead, the first wins. Other columns are ignored, and an empty table gives no rows.
+    """
     return pages.select("page_id", "url", main_text(whole_text("html")).alias("text"))
 
 

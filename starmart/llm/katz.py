@@ -125,7 +125,8 @@ def score_katz(corpus: NgramCorpus, model: KatzModel) -> DataFrame:
 
     `score` is the log10 probability of the text under the model. `base_score` is the same under
     add-one smoothing of single words, a yardstick that ignores their order. A null, empty or blank
-    text has one token, its end.
+    text has one token, its end. Texts of any length are scored whole, and repeated rows alike.
+    Other columns are ignored, and an empty table gives no rows.
     """
     estimates = model.estimates
 

@@ -26,6 +26,8 @@ def dedup_lines(
     `min_chars` code points that at least `min_documents` different ids hold loses all its lines,
     except those in the smallest of these ids. Repeats within one document, or in rows with one
     id, therefore count once and are kept or dropped together.
+
+    Texts of any length are read whole. Other columns are ignored, and an empty table gives no rows.
     """
     cleaned = _cleaned(docs.select("doc_id", "text"), min_chars, min_documents)
     return cleaned.select("row.doc_id", "text", "n_lines", "n_dropped")

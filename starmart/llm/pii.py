@@ -52,7 +52,8 @@ def find_pii(
     kinds. The further kinds are added where they reach `threshold` and touch no base span.
 
     Null and empty texts have no spans. Without a `model`, one is learned from `docs` themselves,
-    in which repeated rows count once.
+    in which repeated rows count once, though each is reported. Texts of any length are searched
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     candidates = checkpoint(find_candidates(docs))
     scored = candidates.withColumn("probability", (model or fit_pii(candidates)).probability())

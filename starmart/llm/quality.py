@@ -83,6 +83,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Only the text is an input of the score, all of it however long, so repeated rows score alike.
     A null, empty or blank text is one empty passage.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -61,7 +61,8 @@ def near_duplicates(
     """Per row: `doc_id`, its `fingerprint`, and the smallest id that it reaches, `component_id`.
 
     Fingerprints are linked if they differ in at most `max_distance` bits. Null, empty and blank
-    texts have the fingerprint zero, and so are one group.
+    texts have the fingerprint zero, and so are one group. Texts of any length are read whole, and
+    repeated rows are each reported. Other columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprinted(docs, shingle_words)
     led = salted_join(prints, _leaders(prints, max_distance), ["fingerprint"], "first")

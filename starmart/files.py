@@ -94,9 +94,10 @@ def listed_files(df: DataFrame) -> DataFrame:
 
 def hidden_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders at or under a glob pattern that Spark passes over for their names."""
-    system, location = _resolve(spark, pattern)
+    system, location = _resolve(spark, qualified(spark, pattern))
     leaf = spark._jvm.org.apache.hadoop.fs.GlobFilter(location.getName())
-    found = list(system.globStatus(_resolve(spark, f"{location.getParent()}/[_.]*")[1], leaf) or ())
+    named = system.globStatus(_resolve(spark, f"{location.getParent()}/[_.]*")[1], leaf) or ()
+    found = [match for match in named if match.isFile()]
     while system.globStatus(location := location.suffix("/*")):
         found += system.globStatus(location.getParent().suffix("/[_.]*"))
     return [match.getPath().toString() for match in found]

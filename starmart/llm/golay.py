@@ -7,7 +7,7 @@ error-correction scheme for a fault-tolerant indexing", 2000).
 
 A fingerprint is cut into three segments, over which three errors fall in one of two ways:
 
-- Some segment has none, and the next one round the circle has at most two. The first kind of key
+- Some segment has none, and the next, or else the first, has at most two. The first kind of key
   is a segment itself together with each index of the next (33 bits).
 - Each segment has exactly one. Then either side's own index of a segment is among the other side's
   indices, and all three parities differ. The side whose first segment is odd offers all indices of

@@ -56,11 +56,7 @@ def fit_quality(
     both labels are ignored. Of several rows with one id, the first text in sort order is used.
     If the sample has no label 0, or is empty, every score is 1.
     """
-    given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    usable = given.where("label IN (0, 1)")
-    agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
-    lot = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = agreed.join(docs, "doc_id", "left_semi").orderBy(*lot).limit(max_documents)
+    drawn = _drawn_labels(docs, labels, label, max_documents)
     labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
     sample = checkpoint(labelled.agg(F.min("text").alias("text")))
     lexicon = _telling_words(sample)
@@ -69,7 +65,7 @@ def fit_quality(
     passage_bytes = N_FEATURES * np.dtype(np.float16).itemsize
     sizes = encoded.select("doc_id", (F.length("bag") / passage_bytes).alias("size"))
     running = sizes.where(F.col("size") <= max_passages).select(
-        "doc_id", F.sum("size").over(Window.orderBy(*lot)).alias("total")
+        "doc_id", F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"))).alias("total")
     )
     fitting = F.broadcast(running.where(F.col("total") <= max_passages))
     table = encoded.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
@@ -95,6 +91,17 @@ def drop_low_quality(
     return docs.where(_verdict(model)["score"] >= threshold)
 
 
+def _drawn_labels(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """The `doc_id` and `label` of the usable labels with the lowest hashes of their ids."""
+    given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    usable = given.where("label IN (0, 1)")
+    agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    known = checkpoint(agreed.join(docs, "doc_id", "left_semi"))
+    # Thinned out first, or every task would send its own lowest `limit` to a single one.
+    lot, share = F.xxhash64("doc_id"), (2 * limit + 50) / max(known.count(), 1)
+    return known.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(limit)
+
+
 def _telling_words(sample: DataFrame) -> Lexicon:
     """The words whose presence depends most on the label, grouped by direction and strength."""
 

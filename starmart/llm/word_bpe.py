@@ -132,7 +132,7 @@ class WordBpe:
         return np.where(exists, self._ranks[place], _NO_RANK)
 
     def _merge_side_by_side(self, symbols: np.ndarray, live: np.ndarray, word: np.ndarray) -> None:
-        """Make one merge in every unfinished word per round. Absorbed symbols become -1."""
+        """Make one merge in every unfinished word per pass. Absorbed symbols become -1."""
         ranks, stale = np.zeros(len(live), np.int64), np.arange(len(live))
         while len(live):
             offsets = run_offsets(word[live])

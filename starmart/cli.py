@@ -23,7 +23,7 @@ from starmart.plans.star import Dimensions, Match, Star
 from starmart.plans.wide import publish_wide
 from starmart.quality import labels, measures, profile, reconciliation, repairs, timeliness
 from starmart.reports import dashboard, drilldowns, estimates, trends
-from starmart.schema import RAW_TABLE
+from starmart.schema import RAW_IN_STAR, RAW_TABLE
 from starmart.session import get_session
 from starmart.sources import workbooks
 from starmart.sources.jdbc import SETTING_PREFIX, Database
@@ -251,9 +251,12 @@ class Commands:
         """Rewrite a table that many small appends have scattered."""
         with self._warehouse().draft() as draft:
             rows = draft.table(table)
+            in_star = table == RAW_TABLE and draft.is_at(table, RAW_IN_STAR)
             # Files that each hold one range of ids let later jobs skip most of them.
             ids = [name for name in ("row_id", "transaction_id") if name in rows.columns]
             draft.replace(table, rows.orderBy(*ids) if ids else rows.hint("rebalance"))
+            if in_star:
+                draft.bookmark(RAW_TABLE, RAW_IN_STAR)
 
     def unused(self, days: float) -> None:
         """Print the folders of replaced tables and failed jobs. Nothing is removed."""

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import quoted
 from starmart.operators.columns import project, rename_columns
-from starmart.operators.partitions import estimated_bytes
-from starmart.scratch import Measured, checkpoint, measure
+from starmart.scratch import Measured, checkpoint, is_tiny, measure
 from starmart.session import concurrently
 
 Keys = Sequence[str] | Mapping[str, str]
@@ -18,8 +17,6 @@ Keys = Sequence[str] | Mapping[str, str]
 _SHARES_PER_TASK = 4
 # A probe passes about this many ranges of keys to the scan, at most.
 _KEY_RANGES = 32
-# A table with smaller files than this is simply joined, however Spark sees fit.
-_TINY_TABLE_BYTES = 1024**2
 
 
 def lookup(
@@ -107,7 +104,7 @@ def lacking(members: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFram
     """
     keys = {name: f"_key_{number}" for number, name in enumerate(on)}
     held = project(table, on)
-    if estimated_bytes(held) < _TINY_TABLE_BYTES:
+    if is_tiny(held):
         return _join(members, rename_columns(held, keys), keys, "left_anti")
     wanted = measure(members)
     if wanted.fits_broadcast:

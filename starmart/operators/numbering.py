@@ -10,13 +10,10 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.partitions import estimated_bytes
-from starmart.scratch import checkpoint
+from starmart.scratch import checkpoint, is_tiny
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _STEP_BITS = 33
-# A frame estimated at less than this is not worth the sampling pass of a range sort.
-_ONE_SLICE_BYTES = 8 * 1024**2
 # `Blocks` are cut from a sample. They have about this many rows or more, and each task gets a few.
 _BLOCK_ROWS = 32 * 1024
 _BLOCKS_PER_TASK = 4
@@ -33,11 +30,11 @@ def number_rows(
     """Add the position 1..n of each row in `order`, and running sums of whole-number columns.
 
     Spark's range sort cuts the rows into slices, which are checkpointed. One total per slice then
-    tells each slice where to start. `running` maps new column names to the columns to sum.
+    tells each slice where to start. A tiny frame is one slice, which saves the sort's sampling.
+    `running` maps new column names to the columns to sum.
     """
     running = running or {}
-    is_small = estimated_bytes(df) < _ONE_SLICE_BYTES
-    ordered = df.coalesce(1).sortWithinPartitions(*order) if is_small else df.orderBy(*order)
+    ordered = df.coalesce(1).sortWithinPartitions(*order) if is_tiny(df) else df.orderBy(*order)
     slices, last = _sliced(ordered)
     totals = [F.count("*"), *(F.sum(column) for column in running.values())]
     rows_before, *sums_before = _carried_in(slices, last, totals)

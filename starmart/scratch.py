@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart import files
 from starmart.errors import ConfigurationError
 from starmart.functions.text import quoted
+from starmart.operators.partitions import estimated_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.starmart.broadcastBytes"
@@ -21,6 +22,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # What a row and each of its fields take in a hash table, apart from the bytes of text.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
+# How much larger than its Parquet files a table is allowed to turn out.
+_COMPRESSION = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,8 +82,16 @@ class Measured:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the frame is smaller than `spark.starmart.broadcastBytes`."""
-        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes < int(limit)
+        return self.n_bytes < _broadcast_limit(self.frame)
+
+
+def is_tiny(df: DataFrame) -> bool:
+    """Whether a frame's inputs are so far below the broadcast limit that it needs no measuring."""
+    return estimated_bytes(df) * _COMPRESSION < _broadcast_limit(df)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def measure(df: DataFrame) -> Measured:

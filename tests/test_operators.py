@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -14,7 +14,7 @@ from starmart.operators.components import connected_components
 from starmart.operators.conform import enforce_schema, split_files, split_lines
 from starmart.operators.distinct import distinct_rows, keep_first
 from starmart.operators.joins import lacking, lookup, unseen
-from starmart.operators.numbering import number_rows, sequential_id, surrogate_key
+from starmart.operators.numbering import Blocks, number_rows, sequential_id, surrogate_key
 from starmart.operators.ranking import best_first, best_name, lower_median, top_n
 from starmart.operators.spelling import one_edit_links
 from tests.support import linked_groups, one_edit_apart, plan_of, rows
@@ -116,6 +116,14 @@ def test_numbers_follow_the_order_without_gaps(spark, any_size, ids):
     assert rows(running, "n", "total") == list(enumerate(accumulate(n % 7 - 3 for n in ordered), 1))
 
 
+def test_sparse_and_clustered_ids_give_a_few_even_blocks(spark):
+    ids = spark.range(400_000).selectExpr("id", "if(id < 200000, id, id * 1000000) AS row_id")
+    blocks = Blocks.of(ids, "row_id")
+    assert 6 <= len(blocks.offsets) <= 24
+    assert max(b - a for a, b in pairwise([*blocks.offsets, 400_000])) < 100_000
+    assert sequential_id(ids, "n", ["row_id"], blocks=blocks).where("NOT n <=> id + 1").isEmpty()
+
+
 def test_a_key_beyond_32_bits_is_an_error(spark):
     assert rows(surrogate_key(spark.range(1), "key", ["id"], 2**31 - 2), "key") == [(2**31 - 1,)]
     with pytest.raises(SparkRuntimeException, match="32 bits"):

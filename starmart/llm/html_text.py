@@ -183,7 +183,7 @@ def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
     while element:
         frames.add(element)
         element = element.parent
-    root, story = page.elements[0], headline and headline.element.parent
+    root = page.elements[0]
     places, regions = {root: _Place(root, 0, False)}, {}
     for element in page.elements[1:]:
         holder, region, furniture = places[element.parent]
@@ -193,9 +193,9 @@ def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
             marks = set()
         furniture = furniture or bool(marks & {"header"} if element in frames else marks)
         if _lays_out(element):
-            # Outside the story, nameless elements share only a tag, so each is its own region.
-            in_story = element.parent is story and story.tag not in ("body", "html")
-            alike = in_story or element.tag == "section" or element.n_blocks == 1 or element.names
+            # Outside an article, nameless elements share only a tag, so each is its own region.
+            is_part = element.parent.tag == "article" or element.tag == "section"
+            alike = is_part or element.n_blocks == 1 or element.names
             kind = element.names if element.tag == "div" else ""
             step = (element.path, kind) if alike and element.tag != "td" else element
             holder, region = element, regions.setdefault((region, step), len(regions) + 1)

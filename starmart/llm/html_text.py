@@ -100,6 +100,8 @@ def extract_text(source: str) -> str:
 
     def faded(block: Block) -> float:
         holder, region, _ = places[block.element]
+        if holder is leading.holder.parent and leading.holder.tag == "article":
+            return 0
         steps = 0 if region == leading.region else _distance(holder, leading.holder)
         return min(scores[block] / scores[lead], 1) * FADING**steps
 
@@ -160,7 +162,7 @@ def _ratios(blocks: list[Block]) -> tuple[float, ...]:
 
 
 def _headline(page: Page) -> Block | None:
-    """The heading outside the furniture that is most like the page's title."""
+    """The top heading of an article, or else the heading that is most like the page's title."""
     sidelined, in_article = {None: False}, {None: False}
     for element in page.elements:
         in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
@@ -171,9 +173,10 @@ def _headline(page: Page) -> Block | None:
     likeness = {}
     for block in page.blocks:
         if block.element.tag in HEADINGS and not sidelined[block.element]:
-            words = set(block.text.split())
-            if block.element.tag == "h1" or words <= title:
-                likeness[block] = len(words & title), block.element.tag == "h1"
+            words, is_top = set(block.text.split()), block.element.tag == "h1"
+            heads_article = is_top and in_article[block.element]
+            if heads_article or (block.link_share <= MAX_LINK_SHARE and (is_top or words <= title)):
+                likeness[block] = heads_article, len(words & title), is_top
     return max(likeness, key=likeness.get, default=None)
 
 

@@ -11,7 +11,7 @@ indexed, so reading some documents, some tokens or only the metadata skips nearl
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 from pathlib import Path
 from string import ascii_letters
 
@@ -41,7 +41,7 @@ PAGE_BYTES = 128 << 10
 
 _SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SLICE_BYTES = 2 << 20
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 128
 
 
@@ -59,10 +59,14 @@ def write_tokens(
     with one id in the order of a hash of their text, and rows without an id last.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast between tasks, and so the encoder put into it.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, written = Encoder(definition.value), TaskContext.get().partitionId(), 0
+        if "encoder" not in (kept := per_worker.value):
+            kept["encoder"] = Encoder(kept["definition"])
+        encoder, shard, written = kept["encoder"], TaskContext.get().partitionId(), 0
         for batch in bounded_batches(batches, _SLICE_BYTES):
             ids = _ended(encoder.encode(batch["text"]), end_id)
             offsets = written + list_offsets(ids)
@@ -139,7 +143,7 @@ class Encoder:
         # Byte-level tokens are spelled with one character for each byte.
         spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
-        self._forget()
+        self._places, self._ids = {}, pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -150,13 +154,12 @@ class Encoder:
         places = self._remember(coded.dictionary)
         return joined_lists(self._ids.take(places).take(coded.indices), offsets)
 
-    def _forget(self) -> None:
-        self._places, self._ids = {}, pa.array([], pa.list_(pa.int32()))
-
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The places in the cache of distinct words, which are encoded if they are new to it."""
-        if len(self._places) > _CACHED_WORDS or self._ids.nbytes > 64 * _CACHED_WORDS:
-            self._forget()
+        while len(self._places) > _CACHED_WORDS or self._ids.nbytes > 64 * _CACHED_WORDS:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._ids = self._ids[: len(self._ids) // 2]
+            self._places = dict(islice(self._places.items(), len(self._ids)))
         keys = words.to_numpy(zero_copy_only=False)
         places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
         new = places < 0

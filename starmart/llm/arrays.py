@@ -60,6 +60,12 @@ def joined_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return lists_of(lists.flatten(), list_offsets(lists)[offsets])
 
 
+def interleaved(is_first: np.ndarray, firsts: pa.Array, others: pa.Array) -> pa.Array:
+    """Put the results for the two parts of a mask back into its order."""
+    places = np.where(is_first, np.cumsum(is_first), len(firsts) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([firsts, others]).take(places)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of items with these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

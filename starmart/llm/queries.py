@@ -4,6 +4,7 @@ Where an operator returns whole texts or ids, the query reports their sizes and
 """
 
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,15 +94,17 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all token ids, and read back each document's position, length and checksum."""
 
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        packed = cells_of(ids.flatten().to_numpy().view("<u4"), list_offsets(ids))
-        return pa.array([zlib.crc32(cell.as_buffer()) for cell in packed], pa.int64())
+    def with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"]
+            packed = cells_of(ids.flatten().to_numpy().view("<u4"), list_offsets(ids))
+            sums = pa.array([zlib.crc32(cell.as_buffer()) for cell in packed], pa.int64())
+            yield batch.drop_columns("ids").append_column("ids_crc32", sums)
 
     docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     write_tokens(docs, folder, tokenizer_file(BYTE_TOKENIZER), END_ID)
-    stored = read_tokens(spark, folder)
-    return stored.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return read_tokens(spark, folder).mapInArrow(with_checksums, columns)
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

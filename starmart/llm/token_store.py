@@ -8,31 +8,18 @@ ids are dictionary-encoded and the other columns delta-encoded. Row groups and p
 indexed, so reading some documents, some tokens or only the metadata skips nearly everything else.
 """
 
-import os
-import re
 from collections.abc import Iterator
-from itertools import chain, islice, repeat
 from pathlib import Path
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.files import literal
-from starmart.llm.arrays import (
-    bounded_batches,
-    cells_of,
-    flat_bytes,
-    joined_lists,
-    list_offsets,
-    lists_of,
-    offsets_of,
-)
+from starmart.llm.arrays import bounded_batches, list_offsets, lists_of
+from starmart.llm.cached_encoder import Encoder
 from starmart.llm.corpus import texts_of
 from starmart.sources.tables import read_parquet
 
@@ -40,9 +27,7 @@ ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 128 << 10
 
 _SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
-_SLICE_BYTES = 2 << 20
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 128
+_SLICE_BYTES = 1 << 20
 
 
 def write_tokens(
@@ -80,6 +65,7 @@ def write_tokens(
     ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     options = {
         "compression": "zstd",
+        "parquet.compression.codec.zstd.level": 1,
         "parquet.writer.version": "v2",
         "parquet.enable.dictionary": "false",
         "parquet.enable.dictionary#ids.list.element": "true",
@@ -123,92 +109,6 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     )
 
 
-class Encoder:
-    """A tokenizer within one task, which encodes each distinct word only once where it can."""
-
-    def __init__(self, definition: str):
-        # Spark has given the task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
-            and all(re.fullmatch(r"[\w<|>]+", token.content, re.ASCII) for token in added)
-            and not any(token.lstrip or token.rstrip for token in added)
-        )
-        # Byte-level tokens are spelled with one character for each byte.
-        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
-        self._places, self._ids = {}, pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        if not self._by_word:
-            return self._encode_each(texts)
-        words, offsets = _cut_into_words(texts)
-        coded = words.dictionary_encode()
-        places = self._remember(coded.dictionary)
-        return joined_lists(self._ids.take(places).take(coded.indices), offsets)
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The places in the cache of distinct words, which are encoded if they are new to it."""
-        while len(self._places) > _CACHED_WORDS or self._ids.nbytes > 64 * _CACHED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._ids = self._ids[: len(self._ids) // 2]
-            self._places = dict(islice(self._places.items(), len(self._ids)))
-        keys = words.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
-        new = places < 0
-        places[new] = len(self._places) + np.arange(new.sum())
-        self._places.update(zip(keys[new], places[new].tolist(), strict=True))
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.filter(new))])
-        return places
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call where they cannot merge, and part their ids by length."""
-        data, offsets = flat_bytes(words)
-        joinable = _is_boundary(data, offsets[:-1]) & (np.arange(len(words)) % _WORDS_PER_CALL > 0)
-        ids = self._encode_each(cells_of(data, offsets[np.r_[~joinable, True]])).flatten()
-        return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        ids = [
-            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            for text in texts.cast(pa.string()).to_pylist()
-        ]
-        return lists_of(np.fromiter(chain(*ids), np.int32), offsets_of([len(each) for each in ids]))
-
-
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces that are encoded independently, and the offsets of each text's pieces."""
-    data, offsets = flat_bytes(texts)
-    candidates = np.flatnonzero(data <= ord("."))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = is_cut[candidates[_is_boundary(data, candidates)]] = True
-    cuts = np.flatnonzero(is_cut)
-    return cells_of(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _is_boundary(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether byte-level BPE starts a new word at each place, whatever comes before and after.
-
-    It does at white space after a visible character, and at a stop or comma after a letter.
-    """
-    byte, last, before_last = (data.take(places - back, mode="clip") for back in range(3))
-    # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
-    doubtful = (last >= 0x80) & _one_of(b"\x80\x81\x9a\xa0\xc2", before_last)
-    after_visible = _one_of(b" \n", byte) & (last > ord(" ")) & ~doubtful
-    return after_visible | _one_of(b".,", byte) & _one_of(ascii_letters.encode(), last)
-
-
-def _one_of(wanted: bytes, data: np.ndarray) -> np.ndarray:
-    return np.isin(np.arange(256), list(wanted)).take(data)
-
-
 def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
     offsets = list_offsets(ids)
     ended = np.insert(ids.flatten().to_numpy(), offsets[1:], end_id)

@@ -58,8 +58,8 @@ class WordBpe:
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
         self.specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._inner_ids = np.array([vocabulary[letter] for letter in _byte_letters()])
-        self._final_ids = np.array([vocabulary[letter + suffix] for letter in _byte_letters()])
+        self._inner_ids = np.array([vocabulary[letter] for letter in byte_letters()])
+        self._final_ids = np.array([vocabulary[letter + suffix] for letter in byte_letters()])
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
@@ -168,7 +168,7 @@ class WordBpe:
                     heapq.heappush(heap, (ranks[first], first))
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if it is visible, else the next after U+00FF."""
     spare = iter(range(256, 512))
     visible = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}

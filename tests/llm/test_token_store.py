@@ -10,16 +10,17 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from starmart.llm import queries, token_store
+from starmart.llm import cached_encoder, queries
+from starmart.llm.cached_encoder import Encoder
 from starmart.llm.corpus import tokenizer_file
-from starmart.llm.token_store import Encoder, read_token_range, read_tokens, write_tokens
+from starmart.llm.token_store import read_token_range, read_tokens, write_tokens
 from tests.llm.support import docs_frame, null_last, prose, sample_rows
 from tests.support import AS_IF_LARGE, configured, in_order, plan_of, rows
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​"]
 PIECES = [
     *" " * 12,
-    *"\n\n..,a",
+    *"\n\n..,a#/-Я×",
     *SPACES,
     "a",
     "é",
@@ -74,13 +75,19 @@ def test_encoding_by_word_changes_no_id(tokenizer, encoder, texts):
 
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
 def test_other_tokenizers_and_a_full_cache_change_no_id(monkeypatch, name):
-    monkeypatch.setattr(token_store, "_CACHED_WORDS", 50)
+    monkeypatch.setattr(cached_encoder, "_SLOTS", 50)
     library = Tokenizer.from_file(str(tokenizer_file(name)))
     ours = Encoder(library.to_str())
     for _, text in DOCS[:5]:
         assert ours.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 
+def test_no_character_changes_an_id(tokenizer, encoder):
+    texts = [f"a{chr(code)}b {chr(code)} x" for code in [*range(0x3100), *range(0x3100, 0xD800, 5)]]
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_the_files_are_ordered_encoded_and_indexed(store):
     files = [pq.ParquetFile(path) for path in sorted(store.glob("tokens/*.parquet"))]
     assert len(files) == 3

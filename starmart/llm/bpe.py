@@ -8,6 +8,7 @@ ids never depend on what the lexicon holds.
 import json
 import posixpath
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -18,21 +19,22 @@ from pyspark.sql import functions as F
 
 from starmart import files
 from starmart.errors import ConfigurationError
-from starmart.llm.arrays import bounded_batches, cells_of, joined_lists, list_offsets
+from starmart.llm.arrays import bounded_batches, cells_of, interleaved, joined_lists, list_offsets
 from starmart.llm.corpus import texts_of
 from starmart.llm.transducer import Transducer, compile_transducer
 from starmart.llm.word_bpe import WordBpe, is_supported
-from starmart.scratch import new_folder
+from starmart.scratch import checkpoint, new_folder
 
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 32
 
 _SLICE_BYTES = 4 << 20
 _LISTS_AT_ONCE = 1024
+_BANDS_PER_DOUBLING = 16
 
 
 class BpeCodec:
-    """A word-end BPE tokenizer, with a lexicon of the `lexicon_words` commonest words of `docs`.
+    """A word-end BPE tokenizer, with a lexicon of at most `lexicon_words` common words of `docs`.
 
     Results equal those of the `tokenizers` library without added special tokens, truncation or
     padding. Only the lexicon, whose words have at most `LEXICON_WORD_BYTES`, is ever collected.
@@ -103,12 +105,13 @@ def encode_texts(texts: pa.Array, rules: WordBpe, lexicon: Transducer) -> pa.Lis
     """Within a task: the ids of each text."""
     words, places, offsets = rules.split(texts)
     held, held_ids = lexicon.look_up(words)
-    ids = pa.concat_arrays([held_ids, rules.merge(words.filter(~held))])
-    place_in_ids = np.where(held, np.cumsum(held), len(held_ids) + np.cumsum(~held)) - 1
-    return joined_lists(ids.take(place_in_ids[places]), offsets)
+    ids = interleaved(held, held_ids, rules.merge(words.filter(~held)))
+    return joined_lists(ids.take(places), offsets)
 
 
 def _frequent_words(docs: DataFrame, rules: WordBpe, limit: int) -> pa.Array:
+    """The words of the highest frequency bands that fit the limit. No task has to rank them."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _SLICE_BYTES):
             words, places, _ = rules.split(batch["text"])
@@ -116,5 +119,10 @@ def _frequent_words(docs: DataFrame, rules: WordBpe, limit: int) -> pa.Array:
 
     counts = texts_of(docs).select("text").mapInArrow(count, "word binary, n long")
     short = counts.where(F.length("word") <= LEXICON_WORD_BYTES)
-    top = short.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return top.toArrow()["word"].combine_chunks().cast(pa.binary())
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.sum("n"))).alias("band")
+    words = checkpoint(short.groupBy("word").agg(band))
+    bands = sorted(words.groupBy("band").count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in bands)
+    fitting = [band for (band, _), total in zip(bands, totals, strict=True) if total <= limit]
+    chosen = words.where(F.col("band").isin(fitting)).toArrow()
+    return chosen["word"].combine_chunks().cast(pa.binary())

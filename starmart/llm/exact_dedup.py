@@ -1,7 +1,8 @@
 """Find documents with equal content, and choose one of each group to stay.
 
 Rows are grouped by a 128-bit hash. Those that are alone under theirs are done. The others are
-grouped again by their bytes, so that not even a collision can merge different texts.
+compared byte by byte with the best of their group, and any that differ from it are grouped by their
+own bytes. So not even a collision can merge different texts.
 """
 
 from collections.abc import Callable
@@ -41,24 +42,38 @@ def exact_duplicates(
     """
     text = whole_text()
     rank = F.struct((-merit(text) if merit else F.lit(0)).alias("demerit"), *id_order(), row_key())
-    content = normalize(text) if normalize else text
-    rows = (
-        docs.select(row_key(), rank.alias("rank"), content.cast("binary").alias("content"))
-        .withColumn("digest", F.unhex(F.sha2("content", 256)))
-        .withColumn("hash", F.substring("digest", 1, hash_bytes))
-    )
-    hashed = checkpoint(rows.drop("content"))
-    shared = hashed.groupBy("hash").count().where("count > 1")
-    counted = checkpoint(salted_join(hashed, shared, ["hash"], "row_key", "left"))
-    alone = counted.where("count IS NULL").selectExpr("*", "rank AS best", "1L AS group_size")
-    suspects = rows.join(counted.where("count > 1"), "row_key", "left_semi")
-    return _verdicts(alone).unionByName(_verdicts(_grouped_by_bytes(checkpoint(suspects))))
+    rows = docs.select(row_key(), rank.alias("rank"), text.alias("text"))
 
+    def digested(some: DataFrame) -> DataFrame:
+        content = (normalize(F.col("text")) if normalize else F.col("text")).cast("binary")
+        return (
+            some.withColumn("content", content)
+            .withColumn("digest", F.unhex(F.sha2("content", 256)))
+            .withColumn("hash", F.substring("digest", 1, hash_bytes))
+            .drop("text")
+        )
 
-def _grouped_by_bytes(suspects: DataFrame) -> DataFrame:
-    keys = ["hash", "content"]
+    hashed = checkpoint(digested(rows).drop("content"))
     totals = F.min("rank").alias("best"), F.count("*").alias("group_size")
-    return salted_join(suspects, suspects.groupBy(*keys).agg(*totals), keys, "row_key")
+    shared = hashed.groupBy("hash").agg(*totals).where("group_size > 1")
+    counted = checkpoint(salted_join(hashed, shared, ["hash"], "row_key", "left"))
+    alone = counted.where("best IS NULL").selectExpr("rank", "digest", "rank best", "1L group_size")
+    members = counted.where("best IS NOT NULL").selectExpr("row_key", "rank <=> best AS is_best")
+    suspects = checkpoint(digested(rows.join(members.distinct(), "row_key")))
+    compared = checkpoint(_compared(suspects))
+    keys = ["hash", "differs", "other_content"]
+    grouped = salted_join(compared, compared.groupBy(*keys).agg(*totals), keys, "row_key")
+    return _verdicts(alone).unionByName(_verdicts(grouped))
+
+
+def _compared(suspects: DataFrame) -> DataFrame:
+    """Whether each row `differs` from the best under its hash. Only then does its content go on."""
+    best = suspects.where("is_best").selectExpr("hash", "content AS best_content").distinct()
+    return salted_join(suspects, best, ["hash"], "row_key").selectExpr(
+        *("row_key", "rank", "digest", "hash"),
+        "content != best_content AS differs",
+        "if(content != best_content, content, X'') AS other_content",
+    )
 
 
 def _verdicts(grouped: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Find benchmark items that have leaked into training documents, even in part or slightly edited.
 
-Items are cut into overlapping passages. These go to the executors in blocks of a bounded size, and
-each block is searched for in one scan of the documents, which are never shuffled for it.
+The items go to the executors in blocks of a bounded size, long ones in overlapping pieces. Each
+block is searched for in one scan of the documents, which are never shuffled for it.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +23,8 @@ from starmart.operators.numbering import number_rows
 from starmart.scratch import checkpoint
 
 _SLICE_BYTES = 1 << 21
+# A piece of an item is at most as long as this many passages.
+_PIECE_PASSAGES = 16
 
 
 @dataclass(frozen=True)
@@ -31,20 +32,22 @@ class Matching:
     """When a document holds a benchmark item. Case and the kind or amount of spacing never count.
 
     Attributes:
-        passage_chars: A longer item is cut into passages of this length that overlap by half.
-            Finding any one of them is enough. The default is about thirteen words.
+        passage_chars: A longer item is covered by passages of this length, and finding any one of
+            them is enough. They lie so close that no verbatim excerpt of this length is missed,
+            wherever it starts. The default is about thirteen words.
         edit_rate: The insertions, deletions and replacements allowed per character of a passage,
             though never so many that they could touch all of its q-grams.
         q: The characters in a q-gram.
         min_chars: Shorter items, null and empty ones among them, are no evidence of a leak.
-        passages_per_scan: The most passages that are collected and broadcast at once.
+        chars_per_scan: How much of the benchmark is collected and broadcast at once. A block
+            exceeds it by less than one piece.
     """
 
     passage_chars: int = 80
     edit_rate: float = 0.1
     q: int = 8
     min_chars: int = 30
-    passages_per_scan: int = 20_000
+    chars_per_scan: int = 2_000_000
 
     def __post_init__(self):
         if not 1 <= self.q <= self.min_chars <= self.passage_chars:
@@ -80,47 +83,54 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per `row_key` and `item_id` that it holds."""
-    passages = number_rows(_passages(benchmark, matching), "number", ["item_id", "passage"])
-    n_blocks = max(1, math.ceil(passages.count() / matching.passages_per_scan))
+    pieces = number_rows(
+        _pieces(benchmark, matching), "number", ["item_id", "piece"], {"so_far": "n_chars"}
+    )
+    block = F.expr(f"(so_far - n_chars) div {matching.chars_per_scan}")
+    blocks = [number for (number,) in pieces.select(block).distinct().collect()]
     texts = docs.select(row_key(), whole_text().alias("text"))
-    scans = [
-        _scan(texts, passages.where(F.col("number") % n_blocks == block), matching)
-        for block in range(n_blocks)
-    ]
+    scans = [_scan(texts, pieces.where(block == number), matching) for number in blocks or [0]]
+    return _merged(reduce(DataFrame.union, scans))
+
+
+def _merged(matches: DataFrame) -> DataFrame:
     extent = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
-    return reduce(DataFrame.union, scans).groupBy("row_key", "item_id").agg(*extent)
+    return matches.groupBy("row_key", "item_id").agg(*extent)
 
 
-def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    size = matching.passage_chars
+def _pieces(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The items with single spaces, long ones cut so that neighbouring pieces share a passage."""
+    size = _PIECE_PASSAGES * matching.passage_chars
     spaced = F.trim(F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]+", " "))
     items = benchmark.select("item_id", spaced.alias("text"))
-    last = f"greatest(length(text) - {size}, 0)"
-    starts = f"explode(array_append(sequence(0, {last}, {(size + 1) // 2}), {last})) AS start"
+    last, step = f"greatest(length(text) - {size}, 0)", size - matching.passage_chars
+    starts = f"explode(array_append(sequence(0, {last}, {step}), {last})) AS start"
     cut = items.where(F.length("text") >= matching.min_chars).selectExpr("*", starts)
-    return cut.selectExpr("item_id", f"substring(text, start + 1, {size}) AS passage").distinct()
+    pieces = cut.selectExpr("item_id", f"substring(text, start + 1, {size}) AS piece").distinct()
+    return pieces.withColumn("n_chars", F.length("piece"))
 
 
 def _scan(texts: DataFrame, block: DataFrame, matching: Matching) -> DataFrame:
-    """All matches of one block of passages."""
-    passages = block.select("item_id", "passage").toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast(passages)
-    q, edit_rate = matching.q, matching.edit_rate
+    """The leaks of one block of pieces."""
+    pieces = block.select("item_id", "piece").toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(pieces)
+    rules = matching.q, matching.edit_rate, matching.passage_chars
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, wanted = (column.combine_chunks() for column in shared.value.columns)
-        index = PassageIndex(*_lower_codes(wanted), q, edit_rate)
+        index = PassageIndex(*_lower_codes(wanted), *rules)
         for batch in bounded_batches(batches, _SLICE_BYTES):
             for row, passage, *found in _matches(batch["text"], index):
-                columns = [batch["row_key"].take(row), items.take(passage), *found]
+                columns = [batch["row_key"].take(row), items.take(index.items[passage]), *found]
                 yield pa.record_batch(columns, ["row_key", "item_id", "start", "end", "edits"])
 
     kinds = dict(texts.dtypes + block.dtypes)
     schema = f"row_key {kinds['row_key']}, item_id {kinds['item_id']}"
-    searched = texts if passages.num_rows else texts.limit(0)
-    matches = checkpoint(searched.mapInArrow(search, f"{schema}, start long, end long, edits long"))
+    searched = texts if pieces.num_rows else texts.limit(0)
+    matches = searched.mapInArrow(search, f"{schema}, start long, end long, edits long")
+    leaks = checkpoint(_merged(matches))
     shared.unpersist()
-    return matches
+    return leaks
 
 
 def _matches(texts: pa.Array, index: PassageIndex) -> Iterator[tuple[np.ndarray, ...]]:

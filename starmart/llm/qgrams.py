@@ -6,13 +6,16 @@ being the position in the text minus the position in the passage. So shared q-gr
 bands of 2(k + 1) diagonals that overlap by half, and only bands that reach the bound are aligned.
 No match is missed (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all
 epsilon-matches over a given length", 2006).
+
+The passages of an item overlap, so its q-grams are indexed only once. Bands are counted for whole
+items first, and only the hits in those that reach the bound are counted again for each passage.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from starmart.llm.arrays import offsets_of, owners, ranges, run_offsets
+from starmart.llm.arrays import find_sorted, offsets_of, owners, ranges, run_offsets
 
 # No character has this code, so it equals nothing in any passage.
 NO_CHARACTER = 0x110000
@@ -23,31 +26,43 @@ _MOST_SLOT_BITS = 23
 _CHARS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 2048
+# Added to the number of a half band, which may be negative, to fit it into 32 unsigned bits.
+_MIDDLE = 1 << 31
 
 
 class PassageIndex:
-    """The q-grams of some passages, each passage having at least `q` characters."""
+    """The q-grams of some items of at least `q` characters, and the passages that cover them.
+
+    A passage has `passage_chars` characters, or is the whole of a shorter item. With a budget of k
+    edits one starts every 2k + 1 characters, so every stretch of that length is within k of one.
+    """
 
-    def __init__(self, codes: np.ndarray, offsets: np.ndarray, q: int, edit_rate: float):
-        self.q = q
-        self.lengths = np.diff(offsets)
+    def __init__(
+        self, codes: np.ndarray, offsets: np.ndarray, q: int, edit_rate: float, passage_chars: int
+    ):
+        self.q, self.codes = q, codes
+        sizes = np.diff(offsets)
+        lengths = np.minimum(sizes, passage_chars)
         # The budget leaves at least one q-gram whole, or the lemma would promise nothing.
-        self.budgets = np.minimum((self.lengths * edit_rate).astype(int), self.lengths // q - 1)
-        self.bounds = self.lengths + 1 - q * (self.budgets + 1)
-        self.half_band = int(self.budgets.max()) + 1
-        self.longest = int(self.lengths.max())
-        self.passages = np.zeros((len(self.lengths), self.longest), np.uint32)
-        self.passages[np.arange(self.longest) < self.lengths[:, None]] = codes
-
-        starts = ranges(offsets[:-1], self.lengths - q + 1)
-        self.slot_bits = min(len(starts).bit_length() + 5, _MOST_SLOT_BITS)
-        slots = self._slots(codes)[starts]
-        starts = starts[np.argsort(slots)]
-        self.gram_passage = owners(offsets)[starts]
-        self.gram_position = starts - offsets[self.gram_passage]
-        sizes = np.bincount(slots, minlength=1 << self.slot_bits)
-        self.filled = sizes > 0
-        self.slot_offsets = offsets_of(sizes).astype(np.int32)
+        budgets = np.minimum((lengths * edit_rate).astype(int), lengths // q - 1)
+        self.item_bounds = lengths + 1 - q * (budgets + 1)
+        self.half_band = int(budgets.max()) + 1
+        self.longest = int(lengths.max())
+
+        self.items, shifts = _steps(sizes - lengths, 2 * budgets + 1)
+        self.lengths, self.budgets = lengths[self.items], budgets[self.items]
+        self.bounds = self.item_bounds[self.items]
+        self.starts = offsets[self.items] + shifts
+        self.ends = self.starts + self.lengths
+
+        grams = ranges(offsets[:-1], sizes - q + 1)
+        self.slot_bits = min(len(grams).bit_length() + 6, _MOST_SLOT_BITS)
+        slots = self._slots(codes)[grams]
+        self.gram_start = grams[np.argsort(slots)]
+        self.gram_item = owners(offsets)[self.gram_start]
+        per_slot = np.bincount(slots, minlength=1 << self.slot_bits)
+        self.filled = per_slot > 0
+        self.slot_offsets = offsets_of(per_slot).astype(np.int32)
 
     def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
         """Arrays with the rows passage, start, end and edits: the best match of each band."""
@@ -69,13 +84,9 @@ class PassageIndex:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and lowest diagonal of each band in this stretch that meets its bound."""
         if stop - start <= _CHARS_AT_ONCE + 4 * self.longest:
-            slots = self._slots(text[start:stop])
-            positions = np.flatnonzero(self.filled.take(slots))
-            slots = slots[positions]
-            first = self.slot_offsets.take(slots)
-            counts = self.slot_offsets.take(slots + 1) - first
-            if counts.sum() <= _HITS_AT_ONCE or stop - start <= 4 * self.longest:
-                passages, lowest = self._full_bands(positions.repeat(counts), ranges(first, counts))
+            limit = _HITS_AT_ONCE if stop - start > 4 * self.longest else np.inf
+            if found := self._passage_bands(text[start:stop], limit):
+                passages, lowest = found
                 yield passages, lowest + start
                 return
         # The halves overlap by the longest possible match.
@@ -83,17 +94,36 @@ class PassageIndex:
         yield from self._promising_bands(text, start, middle + overlap)
         yield from self._promising_bands(text, middle - overlap, stop)
 
-    def _full_bands(self, positions: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Count hits per passage and half band, and add up the neighbouring halves."""
-        half = (positions - self.gram_position[grams] + self.longest) // self.half_band + 1
-        hits = np.sort(self.gram_passage[grams] << 32 | half)
-        offsets = run_offsets(hits)
-        halves, counts = hits[offsets[:-1]], np.diff(offsets)
-        with_next = counts.copy()
-        with_next[:-1] += counts[1:] * (np.diff(halves) == 1)
-        bounds = self.bounds[halves >> 32]
-        bands = np.union1d(halves[with_next >= bounds], halves[counts >= bounds] - 1)
-        return bands >> 32, ((bands & 0xFFFFFFFF) - 1) * self.half_band - self.longest
+    def _passage_bands(self, text: np.ndarray, limit: float) -> tuple[np.ndarray, ...] | None:
+        """`_promising_bands` in one step, or None if that would take more than `limit` hits."""
+        slots = self._slots(text)
+        positions = np.flatnonzero(self.filled.take(slots))
+        first = self.slot_offsets.take(slots[positions])
+        counts = self.slot_offsets.take(slots[positions] + 1) - first
+        if counts.sum() > limit:
+            return None
+        grams, diagonals = self._dense_hits(positions.repeat(counts), ranges(first, counts))
+        first = np.searchsorted(self.ends, grams + self.q)
+        counts = np.searchsorted(self.starts, grams, "right") - first
+        if counts.sum() > limit:
+            return None
+        passages = ranges(first, counts)
+        halves = self._halves(passages, diagonals.repeat(counts) + self.starts[passages])
+        bands = _full_bands(halves, self.bounds)
+        return bands >> 32, ((bands & 0xFFFFFFFF) - _MIDDLE) * self.half_band
+
+    def _dense_hits(self, positions: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The q-gram and diagonal of the hits in those bands of whole items that meet the bound."""
+        grams = self.gram_start[entries]
+        diagonals = positions - grams
+        halves = self._halves(self.gram_item[entries], diagonals)
+        bands = _full_bands(halves, self.item_bounds)
+        _, dense = find_sorted(np.unique(np.r_[-1, bands, bands + 1]), halves)
+        return grams[dense], diagonals[dense]
+
+    def _halves(self, owner: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Each hit's item or passage in the high 32 bits, and its half band in the low ones."""
+        return owner << 32 | diagonals // self.half_band + _MIDDLE
 
     def _aligned(self, text: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> np.ndarray:
         """Banded edit distance of whole passages to the text, which may start and end anywhere."""
@@ -107,7 +137,8 @@ class PassageIndex:
         diagonal = np.arange(width, dtype=np.int32)[:, None]
         cells = diagonal.repeat(len(passages), axis=1)
         last_row = np.empty_like(cells)
-        for row, wanted in enumerate(self.passages[passages].T):
+        letters = self.starts[passages] + np.arange(self.longest)[:, None]
+        for row, wanted in enumerate(self.codes.take(letters, mode="clip")):
             stepped = cells + edit * (regions[row : row + width] != wanted)
             np.minimum(stepped[:-1], cells[1:] + edit, out=stepped[:-1])
             cells = np.minimum.accumulate(stepped - edit * diagonal) + edit * diagonal
@@ -117,3 +148,21 @@ class PassageIndex:
         ends = lowest + lengths + last_row.argmin(axis=0)
         found = np.array([passages, (lowest + began).clip(0), ends.clip(0, len(text)), edits])
         return found[:, edits <= self.budgets[passages]]
+
+
+def _steps(lasts: np.ndarray, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item the places 0, stride, 2 * stride, ... and its last, each beside the item."""
+    counts = (lasts + strides - 1) // strides + 1
+    items = owners(offsets_of(counts))
+    return items, np.minimum(ranges(np.zeros_like(counts), counts) * strides[items], lasts[items])
+
+
+def _full_bands(hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The lower half of each two neighbouring half bands whose hits reach their owner's bound."""
+    hits = np.sort(hits)
+    offsets = run_offsets(hits)
+    halves, counts = hits[offsets[:-1]], np.diff(offsets)
+    with_next = counts.copy()
+    with_next[:-1] += counts[1:] * (np.diff(halves) == 1)
+    bounds = bounds[halves >> 32]
+    return np.union1d(halves[with_next >= bounds], halves[counts >= bounds] - 1)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starmart.llm import quality
 from starmart.llm.arrays import cells_of, list_offsets
-from starmart.llm.attention import Weights
 from starmart.llm.bpe import BpeCodec
 from starmart.llm.corpus import in_fold, tokenizer_file
 from starmart.llm.decontamination import find_leaks
@@ -55,7 +54,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Weights:
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """The quality classifier, learned from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT))
     return quality.fit_quality(docs, labels)

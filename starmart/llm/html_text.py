@@ -17,6 +17,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Hashable
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,12 +39,18 @@ MAX_LINK_SHARE = 0.6
 # Tags, and words in classes, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply respond responses "
-    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads alert banner byline complementary consent contentinfo copyright dialog disclaimer "
+    "discussion foot gdpr header masthead menu modal nav navbar navigation notice pager pagination "
+    "popup promo recommended related replies reply respond responses search share sharing signup "
+    "social subscribe toolbar widget".split()
 )
+# The same for parts of words, as in "commentlist".
+_FURNITURE_STEMS = re.compile(
+    "^ads?(?:box|slot|unit)|advert|breadcrumb|comment(?!ar)|cookie|footer|newsletter|sidebar"
+    "|sponsor"
+)
+# A name such as "has-comments" or "tag-social" tells something about an element, not what it is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with|without)[-_]\S*")
 # Content that pages often wrap in an element of its own.
 _WRAPPED_PROSE = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -52,11 +59,17 @@ _MAX_DISTANCE = math.floor(math.log(THRESHOLD, FADING))
 
 
 class _Place(NamedTuple):
-    """Where an element stands: the layout element that holds it, and that one's region."""
+    """Where an element stands: the layout element that holds it, and that one's region.
+
+    `record` is the holder or the list item of several blocks that it is part of, and `article` the
+    outermost article element around it.
+    """
 
     holder: Element
     region: Hashable
-    furniture: bool
+    furniture: bool = False
+    record: Element | None = None
+    article: Element | None = None
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -85,35 +98,59 @@ def extract_text(source: str) -> str:
     that is empty, or has only links and furniture, gives the empty text.
     """
     page = Page(source)
-    headline = _headline(page)
-    places = _places(page, headline)
-    blocks = [
-        block
-        for block in page.blocks
-        if block.link_share <= MAX_LINK_SHARE and not places[block.element].furniture
-    ]
-    if not blocks:
-        return headline.text if headline else ""
+    marks = _marks(page)
+    headline = _headline(page, marks)
+    places = _places(page, marks, headline)
+    unmarked = [block for block in page.blocks if not places[block.element].furniture]
+    blocks = [block for block in unmarked if block.link_share <= MAX_LINK_SHARE]
+    if own := headline and places[headline.element].article:
+        inside = [block for block in blocks if places[block.element].article is own]
+        if any(block.element.tag not in HEADINGS for block in inside):
+            blocks = inside
+    article = {headline} | (_selected(blocks, places, headline) if blocks else set())
+    article |= _linked_prose(unmarked, article, places)
+    return "\n".join(block.text for block in page.blocks if block in article)
+
+
+def _selected(
+    blocks: list[Block], places: dict[Element, _Place], headline: Block | None
+) -> set[Block]:
+    """The blocks of the paths that reach the threshold."""
     scores = _fused_ratios(blocks, places)
     lead = _lead(blocks, scores, places, headline)
     leading = places[lead.element]
 
     def faded(block: Block) -> float:
-        holder, region, _ = places[block.element]
-        if holder is leading.holder.parent and leading.holder.tag == "article":
+        place = places[block.element]
+        if leading.article and not place.article:
             return 0
-        steps = 0 if region == leading.region else _distance(holder, leading.holder)
+        steps = 0 if place.region == leading.region else _distance(place.holder, leading.holder)
         return min(scores[block] / scores[lead], 1) * FADING**steps
 
     passed = [number for number, block in enumerate(blocks) if faded(block) >= THRESHOLD]
-    article = {headline, *(blocks[number] for number in passed)}
     # If an article comes in parts, the headings and lists between them belong to it too.
-    article |= {
+    return {blocks[number] for number in passed} | {
         block
         for block in blocks[passed[0] : passed[-1]]
         if block.element.tag in PROSE_TAGS and places[block.element].holder is leading.holder.parent
     }
-    return "\n".join(block.text for block in page.blocks if block in article)
+
+
+def _linked_prose(
+    blocks: list[Block], article: set[Block], places: dict[Element, _Place]
+) -> set[Block]:
+    """An article's headings and paragraphs that are links. After its end, only sentences count."""
+    numbers = [number for number, block in enumerate(blocks) if block in article]
+    holders = {places[blocks[number].element].holder for number in numbers}
+    return {
+        block
+        for number, block in enumerate(blocks)
+        if places[block.element].holder in holders
+        and block.link_share > MAX_LINK_SHARE
+        and (block.element.tag == "p" or block.element.tag in HEADINGS)
+        and number > numbers[0]
+        and (number < numbers[-1] or block.text[-1] in _PUNCTUATION)
+    }
 
 
 def _lead(
@@ -127,14 +164,15 @@ def _lead(
     A path through many like records, such as comments, counts only as much as one of them.
     """
     records = defaultdict(set)
-    for holder, region, _ in (places[block.element] for block in blocks):
-        records[region].add(holder if holder.n_blocks > 1 else None)
+    for place in (places[block.element] for block in blocks):
+        records[place.region, place.record and place.record.path].add(place.record)
 
     def claim(block: Block) -> float:
-        holder, region, _ = places[block.element]
+        holder, region, _, record, _ = places[block.element]
         steps = _distance(holder, places[headline.element].holder) if headline else 0
         is_prose = block.element.tag not in HEADINGS
-        return is_prose * scores[block] / math.sqrt(len(records[region])) * FADING**steps
+        n_alike = len(records[region, record and record.path])
+        return is_prose * scores[block] / math.sqrt(n_alike) * FADING**steps
 
     return max(blocks, key=claim)
 
@@ -161,40 +199,62 @@ def _ratios(blocks: list[Block]) -> tuple[float, ...]:
     return length, length / len(blocks), marks, marks / len(blocks)
 
 
-def _headline(page: Page) -> Block | None:
-    """The top heading of an article, or else the heading that is most like the page's title."""
-    sidelined, in_article = {None: False}, {None: False}
+def _headline(page: Page, marks: dict[Element, set[str]]) -> Block | None:
+    """The top heading of an article, or else the heading that is most like the page's title.
+
+    A link or a header's heading is often the name of the site. It counts last, and only if it is
+    most of the title and stands where an article starts.
+    """
+    root = page.elements[0]
+    around, in_article = {None: set()}, {None: False}
     for element in page.elements:
         in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
-        marks = _marks(element) - ({"header"} if in_article[element] else set())
-        is_frame = 2 * element.n_chars > page.elements[0].n_chars and element.n_blocks > 1
-        sidelined[element] = sidelined[element.parent] or (bool(marks) and not is_frame)
-    title = set(page.title.split())
-    likeness = {}
-    for block in page.blocks:
-        if block.element.tag in HEADINGS and not sidelined[block.element]:
-            words, is_top = set(block.text.split()), block.element.tag == "h1"
-            heads_article = is_top and in_article[block.element]
-            if heads_article or (block.link_share <= MAX_LINK_SHARE and (is_top or words <= title)):
-                likeness[block] = heads_article, len(words & title), is_top
+        own = marks[element] - ({"header"} if in_article[element] else set())
+        is_frame = 2 * element.n_chars > root.n_chars and element.n_blocks > 1
+        kinds = set() if is_frame else {mark if mark == "header" else "other" for mark in own}
+        around[element] = around[element.parent] | kinds
+    title, likeness = set(page.title.split()), {}
+    for block, following in pairwise([*page.blocks, None]):
+        element = block.element
+        if element.tag not in HEADINGS or "other" in around[element]:
+            continue
+        words, is_top = set(block.text.split()), element.tag == "h1"
+        heads_article = is_top and in_article[element] and not around[element]
+        is_plain = block.link_share <= MAX_LINK_SHARE and not around[element]
+        if heads_article or (is_plain and (is_top or words <= title)):
+            likeness[block] = heads_article, True, len(words & title), is_top
+        elif words <= title and 2 * len(words) > len(title) and _opens(block, following, marks):
+            likeness[block] = False, False, len(words), is_top
     return max(likeness, key=likeness.get, default=None)
 
 
-def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
-    # What encloses the headline frames the article, even if it is a form or called "with-sidebar".
-    frames, element = set(), headline and headline.element
-    while element:
-        frames.add(element)
-        element = element.parent
-    root = page.elements[0]
-    places, regions = {root: _Place(root, 0, False)}, {}
+def _opens(heading: Block, following: Block | None, marks: dict[Element, set[str]]) -> bool:
+    """Whether a heading, or the header around it, leads into the text of one part of the page."""
+    part = heading.element.parent
+    if "header" in marks[part]:
+        part = part.parent
+    return (
+        following is not None
+        and following.link_share <= MAX_LINK_SHARE
+        and following.element.parent in (part, heading.element.parent)
+        and part.tag not in ("body", "html")
+        and part.n_chars > 2 * (len(heading.text) + len(following.text))
+    )
+
+
+def _places(
+    page: Page, marks: dict[Element, set[str]], headline: Block | None
+) -> dict[Element, _Place]:
+    # What encloses the headline frames the article, even if it is a form or called "widget".
+    frames, root = _enclosing(headline and headline.element), page.elements[0]
+    places, regions = {root: _Place(root, 0)}, {}
     for element in page.elements[1:]:
-        holder, region, furniture = places[element.parent]
-        marks = _marks(element)
+        holder, region, furniture, record, article = places[element.parent]
+        own = marks[element]
         is_page = not headline and element.n_chars == root.n_chars and element.n_blocks > 1
         if is_page or (element in frames and 2 * element.n_chars > element.parent.n_chars):
-            marks = set()
-        furniture = furniture or bool(marks & {"header"} if element in frames else marks)
+            own = set()
+        furniture = furniture or bool(own & {"header"} if element in frames else own)
         if _lays_out(element):
             # Outside an article, nameless elements share only a tag, so each is its own region.
             is_part = element.parent.tag == "article" or element.tag == "section"
@@ -202,23 +262,41 @@ def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
             kind = element.names if element.tag == "div" else ""
             step = (element.path, kind) if alike and element.tag != "td" else element
             holder, region = element, regions.setdefault((region, step), len(regions) + 1)
+            record = element if element.n_blocks > 1 else None
         elif element.tag in _WRAPPED_PROSE and holder.parent and holder.n_chars == element.n_chars:
-            holder, region, _ = places[holder.parent]
-        places[element] = _Place(holder, region, furniture)
+            holder, region, _, record, _ = places[holder.parent]
+        elif element.tag == "li" and element.n_blocks > 1:
+            record = element
+        article = article or (element if element.tag == "article" else None)
+        places[element] = _Place(holder, region, furniture, record, article)
     return places
 
 
+def _enclosing(element: Element | None) -> set[Element]:
+    """An element and all those around it."""
+    found = set()
+    while element:
+        found.add(element)
+        element = element.parent
+    return found
+
+
 def _lays_out(element: Element) -> bool:
     """Whether an element arranges the page. So does a table cell with several blocks in it."""
     return element.tag not in PROSE_TAGS or (element.tag == "td" and element.n_blocks > 1)
 
 
-def _marks(element: Element) -> set[str]:
-    """The signs that an element is furniture."""
-    if element.tag in ("body", "main"):
-        return set()
-    words = {word.lower() for word in _NAME_WORD.findall(element.names)}
-    return words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
+def _marks(page: Page) -> dict[Element, set[str]]:
+    """The signs that each element is furniture. What holds the page's main element has none."""
+    main = next((element for element in page.elements if element.tag == "main"), None)
+    frames, marks = _enclosing(main), defaultdict(set)
+    for element in page.elements:
+        if element.tag != "body" and element not in frames:
+            words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", element.names)))
+            marks[element] = {element.tag} & _FURNITURE_TAGS | {
+                word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word)
+            }
+    return marks
 
 
 def _distance(a: Element, b: Element) -> int:

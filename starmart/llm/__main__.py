@@ -3,10 +3,10 @@
 import argparse
 from collections.abc import Sequence
 
-from starmart.llm import queries
+from starmart.llm import exports, queries
 from starmart.session import get_session
 
-JOBS = (
+REPORTS = (
     queries.html_extraction,
     queries.quality_classifier,
     queries.exact_dedup,
@@ -18,11 +18,21 @@ JOBS = (
     queries.bpe_round_trip,
     queries.token_output,
 )
+EXPORTS = (
+    exports.without_low_quality,
+    exports.without_copies,
+    exports.without_shared_lines,
+    exports.without_near_copies,
+    exports.without_leaks,
+    exports.word_ids,
+    exports.token_store,
+    exports.language_model,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
-    jobs = {job.__name__: job for job in JOBS}
+    jobs = {job.__name__: job for job in REPORTS + EXPORTS}
     parser = argparse.ArgumentParser(
         prog="python -m starmart.llm",
         description=__doc__,
@@ -33,7 +43,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and the other tables")
     parser.add_argument("output", help="a new folder for the result")
     args = parser.parse_args(argv)
-    jobs[args.job](get_session(), args.data_dir).write.parquet(args.output)
+    job, spark = jobs[args.job], get_session()
+    if job in EXPORTS:
+        job(spark, args.data_dir, args.output)
+    else:
+        job(spark, args.data_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.distinct import drop_copies
+
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -19,6 +21,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text"))
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """`docs` with `n_chars` set to the length of the text, if they have that column."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def row_key() -> Column:
     """128 bits by which findings are joined back to their rows, even if ids are null or repeat."""
     parts = F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")
@@ -30,6 +39,11 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def chosen_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each distinct `row_key` in `keys`."""
+    return drop_copies(wrapped(docs), "row_key").join(keys, "row_key").select("row.*")
+
+
 def id_order() -> list[Column]:
     """Struct fields that sort by `doc_id`, with null last."""
     return [F.isnull("doc_id").alias("no_id"), F.col("doc_id")]

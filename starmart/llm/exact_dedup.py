@@ -11,9 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import WHITE_SPACE, id_order, row_key, salted_join, whole_text
+from starmart.llm.corpus import WHITE_SPACE, chosen_rows, id_order, row_key, salted_join, whole_text
 from starmart.scratch import checkpoint
 
+HASH_BYTES = 16
+
 TextFunction = Callable[[Column], Column]
 
 
@@ -26,7 +28,7 @@ def exact_duplicates(
     docs: DataFrame,
     normalize: TextFunction | None = None,
     merit: TextFunction | None = None,
-    hash_bytes: int = 16,
+    hash_bytes: int = HASH_BYTES,
 ) -> DataFrame:
     """Per row: `doc_id`, `keep_id`, `group_size`, `kept`, and the SHA-256 `digest` of its content.
 
@@ -40,6 +42,23 @@ def exact_duplicates(
             and by default, the smallest id stays.
         hash_bytes: How much of the digest forms the hash. It affects the work, never the result.
     """
+    return _grouped(docs, normalize, merit, hash_bytes).selectExpr(
+        "rank.doc_id", "best.doc_id AS keep_id", "group_size", "rank <=> best AS kept", "digest"
+    )
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, normalize: TextFunction | None = None, merit: TextFunction | None = None
+) -> DataFrame:
+    """Exactly one row of each group of `exact_duplicates`: the one kept, with all its columns."""
+    staying = _grouped(docs, normalize, merit, HASH_BYTES).where("rank <=> best")
+    return chosen_rows(docs, staying.select("rank.row_key").distinct())
+
+
+def _grouped(
+    docs: DataFrame, normalize: TextFunction | None, merit: TextFunction | None, hash_bytes: int
+) -> DataFrame:
+    """Each row's `rank` and `digest`, the `best` rank of its group, and the `group_size`."""
     text = whole_text()
     rank = F.struct((-merit(text) if merit else F.lit(0)).alias("demerit"), *id_order(), row_key())
     rows = docs.select(row_key(), rank.alias("rank"), text.alias("text"))
@@ -63,7 +82,7 @@ def exact_duplicates(
     compared = checkpoint(_compared(suspects))
     keys = ["hash", "differs", "other_content"]
     grouped = salted_join(compared, compared.groupBy(*keys).agg(*totals), keys, "row_key")
-    return _verdicts(alone).unionByName(_verdicts(grouped))
+    return alone.union(grouped.select(alone.columns))
 
 
 def _compared(suspects: DataFrame) -> DataFrame:
@@ -74,9 +93,3 @@ def _compared(suspects: DataFrame) -> DataFrame:
         "content != best_content AS differs",
         "if(content != best_content, content, X'') AS other_content",
     )
-
-
-def _verdicts(grouped: DataFrame) -> DataFrame:
-    return grouped.selectExpr(
-        "rank.doc_id", "best.doc_id AS keep_id", "group_size", "rank <=> best AS kept", "digest"
-    )

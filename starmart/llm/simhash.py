@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,7 +24,7 @@ from starmart.llm.arrays import (
     run_offsets,
     split_words,
 )
-from starmart.llm.corpus import id_order, row_key, salted_join, whole_text, wrapped
+from starmart.llm.corpus import chosen_rows, id_order, row_key, salted_join, whole_text
 from starmart.llm.golay import MAX_DISTANCE, fuzzy_keys
 from starmart.operators.components import connected_components, lowest_linked
 from starmart.scratch import checkpoint
@@ -74,10 +74,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicates`: one with the group's smallest id."""
     leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
-    staying = leaders.where("leads").select("leader.row_key")
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    single = wrapped(docs).withColumn("copy", copy).where("copy = 1")
-    return single.join(staying, "row_key").select("row.*")
+    return chosen_rows(docs, leaders.where("leads").select("leader.row_key"))
 
 
 def close_links(

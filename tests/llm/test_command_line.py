@@ -1,8 +1,60 @@
+import pytest
+from tokenizers import Tokenizer
+
 from starmart.llm import __main__ as command
+from starmart.llm.corpus import tokenizer_file
+from starmart.llm.katz import load_katz
+from starmart.llm.queries import BYTE_TOKENIZER, END_ID, WORD_TOKENIZER
+from starmart.llm.token_store import read_tokens
+from tests.llm.conftest import write_corpus
+from tests.llm.support import prose, words_of
+from tests.support import rows
+
+TEXT, ITEM = prose(1, 40), prose(2, 20)
+TEXTS = {1: TEXT, 2: f"{TEXT} ", 3: ITEM, 4: None}
 
 
-def test_a_job_writes_its_result(spark, data_dir, tmp_path, monkeypatch):
+@pytest.fixture
+def run(spark, tmp_path, monkeypatch):
+    """A function that runs a job, by default over `TEXTS`, and returns the folder of its output."""
     monkeypatch.setattr(command, "get_session", lambda: spark)
-    command.main(["html_extraction", data_dir, str(tmp_path / "texts")])
-    written = spark.read.parquet(str(tmp_path / "texts"))
+    corpus = write_corpus(tmp_path, list(TEXTS.items()), [(1, 1)], [(1, ITEM)])
+
+    def output_of(job: str, data_dir: str = corpus) -> str:
+        command.main([job, data_dir, str(tmp_path / job)])
+        return str(tmp_path / job)
+
+    return output_of
+
+
+def test_a_job_writes_its_result(spark, run, data_dir):
+    written = spark.read.parquet(run("html_extraction", data_dir))
     assert written.count() == spark.read.parquet(f"{data_dir}/pages.parquet").count()
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("without_low_quality", TEXTS),
+        ("without_copies", {2: f"{TEXT} ", 3: ITEM, 4: None}),
+        ("without_shared_lines", {1: TEXT, 2: "", 3: ITEM, 4: ""}),
+        ("without_near_copies", {1: TEXT, 3: ITEM, 4: None}),
+        ("without_leaks", {1: TEXT, 2: f"{TEXT} ", 4: None}),
+    ],
+)
+def test_cleaned_documents_keep_their_columns(spark, run, tmp_path, job, expected):
+    written = spark.read.parquet(run(job))
+    assert written.dtypes == spark.read.parquet(str(tmp_path / "documents.parquet")).dtypes
+    assert rows(written, "doc_id", "text") == list(expected.items())
+
+
+def test_ids_and_the_model_can_be_read_back(spark, run):
+    def ids(name: str, *end: int) -> list[tuple]:
+        encode = Tokenizer.from_file(str(tokenizer_file(name))).encode
+        return [(i, [*encode(text or "").ids, *end]) for i, text in TEXTS.items()]
+
+    assert rows(spark.read.parquet(run("word_ids"))) == ids(WORD_TOKENIZER)
+    stored = read_tokens(spark, run("token_store"))
+    assert rows(stored, "doc_id", "ids") == ids(BYTE_TOKENIZER, END_ID)
+    model = load_katz(spark, run("language_model"))
+    assert model.estimates.n_tokens == sum(len(words_of(text)) + 1 for text in TEXTS.values())

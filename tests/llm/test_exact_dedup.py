@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.equivalents import equivalent_sql
 from starmart.llm import queries
 from starmart.llm.corpus import salted_join
-from starmart.llm.exact_dedup import exact_duplicates
+from starmart.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.support import docs_frame, null_last, sample_rows
 from tests.support import assert_same_rows, duck, in_order, rows
 
@@ -43,6 +43,15 @@ def test_the_smallest_id_stays_even_if_all_hashes_collide(spark, hash_bytes):
     ]
 
 
+def test_the_filter_leaves_one_row_of_each_group(spark):
+    given = [(4, "a"), (2, "a"), (2, "a"), (None, "a"), (None, "b"), (5, None), (6, "")]
+    docs = docs_frame(spark, given, clashing=True)
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id", "text") == [(2, "a"), (5, None), (None, "b")]
+    assert drop_exact_duplicates(docs_frame(spark, [])).isEmpty()
+
+
 def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     copies = spark.range(16_000).withColumn("key", F.col("id") % 1000 == 0)

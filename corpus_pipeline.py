@@ -1,13 +1,14 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage works on all that the stage before it kept. All but the last return the columns that they
-were given. Null texts, repeated rows and empty tables are treated as `starmart.llm` describes.
+were given, whatever their names. Every stage reads texts of any length whole, takes a null text as
+empty and a null id as the highest, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.files import literal
+from starmart.llm.corpus import recounted
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.line_dedup import drop_shared_lines
 from starmart.llm.quality import drop_low_quality
@@ -18,30 +19,43 @@ from starmart.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Equal texts share their verdict, and a score at the threshold stays. If no document is labelled
+    as bad, all stay.
+    """
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in its first document, and bring `n_chars` up to date."""
-    cleaned = drop_shared_lines(docs)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Leave each repeated line only in its first document, and bring `n_chars` up to date.
+
+    Every row stays, if need be with an empty text. Rows with one id count as one document.
+    """
+    return recounted(drop_shared_lines(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group. Those left without any word are one such group."""
-    return drop_near_duplicates(docs)
+    """Keep one row of each SimHash group, one with its smallest id, even if that row is repeated.
+
+    The documents left without any word are one such group.
+    """
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Empty texts stay, repeated rows share their verdict, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of the text that they decode to."""
+    """Each row's token ids, with digests of them and of the text that they decode to.
+
+    A text without words has no ids, and the digests of nothing.
+    """
     return encoded_documents(docs)
 
 

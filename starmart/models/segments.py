@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 from starmart.operators.ranking import best_first, best_name
 from starmart.scratch import checkpoint
 
-# Clustering stops once fewer than this share of the retailers would change segment.
-_SETTLED = 0.005
 
-
-def retailer_segments(sales: DataFrame, k: int = 4, min_orders: int = 20) -> DataFrame:
+def retailer_segments(
+    sales: DataFrame, k: int = 4, min_orders: int = 20, unsettled: float = 0.005
+) -> DataFrame:
     """Cluster retailers into `k` segments by their shares of the `k` commonest methods.
 
     This is k-means started from each retailer's `top_method`, so the result is repeatable and never
     worse than that split. MLlib's k-means takes no starting point. An iteration is one aggregation
-    of the profiles, of which only at most k * k sums are collected.
+    of the profiles, of which only at most k * k sums are collected. It takes as many as it needs
+    until no more than the share `unsettled` of the retailers is nearer to another segment's centre.
     """
     profiles = checkpoint(_profiles(sales, k).where(F.col("n_orders") >= min_orders))
-    segment = _cluster(profiles, k)
+    segment = _cluster(profiles, k, unsettled)
     return profiles.select("retailer_id", "n_orders", "top_method", segment.alias("segment"))
 
 
@@ -42,7 +42,7 @@ def _profiles(sales: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _cluster(profiles: DataFrame, k: int) -> Column:
+def _cluster(profiles: DataFrame, k: int, unsettled: float) -> Column:
     """Lloyd's algorithm, which always settles. Returns the expression for a profile's segment."""
     previous, segment = F.lit(0), F.expr("int(array_position(shares, array_max(shares)))")
     # Decimal sums do not depend on the order in which tasks finish.
@@ -53,7 +53,7 @@ def _cluster(profiles: DataFrame, k: int) -> Column:
         if not len(cells):
             return segment
         old, new, sizes, totals = cells[:, 0], cells[:, 1], cells[:, 2], cells[:, 3:]
-        if sizes[old != new].sum() < _SETTLED * sizes.sum():
+        if sizes[old != new].sum() <= unsettled * sizes.sum():
             return previous
         centres = [totals[new == n].sum(axis=0) / sizes[new == n].sum() for n in np.unique(new)]
         while len(centres) < k:

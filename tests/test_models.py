@@ -120,3 +120,17 @@ def test_retailers_with_one_top_method_are_still_told_apart(spark):
     sales = orders("a", 20) + orders("b", 19) + orders("c", 11) + orders("d", 12)[1:]
     found = retailer_segments(sales_frame(spark, sales), k=2)
     assert rows(found, "retailer_id", "segment") == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_segments_that_start_far_off_settle_completely(spark):
+    online = np.array([49, *range(51, 101, 2)])
+    sales = [
+        sale(0, retailer_id=f"{n:03}", sales_method="Online" if order < n else "Outlet")
+        for n in online
+        for order in range(100)
+    ]
+    found = retailer_segments(sales_frame(spark, sales), k=2, unsettled=0)
+    own = np.array([segment - 1 for _, segment in rows(found, "retailer_id", "segment")])
+    distances = abs(online[:, None] - [online[own == n].mean() for n in range(2)])
+    assert (distances[np.arange(len(own)), own] <= distances.min(axis=1) + 1e-9).all()
+    assert np.bincount(own).min() >= 12

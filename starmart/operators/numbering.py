@@ -10,7 +10,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from starmart.scratch import checkpoint, is_tiny
+from starmart.scratch import is_tiny, measure
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _STEP_BITS = 33
@@ -53,7 +53,7 @@ def _sliced(ordered: DataFrame) -> tuple[DataFrame, int]:
         "spark_partition_id() AS _slice",
         f"(monotonically_increasing_id() & {2**_STEP_BITS - 1}) + 1 AS _step",
     )
-    slices = checkpoint(marked.observe(extent, F.max("_slice").alias("last")))
+    slices = measure(marked.observe(extent, F.max("_slice").alias("last"))).frame
     return slices, extent.get["last"] or 0
 
 

@@ -11,6 +11,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def known_empty(df: DataFrame) -> bool:
+    """Whether the plan of a frame alone proves that it has no rows."""
+    most = df._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
 def spread(df: DataFrame, bytes_per_core: int) -> DataFrame:
     """Deal the rows evenly over the cores if the input has less than `bytes_per_core` for each.
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from starmart.operators.distinct import drop_copies
 from starmart.operators.joins import lookup, unseen
+from starmart.operators.partitions import known_empty
 from starmart.plans import star
 from starmart.plans.cleaning import sales_in_source_order
 from starmart.plans.raw import merge_edits, used_ids
 from starmart.schema import FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_IN_STAR, RAW_TABLE
-from starmart.scratch import checkpoint, measure
+from starmart.scratch import checkpoint, gathered, is_tiny
 from starmart.session import concurrently
 from starmart.sources.warehouse import Draft, Release
 
@@ -24,7 +25,7 @@ GEOGRAPHY = tuple(f"{PROCESSED}.{level}" for level in star.Geography._fields)
 
 def new_sales(release: Release, arrivals: DataFrame) -> DataFrame:
     """The arrivals that raw has never held and that no edit is about, each `row_id` once."""
-    distinct, used = drop_copies(arrivals, "row_id"), used_ids(release)
+    distinct, used = drop_copies(gathered(arrivals), "row_id"), used_ids(release)
     return distinct if used is None else unseen(distinct, used, "row_id")
 
 
@@ -41,20 +42,20 @@ def append_raw(draft: Draft, arrivals: DataFrame) -> DataFrame:
 
 def extend_products(draft: Draft, sales: DataFrame) -> None:
     """Add the products of clean `sales` that the stored dimension lacks."""
-    draft.append(PRODUCT, star.dim_product(sales, draft.table(PRODUCT)))
+    draft.append(PRODUCT, star.dim_product(sales, stored=draft))
 
 
 def extend_geography(draft: Draft, sales: DataFrame) -> None:
     """Add the regions, states and cities of clean `sales` that the stored dimensions lack."""
-    stored = star.Geography(*map(draft.table, GEOGRAPHY))
-    added = star.build_geography(sales, stored=stored)
+    added = star.build_geography(sales, stored=draft)
     draft.append_all(dict(zip(GEOGRAPHY, added, strict=True)))
 
 
 def extend_dimensions(draft: Draft, sales: DataFrame) -> None:
-    """Add the unknown members of clean `sales` to all six dimensions."""
-    stored = star.Dimensions.published(draft) if draft.has(FACT_TABLE) else None
-    draft.append_all(star.build_dimensions(sales, stored=stored).tables())
+    """Add the unknown members of clean `sales` to those of the six dimensions that gain any."""
+    stored = draft if draft.has(FACT_TABLE) else None
+    added = star.build_dimensions(sales, stored=stored).tables().items()
+    draft.append_all({name: rows for name, rows in added if not (stored and known_empty(rows))})
 
 
 def append_sales(draft: Draft, arrivals: DataFrame) -> None:
@@ -74,18 +75,15 @@ def update_star(draft: Draft) -> None:
         return
     if not draft.only_grew(RAW_TABLE, RAW_IN_STAR):
         draft.truncate(FACT_TABLE, FACT_ORIGINS, RAW_IN_STAR)
-    sales = sales_in_source_order(draft.gained(RAW_TABLE, RAW_IN_STAR))
-    _, sold, blocks = concurrently(
-        draft.spark,
-        [
-            lambda: extend_dimensions(draft, sales),
-            lambda: measure(sales.select("product").distinct()),
-            lambda: star.transaction_blocks(sales),
-        ],
-    )
+    sales = sales_in_source_order(gathered(draft.gained(RAW_TABLE, RAW_IN_STAR)))
+    steps = lambda: extend_dimensions(draft, sales), lambda: star.transaction_blocks(sales)
+    _, blocks = concurrently(draft.spark, steps)
     dims = star.Dimensions.published(draft)
-    # The products of one batch may fit a broadcast long after the catalogue has outgrown it.
-    products = lookup(dims.product, sold, {"product_name": "product"}, how="left_semi")
+    products = dims.product
+    if not is_tiny(products):
+        # The products of one batch may fit a broadcast long after the catalogue has outgrown it.
+        sold = sales.select("product").distinct()
+        products = lookup(products, sold, {"product_name": "product"}, how="left_semi")
     # Transaction ids have no gaps, so the size of the fact table is the last of them.
     last = draft.n_rows(FACT_TABLE)
     facts = star.fact_sales(sales, replace(dims, product=products), after=last, blocks=blocks)

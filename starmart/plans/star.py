@@ -3,13 +3,12 @@
 Generated keys number the members in order of first appearance, that is by lowest `row_id`. Labels
 are compared exactly, and null is a member like any other, so no key of the fact is ever null.
 
-Given the `stored` dimensions, the builders return only the members that those lack, with keys
+Given a `stored` release, the builders return only the members that its dimensions lack, with keys
 that continue their numbering. A full build and an incremental load are thus the same code.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from functools import partial
 from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from starmart.operators.joins import lacking, lookup, lookup_all
 from starmart.operators.numbering import Blocks, sequential_id, surrogate_key
 from starmart.plans.cleaning import sales_in_source_order
 from starmart.schema import CLEAN_FIELDS, FACT, PLACE, PROCESSED, STAR_TYPES
-from starmart.scratch import checkpoint
+from starmart.scratch import measure
 from starmart.session import concurrently
 from starmart.sources.warehouse import Release
 
@@ -86,19 +85,21 @@ class Star(Dimensions):
     sales_transaction: DataFrame
 
 
-def dim_retailer(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def dim_retailer(sales: DataFrame, stored: Release | None = None) -> DataFrame:
     """The distinct pairs of id and name. An id may repeat, so joining on it can multiply rows."""
     pairs = sales.selectExpr("retailer_id", "retailer AS retailer_name").distinct()
-    return pairs if stored is None else lacking(pairs, stored, pairs.columns)
+    if stored is None:
+        return pairs
+    return lacking(pairs, stored.table(f"{PROCESSED}.retailer"), pairs.columns)
 
 
-def dim_region(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def dim_region(sales: DataFrame, stored: Release | None = None) -> DataFrame:
     """One member per region."""
     firsts = distinct_rows(sales, ["region"], "row_id").withColumnRenamed("region", "region_name")
     return _keyed("region", firsts, ["region_name"], stored)
 
 
-def dim_state(sales: DataFrame, region: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def dim_state(sales: DataFrame, region: DataFrame, stored: Release | None = None) -> DataFrame:
     """One member per state and region, under the key of that region."""
     firsts = distinct_rows(sales, ["region", "state"], "row_id")
     firsts = firsts.join(region, F.expr("region <=> region_name"))
@@ -111,25 +112,28 @@ def dim_city(
     state: DataFrame,
     region: DataFrame,
     match: Match = "path",
-    stored: DataFrame | None = None,
+    stored: Release | None = None,
 ) -> DataFrame:
     """One member per city and matching state, which keeps cities of one name apart."""
-    parent = _PARENT[match]
-    firsts = distinct_rows(sales, [*parent, "city"], "row_id")
-    same_parent = " AND ".join(f"{label} <=> {label}_name" for label in parent)
-    firsts = firsts.join(state.join(region, "region_id"), F.expr(same_parent))
+    firsts = distinct_rows(sales, [*_PARENT[match], "city"], "row_id")
+    same_parent = "state <=> state_name"
+    if match == "path":
+        regions = region.withColumnRenamed("region_id", "own_region_id")
+        firsts = firsts.join(regions, F.expr("region <=> region_name"))
+        same_parent += " AND own_region_id = region_id"
+    firsts = firsts.join(state, F.expr(same_parent))
     firsts = firsts.withColumnRenamed("city", "city_name")
     return _keyed("city", firsts, ["city_name", "state_id"], stored, ties=["state_id"])
 
 
-def dim_product(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def dim_product(sales: DataFrame, stored: Release | None = None) -> DataFrame:
     """One member per product with the price of its first sale, which is no basis for revenue."""
     priced = sales.selectExpr("product AS product_name", "price_per_unit", "row_id")
     firsts = keep_first(priced, ["product_name"], "row_id")
     return _keyed("product", firsts, ["product_name"], stored)
 
 
-def dim_sales_method(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def dim_sales_method(sales: DataFrame, stored: Release | None = None) -> DataFrame:
     """One member per sales method."""
     methods = sales.selectExpr("sales_method AS method_name", "row_id")
     firsts = distinct_rows(methods, ["method_name"], "row_id")
@@ -140,54 +144,49 @@ def _keyed(
     table: str,
     firsts: DataFrame,
     identity: Sequence[str],
-    stored: DataFrame | None,
+    stored: Release | None,
     ties: Sequence[str] = (),
 ) -> DataFrame:
     key, last = f"{table}_id", 0
     if stored is not None:
-        steps = partial(lacking, firsts, stored, identity), partial(_last_key, stored, key)
-        firsts, last = concurrently(firsts.sparkSession, steps)
+        name = f"{PROCESSED}.{table}"
+        # Keys have no gaps, so the size of a dimension is the last of them.
+        firsts, last = lacking(firsts, stored.table(name), identity), stored.n_rows(name)
     return surrogate_key(firsts, key, ["row_id", *ties], after=last).select(*STAR_TYPES[table])
 
 
-def _last_key(stored: DataFrame, key: str) -> int:
-    (last,) = stored.select(key).orderBy(F.desc(key)).first() or [0]
-    return last
-
-
 def first_places(sales: DataFrame) -> DataFrame:
     """The first sale of each place. It stands in for all sales at every level of geography."""
-    return checkpoint(distinct_rows(sales, PLACE, "row_id"))
+    return measure(distinct_rows(sales, PLACE, "row_id")).frame
 
 
 def build_geography(
-    sales: DataFrame, match: Match = "path", stored: Geography | None = None
+    sales: DataFrame, match: Match = "path", stored: Release | None = None
 ) -> Geography:
     """The region, state and city dimensions from one scan of the sales, parents first."""
-    places = first_places(sales)
-    old_region, old_state, old_city = stored or (None, None, None)
-    region = dim_region(places, old_region)
-    all_regions = _extended(old_region, region)
-    state = dim_state(places, all_regions, old_state)
-    city = dim_city(places, _extended(old_state, state), all_regions, match, old_city)
-    return Geography(region, state, city)
 
+    def whole(table: str, added: DataFrame) -> DataFrame:
+        return added if stored is None else stored.table(f"{PROCESSED}.{table}").unionByName(added)
 
-def _extended(stored: DataFrame | None, added: DataFrame) -> DataFrame:
-    return added if stored is None else stored.unionByName(added)
+    places = first_places(sales)
+    region = dim_region(places, stored)
+    all_regions = whole("region", region)
+    state = dim_state(places, all_regions, stored)
+    city = dim_city(places, whole("state", state), all_regions, match, stored)
+    return Geography(region, state, city)
 
 
 def build_dimensions(
-    sales: DataFrame, match: Match = "path", stored: Dimensions | None = None
+    sales: DataFrame, match: Match = "path", stored: Release | None = None
 ) -> Dimensions:
     """All six dimensions. Each scan reads only its own labels and aggregates before it shuffles."""
     retailer, geography, product, method = concurrently(
         sales.sparkSession,
         [
-            lambda: dim_retailer(sales, stored and stored.retailer),
-            lambda: build_geography(sales, match, stored and stored.geography),
-            lambda: dim_product(sales, stored and stored.product),
-            lambda: dim_sales_method(sales, stored and stored.sales_method),
+            lambda: dim_retailer(sales, stored),
+            lambda: build_geography(sales, match, stored),
+            lambda: dim_product(sales, stored),
+            lambda: dim_sales_method(sales, stored),
         ],
     )
     return Dimensions(retailer, *geography, product, method)

@@ -90,12 +90,21 @@ def is_tiny(df: DataFrame) -> bool:
     return estimated_bytes(df) * _COMPRESSION < _broadcast_limit(df)
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """A tiny frame as one partition, which is grouped without a shuffle. Others are unchanged."""
+    return df.coalesce(1) if is_tiny(df) else df
+
+
 def _broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def measure(df: DataFrame) -> Measured:
-    """Checkpoint `df`, counting its rows and uncompressed bytes in the same pass."""
+    """Checkpoint `df`, counting its rows and uncompressed bytes in the same pass.
+
+    If it proves empty, Spark is told so and plans nothing for it. If it proves tiny, it comes back
+    as one partition, which is grouped and sorted without a shuffle.
+    """
     row_bytes = [f"{_ROW_BYTES + _FIELD_BYTES * len(df.columns)}L"] + [
         f"coalesce(octet_length(cast({quoted(name)} AS string)), 0)"
         for name, kind in df.dtypes
@@ -104,5 +113,7 @@ def measure(df: DataFrame) -> Measured:
     size = Observation()
     metrics = F.expr("count(*) AS n_rows"), F.expr(f"sum({' + '.join(row_bytes)}) AS n_bytes")
     frame = checkpoint(df.observe(size, *metrics))
-    found = size.get
-    return Measured(frame, found["n_rows"], found["n_bytes"] or 0)
+    n_rows, n_bytes = size.get["n_rows"], size.get["n_bytes"] or 0
+    if n_bytes * _COMPRESSION < _broadcast_limit(df):
+        frame = frame.coalesce(1) if n_rows else frame.limit(0)
+    return Measured(frame, n_rows, n_bytes)

@@ -35,6 +35,17 @@ def apply_twice(warehouse, job, changes) -> None:
             assert rows(rerun.table(name)) == rows(draft.table(name))
 
 
+def test_a_batch_writes_only_the_dimensions_that_gain_members(spark, warehouse):
+    store_raw(warehouse, [sale(1)])
+    transform.transform(warehouse)
+    with warehouse.draft() as draft:
+        incremental.append_sales(draft, raw_frame(spark, [sale(2), sale(3, city="Bend")]))
+    keyed = {f"processed.{name}" for name in ("region", "state", "city", "product", "sales_method")}
+    assert keyed & draft.rows_written.keys() == {"processed.city"}
+    cities = draft.table("processed.city")
+    assert rows(cities, "city_id", "city_name") == [(1, "Salem"), (2, "Bend")]
+
+
 def test_appending_later_sales_equals_a_full_refresh(spark, warehouse):
     old = [sale(1), sale(2, product=None, city="Bend")]
     new = [

@@ -32,9 +32,8 @@ class Matching:
     """When a document holds a benchmark item. Case and the kind or amount of spacing never count.
 
     Attributes:
-        passage_chars: A longer item is covered by passages of this length, and finding any one of
-            them is enough. They lie so close that no verbatim excerpt of this length is missed,
-            wherever it starts. The default is about thirteen words.
+        passage_chars: Every stretch of this length in a longer item is a passage, wherever it
+            starts, and finding any one of them is enough.
         edit_rate: The insertions, deletions and replacements allowed per character of a passage,
             though never so many that they could touch all of its q-grams.
         q: The characters in a q-gram.

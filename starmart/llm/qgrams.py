@@ -8,7 +8,7 @@ No match is missed (Rasmussen, Stoye and Myers, "Efficient q-gram filters for fi
 epsilon-matches over a given length", 2006).
 
 The passages of an item overlap, so its q-grams are indexed only once. Bands are counted for whole
-items first, and only the hits in those that reach the bound are counted again for each passage.
+items first. In those that reach the bound, each passage that holds enough of the hits is aligned.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,8 @@ _MOST_SLOT_BITS = 23
 _CHARS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 2048
+# After each so many characters of a passage, alignments that are over their budget are given up.
+_ROWS_AT_ONCE = 20
 # Added to the number of a half band, which may be negative, to fit it into 32 unsigned bits.
 _MIDDLE = 1 << 31
 
@@ -33,8 +35,8 @@ _MIDDLE = 1 << 31
 class PassageIndex:
     """The q-grams of some items of at least `q` characters, and the passages that cover them.
 
-    A passage has `passage_chars` characters, or is the whole of a shorter item. With a budget of k
-    edits one starts every 2k + 1 characters, so every stretch of that length is within k of one.
+    A passage has `passage_chars` characters, or is the whole of a shorter item. One starts at every
+    character, so an excerpt has the whole budget of edits wherever it was taken from.
     """
 
     def __init__(
@@ -49,10 +51,11 @@ class PassageIndex:
         self.half_band = int(budgets.max()) + 1
         self.longest = int(lengths.max())
 
-        self.items, shifts = _steps(sizes - lengths, 2 * budgets + 1)
+        n_passages = sizes - lengths + 1
+        self.item_passages = offsets_of(n_passages)
+        self.items = owners(self.item_passages)
         self.lengths, self.budgets = lengths[self.items], budgets[self.items]
-        self.bounds = self.item_bounds[self.items]
-        self.starts = offsets[self.items] + shifts
+        self.starts = ranges(offsets[:-1], n_passages)
         self.ends = self.starts + self.lengths
 
         grams = ranges(offsets[:-1], sizes - q + 1)
@@ -67,9 +70,9 @@ class PassageIndex:
     def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
         """Arrays with the rows passage, start, end and edits: the best match of each band."""
         for passages, diagonals in self._promising_bands(text, 0, len(text)):
-            for first in range(0, len(passages), _BANDS_AT_ONCE):
-                some = slice(first, first + _BANDS_AT_ONCE)
-                yield self._aligned(text, passages[some], diagonals[some])
+            steps = (slice(n, n + _BANDS_AT_ONCE) for n in range(0, len(passages), _BANDS_AT_ONCE))
+            if found := [self._aligned(text, passages[some], diagonals[some]) for some in steps]:
+                yield _closest(np.hstack(found))
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The hash of each q-gram. A collision can only add to a count, which loses no match."""
@@ -102,59 +105,82 @@ class PassageIndex:
         counts = self.slot_offsets.take(slots[positions] + 1) - first
         if counts.sum() > limit:
             return None
-        grams, diagonals = self._dense_hits(positions.repeat(counts), ranges(first, counts))
-        first = np.searchsorted(self.ends, grams + self.q)
-        counts = np.searchsorted(self.starts, grams, "right") - first
+        bands, grams = self._dense_hits(positions.repeat(counts), ranges(first, counts))
+        bands, first, counts = self._full_passages(bands, grams)
         if counts.sum() > limit:
             return None
         passages = ranges(first, counts)
-        halves = self._halves(passages, diagonals.repeat(counts) + self.starts[passages])
-        bands = _full_bands(halves, self.bounds)
-        return bands >> 32, ((bands & 0xFFFFFFFF) - _MIDDLE) * self.half_band
+        lowest = ((bands & 0xFFFFFFFF) - _MIDDLE) * self.half_band
+        return passages, lowest.repeat(counts) + self.starts[passages]
 
     def _dense_hits(self, positions: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The q-gram and diagonal of the hits in those bands of whole items that meet the bound."""
-        grams = self.gram_start[entries]
-        diagonals = positions - grams
-        halves = self._halves(self.gram_item[entries], diagonals)
-        bands = _full_bands(halves, self.item_bounds)
-        _, dense = find_sorted(np.unique(np.r_[-1, bands, bands + 1]), halves)
-        return grams[dense], diagonals[dense]
+        """The band and q-gram, sorted so, of the hits in each item's bands that meet its bound.
 
-    def _halves(self, owner: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Each hit's item or passage in the high 32 bits, and its half band in the low ones."""
-        return owner << 32 | diagonals // self.half_band + _MIDDLE
+        A band has its item in the high 32 bits, and its lower half in the low ones.
+        """
+        grams = self.gram_start[entries]
+        halves = self.gram_item[entries] << 32 | (positions - grams) // self.half_band + _MIDDLE
+        full = np.r_[-1, _full_bands(halves, self.item_bounds)]
+        lower, upper = (np.flatnonzero(find_sorted(full, halves - half)[1]) for half in (0, 1))
+        bands, hits = np.r_[halves[lower], halves[upper] - 1], np.r_[lower, upper]
+        order = np.lexsort((grams[hits], bands))
+        return bands[order], grams[hits[order]]
+
+    def _full_passages(self, bands: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ranges of passages that meet the bound in a band: the band, the first and their number.
+
+        A passage meets a bound of b if it holds both some hit and the one b - 1 hits later.
+        """
+        later = np.arange(len(bands)) + self.item_bounds[bands >> 32] - 1
+        enough = np.flatnonzero((later < len(bands)) & (bands.take(later, mode="clip") == bands))
+        bands, begin, end = bands[enough], grams[enough], grams[later[enough]] + self.q
+        own, following = self.item_passages[bands >> 32], self.item_passages[(bands >> 32) + 1]
+        first = own + np.maximum(end - self.ends[own], 0)
+        past = np.minimum(own + begin - self.starts[own] + 1, following)
+        # Within a band the ranges only move on, so each can start where the one before it ended.
+        first[1:] = np.maximum(first[1:], past[:-1] * (bands[1:] == bands[:-1]))
+        return bands, first, np.maximum(past - first, 0)
 
     def _aligned(self, text: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> np.ndarray:
         """Banded edit distance of whole passages to the text, which may start and end anywhere."""
         width = 2 * self.half_band
-        places = lowest + np.arange(self.longest + width)[:, None]
-        inside = (places >= 0) & (places < len(text))
-        regions = np.where(inside, text.take(places, mode="clip"), NO_CHARACTER)
-        lengths = self.lengths[passages]
+        lengths, budgets = self.lengths[passages], self.budgets[passages]
         # A cell holds edits * width + the diagonal on which its alignment began.
-        edit = np.int32(width)
-        diagonal = np.arange(width, dtype=np.int32)[:, None]
+        edit = np.min_scalar_type((self.longest + width) * width).type(width)
+        diagonal = np.arange(width, dtype=edit.dtype)[:, None]
+        # Any run of insertions that a budget allows is a sum of these.
+        jumps = [1 << bit for bit in range((self.half_band - 1).bit_length())]
         cells = diagonal.repeat(len(passages), axis=1)
-        last_row = np.empty_like(cells)
-        letters = self.starts[passages] + np.arange(self.longest)[:, None]
-        for row, wanted in enumerate(self.codes.take(letters, mode="clip")):
-            stepped = cells + edit * (regions[row : row + width] != wanted)
-            np.minimum(stepped[:-1], cells[1:] + edit, out=stepped[:-1])
-            cells = np.minimum.accumulate(stepped - edit * diagonal) + edit * diagonal
-            ended = lengths == row + 1
-            last_row[:, ended] = cells[:, ended]
+        last_row, alive = np.full_like(cells, edit * self.half_band), np.arange(len(passages))
+        for top in range(0, self.longest, _ROWS_AT_ONCE):
+            bottom, left = min(top + _ROWS_AT_ONCE, self.longest), lengths[alive] - top
+            places = lowest[alive] + np.arange(top, bottom + width)[:, None]
+            regions = text.take(places, mode="clip")
+            regions[(places < 0) | (places >= len(text))] = NO_CHARACTER
+            letters = self.starts[passages[alive]] + np.arange(top, bottom)[:, None]
+            for row, wanted in enumerate(self.codes.take(letters, mode="clip")):
+                stepped = cells + edit * (regions[row : row + width] != wanted)
+                np.minimum(stepped[:-1], cells[1:] + edit, out=stepped[:-1])
+                cells = stepped
+                for jump in jumps:
+                    np.minimum(cells[jump:], cells[:-jump] + edit * jump, out=cells[jump:])
+                if (ended := left == row + 1).any():
+                    last_row[:, alive[ended]] = cells[:, ended]
+            hopeful = cells.min(axis=0) // width <= budgets[alive]
+            alive, cells = alive[hopeful], cells.compress(hopeful, axis=1)
+            if not len(alive):
+                break
         edits, began = np.divmod(last_row.min(axis=0), width)
         ends = lowest + lengths + last_row.argmin(axis=0)
         found = np.array([passages, (lowest + began).clip(0), ends.clip(0, len(text)), edits])
-        return found[:, edits <= self.budgets[passages]]
+        return found[:, edits <= budgets]
 
 
-def _steps(lasts: np.ndarray, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each item the places 0, stride, 2 * stride, ... and its last, each beside the item."""
-    counts = (lasts + strides - 1) // strides + 1
-    items = owners(offsets_of(counts))
-    return items, np.minimum(ranges(np.zeros_like(counts), counts) * strides[items], lasts[items])
+def _closest(found: np.ndarray) -> np.ndarray:
+    """Where overlapping bands match a passage from one start, the closest and then the shortest."""
+    passages, starts, ends, edits = found
+    found = found[:, np.lexsort((ends, edits, starts, passages))]
+    return found[:, np.diff(found[:2], prepend=-1).any(axis=0)]
 
 
 def _full_bands(hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:

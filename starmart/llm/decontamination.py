@@ -25,6 +25,7 @@ from starmart.scratch import checkpoint
 _SLICE_BYTES = 1 << 21
 # A piece of an item is at most as long as this many passages.
 _PIECE_PASSAGES = 16
+_PIECE_COLUMNS = ["item_id", "piece", "opens", "closes"]
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,12 @@ class Matching:
         edit_rate: The insertions, deletions and replacements allowed per character of a passage,
             though never so many that they could touch all of its q-grams.
         q: The characters in a q-gram.
-        min_chars: Shorter items, null and empty ones among them, are no evidence of a leak.
+        min_chars: Shorter items, null and empty ones among them, are no evidence of a leak, except
+            by `run_words`.
         chars_per_scan: How much of the benchmark is collected and broadcast at once. A block
             exceeds it by less than one piece.
+        run_words: So many consecutive words of an item are enough too, however few characters they
+            have, if the document holds them without any edit.
     """
 
     passage_chars: int = 80
@@ -47,10 +51,13 @@ class Matching:
     q: int = 8
     min_chars: int = 30
     chars_per_scan: int = 2_000_000
+    run_words: int = 13
 
     def __post_init__(self):
         if not 1 <= self.q <= self.min_chars <= self.passage_chars:
             raise ConfigurationError("expected 1 <= q <= min_chars <= passage_chars")
+        if self.q >= 2 * self.run_words:
+            raise ConfigurationError("expected q < 2 * run_words, so that each run holds a q-gram")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -83,7 +90,7 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per `row_key` and `item_id` that it holds."""
     pieces = number_rows(
-        _pieces(benchmark, matching), "number", ["item_id", "piece"], {"so_far": "n_chars"}
+        _pieces(benchmark, matching), "number", _PIECE_COLUMNS, {"so_far": "n_chars"}
     )
     block = F.expr(f"(so_far - n_chars) div {matching.chars_per_scan}")
     blocks = [number for (number,) in pieces.select(block).distinct().collect()]
@@ -98,26 +105,33 @@ def _merged(matches: DataFrame) -> DataFrame:
 
 
 def _pieces(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items with single spaces, long ones cut so that neighbouring pieces share a passage."""
+    """The items with single spaces, long ones cut so that neighbouring pieces share a passage.
+
+    `opens` and `closes` tell whether a piece reaches the start and the end of its item.
+    """
     size = _PIECE_PASSAGES * matching.passage_chars
     spaced = F.trim(F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]+", " "))
     items = benchmark.select("item_id", spaced.alias("text"))
     last, step = f"greatest(length(text) - {size}, 0)", size - matching.passage_chars
     starts = f"explode(array_append(sequence(0, {last}, {step}), {last})) AS start"
-    cut = items.where(F.length("text") >= matching.min_chars).selectExpr("*", starts)
-    pieces = cut.selectExpr("item_id", f"substring(text, start + 1, {size}) AS piece").distinct()
-    return pieces.withColumn("n_chars", F.length("piece"))
+    has_run = F.size(F.split("text", " ", matching.run_words)) == matching.run_words
+    cut = items.where((F.length("text") >= matching.min_chars) | has_run).selectExpr("*", starts)
+    piece = f"substring(text, start + 1, {size}) AS piece"
+    pieces = cut.selectExpr("item_id", piece, "start = 0 AS opens", f"start = {last} AS closes")
+    return pieces.where("piece != ''").distinct().withColumn("n_chars", F.length("piece"))
 
 
 def _scan(texts: DataFrame, block: DataFrame, matching: Matching) -> DataFrame:
     """The leaks of one block of pieces."""
-    pieces = block.select("item_id", "piece").toArrow()
+    pieces = block.select(_PIECE_COLUMNS).toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(pieces)
-    rules = matching.q, matching.edit_rate, matching.passage_chars
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, wanted = (column.combine_chunks() for column in shared.value.columns)
-        index = PassageIndex(*_lower_codes(wanted), *rules)
+        items, wanted, *edges = (column.combine_chunks() for column in shared.value.columns)
+        codes, offsets = _lower_codes(wanted)
+        runs = _word_runs(codes, offsets, *map(np.array, edges), matching)
+        rates = matching.edit_rate * (np.diff(offsets) >= matching.min_chars)
+        index = PassageIndex(codes, offsets, matching.q, rates, matching.passage_chars, runs)
         for batch in bounded_batches(batches, _SLICE_BYTES):
             for row, passage, *found in _matches(batch["text"], index):
                 columns = [batch["row_key"].take(row), items.take(index.items[passage]), *found]
@@ -132,6 +146,24 @@ def _scan(texts: DataFrame, block: DataFrame, matching: Matching) -> DataFrame:
     return leaks
 
 
+def _word_runs(
+    codes: np.ndarray,
+    offsets: np.ndarray,
+    opens: np.ndarray,
+    closes: np.ndarray,
+    matching: Matching,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the pieces' runs of `run_words` words that hold no whole passage."""
+    spaces = np.flatnonzero(codes == ord(" "))
+    ends = np.sort(np.r_[spaces, offsets[1:]])[matching.run_words - 1 :]
+    starts = np.sort(np.r_[offsets[:-1], spaces + 1])[: len(ends)]
+    piece = np.searchsorted(offsets[:-1], starts, "right") - 1
+    # A cut may have split a word. The runs that touch it are whole in the neighbouring piece.
+    first, past = (offsets[:-1] + ~opens)[piece], (offsets[1:] - ~closes)[piece]
+    kept = (starts >= first) & (ends <= past) & (ends - starts < matching.passage_chars)
+    return starts[kept], ends[kept]
+
+
 def _matches(texts: pa.Array, index: PassageIndex) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays of row, passage, start, end and edits, with positions in the original texts."""
     # The texts are searched as one, kept apart by gaps that no edit budget can bridge.

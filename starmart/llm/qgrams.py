@@ -36,11 +36,21 @@ class PassageIndex:
     """The q-grams of some items of at least `q` characters, and the passages that cover them.
 
     A passage has `passage_chars` characters, or is the whole of a shorter item. One starts at every
-    character, so an excerpt has the whole budget of edits wherever it was taken from.
+    character, so an excerpt has the whole budget of edits wherever it was taken from. `edit_rate`
+    is one number, or one for each item.
+
+    `verbatim` has the starts, ascending, and the ends in `codes` of further passages that allow no
+    edit. Each lies within one item, and has from `q` to `passage_chars` characters.
     """
 
     def __init__(
-        self, codes: np.ndarray, offsets: np.ndarray, q: int, edit_rate: float, passage_chars: int
+        self,
+        codes: np.ndarray,
+        offsets: np.ndarray,
+        q: int,
+        edit_rate: float | np.ndarray,
+        passage_chars: int,
+        verbatim: tuple[np.ndarray, np.ndarray] | None = None,
     ):
         self.q, self.codes = q, codes
         sizes = np.diff(offsets)
@@ -56,6 +66,9 @@ class PassageIndex:
         self.items = owners(self.item_passages)
         self.lengths, self.budgets = lengths[self.items], budgets[self.items]
         self.starts = ranges(offsets[:-1], n_passages)
+        self.verbatim_at = np.full(len(codes), -1, np.int32)
+        if verbatim:
+            self._add_verbatim(offsets, *verbatim)
         self.ends = self.starts + self.lengths
 
         grams = ranges(offsets[:-1], sizes - q + 1)
@@ -74,6 +87,15 @@ class PassageIndex:
             if found := [self._aligned(text, passages[some], diagonals[some]) for some in steps]:
                 yield _closest(np.hstack(found))
 
+    def _add_verbatim(self, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Append passages without a budget, and lower any item's bound that would hide one."""
+        items, lengths = np.searchsorted(offsets, starts, "right") - 1, ends - starts
+        np.minimum.at(self.item_bounds, items, lengths + 1 - self.q)
+        self.verbatim_at[starts] = len(self.items) + np.arange(len(starts))
+        self.items, self.starts = np.r_[self.items, items], np.r_[self.starts, starts]
+        self.lengths = np.r_[self.lengths, lengths]
+        self.budgets = np.r_[self.budgets, np.zeros_like(lengths)]
+
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The hash of each q-gram. A collision can only add to a count, which loses no match."""
         hashes = np.zeros(max(len(codes) - self.q + 1, 0), np.uint32)
@@ -106,12 +128,14 @@ class PassageIndex:
         if counts.sum() > limit:
             return None
         bands, grams = self._dense_hits(positions.repeat(counts), ranges(first, counts))
-        bands, first, counts = self._full_passages(bands, grams)
+        full, first, counts = self._full_passages(bands, grams)
         if counts.sum() > limit:
             return None
-        passages = ranges(first, counts)
-        lowest = ((bands & 0xFFFFFFFF) - _MIDDLE) * self.half_band
-        return passages, lowest.repeat(counts) + self.starts[passages]
+        # A verbatim passage is tried wherever its first q-gram is.
+        opening = self.verbatim_at[grams] >= 0
+        passages = np.r_[ranges(first, counts), self.verbatim_at[grams[opening]]]
+        bands = np.r_[full.repeat(counts), bands[opening]]
+        return passages, ((bands & 0xFFFFFFFF) - _MIDDLE) * self.half_band + self.starts[passages]
 
     def _dense_hits(self, positions: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
         """The band and q-gram, sorted so, of the hits in each item's bands that meet its bound.

@@ -38,6 +38,17 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert dict(rows(corpus_pipeline.run(spark, folder), "doc_id", "ids")) == ids
 
 
+def test_an_item_is_still_found_after_it_lost_a_shared_line(spark, tmp_path):
+    # A benchmark item, made up for the test.
+    first, middle = "if a cat sat on a mat all day, who fed the dog?", prose(1, 8)
+    item, clean = f"{first}\n{middle}\nsay why in a few words", f"{prose(2, 30)}\n{middle}"
+    folder = write_corpus(tmp_path, [(1, clean), (2, item)], [], [(1, item)])
+    given = read_table(spark, folder, "documents")
+    docs = corpus_pipeline.remove_shared_lines(spark, given, folder)
+    assert rows(docs, "doc_id", "text") == [(1, clean), (2, item.replace(f"{middle}\n", ""))]
+    assert rows(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder), "doc_id") == [(1,)]
+
+
 def test_the_pipeline_runs_on_any_corpus(spark, corpus_dir):
     found = corpus_pipeline.run(spark, corpus_dir)
     assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]

@@ -50,13 +50,17 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. `names` are its classes, id and role; `path` numbers its tag path."""
+    """A block-level element. `names` are its classes, id and role; `path` numbers its tag path.
+
+    `kind` has only the names that like elements can share, so not the id.
+    """
 
     tag: str
     names: str = ""
     parent: "Element | None" = None
     depth: int = 0
     path: int = 0
+    kind: str = ""
     n_blocks: int = 0
     n_chars: int = 0
 
@@ -147,9 +151,10 @@ class Page:
 
     def _child(self, parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+        kind = " ".join(attributes[key] for key in ("class", "role") if key in attributes)
         step = tag, "" if tag in PROSE_TAGS else attributes.get("class", "")
         path = self._paths.setdefault((parent.path, *step), len(self._paths) + 1)
-        self.elements.append(Element(tag, names, parent, parent.depth + 1, path))
+        self.elements.append(Element(tag, names, parent, parent.depth + 1, path, kind))
         return self.elements[-1]
 
 

@@ -8,6 +8,7 @@ the blocks of any other path (Wu, Li, Hu and Wu, "Web news extraction via path r
    paragraphs, form a region, and each is drawn towards the region's best.
 3. Fuse: the geometric mean of the four ratios.
 4. Threshold: against the best path near the headline, fading with the distance from it in the tree.
+   The parts of the headline's own article do not fade, however they are wrapped.
 
 What a page itself marks as furniture counts for nothing. Pages are independent, so nothing is
 shuffled.
@@ -55,6 +56,7 @@ _MODIFIER = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with|without)[-_]\S
 _WRAPPED_PROSE = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _PUNCTUATION = ".,;:!?。，、；：！？،؛؟।"
+_MAX_LABEL_CHARS = 80
 _MAX_DISTANCE = math.floor(math.log(THRESHOLD, FADING))
 
 
@@ -107,21 +109,26 @@ def extract_text(source: str) -> str:
         inside = [block for block in blocks if places[block.element].article is own]
         if any(block.element.tag not in HEADINGS for block in inside):
             blocks = inside
-    article = {headline} | (_selected(blocks, places, headline) if blocks else set())
+    article = {headline} | (_selected(page, blocks, places, headline) if blocks else set())
     article |= _linked_prose(unmarked, article, places)
     return "\n".join(block.text for block in page.blocks if block in article)
 
 
 def _selected(
-    blocks: list[Block], places: dict[Element, _Place], headline: Block | None
+    page: Page, blocks: list[Block], places: dict[Element, _Place], headline: Block | None
 ) -> set[Block]:
     """The blocks of the paths that reach the threshold."""
-    scores = _fused_ratios(blocks, places)
+    scores, densities = _fused_ratios(blocks, places)
     lead = _lead(blocks, scores, places, headline)
     leading = places[lead.element]
+    apart = any(places[block.element].region != leading.region for block in blocks)
+    parts = _own_parts(page, lead, headline) if apart else set()
 
     def faded(block: Block) -> float:
         place = places[block.element]
+        if block.element in parts:
+            # A part with few blocks, such as an introduction, is no worse for a long body.
+            return max(scores[block] / scores[lead], densities[block] / densities[lead])
         if leading.article and not place.article:
             return 0
         steps = 0 if place.region == leading.region else _distance(place.holder, leading.holder)
@@ -136,6 +143,41 @@ def _selected(
     }
 
 
+def _own_parts(page: Page, lead: Block, headline: Block | None) -> set[Element]:
+    """The elements in the headline's article or main element, or else in its parent, but no posts.
+
+    A post is another article, or one of several like records that all open with a label, as
+    comments do with their author's name.
+    """
+    top = (headline or lead).element
+    frames = _enclosing(top) | _enclosing(lead.element)
+    shared = sorted(_enclosing(top) & _enclosing(lead.element), key=lambda element: element.depth)
+    scopes = [element for tag in ("article", "main") for element in shared if element.tag == tag]
+    if headline and top.parent in shared and top.parent.tag not in ("body", "html"):
+        scopes.append(top.parent)
+    parts, records = set(scopes[:1]), _labelled_records(page)
+    for element in page.elements:
+        is_post = (element.tag == "article" or element in records) and element not in frames
+        if element.parent in parts and not is_post:
+            parts.add(element)
+    return parts
+
+
+def _labelled_records(page: Page) -> set[Element]:
+    """Like siblings of several blocks, all of which open with neither a heading nor a sentence."""
+    openings, alike = {}, defaultdict(list)
+    for block in page.blocks:
+        element = block.element
+        is_label = element.tag not in HEADINGS and block.text[-1] not in _PUNCTUATION
+        while element and element not in openings:
+            openings[element] = is_label and len(block.text) <= _MAX_LABEL_CHARS
+            if element.n_blocks > 1 and (element.tag == "li" or _lays_out(element)):
+                alike[element.parent, element.path].append(element)
+            element = element.parent
+    groups = (group for group in alike.values() if len(group) > 1)
+    return {element for group in groups if all(map(openings.get, group)) for element in group}
+
+
 def _linked_prose(
     blocks: list[Block], article: set[Block], places: dict[Element, _Place]
 ) -> set[Block]:
@@ -177,12 +219,14 @@ def _lead(
     return max(blocks, key=claim)
 
 
-def _fused_ratios(blocks: list[Block], places: dict[Element, _Place]) -> dict[Block, float]:
-    """The score of each block's tag path."""
+def _fused_ratios(
+    blocks: list[Block], places: dict[Element, _Place]
+) -> tuple[dict[Block, float], dict[Block, float]]:
+    """The score of each block's tag path, and its density, which has only the ratios per block."""
     regions = defaultdict(lambda: defaultdict(list))
     for block in blocks:
         regions[places[block.element].region][block.element.path].append(block)
-    scores = {}
+    scores, densities = {}, {}
     for paths in regions.values():
         ratios = {path: _ratios(members) for path, members in paths.items()}
         best = max(ratios.values(), key=math.prod)
@@ -190,7 +234,8 @@ def _fused_ratios(blocks: list[Block], places: dict[Element, _Place]) -> dict[Bl
             pairs = zip(ratios[path], best, strict=True)
             smoothed = [(1 - SMOOTHING) * own + SMOOTHING * top for own, top in pairs]
             scores |= dict.fromkeys(members, math.prod(smoothed) ** (1 / len(smoothed)))
-    return scores
+            densities |= dict.fromkeys(members, math.sqrt(math.prod(smoothed[1::2])))
+    return scores, densities
 
 
 def _ratios(blocks: list[Block]) -> tuple[float, ...]:
@@ -258,8 +303,8 @@ def _places(
         if _lays_out(element):
             # Outside an article, nameless elements share only a tag, so each is its own region.
             is_part = element.parent.tag == "article" or element.tag == "section"
-            alike = is_part or element.n_blocks == 1 or element.names
-            kind = element.names if element.tag == "div" else ""
+            alike = is_part or element.n_blocks == 1 or element.kind
+            kind = element.kind if element.tag == "div" else ""
             step = (element.path, kind) if alike and element.tag != "td" else element
             holder, region = element, regions.setdefault((region, step), len(regions) + 1)
             record = element if element.n_blocks > 1 else None

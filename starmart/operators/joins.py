@@ -1,7 +1,7 @@
 """Joins in which null matches null, and whose strategy follows the measured size of one side."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ Keys = Sequence[str] | Mapping[str, str]
 _SHARES_PER_TASK = 4
 # A probe passes about this many ranges of keys to the scan, at most.
 _KEY_RANGES = 32
+# A sieve has a 64-bit word for every few keys, but never more words than are safe to broadcast.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+_MOST_WORDS = 2**20
 
 
 def lookup(
@@ -69,6 +73,45 @@ def lookup_all(
     return joined
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    members: DataFrame | Measured,
+    key: str,
+    how: str = "left",
+    spread_by: str | None = None,
+) -> DataFrame:
+    """A `lookup` that few of the `rows` match, and that leaves the others where they are.
+
+    Once the members outgrow a broadcast, a sieve of their keys is broadcast in their place, and
+    only the rows that pass it are shuffled and compared. `rows` is then read more than once.
+    """
+    if isinstance(members, DataFrame):
+        members = measure(members)
+    if members.fits_broadcast:
+        return lookup(rows, members, [key], how=how)
+    passed, others = _sieved(rows, members, key)
+    joined = lookup(passed, members, [key], how=how, spread_by=spread_by)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _sieved(rows: DataFrame, members: Measured, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a member, and those that cannot, by a Bloom filter of bounded size."""
+    ((_, kind),) = project(rows, [key]).union(project(members.frame, [key])).dtypes
+    hashed = F.xxhash64(F.col(quoted(key)).cast(kind))
+    n_words = min(members.n_rows // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    word = F.shiftrightunsigned(hashed, 32) % n_words
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+    mark = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    sieve = members.frame.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
+    marked = rows.join(F.broadcast(checkpoint(sieve)), word == F.col("_word"), "left")
+    passes = F.col("_marks").bitwiseAND(mark).eqNullSafe(mark)
+    passed, others = (marked.where(side).drop("_word", "_marks") for side in (passes, ~passes))
+    return passed, others
+
+
 def probe(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to a much larger `table`. Keys are unique and not null in both.
 

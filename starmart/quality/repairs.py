@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sparse_lookup
 from starmart.schema import RAW_FIELDS
 from starmart.scratch import checkpoint
 
@@ -17,7 +17,7 @@ def first_copies(sales: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     hashed = sales.withColumn("_sale", F.xxhash64(*fields))
     repeated = hashed.groupBy("_sale").count().where("count > 1").select("_sale")
-    suspects = checkpoint(lookup(hashed, repeated, ["_sale"], how="left_semi", spread_by="row_id"))
+    suspects = checkpoint(sparse_lookup(hashed, repeated, "_sale", "left_semi", spread_by="row_id"))
     sale = ["_sale", *fields]
     firsts = suspects.groupBy(*sale).agg(F.min("row_id").alias("kept_row_id"))
     return checkpoint(lookup(suspects, firsts, sale, spread_by="row_id").drop(*sale))
@@ -36,7 +36,7 @@ def keep_first_copies(sales: DataFrame, copies: DataFrame, **counts: Column) ->
     sets = kept.agg(*(count.alias(name) for name, count in counts.items()))
     removed = copies.where("row_id != kept_row_id").selectExpr("row_id", "0L AS n_copies")
     verdicts = sets.unionByName(removed, allowMissingColumns=True)
-    return lookup(sales, verdicts, ["row_id"]).fillna(1, list(counts)).where("n_copies > 0")
+    return sparse_lookup(sales, verdicts, "row_id").fillna(1, list(counts)).where("n_copies > 0")
 
 
 def missing_regions(sales: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from starmart.operators.columns import normalize_headers, project, rename_column
 from starmart.operators.components import connected_components
 from starmart.operators.conform import enforce_schema, split_files, split_lines
 from starmart.operators.distinct import distinct_rows, keep_first
-from starmart.operators.joins import lacking, lookup, unseen
+from starmart.operators.joins import lacking, lookup, sparse_lookup, unseen
 from starmart.operators.numbering import Blocks, number_rows, sequential_id, surrogate_key
 from starmart.operators.ranking import best_first, best_name, lower_median, top_n
 from starmart.operators.spelling import one_edit_links
@@ -100,6 +100,15 @@ def test_unseen(spark, any_size):
     assert rows(unseen(spark.range(0), table, "id")) == []
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_is_exact_for_null_repeated_and_narrower_keys(spark, as_if_large, how):
+    table = spark.range(5000).selectExpr("id", "nullif(id % 4000 - 100, 7) AS key")
+    members = spark.range(300).selectExpr("int(nullif(id % 250 * 9 - 90, 0)) AS key", "id AS value")
+    wanted = members.withColumnRenamed("key", "wanted")
+    expected = table.join(wanted, F.expr("key <=> wanted"), how).drop("wanted")
+    assert rows(sparse_lookup(table, members, "key", how, spread_by="id")) == rows(expected)
+
+
 def test_a_null_member_is_lacking_only_if_the_table_has_none(spark, any_size):
     members = spark.createDataFrame([("a", 1), (None, 1), (None, 2)], "name string, parent int")
     assert rows(lacking(members, members.where("parent = 1"), members.columns)) == [(None, 2)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.periods import month_start
 from starmart.operators.columns import project, require_columns
 from starmart.operators.distinct import drop_copies
-from starmart.operators.joins import lookup, unseen
+from starmart.operators.joins import lookup, sparse_lookup, unseen
 from starmart.operators.numbering import number_rows
 from starmart.plans.raw import IS_VALID_EDIT, effective_edits, merge_edits, raw_sales, winning_edits
 from starmart.plans.star import Dimensions, build_dimensions
@@ -29,7 +29,7 @@ _RAW_IN_HISTORY = "bookmarks.raw_in_history"
 
 def corrected(raw: DataFrame, edits: DataFrame) -> DataFrame:
     """`row_id` and the sale fields as they would be after the winning `edits`."""
-    untouched = lookup(raw, edits, ["row_id"], take=[], how="left_anti")
+    untouched = sparse_lookup(raw, edits.select("row_id"), "row_id", "left_anti")
     columns = ["row_id", *RAW_FIELDS]
     return untouched.select(columns).union(edits.where("NOT is_deleted").select(columns))
 
@@ -118,7 +118,7 @@ def store_history(draft: Draft, corrections: DataFrame) -> DataFrame:
     columns = "change_id", "row_id", "change_type", "changed_at", *RAW_FIELDS
     edits = reduce(DataFrame.union, (source.select(*columns) for source in sources))
     ids = edits.where(IS_VALID_EDIT).select("row_id").distinct()
-    loaded = checkpoint(lookup(draft.table(LOADED_VERSIONS), ids, ["row_id"], how="left_semi"))
+    loaded = checkpoint(sparse_lookup(draft.table(LOADED_VERSIONS), ids, "row_id", "left_semi"))
     draft.replace(EDITED_VERSIONS, sale_history(loaded, edits))
     return stored_history(draft)
 
@@ -127,7 +127,7 @@ def stored_history(release: Release) -> DataFrame:
     """The `sale_history` that `store_history` has written."""
     edited = release.table(EDITED_VERSIONS)
     firsts = edited.where("change_id IS NULL").select("row_id")
-    untouched = lookup(release.table(LOADED_VERSIONS), firsts, ["row_id"], how="left_anti")
+    untouched = sparse_lookup(release.table(LOADED_VERSIONS), firsts, "row_id", "left_anti")
     return _first_versions(untouched, "null").union(edited)
 
 

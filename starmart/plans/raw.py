@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, unseen
+from starmart.operators.joins import lookup, sparse_lookup, unseen
 from starmart.schema import EDIT_LOG, FILE_VERSIONS, RAW_FIELDS, RAW_TABLE, SUPERSEDED_SALES
 from starmart.scratch import Measured, checkpoint, measure
 from starmart.session import concurrently
@@ -36,7 +36,7 @@ def raw_sales(release: Release) -> DataFrame:
         return raw
     edits = checkpoint(_unmerged_edits(release))
     ids = measure(edits.select("row_id"))
-    return _edited(raw, edits, ids, lookup(raw, ids, ["row_id"], how="left_semi"))
+    return _edited(raw, edits, ids, sparse_lookup(raw, ids, "row_id", "left_semi"))
 
 
 def merge_edits(draft: Draft) -> None:
@@ -46,7 +46,7 @@ def merge_edits(draft: Draft) -> None:
     raw, edits = draft.table(RAW_TABLE), checkpoint(_unmerged_edits(draft))
     cause = "if(is_deleted, 'delete', 'upsert') AS cause"
     ids = measure(edits.selectExpr("row_id", "change_id AS superseded_by", cause))
-    earlier = checkpoint(lookup(raw, ids, ["row_id"], how="inner"))
+    earlier = checkpoint(sparse_lookup(raw, ids, "row_id", "inner"))
     merged = _edited(raw, edits, ids, earlier.select(raw.columns))
     steps = lambda: draft.replace(RAW_TABLE, merged), lambda: keep_superseded(draft, earlier)
     concurrently(draft.spark, steps)
@@ -139,12 +139,11 @@ def _unmerged_edits(release: Release) -> DataFrame:
 def _edited(raw: DataFrame, edits: DataFrame, ids: Measured, earlier: DataFrame) -> DataFrame:
     """`raw` after the `edits` of its rows `earlier`, which keep all but their sale fields.
 
-    A row that an edit adds has no file. While the edited `ids` fit a broadcast, the other rows are
-    not shuffled.
+    A row that an edit adds has no file. Only rows that may be among the edited `ids` are shuffled.
     """
     origins = earlier.drop("change_id", *RAW_FIELDS)
     upserts = edits.where("NOT is_deleted").join(origins, "row_id", "left")
     if "loaded_at" in raw.columns:
         upserts = upserts.withColumn("loaded_at", F.coalesce("loaded_at", "changed_at"))
-    untouched = lookup(raw, ids, ["row_id"], take=[], how="left_anti")
+    untouched = sparse_lookup(raw, ids, "row_id", "left_anti")
     return untouched.unionByName(upserts.drop("is_deleted", "changed_at"), allowMissingColumns=True)

@@ -4,9 +4,10 @@ import random
 from contextlib import suppress
 from pathlib import Path
 
+from starmart.plans.corrections import apply_corrections
 from starmart.quality.repairs import without_repeats
 from starmart.schema import RAW_TABLE
-from tests.support import raw_frame, rows, sale
+from tests.support import edit, edit_frame, raw_frame, rows, sale
 
 N_SALES = 4000
 NAMES = [random.Random(seed).randbytes(2000).hex() for seed in range(30)]
@@ -46,3 +47,13 @@ def test_sales_without_a_copy_are_not_shuffled(spark, warehouse, as_if_large):
     singles = [(row["row_id"], row["retailer"], 1, 1) for row in sales[1:]]
     assert kept == [(0, NAMES[0], 2, 2), *singles]
     assert shuffled < LABEL_BYTES / 4
+
+
+def test_sales_without_an_edit_are_not_shuffled(spark, warehouse, as_if_large):
+    store(warehouse, heavy_sales())
+    edits = edit_frame(spark, [edit(7, 0, 1, "delete"), edit(8, 1, 1), edit(9, N_SALES, 1)])
+    with warehouse.draft() as draft:
+        _, shuffled = with_shuffled_bytes(spark, lambda: apply_corrections(draft, edits))
+    untouched = [(n, None) for n in range(2, N_SALES)]
+    assert rows(draft.table(RAW_TABLE), "row_id", "change_id") == [(1, 8), *untouched, (N_SALES, 9)]
+    assert shuffled < LABEL_BYTES / 4

@@ -62,14 +62,17 @@ def lookup(
 
 
 def lookup_all(
-    rows: DataFrame, steps: Sequence[tuple[DataFrame, Keys]], spread_by: str | None = None
+    rows: DataFrame,
+    steps: Sequence[tuple[DataFrame, Keys]],
+    spread_by: str | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """A left `lookup` for each pair of members and keys in turn. All are measured at once."""
     measured = concurrently(rows.sparkSession, (partial(measure, members) for members, _ in steps))
-    joined = rows
+    joined, census = rows, census or rows
     for members, (_, on) in zip(measured, steps, strict=True):
-        census = rows if set(on) <= set(rows.columns) else joined
-        joined = lookup(joined, members, on, spread_by=spread_by, census=census)
+        counted = census if set(on) <= set(census.columns) else joined
+        joined = lookup(joined, members, on, spread_by=spread_by, census=counted)
     return joined
 
 

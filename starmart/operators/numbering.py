@@ -80,49 +80,69 @@ def surrogate_key(members: DataFrame, name: str, order: Sequence[str], after: in
 
 
 class Blocks(NamedTuple):
-    """Ranges of a whole-number column with about equally many rows, however its values cluster.
+    """Ranges of whole-number columns with about equally many rows, however the values cluster.
 
     `bounds` are the lowest values of all blocks but the first, and `offsets` count the rows before
     each block. There are at most a few blocks for each shuffle partition.
     """
 
-    bounds: list[int]
+    bounds: list[tuple[int, ...]]
     offsets: list[int]
 
     @classmethod
-    def of(cls, df: DataFrame, order: str) -> Self:
-        """Cut and count the blocks. Only the `order` column is read."""
-        values, n_rows = df.select(order), df.count()
+    def of(cls, df: DataFrame, *order: Column | str) -> Self:
+        """Cut and count the blocks. Only the `order` columns are read."""
+        names = [f"_order_{number}" for number in range(len(order))]
+        values, n_rows = df.select(*map(_nulls_lowest, order)).toDF(*names), df.count()
         n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_blocks = min(n_rows // _BLOCK_ROWS, _BLOCKS_PER_TASK * n_tasks)
         if n_blocks < 2:
-            return cls([_LOWEST], [0, 0])
+            return cls([(_LOWEST,)], [0, 0])
         one_in = max(n_rows // (n_blocks * _SAMPLES_PER_BLOCK), 1)
-        sample = values.where(F.xxhash64(order) % one_in == 0).collect()
-        bounds = sorted({value for (value,) in sample})[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
-        sizes = dict(cls(bounds, []).assign(values, order).groupBy("_block").count().collect())
+        sample = values.where(F.xxhash64(*names) % one_in == 0).collect()
+        bounds = sorted(set(map(tuple, sample)))[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
+        sizes = dict(cls(bounds, []).assign(values, names).groupBy("_block").count().collect())
         offsets = accumulate((sizes.get(block, 0) for block in range(len(bounds))), initial=0)
         return cls(bounds, list(offsets))
 
-    def assign(self, df: DataFrame, order: str) -> DataFrame:
+    def assign(self, df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Add each row's `_block`, found by a binary search of the bounds."""
         df, block = df.withColumn("_block", F.lit(0)), F.col("_block")
+        if not self.bounds:
+            return df
+        arrays = [_array(column) for column in zip(*self.bounds, strict=True)]
+        values = [_nulls_lowest(column) for column in order[: len(arrays)]]
+        df = df.withColumn("_value", _comparable(values))
         for bit in reversed(range(len(self.bounds).bit_length())):
-            reached = F.get(_array(self.bounds), block + (2**bit - 1)) <= F.col(order)
+            index = block + (2**bit - 1)
+            bound = _comparable([F.get(array, index) for array in arrays])
+            reached = (index < len(self.bounds)) & (bound <= F.col("_value"))
             df = df.withColumn("_block", block + F.when(reached, 2**bit).otherwise(0))
-        return df
+        return df.drop("_value")
+
+
+def _comparable(values: Sequence[Column]) -> Column:
+    return F.struct(*values) if len(values) > 1 else values[0]
+
+
+def _nulls_lowest(column: Column | str) -> Column:
+    return F.coalesce(column, F.lit(_LOWEST))
 
 
 def sequential_id(
-    df: DataFrame, name: str, order: Sequence[str], after: int = 0, blocks: Blocks | None = None
+    df: DataFrame,
+    name: str,
+    order: Sequence[Column | str],
+    after: int = 0,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Number a large table from `after` + 1 with one shuffle, and no copy of it on disk.
 
     The first `order` column is a whole number that is never null and repeats at most a few times,
     such as a row id. Pass `blocks` if a cheaper frame has the same values, for example `df` before
-    its joins.
+    its joins, or if it takes several of the leading `order` columns to tell the rows apart.
     """
     blocks = blocks or Blocks.of(df, order[0])
     rank = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
     number = _array(blocks.offsets)[F.col("_block")] + rank + after
-    return blocks.assign(df, order[0]).withColumn(name, number).drop("_block")
+    return blocks.assign(df, order).withColumn(name, number).drop("_block")

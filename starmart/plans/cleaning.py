@@ -1,12 +1,12 @@
 """From the tolerant raw layer to the strict flat table that everything else is built on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import normalize_headers, project, rename_columns
 from starmart.operators.conform import enforce_schema
 from starmart.operators.joins import lookup
-from starmart.operators.numbering import number_rows, sequential_id
+from starmart.operators.numbering import Blocks, number_rows, sequential_id
 from starmart.plans.raw import raw_sales
 from starmart.schema import CLEAN_FIELDS, CLEAN_TYPES, COLUMN_REPAIRS, PROCESSED
 from starmart.sources.warehouse import Warehouse
@@ -32,22 +32,35 @@ def clean_sales(raw: DataFrame, *carried: str) -> DataFrame:
     return enforce_schema(sales, mistyped) if mistyped else sales
 
 
+def placed_sales(raw: DataFrame) -> DataFrame:
+    """`clean_sales` with their `raw_id` and all that `sale_order` needs. Nothing is shuffled."""
+    carried = ["stands_at"] if "stands_at" in raw.columns else []
+    return clean_sales(raw, *carried).withColumn("raw_id", F.col("row_id"))
+
+
+def sale_order(sales: DataFrame) -> list[Column | str]:
+    """The source order: by `row_id`, but with each resent line at the id that it `stands_at`."""
+    if "stands_at" not in sales.columns:
+        return ["row_id"]
+    return [F.coalesce("stands_at", "row_id"), "row_id"]
+
+
 def sales_in_source_order(raw: DataFrame) -> DataFrame:
     """`clean_sales` whose `row_id` follows source order, with the raw table's own as `raw_id`.
 
     The two differ only once files have been resent: their lines stand where the first copy stood.
     """
     if "stands_at" not in raw.columns:
-        return clean_sales(raw).withColumn("raw_id", F.col("row_id"))
-    sales = with_transaction_ids(clean_sales(raw, "stands_at")).drop("stands_at")
-    return rename_columns(sales, {"row_id": "raw_id", "transaction_id": "row_id"})
+        return placed_sales(raw)
+    sales = clean_sales(raw, "stands_at")
+    sales = number_rows(sales, "position", sale_order(sales)).drop("stands_at")
+    return rename_columns(sales, {"row_id": "raw_id", "position": "row_id"})
 
 
 def with_transaction_ids(sales: DataFrame) -> DataFrame:
     """Add the `transaction_id` that a transform gives each sale: its position in source order."""
-    if "stands_at" not in sales.columns:
-        return sequential_id(sales, "transaction_id", ["row_id"])
-    return number_rows(sales, "transaction_id", [F.coalesce("stands_at", "row_id"), "row_id"])
+    order = sale_order(sales)
+    return sequential_id(sales, "transaction_id", order, blocks=Blocks.of(sales, *order))
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:

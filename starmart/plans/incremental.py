@@ -12,7 +12,7 @@ from starmart.operators.distinct import drop_copies
 from starmart.operators.joins import lookup, unseen
 from starmart.operators.partitions import known_empty
 from starmart.plans import star
-from starmart.plans.cleaning import sales_in_source_order
+from starmart.plans.cleaning import placed_sales
 from starmart.plans.raw import merge_edits, used_ids
 from starmart.schema import FACT_ORIGINS, FACT_TABLE, PROCESSED, RAW_IN_STAR, RAW_TABLE
 from starmart.scratch import checkpoint, gathered, is_tiny
@@ -54,7 +54,7 @@ def extend_geography(draft: Draft, sales: DataFrame) -> None:
 def extend_dimensions(draft: Draft, sales: DataFrame) -> None:
     """Add the unknown members of clean `sales` to those of the six dimensions that gain any."""
     stored = draft if draft.has(FACT_TABLE) else None
-    added = star.build_dimensions(sales, stored=stored).tables().items()
+    added = star.build_dimensions(star.founding_sales(sales), stored=stored).tables().items()
     draft.append_all({name: rows for name, rows in added if not (stored and known_empty(rows))})
 
 
@@ -75,7 +75,7 @@ def update_star(draft: Draft) -> None:
         return
     if not draft.only_grew(RAW_TABLE, RAW_IN_STAR):
         draft.truncate(FACT_TABLE, FACT_ORIGINS, RAW_IN_STAR)
-    sales = sales_in_source_order(gathered(draft.gained(RAW_TABLE, RAW_IN_STAR)))
+    sales = placed_sales(gathered(draft.gained(RAW_TABLE, RAW_IN_STAR)))
     steps = lambda: extend_dimensions(draft, sales), lambda: star.transaction_blocks(sales)
     _, blocks = concurrently(draft.spark, steps)
     dims = star.Dimensions.published(draft)

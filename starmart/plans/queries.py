@@ -276,7 +276,7 @@ def warehouse_change_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = with_transaction_ids(ids).selectExpr(
         "transaction_id", "if(line_id IS NULL, row_id, null) AS row_id", "line_id"
     )
-    return origins.join(star.described_facts(published), "transaction_id")
+    return star.described_facts(published, origins)
 
 
 def sales_repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:

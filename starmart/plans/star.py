@@ -9,15 +9,16 @@ that continue their numbering. A full build and an incremental load are thus the
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import reduce
 from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.distinct import distinct_rows, keep_first
-from starmart.operators.joins import lacking, lookup, lookup_all
+from starmart.operators.joins import lacking, lookup, lookup_all, sparse_lookup
 from starmart.operators.numbering import Blocks, sequential_id, surrogate_key
-from starmart.plans.cleaning import sales_in_source_order
+from starmart.plans.cleaning import placed_sales, sale_order, sales_in_source_order
 from starmart.schema import CLEAN_FIELDS, FACT, PLACE, PROCESSED, STAR_TYPES
 from starmart.scratch import measure
 from starmart.session import concurrently
@@ -28,6 +29,9 @@ from starmart.sources.warehouse import Release
 Match = Literal["path", "name"]
 _PARENT = {"path": ("region", "state"), "name": ("state",)}
 
+# The labels that tell the members of the dimensions apart.
+_MEMBER_LABELS = (("retailer_id", "retailer"), PLACE, ("product",), ("sales_method",))
+
 
 class Geography(NamedTuple):
     """The three levels of place. Each member refers to its parent by key."""
@@ -160,6 +164,24 @@ def first_places(sales: DataFrame) -> DataFrame:
     return measure(distinct_rows(sales, PLACE, "row_id")).frame
 
 
+def founding_sales(sales: DataFrame) -> DataFrame:
+    """Enough of the `placed_sales` to build their dimensions, with a `row_id` in source order.
+
+    Once files have been resent, that takes a sort, which only the first sale of each member enters.
+    """
+    if "stands_at" not in sales.columns:
+        return sales
+
+    def first_ids(labels: Sequence[str]) -> DataFrame:
+        runs = sales.groupBy(*labels, "stands_at", F.isnull("row_id"))
+        starts = runs.agg(F.min("row_id").alias("row_id"))
+        first = F.min_by("row_id", F.struct(*sale_order(starts))).alias("row_id")
+        return starts.groupBy(*labels).agg(first).select("row_id")
+
+    ids = reduce(DataFrame.union, map(first_ids, _MEMBER_LABELS))
+    return sales_in_source_order(measure(sparse_lookup(sales, ids, "row_id", "left_semi")).frame)
+
+
 def build_geography(
     sales: DataFrame, match: Match = "path", stored: Release | None = None
 ) -> Geography:
@@ -210,8 +232,8 @@ def transaction_blocks(sales: DataFrame, match: Match = "path") -> Blocks:
     """The `Blocks` of the fact rows. They follow from the sales, without any dimension."""
     if match == "name":
         states = sales.select("region", "state").distinct()
-        sales = lookup(sales.select("row_id", "state"), states, ["state"], [], spread_by="row_id")
-    return Blocks.of(sales, "row_id")
+        sales = lookup(sales, states, ["state"], [], spread_by="row_id")
+    return Blocks.of(sales, *sale_order(sales))
 
 
 def fact_sales(
@@ -226,18 +248,21 @@ def fact_sales(
     The ids follow source order without gaps. Measures are copied, never recomputed, and repeated
     sales stay. Give `blocks` to count the rows while the dimensions are being built.
     """
-    order = ["row_id", "state_id"] if match == "name" else ["row_id"]
+    order = [*sale_order(sales), "state_id"] if match == "name" else sale_order(sales)
     keyed, blocks = keyed_sales(sales, dims, match), blocks or transaction_blocks(sales, match)
     facts = sequential_id(keyed, "transaction_id", order, after, blocks)
-    return facts.select(*sales.drop(*CLEAN_FIELDS).columns, *STAR_TYPES[FACT])
+    return facts.select(*sales.drop("stands_at", *CLEAN_FIELDS).columns, *STAR_TYPES[FACT])
 
 
 def build_star(raw: DataFrame, match: Match = "path") -> Star:
     """All seven tables from a raw table whose unique `row_id` gives the source order."""
-    sales = sales_in_source_order(raw)
+    sales = placed_sales(raw)
     dims, blocks = concurrently(
         raw.sparkSession,
-        [lambda: build_dimensions(sales, match), lambda: transaction_blocks(sales, match)],
+        [
+            lambda: build_dimensions(founding_sales(sales), match),
+            lambda: transaction_blocks(sales, match),
+        ],
     )
     facts = fact_sales(sales, dims, match, blocks=blocks)
     return Star(**vars(dims), sales_transaction=facts.select(*STAR_TYPES[FACT]))
@@ -260,7 +285,7 @@ def look_up_keys(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return lookup_all(sales, steps, spread_by="row_id").fillna({"retailer_known": False})
 
 
-def with_labels(facts: DataFrame, dims: Dimensions) -> DataFrame:
+def with_labels(facts: DataFrame, dims: Dimensions, census: DataFrame | None = None) -> DataFrame:
     """Fact rows with the names that their generated keys stand for, and the `first_price`."""
     places = dims.city.join(dims.state, "state_id").select("city_id", "city_name", "state_name")
     steps = [
@@ -269,15 +294,22 @@ def with_labels(facts: DataFrame, dims: Dimensions) -> DataFrame:
         (dims.region, ["region_id"]),
         (dims.sales_method, ["sales_method_id"]),
     ]
-    return lookup_all(facts, steps, spread_by="transaction_id")
+    return lookup_all(facts, steps, spread_by="transaction_id", census=census)
 
 
-def described_facts(star: Star) -> DataFrame:
-    """The facts with names in place of generated keys, and how many names their retailer has."""
+def described_facts(star: Star, origins: DataFrame | None = None) -> DataFrame:
+    """The facts with names in place of generated keys, and how many names their retailer has.
+
+    `origins` has further columns for each `transaction_id`. It is joined before the names widen
+    the rows, and never broadcast, as it has as many rows as the fact however small its files are.
+    """
+    facts, leading = star.sales_transaction, ["transaction_id"]
+    if origins is not None:
+        facts, leading = facts.join(origins.hint("merge"), "transaction_id"), origins.columns
     names = star.retailer.groupBy("retailer_id").agg(F.count("*").alias("n_retailer_names"))
-    facts = with_labels(star.sales_transaction, star)
+    facts = with_labels(facts, star, census=star.sales_transaction)
     return lookup(facts, names, ["retailer_id"], spread_by="transaction_id").select(
-        *("transaction_id", "retailer_id", "n_retailer_names", "invoice_date"),
+        *(*leading, "retailer_id", "n_retailer_names", "invoice_date"),
         *("region_name", "state_name", "city_name", "product_name", "first_price", "method_name"),
         *("units_sold", "total_sales", "operating_profit", "operating_margin"),
     )

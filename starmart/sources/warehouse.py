@@ -28,6 +28,8 @@ from starmart.session import concurrently
 log = logging.getLogger(__name__)
 
 _DAY = "day"
+# Every version of a table stays on disk, so it is packed tighter than by Spark's own default.
+_DEFAULT_CODEC = "zstd"
 
 
 class Release:
@@ -177,7 +179,8 @@ class Draft(Release):
         folder = f"{self._root}/{namespace}/{table}/{uuid.uuid4().hex}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(*partition_by).parquet(folder)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+        counted.write.partitionBy(*partition_by).parquet(folder, compression=codec)
         self.rows_written[name] = n_rows = written.get["n_rows"]
         log.info("wrote %d rows to %s", n_rows, name)
         return [folder] if n_rows else []

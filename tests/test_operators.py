@@ -133,6 +133,14 @@ def test_sparse_and_clustered_ids_give_a_few_even_blocks(spark):
     assert sequential_id(ids, "n", ["row_id"], blocks=blocks).where("NOT n <=> id + 1").isEmpty()
 
 
+def test_a_second_column_cuts_the_rows_of_one_value_into_blocks(spark):
+    lines = spark.range(400_000).selectExpr("id", "least(id, 1000) AS place", "id - 5000 AS line")
+    blocks = Blocks.of(lines, "place", "line")
+    assert max(b - a for a, b in pairwise([*blocks.offsets, 400_000])) < 100_000
+    numbered = sequential_id(lines, "n", ["place", "line"], blocks=blocks)
+    assert numbered.where("NOT n <=> id + 1").isEmpty()
+
+
 def test_a_key_beyond_32_bits_is_an_error(spark):
     assert rows(surrogate_key(spark.range(1), "key", ["id"], 2**31 - 2), "key") == [(2**31 - 1,)]
     with pytest.raises(SparkRuntimeException, match="32 bits"):

@@ -5,9 +5,10 @@ from contextlib import suppress
 from pathlib import Path
 
 from starmart.plans.corrections import apply_corrections
+from starmart.plans.cycle import apply_changes
 from starmart.quality.repairs import without_repeats
 from starmart.schema import RAW_TABLE
-from tests.support import edit, edit_frame, raw_frame, rows, sale
+from tests.support import RESENT_SCHEMA, edit, edit_frame, frame, raw_frame, resent_line, rows, sale
 
 N_SALES = 4000
 NAMES = [random.Random(seed).randbytes(2000).hex() for seed in range(30)]
@@ -57,3 +58,22 @@ def test_sales_without_an_edit_are_not_shuffled(spark, warehouse, as_if_large):
     untouched = [(n, None) for n in range(2, N_SALES)]
     assert rows(draft.table(RAW_TABLE), "row_id", "change_id") == [(1, 8), *untouched, (N_SALES, 9)]
     assert shuffled < LABEL_BYTES / 4
+
+
+def test_a_resent_file_is_placed_without_shuffling_the_labels_of_all_sales(spark, warehouse):
+    sales = heavy_sales()
+    sales[1] |= {"src_file": "b.xlsx"}
+    sales[2] |= {"product": "Skis", "price_per_unit": 99}
+    store(warehouse, sales)
+    line = resent_line(1, 1, src_file="b.xlsx", product="Skis", price_per_unit=7, units_sold=1)
+    changes = (
+        raw_frame(spark, [sale(N_SALES, units_sold=N_SALES)]),
+        edit_frame(spark, [edit(1, 0, 1, price_per_unit=3, units_sold=0)]),
+        frame(spark, [line], RESENT_SCHEMA),
+    )
+    star, shuffled = with_shuffled_bytes(spark, lambda: apply_changes(warehouse, *changes))
+    facts = rows(star.sales_transaction, "transaction_id", "units_sold")
+    assert facts == [(n + 1, n) for n in range(N_SALES + 1)]
+    assert rows(star.product) == [("Shoes", 3, 1), ("Skis", 7, 2)]
+    assert star.retailer.count() == len(NAMES) + 1
+    assert shuffled < LABEL_BYTES / 4

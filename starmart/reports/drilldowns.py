@@ -15,6 +15,8 @@ from starmart.schema import PLACE
 
 # What each axis of the cube adds to `rolled_up` where it is left out.
 _AXIS_BITS = {"month_start": 8, "region": 4, "product": 2, "sales_method": 1}
+# A task holds all groupings of its products at once, and there may be eight for each sale.
+_SALES_PER_CUBE_TASK = 200_000
 
 
 def dashboard_cube(sales: DataFrame) -> DataFrame:
@@ -22,14 +24,17 @@ def dashboard_cube(sales: DataFrame) -> DataFrame:
 
     `rolled_up` has a bit for each of the four that is left out. Spark's `cube` would shuffle the
     finest totals 16 times over. Here a product's totals meet in one task, which forms all of its
-    groupings, and the groupings over all products come from totals that are tiny.
+    groupings, and the groupings over all products come from totals that are tiny. The number of
+    tasks follows the sales, since Spark would size them by the totals before they multiply.
     """
 
     def finest(rows: DataFrame) -> DataFrame:
         dated = rows.select("*", month_start("invoice_date"))
         return dated.groupBy(*_AXIS_BITS).agg(*order_totals())
 
-    each_product = finest(sales).repartition("product")
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, sales.count() // _SALES_PER_CUBE_TASK)
+    each_product = finest(sales).repartition(n_tasks, "product")
     all_products = finest(sales.withColumn("product", F.lit(None).cast("string")))
     return _groupings(each_product, 0).union(_groupings(all_products, _AXIS_BITS["product"]))
 

@@ -11,6 +11,7 @@ from starmart.plans import load
 from starmart.plans import queries as plans
 from starmart.plans.corrections import winning_edits
 from starmart.reports import queries as reports
+from starmart.reports.drilldowns import dashboard_cube
 from starmart.sources.tables import read_table
 from tests.support import plan_of
 
@@ -65,6 +66,18 @@ def test_the_cube_forms_the_groupings_of_a_product_without_a_shuffle(spark, data
     assert "Exchange" not in plan[: plan.index("Generate explode")]
 
 
+def test_the_cube_has_more_tasks_rather_than_larger_ones_for_more_sales(spark):
+    def n_tasks(n_sales: int) -> int:
+        sales = spark.range(n_sales).selectExpr(
+            *("date'2024-01-15' AS invoice_date", "'West' AS region", "id % 1000 AS product"),
+            *("'Online' AS sales_method", "1 AS units_sold", "2 AS total_sales"),
+        )
+        return dashboard_cube(sales).rdd.getNumPartitions()
+
+    few = 500_000 * spark.sparkContext.defaultParallelism
+    assert n_tasks(4 * few) >= 3 * n_tasks(few)
+
+
 def test_the_median_scans_its_input_once(spark, data_dir):
     medians = lower_median(plans.read_sales(spark, data_dir), "product", "price_per_unit")
     assert final_plan(medians).count("FileScan") == 1

@@ -282,7 +282,8 @@ def warehouse_change_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published facts of the repaired sales, with their raw row, copies and repaired labels."""
     warehouse = raw_warehouse(spark, data_dir)
-    facts = star.described_facts(repair_and_publish(warehouse))
+    published = repair_and_publish(warehouse)
     counts = "n_copies", "n_repaired"
     origins = with_transaction_ids(warehouse.table(REPAIRED_SALES).select("row_id", *counts))
-    return origins.join(facts, "transaction_id").select("row_id", *facts.columns, *counts)
+    facts = star.described_facts(published, origins)
+    return facts.select(*facts.drop(*counts).columns, *counts)

@@ -1,23 +1,47 @@
 """The cleaning job: repair the sales, record every repair, and publish the repaired star."""
 
+from functools import partial
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, lookup_all
+from starmart.operators.joins import lookup, sparse_lookup
 from starmart.plans.cleaning import sales_in_source_order
 from starmart.plans.raw import raw_sales
 from starmart.plans.star import Star, build_star
 from starmart.plans.transform import write_star
 from starmart.quality.labels import product_typo_groups, standard_labels
-from starmart.quality.repairs import first_copies, keep_first_copies, missing_regions
+from starmart.quality.repairs import (
+    first_copies,
+    keep_first_copies,
+    missing_regions,
+    possible_copies,
+)
 from starmart.schema import CLEAN_FIELDS, LABELS, PROCESSED
-from starmart.scratch import checkpoint, workspace
+from starmart.scratch import Measured, checkpoint, measure
+from starmart.session import concurrently
 from starmart.sources.warehouse import Warehouse
 
 REPAIRED_SALES = f"{PROCESSED}.sales_repaired"
 REPAIRED_LABELS = "audit.repaired_labels"
 REMOVED_SALES = "audit.removed_sales"
 
+# Only sales that agree in these fields can be equal after the repairs.
+_NEVER_REPAIRED = tuple(name for name in CLEAN_FIELDS if name not in LABELS)
+
+
+class _Step(NamedTuple):
+    """Pairs of a key and a new value, that key's column, and the label to set."""
+
+    pairs: Measured
+    key: str
+    label: str
+
+    @classmethod
+    def of(cls, pairs: DataFrame, key: str, label: str) -> Self:
+        return cls(measure(pairs.toDF(key, "new_value")), key, label)
+
 
 def repair_and_publish(warehouse: Warehouse) -> Star:
     """Replace the star with that of the repaired sales. The raw table stays as it is.
@@ -26,16 +50,17 @@ def repair_and_publish(warehouse: Warehouse) -> Star:
     products their usual name, and sales without a region that of their state. Of the sales that
     are then equal, the first stays, with its `n_copies` and the number of its labels `n_repaired`.
     """
-    with warehouse.draft() as draft, workspace(warehouse.spark) as stash:
+    with warehouse.draft() as draft:
         sales = sales_in_source_order(raw_sales(draft))
-        spelled = stash(_with_standard_labels(sales.withColumn("loaded", F.struct(*LABELS))))
-        repaired = stash(_with_repairs_listed(_with_products_and_regions(spelled)))
-        copies = first_copies(repaired.drop("repairs"), CLEAN_FIELDS)
-        kept = keep_first_copies(repaired, copies).withColumn("n_repaired", F.size("repairs"))
+        steps, suspects = concurrently(
+            draft.spark, [lambda: _repairs(sales), lambda: possible_copies(sales, _NEVER_REPAIRED)]
+        )
+        copies = first_copies(_replaced(suspects, steps), CLEAN_FIELDS)
+        kept = _repaired(keep_first_copies(sales, copies), steps)
         draft.replace_all(
             {
-                REPAIRED_SALES: kept.drop("repairs"),
-                REPAIRED_LABELS: repaired.selectExpr("raw_id AS row_id", "inline(repairs)"),
+                REPAIRED_SALES: kept.select(*sales.columns, "n_copies", "n_repaired"),
+                REPAIRED_LABELS: _changed_labels(_repaired(sales, steps)),
                 REMOVED_SALES: _removed(copies),
             }
         )
@@ -43,36 +68,58 @@ def repair_and_publish(warehouse: Warehouse) -> Star:
     return Star.published(draft)
 
 
-def _with_standard_labels(sales: DataFrame) -> DataFrame:
+def _repairs(sales: DataFrame) -> list[_Step]:
+    """All replacements. Each is worked out from only the columns that it depends on."""
+    spark = sales.sparkSession
     others = checkpoint(standard_labels(sales).where("spelling != standard"))
-    steps = [
-        (others.where(F.col("field") == label).select("spelling", "standard"), label, label)
-        for label in LABELS
-    ]
-    return _replaced(sales, steps)
-
-
-def _with_products_and_regions(sales: DataFrame) -> DataFrame:
-    """Neither repair looks at what the other changes, so both are made in one pass."""
-    typos = product_typo_groups(sales).where("product_name != standard_name")
-    steps = [
-        (typos.select("product_name", "standard_name"), "product", "product"),
-        (missing_regions(sales).select("row_id", "filled_region"), "row_id", "region"),
-    ]
-    return _replaced(sales, steps)
-
-
-def _replaced(sales: DataFrame, steps: list[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Each step has pairs of a key and a new value, that key's column, and the label to set."""
-    tables = [(pairs.toDF(key, f"new_{label}"), [key]) for pairs, key, label in steps]
-    values = {label: F.coalesce(f"new_{label}", label) for _, _, label in steps}
-    return lookup_all(sales, tables, spread_by="row_id").withColumns(values).select(sales.columns)
-
-
-def _with_repairs_listed(sales: DataFrame) -> DataFrame:
-    labels = (f"struct('{n}' AS field, loaded.{n} AS old_value, {n} AS new_value)" for n in LABELS)
-    repairs = f"filter(array({', '.join(labels)}), x -> NOT x.old_value <=> x.new_value)"
-    return sales.withColumn("repairs", F.expr(repairs)).drop("loaded")
+
+    def spelling(label: str) -> _Step:
+        pairs = others.where(F.col("field") == label).select("spelling", "standard")
+        return _Step.of(pairs, label, label)
+
+    spellings = concurrently(spark, (partial(spelling, label) for label in LABELS))
+
+    def spelled(*columns: str) -> DataFrame:
+        steps = [step for step in spellings if step.label in columns]
+        return _replaced(sales.select("row_id", *columns), steps)
+
+    def products() -> _Step:
+        typos = product_typo_groups(spelled("product")).where("product_name != standard_name")
+        return _Step.of(typos.select("product_name", "standard_name"), "product", "product")
+
+    def regions() -> _Step:
+        filled = missing_regions(spelled("region", "state", "invoice_date"))
+        return _Step.of(filled.select("row_id", "filled_region"), "row_id", "region")
+
+    product, region = concurrently(spark, [products, regions])
+    # A filled region has its standard spelling already, so it can be set straight after the scan.
+    return [region, *spellings, product]
+
+
+def _replaced(sales: DataFrame, steps: list[_Step]) -> DataFrame:
+    """The sales after each of the steps in turn."""
+    changed = sales
+    for pairs, key, label in steps:
+        if key == "row_id":
+            found = sparse_lookup(changed, pairs, key)
+        else:
+            found = lookup(changed, pairs, [key], spread_by="row_id", census=sales)
+        changed = found.withColumn(label, F.coalesce("new_value", label)).drop("new_value")
+    return changed
+
+
+def _repaired(sales: DataFrame, steps: list[_Step]) -> DataFrame:
+    """`_replaced`, with each label as it was loaded and the number of them `n_repaired`."""
+    loaded = sales.withColumns({f"loaded_{label}": F.col(label) for label in LABELS})
+    changes = " + ".join(f"int(NOT loaded_{label} <=> {label})" for label in LABELS)
+    return _replaced(loaded, steps).withColumn("n_repaired", F.expr(changes))
+
+
+def _changed_labels(repaired: DataFrame) -> DataFrame:
+    labels = (f"struct('{n}' AS field, loaded_{n} AS old_value, {n} AS new_value)" for n in LABELS)
+    changed = repaired.where("n_repaired > 0")
+    listed = changed.selectExpr("raw_id AS row_id", f"inline(array({', '.join(labels)}))")
+    return listed.where("NOT old_value <=> new_value")
 
 
 def _removed(copies: DataFrame) -> DataFrame:

@@ -10,14 +10,19 @@ from starmart.schema import RAW_FIELDS
 from starmart.scratch import checkpoint
 
 
+def possible_copies(sales: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The sales that share `_sale`, the hash of their `fields`, with another."""
+    hashed = sales.withColumn("_sale", F.xxhash64(*fields))
+    repeated = hashed.groupBy("_sale").count().where("count > 1").select("_sale")
+    return checkpoint(sparse_lookup(hashed, repeated, "_sale", "left_semi", spread_by="row_id"))
+
+
 def first_copies(sales: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each sale that may have a copy: its other columns, and the `kept_row_id` of its set.
 
     Most sales have no copy, which their hash alone shows. Only the others are compared by `fields`.
     """
-    hashed = sales.withColumn("_sale", F.xxhash64(*fields))
-    repeated = hashed.groupBy("_sale").count().where("count > 1").select("_sale")
-    suspects = checkpoint(sparse_lookup(hashed, repeated, "_sale", "left_semi", spread_by="row_id"))
+    suspects = possible_copies(sales, fields)
     sale = ["_sale", *fields]
     firsts = suspects.groupBy(*sale).agg(F.min("row_id").alias("kept_row_id"))
     return checkpoint(lookup(suspects, firsts, sale, spread_by="row_id").drop(*sale))

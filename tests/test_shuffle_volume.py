@@ -4,10 +4,12 @@ import random
 from contextlib import suppress
 from pathlib import Path
 
+from starmart.plans import repair
 from starmart.plans.corrections import apply_corrections
 from starmart.plans.cycle import apply_changes
 from starmart.quality.repairs import without_repeats
 from starmart.schema import RAW_TABLE
+from starmart.scratch import BROADCAST_SETTING
 from tests.support import RESENT_SCHEMA, edit, edit_frame, frame, raw_frame, resent_line, rows, sale
 
 N_SALES = 4000
@@ -77,3 +79,14 @@ def test_a_resent_file_is_placed_without_shuffling_the_labels_of_all_sales(spark
     assert rows(star.product) == [("Shoes", 3, 1), ("Skis", 7, 2)]
     assert star.retailer.count() == len(NAMES) + 1
     assert shuffled < LABEL_BYTES / 4
+
+
+def test_regions_are_filled_without_shuffling_the_sales_that_have_one(spark, warehouse, configure):
+    configure({BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales = heavy_sales()
+    store(warehouse, [*({**row, "region": None} for row in sales[:50]), *sales[50:]])
+    _, shuffled = with_shuffled_bytes(spark, lambda: repair.repair_and_publish(warehouse))
+    filled = rows(warehouse.table(repair.REPAIRED_LABELS))
+    assert filled == [(n, "region", None, "West") for n in range(50)]
+    assert rows(warehouse.table(repair.REPAIRED_SALES), "region") == [("West",)] * N_SALES
+    assert shuffled < LABEL_BYTES / 4

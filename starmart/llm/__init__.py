@@ -13,5 +13,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need no installed copy.
+from starmart import errors
+
+# Tasks carry this package's code and the errors it raises, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
